@@ -6,7 +6,7 @@ import re
 from importlib import resources
 
 _FOLDER = resources.files(__package__) / "sql"
-_INCLUDE = re.compile(r"^-- include (\w+)$", re.MULTILINE)
+_INCLUDE = re.compile(r"^-- include (.+)$", re.MULTILINE)
 
 
 def defined_plans() -> list[str]:
@@ -16,6 +16,9 @@ def defined_plans() -> list[str]:
 
 
 def sql_definition(name: str) -> str:
-    """A plan's SQL. A line `-- include x` stands for the named queries in `sql/shared/x.sql`."""
-    text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
-    return _INCLUDE.sub(lambda found: sql_definition(f"shared/{found[1]}").rstrip(), text)
+    """A plan's SQL. A line `-- include x, y` stands for those named queries of `sql/shared`."""
+
+    def expand(line: re.Match) -> str:
+        return ", ".join(sql_definition(f"shared/{part}").rstrip() for part in line[1].split(", "))
+
+    return _INCLUDE.sub(expand, (_FOLDER / f"{name}.sql").read_text(encoding="utf-8"))
