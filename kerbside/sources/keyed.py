@@ -30,10 +30,6 @@ class KeyedTable:
         """Whether anything has been merged yet."""
         return bool(self.folder.names())
 
-    def has(self, batch: str) -> bool:
-        """Whether the merge labelled `batch` is already stored."""
-        return any(name.split("-", 2)[2] == batch for name in self.folder.names())
-
     def read(self) -> DataFrame:
         """The current rows."""
         if not (paths := self._current_paths()):
@@ -44,11 +40,14 @@ class KeyedTable:
         changes = newest(self.spark.read.parquet(*paths[1:]), self.key, order=["_change"])
         return self._apply(full, changes)
 
-    def merge(self, batch: str, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
-        """Store `upserts`, whose keys are distinct, and drop the other keys in `deletes`."""
-        if self.has(batch):
-            return
+    def merge(self, upserts: DataFrame, batch: str, deletes: DataFrame | None = None) -> bool:
+        """Store `upserts`, whose keys are distinct, and drop the other keys in `deletes`.
+
+        Returns false, and does nothing, if the label `batch` was merged before.
+        """
         names = self.folder.names()
+        if any(name.split("-", 2)[2] == batch for name in names):
+            return False
         number = int(names[-1].split("-")[0]) + 1 if names else 0
         rows, kind = upserts, "full"
         if names:
@@ -60,7 +59,7 @@ class KeyedTable:
                 rows, kind = changes.withColumn("_change", F.lit(number)), "changes"
             else:
                 rows = self._apply(self.read(), changes)
-        self.folder.write_once(f"{number:010d}-{kind}-{batch}", rows.write.parquet)
+        return self.folder.write_once(f"{number:010d}-{kind}-{batch}", rows.write.parquet)
 
     def _current_paths(self) -> list[str]:
         """The newest full copy, followed by the changes made since."""

@@ -22,9 +22,9 @@ class Topic:
         self.spark = configure(spark)
         self.folder = Folder(spark, path)
 
-    def publish(self, messages: DataFrame, batch: str) -> None:
-        """Make `messages` visible all at once. Repeating the label `batch` publishes nothing."""
-        self.folder.write_once(batch, messages.write.parquet)
+    def publish(self, messages: DataFrame, batch: str) -> bool:
+        """Make `messages` visible all at once; false if the label `batch` was published before."""
+        return self.folder.write_once(batch, messages.write.parquet)
 
     def read(self) -> DataFrame:
         """Everything published so far."""

@@ -38,7 +38,7 @@ def start_empty_alerts(
         parts = history.parts(batch)
         arrived = history.read(parts)
         if not alerts.exists():
-            alerts.merge(batch, empty_alerts(arrived))
+            alerts.merge(empty_alerts(arrived), batch)
         elif parts:
             since = _earliest(arrived, "id", "ts")
             reopened = F.col("ts") >= F.col("since")
@@ -49,7 +49,7 @@ def start_empty_alerts(
             replay = recent.join(since, "id").where(reopened).select(*readings.columns)
             with cached(replay.unionByName(past)) as replayed:
                 again = empty_alerts(replayed).join(since, "id").where(reopened).drop("since")
-                alerts.merge(batch, again, deletes=raised.where(reopened))
+                alerts.merge(again, batch, deletes=raised.where(reopened))
 
     query = start_batches(readings, warehouse.checkpoint("empty_alerts"), update, every)
     return Job(query, alerts.read)
@@ -76,7 +76,7 @@ def start_congestion_sessions(
                 since = _earliest(pieces, "idtramo", shift("started_at", -gap))
                 reopened = _reaching(sessions.read(), since, "idtramo", "ended_at")
             merged = merge_sessions(pieces.unionByName(reopened), "idtramo", gap, measures)
-            sessions.merge(batch, merged, deletes=reopened)
+            sessions.merge(merged, batch, deletes=reopened)
 
     query = start_batches(readings, warehouse.checkpoint("congestion_sessions"), update, every)
     return Job(query, sessions.read)
@@ -111,7 +111,7 @@ def start_silence_watch(
                 .withColumn("back_at", back_at)
                 .withColumn("silent_seconds", seconds_between("ended_at", until))
             )
-            stretches.merge(batch, merged, deletes=reopened)
+            stretches.merge(merged, batch, deletes=reopened)
 
     def silences() -> DataFrame:
         named = stretches.read().withColumns(

@@ -96,7 +96,7 @@ def start_top_stations(
             .unpivot(["window_end", "name"], list(METRICS), "metric", "total")
         )
         leaders = top_per_group(totals, ["window_end", "metric"], [F.desc("total"), "name"], count)
-        rankings.merge(batch, leaders.select(*rankings.key, "name", "total"))
+        rankings.merge(leaders.select(*rankings.key, "name", "total"), batch)
 
     query = start_batches(named, warehouse.checkpoint("top_stations"), rank_again, every)
     return Job(query, rankings.read)

@@ -14,7 +14,7 @@ from kerbside.feeds.decoding import rejected
 from kerbside.session import cached, portable
 from kerbside.sources.snapshots import STATION_ARRAY, split_snapshots
 from kerbside.sources.warehouse import Warehouse
-from kerbside.streaming.runner import Job, start_batches
+from kerbside.streaming.runner import Job, always_computing, start_batches
 
 
 def start_snapshot_split(
@@ -43,7 +43,8 @@ def start_relay(
     """Publish a stream of messages to a topic, untouched."""
     topic = warehouse.topic(topic_name)
     checkpoint = warehouse.checkpoint(f"relay-{topic_name}")
-    return Job(start_batches(messages, checkpoint, topic.publish, every), topic.read)
+    query = start_batches(messages, checkpoint, always_computing(topic.publish), every)
+    return Job(query, topic.read)
 
 
 def distinct_payloads(messages: DataFrame) -> DataFrame:

@@ -65,6 +65,19 @@ def start_batches(
     return writer.foreachBatch(labelled).start()
 
 
+def always_computing(write_once: Callable[[DataFrame, str], bool]) -> BatchWriter:
+    """Adapt a sink that skips a batch it already has, and says so, to a stream with state.
+
+    Such a batch must still be computed when it is replayed, for that is what advances the state.
+    """
+
+    def write(rows: DataFrame, batch: str) -> None:
+        if not write_once(rows, batch):
+            rows.write.format("noop").mode("append").save()
+
+    return write
+
+
 def finish_all(spark: SparkSession, jobs: Mapping[str, Job]) -> dict[str, DataFrame]:
     """Wait for all jobs. A failure is logged at once and raised only when the others have ended."""
     errors = {}

@@ -15,7 +15,7 @@ from kerbside.operators.frames import stack
 from kerbside.operators.latest import current, recency
 from kerbside.session import cached, spread
 from kerbside.sources.warehouse import Warehouse
-from kerbside.streaming.runner import Job, start_batches
+from kerbside.streaming.runner import Job, always_computing, start_batches
 
 _STATION_STATE = ["id", "seq", "ts", "name", "empty_slots", "free_bikes", "status"]
 
@@ -29,13 +29,7 @@ def start_upserts(
 ) -> Job:
     """Merge the rows of a streaming aggregate that each batch changes into a keyed table."""
     table = warehouse.state(name, key)
-
-    def merge(changed: DataFrame, batch: str) -> None:
-        if table.has(batch):
-            # A replayed batch must still be computed, for that is what advances Spark's state.
-            changed.write.format("noop").mode("append").save()
-        table.merge(batch, changed)
-
+    merge = always_computing(table.merge)
     query = start_batches(aggregate, warehouse.checkpoint(name), merge, every, mode="update")
     return Job(query, table.read)
 
@@ -71,12 +65,12 @@ def start_station_state(
     quarantine = warehouse.quarantine("station_state")
     if not state.exists():
         seed = current(history, "id").select(*_STATION_STATE, F.lit("kept").alias("outcome"))
-        state.merge("seed", seed)
+        state.merge(seed, "seed")
 
     def upsert(arrived: DataFrame, batch: str) -> None:
         with cached(STATIONS.decode(spread(arrived))) as decoded:
             quarantine.append_packed(rejected(decoded), batch)
-            state.merge(batch, _winning_messages(current(accepted(decoded), "id"), state.read()))
+            state.merge(_winning_messages(current(accepted(decoded), "id"), state.read()), batch)
 
     query = start_batches(messages, warehouse.checkpoint("station_state"), upsert, every)
     return Job(query, state.read)
