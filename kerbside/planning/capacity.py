@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,16 +10,13 @@ from kerbside.analytics.readings import FAULTY_COUNT, docks, in_service, measure
 from kerbside.analytics.stations import availability, hourly_flows
 from kerbside.dashboard.layers import COUNTERS, STATIONS
 from kerbside.functions.clock import HOUR, POLL, floor_time, utc_date, utc_hour
-from kerbside.functions.geodesy import great_circle_m
+from kerbside.functions.geodesy import METRES_PER_DEGREE, great_circle_m
 from kerbside.operators.frames import union_all
 from kerbside.operators.latest import current, newest_per_interval
 from kerbside.operators.ranking import rank_all, top_per_group
 from kerbside.operators.spatial import SPOT, as_other, millimetres, pairs_within
 from kerbside.session import materialize
 
-_SITE_SCHEMA = (
-    "pick int, rack_id string, lon double, lat double, racks_covered long, spaces_covered long"
-)
 # How many hours at a station's overall rate are mixed into its rate for one hour of day.
 _PRIOR_HOURS = 0.5
 # The range to which a counter's activity is limited, against dropouts and spikes.
@@ -65,18 +63,35 @@ def new_sites(
     served = pairs_within(spots, as_other(stations.select(*SPOT).distinct()), near_m)
     unserved = materialize(spots.join(served.select("id"), "id", "left_anti"))
     pairs = materialize(pairs_within(unserved, as_other(unserved), near_m))
-    picks = []
+    still_open = ~_is_covered("lon", "lat", near_m) & ~_is_covered("other_lon", "other_lat", near_m)
+    picks, sites = [], []
     for number in range(1, count + 1):
-        gains = pairs.groupBy("id", *SPOT).agg(
-            F.sum("other_racks").alias("racks"), F.sum("other_spaces").alias("spaces")
+        best = (
+            pairs.withColumn("sites", F.lit(sites).cast("array<array<double>>"))
+            .where(still_open)
+            .groupBy(F.col("id").alias("rack_id"), *SPOT)
+            .agg(
+                F.sum("other_racks").alias("racks_covered"),
+                F.sum("other_spaces").alias("spaces_covered"),
+            )
+            .orderBy(F.desc("spaces_covered"), "rack_id")
+            .limit(1)
         )
-        site = gains.orderBy(F.desc("spaces"), "id").first()
-        if site is None:
+        picks.append(best.select(F.lit(number).alias("pick"), "*").toArrow())
+        if not picks[-1]:
             break
-        picks.append((number, *site))
-        for lon, lat in (SPOT, ("other_lon", "other_lat")):
-            pairs = pairs.where(great_circle_m(F.lit(site.lon), F.lit(site.lat), lon, lat) > near_m)
-    return racks.sparkSession.createDataFrame(picks, _SITE_SCHEMA)
+        sites.append([picks[-1][axis][0].as_py() for axis in SPOT])
+    return racks.sparkSession.createDataFrame(pa.concat_tables(picks))
+
+
+def _is_covered(lon: str, lat: str, near_m: float) -> Column:
+    """Whether a position is near one of the `sites`; its latitude alone settles most cases."""
+
+    def is_near(site: Column) -> Column:
+        in_band = F.abs(site[1] - F.col(lat)) <= 2 * near_m / METRES_PER_DEGREE
+        return in_band & (great_circle_m(site[0], site[1], lon, lat) <= near_m)
+
+    return F.exists("sites", is_near)
 
 
 def unmet_demand(history: DataFrame, counters: DataFrame, within_m: float = 1000.0) -> DataFrame:
@@ -103,6 +118,7 @@ def unmet_demand(history: DataFrame, counters: DataFrame, within_m: float = 1000
         .groupBy("id", utc_hour("hour_start"))
         .agg(
             *[F.sum(name).alias(name) for name in amounts],
+            F.count_if(F.col("covered_seconds") > 0).alias("days"),
             weighted_hours("covered_seconds").alias("exposure"),
             weighted_hours("empty_seconds").alias("without_bikes"),
             weighted_hours("full_seconds").alias("without_docks"),
@@ -110,7 +126,6 @@ def unmet_demand(history: DataFrame, counters: DataFrame, within_m: float = 1000
         .withColumn("lost_rentals", _lost_trips("bikes_taken", "without_bikes"))
         .withColumn("lost_returns", _lost_trips("bikes_returned", "without_docks"))
     )
-    days = F.greatest(F.sum("covered_seconds") / 86_400, F.lit(1.0))
     return slots.groupBy("id").agg(
         (F.sum("covered_seconds") / 3600).alias("observed_hours"),
         (F.sum("empty_seconds") / 3600).alias("empty_hours"),
@@ -119,8 +134,8 @@ def unmet_demand(history: DataFrame, counters: DataFrame, within_m: float = 1000
         F.sum("bikes_returned").alias("returns"),
         F.sum("lost_rentals").alias("lost_rentals"),
         F.sum("lost_returns").alias("lost_returns"),
-        F.rint(F.sum("lost_rentals") / days).cast("long").alias("extra_bikes"),
-        F.rint(F.sum("lost_returns") / days).cast("long").alias("extra_docks"),
+        F.rint(F.sum(F.try_divide("lost_rentals", "days"))).cast("long").alias("extra_bikes"),
+        F.rint(F.sum(F.try_divide("lost_returns", "days"))).cast("long").alias("extra_docks"),
     )
 
 
