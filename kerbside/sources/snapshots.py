@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from kerbside.functions import documents
 from kerbside.functions.clock import seconds_between
@@ -13,6 +14,12 @@ from kerbside.session import configure, spread
 from kerbside.sources.folders import bounded_reader
 
 STATION_ARRAY = "network.stations"
+SNAPSHOT_SCHEMA = "snapshot_id bigint, fetched_at timestamp, feed_url string, body string"
+
+
+def scan_archived(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+    """Read a Parquet table of snapshots, in batch or as a stream."""
+    return _reader(spark, streaming).schema(SNAPSHOT_SCHEMA).parquet(path, recursiveFileLookup=True)
 
 
 def scan_landed(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
@@ -20,9 +27,8 @@ def scan_landed(spark: SparkSession, folder: str, streaming: bool = False) -> Da
 
     `origin` is the file, `fetched_at` the time it landed and `feed_url` the folder that holds it.
     """
-    reader = bounded_reader(configure(spark)) if streaming else configure(spark).read
     origin, landed = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
-    return reader.text(folder, wholetext=True, recursiveFileLookup=True).select(
+    return _reader(spark, streaming).text(folder, wholetext=True, recursiveFileLookup=True).select(
         F.xxhash64(origin, landed).alias("snapshot_id"),
         landed.alias("fetched_at"),
         F.regexp_replace(origin, "/[^/]*$", "").alias("feed_url"),
@@ -91,6 +97,11 @@ def audit_snapshots(snapshots: DataFrame, array_path: str = STATION_ARRAY) -> Da
     )
 
 
+def _reader(spark: SparkSession, streaming: bool) -> DataFrameReader | DataStreamReader:
+    configure(spark)
+    return bounded_reader(spark) if streaming else spark.read
+
+
 def _inspect(snapshots: DataFrame, array_path: str) -> DataFrame:
     """Add the array's `elements` and the `outcome` of looking for them."""
     parsed = with_costly(snapshots, document=documents.parse_object(F.col("body")))

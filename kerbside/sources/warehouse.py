@@ -35,6 +35,10 @@ class Warehouse:
         """An append-only table of observations."""
         return DatedTable(self.spark, f"{self.root}/tables/{name}", schema, time)
 
+    def archive(self, name: str, schema: StructType | None = None) -> DatedTable:
+        """The rows that compaction has moved out of a table."""
+        return DatedTable(self.spark, f"{self.root}/archive/{name}", schema)
+
     def quarantine(self, name: str) -> DatedTable:
         """The messages that could not be used, unchanged and each with its reason."""
         schema = StructType.fromDDL(f"{MESSAGE_SCHEMA}, reason string")
