@@ -5,10 +5,6 @@ All of it is made up for the tests.
 
 import random
 from datetime import timedelta
-from pathlib import Path
-
-import pyarrow as pa
-import pyarrow.parquet as pq
 
 from tests.compare import utc
 
@@ -52,7 +48,7 @@ def observations(rng: random.Random, count: int, entities: list, describe) -> li
     return rows
 
 
-def build_tables(seed: int) -> dict[str, list[dict]]:
+def stored_tables(seed: int = 0) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     ids = ["flood", "", "a", "A", "a ", "～", "\U0001f6b2", "1013", "01013", None]
     ids += [f"s{number}" for number in range(30)]
@@ -119,9 +115,3 @@ def build_tables(seed: int) -> dict[str, list[dict]]:
         "counter_readings": observations(rng, 2000, ids[:20], counter),
         "parking_status": untimed(observations(rng, 400, ids, rack)),
     }
-
-
-def write_tables(folder: Path, seed: int = 0) -> str:
-    for name, rows in build_tables(seed).items():
-        pq.write_table(pa.Table.from_pylist(rows), folder / f"{name}.parquet")
-    return str(folder)

@@ -5,6 +5,8 @@ from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 
@@ -17,6 +19,15 @@ def records(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def read_table(folder, name: str) -> list[dict]:
+    return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
+
+
+def write_table(folder, name: str, rows: list[dict], schema: pa.Schema | None = None) -> None:
+    Path(folder).mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(rows, schema), Path(folder) / f"{name}.parquet")
+
+
 def run_sql(sql: str, data_dir) -> list[dict]:
     """Run SQL in DuckDB over the folder's tables."""
     connection = duckdb.connect()

@@ -8,6 +8,9 @@ import pytest
 from kerbside.operators.timeline import SLICE_ROWS_SETTING
 from kerbside.session import build_session
 from kerbside.sources.warehouse import Warehouse
+from tests.awkward_messages import raw_tables
+from tests.awkward_tables import stored_tables
+from tests.compare import write_table
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +37,20 @@ def small_data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    for name, rows in (stored_tables() | raw_tables()).items():
+        write_table(folder, name, rows)
+    return str(folder)
+
+
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def any_dir(request) -> str:
+    """Run a test on the city's tables and on the awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
