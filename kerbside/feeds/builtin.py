@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,6 @@ from kerbside.functions.conversions import (
     to_long,
     to_vertices,
 )
-from kerbside.functions.documents import as_boolean, as_double, as_long, as_string
 from kerbside.functions.geodesy import UtmZone, on_utm_grid
 from kerbside.functions.geometry import linestring, point_to_text
 from kerbside.operators.frames import record
@@ -29,30 +29,30 @@ def count_or_blank(text: Column) -> Column:
     return to_long(blank_to_zero(text))
 
 
-def as_grid_point(value: Column) -> Column:
-    """The struct (easting, northing) of a JSON array that starts with two numbers, or null."""
-    easting, northing = (as_double(F.try_variant_get(value, f"$[{i}]", "variant")) for i in (0, 1))
+def to_grid_point(numbers: Column) -> Column:
+    """The struct (easting, northing) of an array that starts with two numbers, or null."""
+    easting, northing = F.get(numbers, 0), F.get(numbers, 1)
     grid = record(easting=easting, northing=northing)
     return F.when(easting.isNotNull() & northing.isNotNull(), grid)
 
 
 STATION_FIELDS = (
-    Field("id", as_string),
-    Field("name", as_string),
-    Field("timestamp", as_string, to_instant),
-    Field("empty_slots", as_long),
-    Field("free_bikes", as_long),
-    Field("latitude", as_double, nullable=False),
-    Field("longitude", as_double, nullable=False),
-    Field("extra.uid", as_long),
-    Field("extra.address", as_string),
-    Field("extra.banking", as_boolean),
-    Field("extra.bonus", as_boolean),
-    Field("extra.status", as_string),
+    Field("id", "string"),
+    Field("name", "string"),
+    Field("timestamp", "string", to_instant),
+    Field("empty_slots", "long"),
+    Field("free_bikes", "long"),
+    Field("latitude", "double", nullable=False),
+    Field("longitude", "double", nullable=False),
+    Field("extra.uid", "long"),
+    Field("extra.address", "string"),
+    Field("extra.banking", "boolean"),
+    Field("extra.bonus", "boolean"),
+    Field("extra.status", "string"),
 )
 COUNTER_FIELDS = (
     Field("punto_medida"),
-    Field("modified", as_string, to_instant),
+    Field("modified", "string", to_instant),
     Field("intensidad", convert=count_or_blank, nullable=False),
     Field("angulo"),
     Field("xcoord", nullable=False),
@@ -62,14 +62,14 @@ PARKING_FIELDS = (
     Field("properties.id"),
     Field("properties.plazas", convert=to_long, nullable=False),
     Field("properties.tipo"),
-    Field("geometry.coordinates", as_grid_point, nullable=False),
+    Field("geometry.coordinates", "array<double>", to_grid_point, nullable=False),
 )
 TRAFFIC_FIELDS = (
     Field("idtramo", convert=count_or_blank, nullable=False),
     Field("denominacion"),
-    Field("modified", as_string, to_instant),
+    Field("modified", "string", to_instant),
     Field("estado", convert=count_or_blank, nullable=False),
-    Field("coordinates", as_string, to_vertices, nullable=False),
+    Field("coordinates", "string", to_vertices, nullable=False),
 )
 
 
@@ -114,17 +114,43 @@ def decode_traffic(messages: DataFrame, zone: UtmZone = CITY_ZONE) -> DataFrame:
     )
 
 
-STATIONS = Feed("stations", "station_status", decode_stations, "id", "free_bikes")
-COUNTERS = Feed("counters", "counter_readings", decode_counters, "punto_medida", "intensidad")
-PARKING = Feed("parking", "parking_status", decode_parking, "id", "plazas")
-TRAFFIC = Feed("traffic", "traffic_status", decode_traffic, "idtramo", "estado")
-STATIONS_SOURCE_TIME = Feed(
-    "stations_source_time",
-    "station_status_v1",
-    partial(decode_stations, source_time=True),
-    "id",
-    "free_bikes",
+# Slips that the sources are known to make, each with its correction.
+_QUOTED_NUMBER = (r'("(?:free_bikes|empty_slots|uid|latitude|longitude)": *)"(-?[0-9.]+)"', "$1$2")
+_DECIMAL_COMMA = (r'("[xy]coord": *"[0-9]{6,7}),([0-9]+")', "$1.$2")
+_QUOTED_POINT = (r'("coordinates": *\[)"([0-9.]+)", *"([0-9.]+)"', "$1$2,$3")
+_NORTHING_FIRST = (r'("coordinates": *\[)([0-9]{7}\b[0-9.]*), *([0-9]{6}\b[0-9.]*)', "$1$3,$2")
+
+STATIONS = Feed(
+    "stations",
+    "station_status",
+    decode_stations,
+    key="id",
+    metric="free_bikes",
+    mends=(_QUOTED_NUMBER,),
+)
+STATIONS_SOURCE_TIME = replace(
+    STATIONS,
+    name="stations_source_time",
+    table="station_status_v1",
+    decode=partial(decode_stations, source_time=True),
+)
+COUNTERS = Feed(
+    "counters",
+    "counter_readings",
+    decode_counters,
+    key="punto_medida",
+    metric="intensidad",
+    mends=(_DECIMAL_COMMA,),
+)
+PARKING = Feed(
+    "parking",
+    "parking_status",
+    decode_parking,
+    key="id",
+    metric="plazas",
+    mends=(_QUOTED_POINT, _NORTHING_FIRST),
 )
+TRAFFIC = Feed("traffic", "traffic_status", decode_traffic, key="idtramo", metric="estado")
 
 # The topic on which each of the four feeds arrives.
 FEED_TOPICS = {

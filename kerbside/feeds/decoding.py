@@ -16,21 +16,31 @@ from pyspark.sql import functions as F
 
 from kerbside.functions import documents
 from kerbside.functions.clock import SECOND, floor_time
-from kerbside.operators.frames import with_costly
+from kerbside.operators.frames import record, with_costly
 
 Conversion = Callable[[Column], Column]
+# A regular expression and its replacement.
+Mend = tuple[str, str]
+
+_VARIANT_READERS: dict[str, Conversion] = {
+    "string": documents.as_string,
+    "long": documents.as_long,
+    "double": documents.as_double,
+    "boolean": documents.as_boolean,
+    "array<double>": documents.as_doubles,
+}
 
 
 @dataclass(frozen=True)
 class Field:
     """A key that every message must have; it becomes the column named by the path's last part.
 
-    `read` takes the JSON value and, if left out, accepts text and bare numbers as text. `convert`
-    works on what was read. Both give null for a value they refuse.
+    `kind` is what its JSON must be: `string`, `long`, `double`, `boolean`, `array<double>`, or
+    `text`, a string or a bare number as it is spelled. `convert` gives null for a value it refuses.
     """
 
     path: str
-    read: Conversion | None = None
+    kind: str = "text"
     convert: Conversion | None = None
     nullable: bool = True
 
@@ -39,13 +49,27 @@ class Field:
         """The column that the field fills."""
         return self.path.rpartition(".")[2]
 
+    @property
+    def data_type(self) -> str:
+        """The field's Spark type before it is converted."""
+        return "string" if self.kind == "text" else self.kind
+
+    def is_missing(self) -> Column:
+        """On the rows of `with_values`, whether the key is absent."""
+        return F.col("_exact").isNotNull() & F.col(f"_raw.{self.name}").isNull()
+
+    def is_null(self) -> Column:
+        """On the rows of `with_values`, whether the key holds a JSON null."""
+        return F.is_variant_null(F.col(f"_raw.{self.name}"))
+
 
 @dataclass(frozen=True)
 class Feed:
     """A kind of message and the table that stores it.
 
     `decode` turns messages into rows that hold the table's columns and the result of `verdict`.
-    `key` identifies the reporting entity and `metric` is its main measurement.
+    `key` identifies the reporting entity and `metric` is its main measurement. `mends` correct the
+    source's known slips when its quarantine is replayed.
     """
 
     name: str
@@ -53,34 +77,58 @@ class Feed:
     decode: Callable[[DataFrame], DataFrame]
     key: str | None = None
     metric: str | None = None
+    mends: tuple[Mend, ...] = ()
 
 
-def read_fields(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Parse each payload once and add a typed column per field, and a `reason` if one fails."""
-    raw = {field: F.col(f"_raw_{field.name}") for field in fields}
-    payload = F.col("payload")
+def with_values(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Add `is_object` and each field's unconverted value, null unless it is of the field's kind.
+
+    Most messages fill every field as declared, and one typed parse settles them. Only the others
+    are parsed again as variants, which cost several times as much but show what is wrong.
+    """
+    payload, is_plain, document = F.col("payload"), F.col("_is_plain"), F.col("_document")
+    typed = {field.name: F.col(f"_typed.{field.path}") for field in fields}
+    checks = [
+        documents.is_intact(F.col("_typed"), payload),
+        *[value.isNotNull() for value in typed.values()],
+        documents.holds_only_strings(payload, [f.name for f in fields if f.data_type == "string"]),
+    ]
+
+    def read_exactly(field: Field) -> Column:
+        value = F.col(f"_raw.{field.name}")
+        if field.kind == "text":
+            return documents.as_text(value, payload, field.path)
+        return _VARIANT_READERS[field.kind](value)
+
+    declared = documents.parse_typed(payload, {field.path: field.data_type for field in fields})
+    rows = with_costly(messages, _typed=declared)
+    rows = rows.withColumn("_is_plain", reduce(operator.and_, checks))
+    rows = with_costly(rows, _document=F.when(~is_plain, documents.parse_object(payload)))
+    raw = record(**{field.name: documents.member(document, field.path) for field in fields})
+    exact = record(**{field.name: read_exactly(field) for field in fields})
+    rows = rows.withColumn("_raw", F.when(document.isNotNull(), raw))
+    rows = with_costly(rows, _exact=F.when(document.isNotNull(), exact))
+    values = {n: F.when(is_plain, v).otherwise(F.col(f"_exact.{n}")) for n, v in typed.items()}
+    return rows.withColumns(values | {"is_object": is_plain | F.col("_exact").isNotNull()})
+
 
-    def read(field: Field) -> Column:
-        if field.read is None:
-            return documents.as_text(raw[field], payload, field.path)
-        return field.read(raw[field])
+def read_fields(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Add a converted column per field to each message, and a `reason` if one fails."""
 
     def is_bad(field: Field) -> Column:
         refused = F.col(field.name).isNull()
-        return refused & ~F.is_variant_null(raw[field]) if field.nullable else refused
+        return refused & ~field.is_null() if field.nullable else refused
 
-    rows = (
-        with_costly(with_envelope(messages), _document=documents.parse_object(payload))
-        .withColumns({f"_raw_{f.name}": documents.member("_document", f.path) for f in fields})
-        .withColumns({f.name: read(f) for f in fields})
-        .withColumns({f.name: f.convert(F.col(f.name)) for f in fields if f.convert})
-    )
     reason = (
-        F.when(F.col("_document").isNull(), "malformed")
-        .when(reduce(operator.or_, [value.isNull() for value in raw.values()]), "missing_key")
+        F.when(~F.col("is_object"), "malformed")
+        .when(reduce(operator.or_, map(Field.is_missing, fields)), "missing_key")
         .when(reduce(operator.or_, map(is_bad, fields)), "bad_value")
     )
-    return rows.withColumn("reason", F.coalesce("reason", reason))
+    return (
+        with_values(with_envelope(messages), fields)
+        .withColumns({f.name: f.convert(F.col(f.name)) for f in fields if f.convert})
+        .withColumn("reason", F.coalesce("reason", reason))
+    )
 
 
 def with_envelope(messages: DataFrame) -> DataFrame:

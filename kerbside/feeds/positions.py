@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.feeds.builtin import as_grid_point
-from kerbside.functions import documents
+from kerbside.feeds.builtin import to_grid_point
+from kerbside.feeds.decoding import Field, read_fields
 from kerbside.functions.conversions import to_vertices
 from kerbside.functions.geodesy import UtmZone, on_utm_grid
-from kerbside.operators.frames import record, with_costly
+from kerbside.operators.frames import record
 from kerbside.operators.reprojection import with_point
 
 
@@ -19,8 +19,7 @@ def grid_points(
     messages: DataFrame, zones: Sequence[UtmZone], path: str = "geometry.coordinates"
 ) -> DataFrame:
     """One row per zone and message that has a UTM point at `path`; each is parsed only once."""
-    found = messages.withColumn("found", _at(path))
-    rows = with_costly(found, grid=as_grid_point(F.col("found"))).where(F.col("grid").isNotNull())
+    rows = _converted(messages, Field(path, "array<double>", to_grid_point), "grid").dropna()
     converted = []
     for number, zone in enumerate(zones):
         rows = with_point(rows, f"point_{number}", F.col("grid"), zone)
@@ -34,15 +33,15 @@ def grid_points(
 
 def line_vertices(messages: DataFrame, zone: UtmZone, path: str = "coordinates") -> DataFrame:
     """One row per vertex of the textual list at `path`, with the grid metres covered so far."""
-    texts = messages.withColumn("found", _at(path))
-    texts = texts.select("seq", documents.as_string(F.col("found")).alias("text"))
     line = Window.partitionBy("seq").orderBy("pos")
     east, north = F.col("grid.easting"), F.col("grid.northing")
     step = F.hypot(east - F.lag(east).over(line), north - F.lag(north).over(line))
     vertices = (
-        texts.select("seq", F.posexplode(to_vertices(F.col("text"))).alias("pos", "grid"))
+        _converted(messages, Field(path, "string", to_vertices), "vertices")
+        .select("seq", F.posexplode_outer("vertices").alias("pos", "grid"))
+        .where(F.col("pos").isNotNull())
         .withColumn("step_m", F.coalesce(step, F.lit(0.0)))
-        .withColumn("along_m", F.sum("step_m").over(line))
+        .withColumn("along_m", F.sum("step_m").over(line.rowsBetween(Window.unboundedPreceding, 0)))
     )
     point = F.col("point")
     return with_point(vertices, "point", F.col("grid"), zone).select(
@@ -50,5 +49,5 @@ def line_vertices(messages: DataFrame, zone: UtmZone, path: str = "coordinates")
     )
 
 
-def _at(path: str):
-    return documents.member(documents.parse_object(F.col("payload")), path)
+def _converted(messages: DataFrame, field: Field, name: str) -> DataFrame:
+    return read_fields(messages, [field]).select("seq", F.col(field.name).alias(name))

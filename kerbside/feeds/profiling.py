@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.feeds.decoding import Conversion
+from kerbside.feeds.decoding import Field, with_values
 from kerbside.functions import documents
 from kerbside.functions.conversions import to_instant
 from kerbside.operators.frames import record, union_all, with_costly
@@ -22,24 +22,27 @@ def parsed_documents(messages: DataFrame) -> DataFrame:
     return parsed.where(F.col("document").isNotNull())
 
 
-def field_quality(messages: DataFrame, conversions: Mapping[str, Conversion]) -> DataFrame:
-    """Count, for each path, the documents in which it is missing, null, blank, ok or bad."""
-    rows = parsed_documents(messages)
-    outcomes = []
-    for number, (path, convert) in enumerate(conversions.items()):
-        value, text = F.col(f"value_{number}"), F.col(f"text_{number}")
-        rows = rows.withColumn(f"value_{number}", documents.member("document", path))
-        rows = rows.withColumn(f"text_{number}", documents.as_text(value, F.col("payload"), path))
+def field_quality(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Count, for each text field, the documents in which it is missing, null, blank, ok or bad."""
+
+    def judge(field: Field) -> Column:
+        text = F.col(field.name)
         outcome = (
-            F.when(value.isNull(), "missing")
-            .when(F.is_variant_null(value), "null")
+            F.when(field.is_missing(), "missing")
+            .when(field.is_null(), "null")
             .when(text == "", "blank")
-            .when(convert(text).isNotNull(), "ok")
+            .when(field.convert(text).isNotNull(), "ok")
             .otherwise("bad")
         )
-        outcomes.append(record(field=F.lit(path.rpartition(".")[2]), outcome=outcome))
-    judged = rows.select(F.inline(F.array(*outcomes)))
-    return judged.groupBy("field", "outcome").agg(F.count("*").alias("messages"))
+        return record(field=F.lit(field.name), outcome=outcome)
+
+    return (
+        with_values(messages, fields)
+        .where("is_object")
+        .select(F.inline(F.array(*map(judge, fields))))
+        .groupBy("field", "outcome")
+        .agg(F.count("*").alias("messages"))
+    )
 
 
 def infer_fields(messages: DataFrame, by: str) -> DataFrame:

@@ -1,15 +1,57 @@
-"""Strict JSON reading on top of Spark's variant type.
+"""Strict JSON reading.
 
-`from_json` cannot tell an absent key from a null, nor `"7"` from `7`, and it ignores whatever
-follows the first value. Variants keep these differences, on which validation depends.
+`from_json` is fast, but it cannot tell an absent key from a null, nor `"7"` from `7`, and it
+ignores whatever follows the first value. `parse_typed` uses it and can say when none of that
+mattered. The other functions work on Spark's variant type, which keeps all these differences.
 """
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*+)'
+_STRICT_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_error",
+}
+
+
+def parse_typed(text: Column, types: Mapping[str, str]) -> Column:
+    """Read the dotted paths in `types` from a JSON object into a nested struct.
+
+    The text's own hash is added as the object's last key, where the parser finds it only if the
+    object really ends at the text's last brace. `is_intact` looks for it.
+    """
+    inside = F.octet_length(text) - F.octet_length(_after_last_brace(text)) - 1
+    unclosed = F.substring(text.cast("binary"), 1, inside).cast("string")
+    sealed = F.concat(unclosed, F.lit(',"_seal":'), F.xxhash64(text).cast("string"), F.lit("}"))
+    schema = _nested_schema({**types, "_seal": "long", "_error": "string"})
+    return F.from_json(sealed, schema, _STRICT_OPTIONS)
+
+
+def is_intact(parsed: Column, text: Column) -> Column:
+    """True only if `parse_typed` read exactly one strict object and met no conflicting type."""
+    return (
+        parsed["_seal"].eqNullSafe(F.xxhash64(text))
+        & parsed["_error"].isNull()
+        & _after_last_brace(text).rlike(r"\A[ \t\r\n]*+\z")
+    )
+
+
+def holds_only_strings(text: Column, keys: Sequence[str]) -> Column:
+    """True only if each of `keys` has a string wherever it occurs in the JSON text."""
+    if not keys:
+        return F.lit(True)
+    names = "|".join(map(re.escape, keys))
+    escaped_letters = "|".join(f"{ord(letter):04x}" for letter in sorted(set("".join(keys))))
+    may_hide_a_key = text.contains("\\u") & text.rlike(rf"\\u(?i:{escaped_letters})")
+    return ~text.rlike(rf'"(?:{names})"\s*+:\s*+[^"]') & ~may_hide_a_key
 
 
 def parse_object(text: Column) -> Column:
@@ -74,6 +116,11 @@ def as_double(value: Column) -> Column:
     return F.when(is_number(value), value.try_cast("double"))
 
 
+def as_doubles(value: Column) -> Column:
+    """A JSON array with null for each element that is no unquoted number, or null."""
+    return F.transform(elements(value), as_double)
+
+
 def as_text(value: Column, source: Column, path: str) -> Column:
     """A JSON string's text, or a bare number exactly as `source` spells it at `path`.
 
@@ -83,3 +130,19 @@ def as_text(value: Column, source: Column, path: str) -> Column:
     quoted = F.try_parse_json(F.regexp_replace(source, _STRING_OR_NUMBER, '"$1$2"'))
     spelling = F.try_variant_get(quoted, f"$.{path}", "string")
     return F.coalesce(as_string(value), F.when(is_number(value), spelling))
+
+
+def _after_last_brace(text: Column) -> Column:
+    return F.substring_index(text, "}", -1)
+
+
+def _nested_schema(types: Mapping[str, str]) -> str:
+    """The DDL of the struct that has each dotted path with its type."""
+    if "" in types:
+        return types[""]
+    below = defaultdict(dict)
+    for path, data_type in types.items():
+        name, _, rest = path.partition(".")
+        below[name][rest] = data_type
+    fields = [f"`{name}`:{_nested_schema(inner)}" for name, inner in below.items()]
+    return f"struct<{','.join(fields)}>"

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kerbside.dashboard import layers
 from kerbside.dashboard.maps import reported_positions
 from kerbside.feeds.builtin import CITY_ZONE, FEED_TOPICS
+from kerbside.feeds.decoding import Field
 from kerbside.feeds.positions import grid_points, line_vertices
 from kerbside.feeds.profiling import field_quality, infer_fields
 from kerbside.functions.conversions import to_double, to_instant, to_long
@@ -22,14 +23,18 @@ from kerbside.sources.warehouse import Warehouse
 
 # The fields that each feed sends as text and that the ingest converts.
 _CONVERTED_FIELDS = {
-    "counters": {
-        "intensidad": to_long,
-        "xcoord": to_double,
-        "ycoord": to_double,
-        "modified": to_instant,
-    },
-    "traffic": {"idtramo": to_long, "estado": to_long, "modified": to_instant},
-    "parking": {"properties.plazas": to_long},
+    "counters": (
+        Field("intensidad", convert=to_long),
+        Field("xcoord", convert=to_double),
+        Field("ycoord", convert=to_double),
+        Field("modified", convert=to_instant),
+    ),
+    "traffic": (
+        Field("idtramo", convert=to_long),
+        Field("estado", convert=to_long),
+        Field("modified", convert=to_instant),
+    ),
+    "parking": (Field("properties.plazas", convert=to_long),),
 }
 
 

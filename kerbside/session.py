@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -23,6 +23,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # JSON allows a key to repeat; the last value wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # A batch is cached only while its sinks are written, too briefly for compression to pay.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Streaming state grows with the number of entities and must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -85,16 +87,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
-    """Materialize `rows` and count those that meet `condition` in the same job.
+def materialize_measuring(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """Materialize `rows` and evaluate an `aggregate` of them in the same job.
 
-    A retried stage can count a row twice but never misses one, so the count is an upper bound
-    that is zero exactly when no row qualifies.
+    A retried stage can feed a row to the aggregate twice, but never misses one.
     """
     seen = Observation()
-    counter = F.count("*") if condition is None else F.count_if(condition)
-    stored = materialize(rows.observe(seen, counter.alias("rows")))
-    return stored, seen.get["rows"]
+    stored = materialize(rows.observe(seen, aggregate.alias("value")))
+    return stored, seen.get["value"]
+
+
+def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """Materialize `rows` and bound from above how many meet `condition`; a zero is exact."""
+    return materialize_measuring(rows, F.count("*") if condition is None else F.count_if(condition))
 
 
 @contextmanager

@@ -43,24 +43,18 @@ def split_snapshots(snapshots: DataFrame, array_path: str = STATION_ARRAY) -> Da
     A message's `seq` is its snapshot and `pos` its place in the array. A null element becomes the
     empty payload; an unusable snapshot keeps its whole body as the payload.
     """
-    schema = "array<string>"
-    for name in reversed(array_path.split(".")):
-        schema = f"struct<`{name}`:{schema}>"
-    texts = F.from_json("body", schema)
-    for name in array_path.split("."):
-        texts = texts[name]
-    usable = F.col("outcome") == "ok"
-    zipped = F.arrays_zip(F.col("elements").alias("value"), texts.alias("text"))
-    value = F.col("element.value")
+    usable, value = F.col("outcome") == "ok", F.col("element.variants")
+    zipped = F.arrays_zip("texts", F.coalesce("variants", F.array()).alias("variants"))
     # Objects keep their own text: a variant would write 3.0 as 3 and so hide a wrong type.
     payload = (
         F.when(~usable, F.col("body"))
-        .when(documents.is_object(value), F.col("element.text"))
+        .when(value.isNull() | documents.is_object(value), F.coalesce("element.texts", F.lit("")))
         .when(F.is_variant_null(value), "")
         .otherwise(F.to_json(value))
     )
     return (
         _inspect(snapshots, array_path)
+        .withColumn("body", F.when(~usable, F.col("body")))
         .select("*", F.posexplode_outer(F.when(usable, zipped)).alias("pos", "element"))
         .where(~usable | F.col("pos").isNotNull())
         .select(
@@ -85,8 +79,8 @@ def audit_snapshots(snapshots: DataFrame, array_path: str = STATION_ARRAY) -> Da
         F.col("snapshot_id").alias("seq"),
         F.coalesce(F.octet_length("body"), F.lit(0)).cast("long").alias("body_bytes"),
         "outcome",
-        F.array_size("elements").alias("elements"),
-        F.array_size(F.filter("elements", F.is_variant_null)).alias("null_elements"),
+        F.array_size("texts").alias("elements"),
+        F.array_size(F.filter("texts", F.isnull)).alias("null_elements"),
     )
     return gaps.join(contents.distinct(), "seq").select(
         F.col("seq").alias("snapshot_id"),
@@ -103,13 +97,26 @@ def _reader(spark: SparkSession, streaming: bool) -> DataFrameReader | DataStrea
 
 
 def _inspect(snapshots: DataFrame, array_path: str) -> DataFrame:
-    """Add the array's `elements` and the `outcome` of looking for them."""
-    parsed = with_costly(snapshots, document=documents.parse_object(F.col("body")))
+    """Add the `outcome` of looking for the array, and its elements as `texts`.
+
+    A body that may hold anything but an array of objects is parsed again, into `variants`.
+    """
+    body, texts, is_plain = F.col("body"), F.col(f"typed.{array_path}"), F.col("is_plain")
+    # Once its quotes are gone, a string that begins with a brace would pass for an object.
+    only_objects = F.forall(texts, lambda text: text.isNull() | text.startswith("{"))
+    only_objects &= ~body.contains('"{') & ~body.contains('"\\u007')
+    intact = documents.is_intact(F.col("typed"), body)
+    rows = with_costly(snapshots, typed=documents.parse_typed(body, {array_path: "array<string>"}))
+    rows = rows.withColumn("is_plain", intact & texts.isNotNull() & only_objects)
     outcome = (
-        F.when(F.coalesce("body", F.lit("")) == "", "empty")
+        F.when(is_plain | F.col("variants").isNotNull(), "ok")
+        .when(F.coalesce(body, F.lit("")) == "", "empty")
         .when(F.col("document").isNull(), "malformed")
-        .when(F.col("elements").isNull(), "no_stations")
-        .otherwise("ok")
+        .otherwise("no_stations")
+    )
+    return (
+        with_costly(rows, document=F.when(~is_plain, documents.parse_object(body)))
+        .withColumn("variants", documents.elements(documents.member("document", array_path)))
+        .withColumn("outcome", outcome)
+        .withColumn("texts", F.when(F.col("outcome") == "ok", texts))
     )
-    elements = documents.elements(documents.member("document", array_path))
-    return parsed.withColumn("elements", elements).withColumn("outcome", outcome).drop("document")

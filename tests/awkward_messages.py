@@ -97,10 +97,17 @@ def payloads(feed: str) -> list[str | None]:
     found += [good[:-1], good + good, f"{good},{good}", f"{good}]", f"{good},0]", f"[{good}]"]
     found += [good.replace('"', "'"), "<html>503</html>", "null", "7", "{}", json.dumps(good)]
     found += [good[:-1] + ending for ending in (",}", ',"x":NaN}', ',"x":1,"x":2}', ',"x":"\n"}')]
+    found += [good + ending for ending in (',"x":1', ',"x":{}', "}", " x", "\f", '{"_seal":0}')]
+    found += [good[:-1] + ending for ending in (',"x":"}', ',"_seal":"1"}', ',"_error":"none"}')]
     paths = [(name,) for name in document]
     paths += [(k, name) for k, value in document.items() if isinstance(value, dict) for name in value]
     values = [None, *BARE_VALUES.split(), *map(json.dumps, TEXTS)]
     found += [with_value(document, path, raw) for path in paths for raw in values]
+    for *_, name in paths:
+        escaped = f'"\\u{ord(name[0]):04X}{name[1:]}"'
+        found.append(good.replace(f'"{name}"', escaped))
+        found.append(good.replace(f'"{name}":', f'{escaped} : 1.50, "moved":'))
+        found.append(good.replace(f'"{name}":', f'"{name}": 1.50, "{name}":'))
     if feed == "traffic":
         found += [with_value(document, ("coordinates",), json.dumps(line)) for line in LINES]
     return found
@@ -120,8 +127,10 @@ def snapshots() -> list[dict]:
     fractional = with_value(GOOD["stations"], ("free_bikes",), "3.0")
     arrays = ["[]", "null", "{}", '"[]"', f"[{good}]", f"[{good},\n{good}, null, {fuller}]"]
     arrays.append(f'[7, "", true, [1, {{}}], {{}}, {{"id": 5}}, {json.dumps(good)}, {fractional}]')
+    arrays += [f"[{json.dumps(good)}]", '["\\u007B}", {}]', '[{"id": "{"}]', '["null", null]']
     bodies = [f'{{"network": {{"stations": {array}}}}}' for array in arrays]
     bodies += [None, "", " ", bodies[4][:-1], bodies[4] * 2, bodies[4].replace("network", "Network")]
+    bodies += [f"{bodies[5]}\n", f"{bodies[5]}]", bodies[4].replace("[", "[NaN, "), '{"network": 1}']
     rows = [
         {
             "snapshot_id": 2**62 - number,

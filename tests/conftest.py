@@ -17,6 +17,8 @@ from tests.compare import write_table
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        # Tests run many small queries, for which the JVM's optimizing compiler never pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with a half-hour offset and daylight saving exposes anything that is not in UTC.
