@@ -13,7 +13,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from kerbside.functions.clock import utc_date
 from kerbside.session import configure
-from kerbside.sources.folders import Folder
+from kerbside.sources.folders import Folder, bounded_reader
 
 DATE = "obs_date"
 BATCH = "batch"
@@ -51,17 +51,26 @@ class DatedTable:
         self.schema = schema
         self.time = time
 
-    def append(self, rows: DataFrame, batch: str) -> None:
-        """Add `rows` under the label `batch`. Repeating a label stores its rows only once."""
-        self._write(rows.withColumn(DATE, utc_date(self.time)), batch)
+    def append(self, rows: DataFrame, batch: str) -> bool:
+        """Add `rows` under the label `batch`; false if they were written under it before."""
+        return self._write(rows.withColumn(DATE, utc_date(self.time)), batch)
 
-    def append_packed(self, rows: DataFrame, batch: str) -> None:
+    def append_packed(self, rows: DataFrame, batch: str) -> bool:
         """As `append`, but shuffled into few files per date; a large date is still split."""
-        self._write(rows.withColumn(DATE, utc_date(self.time)).hint("rebalance", DATE), batch)
+        dated = rows.withColumn(DATE, utc_date(self.time))
+        return self._write(dated.hint("rebalance", DATE), batch)
 
-    def _write(self, rows: DataFrame, batch: str) -> None:
-        writer = rows.withColumn(BATCH, F.lit(batch)).write.partitionBy(DATE, BATCH)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.path, "overwrite")
+    def _write(self, rows: DataFrame, batch: str) -> bool:
+        """Write the batch out of sight, then move each of its dates into the table.
+
+        Its emptied folder stays as a receipt. A replay thus only finishes the moves: it shows no
+        new files to a stream that reads the table, and adds nothing that compaction has taken over.
+        """
+        receipts = self.folder / "_batches"
+        is_new = receipts.write_once(batch, rows.drop(BATCH).write.partitionBy(DATE).parquet)
+        for day in (receipts / batch).names(f"{DATE}="):
+            (receipts / f"{batch}/{day}").move_to(self.folder / f"{day}/{BATCH}={batch}")
+        return is_new
 
     def read(self, parts: Iterable[Part] | None = None) -> DataFrame:
         """All rows, or those of the given parts, with their `obs_date` and `batch`."""
@@ -75,6 +84,12 @@ class DatedTable:
             return reader.parquet(self.folder.path)
         return reader.parquet(*[f"{self.folder.path}/{part}" for part in parts])
 
+    def stream(self) -> DataFrame:
+        """The present and future rows as a stream; compaction would deliver them a second time."""
+        stored = self.read().drop(DATE, BATCH).schema
+        reader = bounded_reader(self.spark).schema(stored)
+        return reader.parquet(self.folder.path, recursiveFileLookup=True)
+
     def parts(self, batch: str | None = None) -> list[Part]:
         """The table's parts, or those of one batch, found by listing its folders."""
         found = []

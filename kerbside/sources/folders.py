@@ -5,6 +5,7 @@ Like Structured Streaming's own checkpoints, they need a file system whose renam
 
 from __future__ import annotations
 
+import copy
 import uuid
 from collections.abc import Callable
 
@@ -35,7 +36,9 @@ class Folder:
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = copy.copy(self)
+        child.path, child._location = f"{self.path}/{name}", self._location.suffix(f"/{name}")
+        return child
 
     def exists(self) -> bool:
         """Whether anything is at the path."""

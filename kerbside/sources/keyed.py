@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.operators.frames import union_all
 from kerbside.operators.latest import newest
 from kerbside.session import configure
 from kerbside.sources.folders import Folder
@@ -32,16 +33,14 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        if not (paths := self._current_paths()):
+        if not (names := _since_full_copy(self.folder.names())):
             raise FileNotFoundError(f"nothing has been merged into {self.folder.path}")
-        full = self.spark.read.parquet(paths[0])
-        if len(paths) == 1:
-            return full
-        changes = newest(self.spark.read.parquet(*paths[1:]), self.key, order=["_change"])
-        return self._apply(full, changes)
+        full, *changes = (f"{self.folder.path}/{name}" for name in names)
+        rows = self.spark.read.parquet(full)
+        return self._apply(rows, self.spark.read.parquet(*changes)) if changes else rows
 
     def merge(self, upserts: DataFrame, batch: str, deletes: DataFrame | None = None) -> bool:
-        """Store `upserts`, whose keys are distinct, and drop the other keys in `deletes`.
+        """Drop the keys in `deletes`, then store `upserts`, whose keys are distinct.
 
         Returns false, and does nothing, if the label `batch` was merged before.
         """
@@ -51,25 +50,24 @@ class KeyedTable:
         number = int(names[-1].split("-")[0]) + 1 if names else 0
         rows, kind = upserts, "full"
         if names:
-            changes = upserts.withColumn("_deleted", F.lit(False))
+            changes = upserts.withColumn("_present", F.lit(True))
             if deletes is not None:
-                gone = deletes.select(*self.key).join(upserts, self.key, "left_anti")
-                changes = changes.unionByName(gone.withColumn("_deleted", F.lit(True)), True)
-            if len(self._current_paths()) < self.fold_every:
-                rows, kind = changes.withColumn("_change", F.lit(number)), "changes"
+                gone = deletes.select(*self.key, F.lit(False).alias("_present"))
+                changes = union_all([changes, gone])
+            changes = changes.withColumn("_change", F.lit(number))
+            if len(_since_full_copy(names)) < self.fold_every:
+                rows, kind = changes, "changes"
             else:
                 rows = self._apply(self.read(), changes)
         return self.folder.write_once(f"{number:010d}-{kind}-{batch}", rows.write.parquet)
 
-    def _current_paths(self) -> list[str]:
-        """The newest full copy, followed by the changes made since."""
-        paths: list[str] = []
-        for name in self.folder.names():
-            if name.split("-")[1] == "full":
-                paths = []
-            paths.append(f"{self.folder.path}/{name}")
-        return paths
-
     def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        last = newest(changes, self.key, order=["_change", "_present"])
         untouched = rows.join(changes.select(*self.key), self.key, "left_anti")
-        return changes.where(~F.col("_deleted")).select(*rows.columns).unionByName(untouched)
+        return last.where("_present").select(*rows.columns).unionByName(untouched)
+
+
+def _since_full_copy(names: list[str]) -> list[str]:
+    """The newest full copy, followed by the changes made since."""
+    copies = [place for place, name in enumerate(names) if name.split("-")[1] == "full"]
+    return names[copies[-1] :] if copies else []

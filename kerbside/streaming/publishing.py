@@ -27,10 +27,11 @@ def start_snapshot_split(
     """Publish each element of each distinct snapshot; unusable snapshots are quarantined."""
     topic, quarantine = warehouse.topic(topic_name), warehouse.quarantine(f"{topic_name}_snapshots")
 
-    def publish(landed: DataFrame, batch: str) -> None:
+    @always_computing
+    def publish(landed: DataFrame, batch: str) -> bool:
         with cached(split_snapshots(landed, array_path)) as messages:
             topic.publish(messages.where(F.col("reason").isNull()).drop("reason"), batch)
-            quarantine.append(rejected(messages), batch)
+            return quarantine.append_packed(rejected(messages), batch)
 
     checkpoint = warehouse.checkpoint(f"split-{topic_name}")
     query = start_batches(first_copies(snapshots, "snapshot_id"), checkpoint, publish, every)

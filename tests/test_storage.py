@@ -2,6 +2,7 @@
 
 import json
 import os
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 
@@ -36,6 +37,21 @@ def tiers(spark, awkward_dir, warehouse):
     return live, archive, read_table(awkward_dir, "station_status")
 
 
+@contextmanager
+def crashing_after(moves: int):
+    """Let the code inside move so many folders, and expect it to fail on the next."""
+    allowed, move = iter(range(moves)), Folder.move_to
+
+    def crashing_move(folder, target):
+        if next(allowed, None) is None:
+            raise OSError("the machine is gone")
+        move(folder, target)
+
+    with pytest.MonkeyPatch.context() as broken, pytest.raises(OSError):
+        broken.setattr(Folder, "move_to", crashing_move)
+        yield
+
+
 def assert_divided(live, archive, rows) -> None:
     assert_same_rows(live.read(), [row for row in rows if row["ts"] >= KEEP_FROM])
     assert_same_rows(archive.read(), [row for row in rows if row["ts"] < KEEP_FROM])
@@ -44,10 +60,27 @@ def assert_divided(live, archive, rows) -> None:
 def test_a_repeated_append_is_stored_once_and_plain_readers_agree(spark, tiers):
     live, _, rows = tiers
     again = spark.createDataFrame([row for row in rows if row["seq"] % 3 == 1], live.schema)
-    live.append(again, "b1")
+    files = data_files(live)
+    assert not live.append(again, "b1")
+    assert data_files(live) == files
     assert_same_rows(spark.read.parquet(live.folder.path), rows)
 
 
+def test_an_append_that_is_replayed_after_compaction_adds_nothing(spark, tiers):
+    live, archive, rows = tiers
+    maintenance.compact(live, archive, KEEP_FROM)
+    live.append(spark.createDataFrame([r for r in rows if r["seq"] % 3 == 2], live.schema), "b2")
+    assert_divided(live, archive, rows)
+
+
+def test_an_interrupted_append_is_completed_by_its_replay(spark, awkward_dir, warehouse):
+    history, table = Catalog(spark, awkward_dir)["station_status"], warehouse.table("stations")
+    with crashing_after(moves=2):
+        table.append(history, "only")
+    table.append(history, "only")
+    assert_same_rows(table.read(), read_table(awkward_dir, "station_status"))
+
+
 def test_compaction_packs_dates_archives_old_rows_and_then_leaves_them_alone(tiers):
     live, archive, rows = tiers
     maintenance.compact(live, archive, KEEP_FROM)
@@ -60,17 +93,9 @@ def test_compaction_packs_dates_archives_old_rows_and_then_leaves_them_alone(tie
 
 
 @pytest.mark.parametrize("moves_before_crash", [0, 4, 11])
-def test_an_interrupted_compaction_is_completed_by_the_next(tiers, monkeypatch, moves_before_crash):
+def test_an_interrupted_compaction_is_completed_by_the_next(tiers, moves_before_crash):
     live, archive, rows = tiers
-    allowed, move = iter(range(moves_before_crash)), Folder.move_to
-
-    def crashing_move(folder, target):
-        if next(allowed, None) is None:
-            raise OSError("the machine is gone")
-        move(folder, target)
-
-    with monkeypatch.context() as broken, pytest.raises(OSError):
-        broken.setattr(Folder, "move_to", crashing_move)
+    with crashing_after(moves_before_crash):
         maintenance.compact(live, archive, KEEP_FROM)
     maintenance.compact(live, archive, KEEP_FROM)
     assert_divided(live, archive, rows)
