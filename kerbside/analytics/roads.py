@@ -21,12 +21,11 @@ from kerbside.session import materialize
 
 def hindered_length(traffic: DataFrame) -> DataFrame:
     """Per hour, how many segments and metres of road reported, and how many were hindered."""
-    measured = known_states(traffic).select(
-        "idtramo", "ts", "seq", "estado", line_length_m(TRAFFIC.vertices()).alias("length_m")
-    )
+    rows = known_states(traffic).select("idtramo", "ts", "seq", "estado", "location.coordinates")
     is_hindered = F.col("estado") >= 1
     return (
-        newest_per_interval(measured, "idtramo", HOUR, "hour_start")
+        newest_per_interval(rows, "idtramo", HOUR, "hour_start")
+        .withColumn("length_m", line_length_m(F.col("coordinates")))
         .groupBy("hour_start")
         .agg(
             F.count("*").alias("segments"),

@@ -10,10 +10,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.clock import Span
+from kerbside.functions.clock import HOUR, Span, as_utc
 from kerbside.functions.geometry import Viewport, geojson
 from kerbside.operators.frames import trailing
-from kerbside.operators.latest import current
+from kerbside.operators.latest import current, newest
 from kerbside.session import run_together
 from kerbside.sources.catalog import Catalog
 
@@ -78,7 +78,11 @@ class Layer:
                 rows = rows.where(viewport.contains(position[0], position[1]))
             else:
                 rows = rows.where(viewport.touches(position))
-        return self.located(current(rows, self.key) if latest_only else rows)
+        if not latest_only:
+            return self.located(rows)
+        if as_utc(as_of) - span.start(as_of) > HOUR:
+            return self.located(current(rows, self.key))
+        return self.located(newest(rows.where(F.col(self.key).isNotNull()), [self.key]))
 
 
 STATIONS = Layer(

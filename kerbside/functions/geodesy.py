@@ -76,7 +76,7 @@ class UtmZone:
 
         def to_angles(sphere: Column) -> Column:
             across, along = F.sinh(sphere["eta"]), F.cos(sphere["xi"])
-            from_axis = F.sqrt(across * across + along * along)
+            from_axis = F.sqrt(across**2 + along**2)
             return F.struct(
                 F.atan2(F.sin(sphere["xi"]), from_axis).alias("chi"),
                 (meridian + F.degrees(F.atan2(across, along))).alias("lon"),
@@ -103,7 +103,7 @@ def great_circle_m(
     phi, other_phi = F.radians(lat), F.radians(other_lat)
     north = F.sin((other_phi - phi) / 2)
     east = F.sin((F.radians(other_lon) - F.radians(lon)) / 2)
-    haversine = north * north + F.cos(phi) * F.cos(other_phi) * (east * east)
+    haversine = north**2 + F.cos(phi) * F.cos(other_phi) * east**2
     return 2 * EARTH_RADIUS_M * F.asin(F.least(F.sqrt(haversine), F.lit(1.0)))
 
 

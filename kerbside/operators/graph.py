@@ -1,8 +1,9 @@
 """Connected components and shortest paths on graphs that lie on the map.
 
-Both solve each map tile inside a task and shuffle only to reconcile the nodes that tiles share, so
-they take a few passes where hop-by-hop propagation would take one per edge of the longest chain.
-Every pass is materialized, which keeps plans short and lets a job outlive its executors.
+Both solve each district, a map tile or a bounded piece of a crowded one, inside a task. They shuffle
+only to reconcile the nodes that districts share, and so take a few passes where hop-by-hop
+propagation would take one per edge of the longest chain. Every pass is materialized, which keeps
+plans short and lets a job outlive its executors.
 """
 
 from __future__ import annotations
@@ -16,25 +17,30 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.operators.spatial import tile
+from kerbside.operators.spatial import SPOT, in_districts, tile
 from kerbside.session import materialize_counting, portable
 
 TILE_M = 8_000.0
+DISTRICT_EDGES = 200_000
 _TILE_GROWTH = 16
+_ENDS = ["node", "neighbour"]
 
 
-def connected_components(edges: DataFrame, tile_m: float = TILE_M) -> DataFrame:
+def connected_components(
+    edges: DataFrame, tile_m: float = TILE_M, max_edges: int = DISTRICT_EDGES
+) -> DataFrame:
     """Label each node of the edges (node, neighbour, lon, lat) with its component's least node.
 
-    A pass shrinks every tile's components to their roots. Roots that share a node are the edges of
-    the next pass, on larger tiles, which therefore see only what crossed a border before.
+    A pass shrinks every district's components to their roots. Roots that share a node are the edges
+    of the next pass, on larger tiles, which therefore see only what crossed a border before.
     """
-    edges = edges.select("node", "neighbour", tile("lon", "lat", tile_m).alias("tile"))
-    schema = edges.withColumnRenamed("neighbour", "root").schema
+    edges = edges.select(*_ENDS, tile("lon", "lat", tile_m).alias("tile"), *SPOT)
+    schema = edges.drop(*SPOT).withColumnRenamed("neighbour", "root").schema
+    edges = in_districts(edges, [*SPOT, *_ENDS], max_edges)
     shared = F.col("root") != F.col("component")
     levels = []
     while True:
-        roots = edges.groupBy("tile").applyInPandas(_roots_of_tile, schema)
+        roots = edges.groupBy("district").applyInPandas(_roots_of_district, schema)
         roots = roots.withColumn("component", F.min("root").over(Window.partitionBy("node")))
         roots, pending = materialize_counting(roots, shared)
         levels.append(roots.select("node", "component").distinct())
@@ -42,7 +48,7 @@ def connected_components(edges: DataFrame, tile_m: float = TILE_M) -> DataFrame:
             break
         larger = F.transform("tile", lambda index: F.floor(index / _TILE_GROWTH))
         edges = roots.where(shared).select("root", "component", larger).distinct()
-        edges = edges.toDF("node", "neighbour", "tile")
+        edges = in_districts(edges.toDF(*_ENDS, "tile"), _ENDS, max_edges)
     labels = levels.pop()
     for level in reversed(levels):
         merged = level.join(labels.toDF("component", "final"), "component", "left")
@@ -51,8 +57,8 @@ def connected_components(edges: DataFrame, tile_m: float = TILE_M) -> DataFrame:
 
 
 @portable
-def _roots_of_tile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Union-find over one tile's edges as they stream by; only the nodes are held."""
+def _roots_of_district(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Union-find over one district's edges as they stream by; only the nodes are held."""
     parent: dict = {}
 
     def find(node):
@@ -70,46 +76,51 @@ def _roots_of_tile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"node": nodes, "root": map(find, nodes), "tile": [place] * len(nodes)})
 
 
-def distances_to_sources(edges: DataFrame, sources: DataFrame, tile_m: float = TILE_M) -> DataFrame:
+def distances_to_sources(
+    edges: DataFrame, sources: DataFrame, tile_m: float = TILE_M, max_edges: int = DISTRICT_EDGES
+) -> DataFrame:
     """The shortest way from each node to any of `sources`, as (node, distance_m).
 
     `edges` has (node, neighbour, length_m, lon, lat) and runs both ways. A node that reaches no
-    source has a null distance. After the first pass only tiles that learned something are solved.
+    source has a null distance. After the first pass only districts that learned something are solved.
     """
-    ends = [F.least("node", "neighbour"), F.greatest("node", "neighbour")]
-    shortest = edges.groupBy(ends[0].alias("low"), ends[1].alias("high")).agg(
-        F.min("length_m").alias("length_m"), F.min(tile("lon", "lat", tile_m)).alias("tile")
+    edges = edges.select(*_ENDS, "length_m", tile("lon", "lat", tile_m).alias("tile"), *SPOT)
+    edges = in_districts(edges, [*SPOT, *_ENDS], max_edges).select("district", *_ENDS, "length_m")
+    known = (
+        edges.select("district", F.explode(F.array(*_ENDS)).alias("node"))
+        .distinct()
+        .join(sources.select("node"), "node", "left_semi")
+        .select("district", "node", F.lit(0.0).alias("distance_m"))
     )
-    both_ways = F.stack(F.lit(2), "low", "high", "high", "low").alias("node", "neighbour")
-    starts = sources.select("node").distinct().withColumn("distance_m", F.lit(0.0))
-    arcs = shortest.select(both_ways, "length_m", "tile").join(starts, "node", "left")
-    unsettled = arcs.fillna(math.inf, "distance_m")
-    settled = unsettled.limit(0)
+    unsettled, settled = edges, known.limit(0)
     improved = F.col("best_m") < F.col("distance_m")
     while True:
-        arcs = unsettled.groupBy("tile").applyInPandas(_relax_tile, unsettled.schema)
+        starts = known.toDF("start_district", "start", "start_m").groupBy("start_district")
+        solved = unsettled.groupBy("district").cogroup(starts).applyInPandas(_relax, known.schema)
         best = F.min("distance_m").over(Window.partitionBy("node"))
-        arcs, pending = materialize_counting(
-            arcs.unionByName(settled).withColumn("best_m", best), improved
-        )
+        nodes = solved.unionByName(settled).withColumn("best_m", best)
+        nodes, pending = materialize_counting(nodes, improved)
         if not pending:
             reached = F.nullif(F.min("distance_m"), F.lit(math.inf))
-            return arcs.groupBy("node").agg(reached.alias("distance_m"))
-        informed = arcs.where(improved).select("tile").distinct()
-        arcs = arcs.drop("distance_m").withColumnRenamed("best_m", "distance_m")
-        unsettled = arcs.join(informed, "tile", "left_semi")
-        settled = arcs.join(informed, "tile", "left_anti")
+            return nodes.groupBy("node").agg(reached.alias("distance_m"))
+        informed = nodes.where(improved).select("district").distinct()
+        nodes = nodes.drop("distance_m").withColumnRenamed("best_m", "distance_m")
+        unsettled = edges.join(informed, "district", "left_semi")
+        known = nodes.join(informed, "district", "left_semi")
+        settled = nodes.join(informed, "district", "left_anti")
 
 
 @portable
-def _relax_tile(arcs: pd.DataFrame) -> pd.DataFrame:
+def _relax(edges: pd.DataFrame, starts: pd.DataFrame) -> pd.DataFrame:
+    """The distance of each node of one district, given those known so far; infinite if cut off."""
     links = defaultdict(list)
-    for node, neighbour, length in zip(arcs["node"], arcs["neighbour"], arcs["length_m"]):
+    for node, neighbour, length in zip(edges["node"], edges["neighbour"], edges["length_m"]):
         links[node].append((neighbour, length))
-    known = arcs[arcs["distance_m"] < math.inf]
-    found = cheapest_paths(links, dict(zip(known["node"], known["distance_m"])))
-    costs = {node: cost for node, cost, _ in found}
-    return arcs.assign(distance_m=[costs.get(node, math.inf) for node in arcs["node"]])
+        links[neighbour].append((node, length))
+    found = cheapest_paths(links, dict(zip(starts["start"], starts["start_m"])))
+    costs = dict.fromkeys(links, math.inf) | {node: cost for node, cost, _ in found}
+    district = edges["district"].iloc[0]
+    return pd.DataFrame({"district": district, "node": costs.keys(), "distance_m": costs.values()})
 
 
 def cheapest_paths(links: dict, starts: dict) -> Iterator[tuple]:

@@ -7,6 +7,7 @@ straight line is never longer than the way over the surface, so no pair in reach
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from kerbside.functions.geodesy import (
     great_circle_m,
     line_edges,
 )
+from kerbside.operators.ranking import rank_all
+from kerbside.session import materialize_counting
 
 SPOT = ["lon", "lat"]
 _CELL = ["_x", "_y", "_z"]
@@ -31,6 +34,19 @@ def tile(lon: Column | str, lat: Column | str, size_m: float, shift_m: float = 0
     return F.array(*[F.floor((axis + origin) / size_m) for axis in cartesian_m(lon, lat)])
 
 
+def in_districts(rows: DataFrame, order: Sequence[str], max_rows: int) -> DataFrame:
+    """Materialize rows that have a `tile` and add a `district` that one task can hold.
+
+    A district is at most `max_rows` rows of one tile; a crowded tile is cut up along `order`.
+    """
+    rows, count = materialize_counting(rows)
+    area = F.array_join("tile", ".")
+    if count <= max_rows:
+        return rows.withColumn("district", area)
+    district = F.concat_ws(".", area, F.ceil(F.col("place") / max_rows)).alias("district")
+    return rank_all(rows, ["tile", *order]).select(*rows.columns, district)
+
+
 def as_other(rows: DataFrame) -> DataFrame:
     """Prefix every column with `other_`, as the far side of a distance join is named."""
     return rows.toDF(*[f"other_{name}" for name in rows.columns])

@@ -8,15 +8,15 @@ cuts fall: every row is processed, and the results are the same for any cuts.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import shift
+from kerbside.operators.latest import recency
+from kerbside.session import materialize_measuring
 
 SLICE_ROWS_SETTING = "spark.kerbside.timeline.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
@@ -32,15 +32,22 @@ class Timeline:
 
     def __init__(self, rows: DataFrame, key: str):
         self.key = key
-        self._position = F.struct(
-            F.xxhash64(key).alias("entity"), F.unix_micros("ts").alias("at"), F.col("seq")
-        )
         slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        sample = rows.select(key, "ts", "seq").sample(1 / slice_rows, seed=0)
-        sample = sample.orderBy(F.xxhash64("seq")).limit(MAX_CUTS).select(self._position)
-        drawn = sorted(tuple(row[0]) for row in sample.collect())
+        drawn = rows.select(key, "ts", "seq").sample(1 / slice_rows, seed=0)
         # An entity that was drawn only once is too small to need a cut.
-        self._cuts = [cut for before, cut in pairwise(drawn) if before[0] == cut[0]]
+        cuts = (
+            drawn.orderBy(F.xxhash64(key, "seq"))
+            .limit(MAX_CUTS)
+            .groupBy(key)
+            .agg(F.sort_array(F.collect_list(F.struct("ts", "seq"))).alias("_cuts"))
+            .where(F.size("_cuts") > 1)
+        )
+        self._cuts, self._most_cuts = materialize_measuring(cuts, F.max(F.size("_cuts")))
+
+    @property
+    def is_cut(self) -> bool:
+        """Whether any entity is large enough to be split."""
+        return bool(self._most_cuts)
 
     def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add `previous_<column>`: the entity's last non-null value before each row."""
@@ -54,7 +61,7 @@ class Timeline:
         """Add the column `name`, which numbers each entity's rows from 1."""
         rows = self._sliced(rows)
         numbered = rows.withColumn(name, F.row_number().over(self._within()).cast("long"))
-        if not self._cuts:
+        if not self.is_cut:
             return numbered
         sizes = self._slices(rows).agg(F.count("*").alias("_before"))
         offsets = sizes.withColumn("_before", F.sum("_before").over(_preceding(self._across())))
@@ -62,23 +69,16 @@ class Timeline:
         return self._attach(numbered, offsets).withColumn(name, number).drop("_before")
 
     def runs(
-        self,
-        rows: DataFrame,
-        state: Sequence[str],
-        max_gap: timedelta | None = None,
-        weight: str | None = None,
+        self, rows: DataFrame, state: Sequence[str], max_gap: timedelta | None = None
     ) -> DataFrame:
         """One row per longest stretch of equal `state` without a gap above `max_gap`.
 
         A run has the key, the state, its first row's `ts` and `seq`, its last row's time as
-        `ended_at`, and `observations`, which counts its rows or adds up their `weight`.
+        `ended_at`, and its number of rows as `observations`.
         """
-        observations = F.lit(1).cast("long") if weight is None else F.col(weight)
-        pieces = self._sliced(rows).withColumns(
-            {"ended_at": F.col("ts"), "observations": observations}
-        )
+        pieces = self._sliced(rows).withColumns({"ended_at": F.col("ts"), "observations": F.lit(1)})
         runs = _merge_runs(pieces, [self.key, "_slice"], state, max_gap)
-        if not self._cuts:
+        if not self.is_cut:
             return runs.drop("_run")
         # Only the first and the last run of a slice can continue across a cut. These outer runs
         # meet in one group per entity; all others stay in their slice and are kept apart.
@@ -87,18 +87,25 @@ class Timeline:
         runs = runs.withColumn("_slice", F.when(opens | closes, 0).otherwise(F.col("_slice")))
         return _merge_runs(runs, [self.key, "_slice"], state, max_gap, opens).drop("_run", "_slice")
 
-    def _with_neighbour(self, rows, columns, prefix, direction, nearest) -> DataFrame:
+    def _with_neighbour(
+        self,
+        rows: DataFrame,
+        columns: Sequence[str],
+        prefix: str,
+        direction: Callable[[str], Column],
+        nearest: Callable[[str, Column], Column],
+    ) -> DataFrame:
         rows = self._sliced(rows)
         passed = _preceding(self._within(direction))
         found = rows.withColumns(
             {f"{prefix}_{name}": F.last(name, ignorenulls=True).over(passed) for name in columns}
         )
-        if not self._cuts:
+        if not self.is_cut:
             return found
         carried = {name: f"_carried_{name}" for name in columns}
         edges = self._slices(rows).agg(
             *[
-                nearest(name, F.when(F.col(name).isNotNull(), F.struct("ts", "seq"))).alias(alias)
+                nearest(name, F.when(F.col(name).isNotNull(), recency())).alias(alias)
                 for name, alias in carried.items()
             ]
         )
@@ -116,33 +123,30 @@ class Timeline:
         """Add `_slice`: 0 for an uncut entity, else a number that rises along its history."""
         if "_slice" in rows.columns:
             return rows
-        if not self._cuts:
-            return rows.withColumn("_slice", F.lit(0))
-        listing = json.dumps([dict(zip(("entity", "at", "seq"), cut)) for cut in self._cuts])
-        cuts = F.from_json(F.lit(listing), "array<struct<entity:long,at:long,seq:long>>")
-        strides = [2**power for power in reversed(range(len(self._cuts).bit_length()))]
-
-        def bisect(number: Column, stride: Column) -> Column:
-            reached = F.get(cuts, number + stride - 2) <= self._position
-            return F.when(reached, number + stride).otherwise(number)
-
-        number = F.aggregate(F.lit(strides), F.lit(1), bisect)
-        return rows.withColumn("_slice", F.when(self._is_cut(), number).otherwise(0))
-
-    def _is_cut(self) -> Column:
-        return F.xxhash64(self.key).isin(sorted({cut[0] for cut in self._cuts}))
-
-    def _slices(self, rows: DataFrame):
-        return rows.where(self._is_cut()).groupBy(self.key, "_slice")
+        if not self.is_cut:
+            return rows.withColumns({"_is_cut": F.lit(False), "_slice": F.lit(0)})
+        rows = rows.join(F.broadcast(self._cuts), self.key, "left")
+        rows = rows.withColumn("_is_cut", F.col("_cuts").isNotNull())
+        rows = rows.withColumn("_slice", F.col("_is_cut").cast("int"))
+        # A binary search, unrolled so that it stays in generated code.
+        for power in reversed(range(self._most_cuts.bit_length())):
+            reached = F.get("_cuts", F.col("_slice") + (2**power - 2)) <= F.struct("ts", "seq")
+            rows = rows.withColumn("_slice", F.col("_slice") + F.when(reached, 2**power).otherwise(0))
+        return rows.drop("_cuts")
+
+    def _slices(self, rows: DataFrame) -> GroupedData:
+        return rows.where("_is_cut").groupBy(self.key, "_slice")
 
     def _attach(self, rows: DataFrame, per_slice: DataFrame) -> DataFrame:
         """Join values known per slice; there are at most twice `MAX_CUTS` slices."""
         return rows.join(F.broadcast(per_slice), [self.key, "_slice"], "left")
 
-    def _within(self, direction=F.asc) -> WindowSpec:
-        return Window.partitionBy(self.key, "_slice").orderBy(direction("ts"), direction("seq"))
+    def _within(self, direction: Callable[[str], Column] = F.asc) -> WindowSpec:
+        # Naming `_is_cut` lets a filter on it pass below the window.
+        slices = Window.partitionBy(self.key, "_slice", "_is_cut")
+        return slices.orderBy(direction("ts"), direction("seq"))
 
-    def _across(self, direction=F.asc) -> WindowSpec:
+    def _across(self, direction: Callable[[str], Column] = F.asc) -> WindowSpec:
         return Window.partitionBy(self.key).orderBy(direction("_slice"))
 
 

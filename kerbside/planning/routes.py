@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from kerbside.analytics.readings import identified_segments
 from kerbside.functions.geodesy import METRES_PER_DEGREE
 from kerbside.operators.graph import cheapest_paths
-from kerbside.operators.ranking import rank_all
-from kerbside.operators.spatial import SPOT, pairs_within, tile
+from kerbside.operators.spatial import SPOT, in_districts, pairs_within, tile
 from kerbside.planning.rebalancing import moves
 from kerbside.session import materialize, portable
 
@@ -63,13 +62,12 @@ def van_routes(
     stations = materialize(stations.select("id", "status", "free_bikes", "empty_slots", *SPOT))
     places = stations.select("id", *SPOT)
     planned = moves(stations).join(places.withColumnRenamed("id", "from_id"), "from_id")
-    # Whole moves are assigned, so each district balances; a crowded tile is cut into several.
-    area = F.array_join(tile("lon", "lat", district_m), ".")
-    ranked = rank_all(planned.withColumn("area", area), ["area", "lon", "from_id", "to_id"])
-    part = F.floor((F.col("place") - 1) / moves_per_district)
+    # Whole moves are assigned, so each district balances.
+    planned = planned.withColumn("tile", tile("lon", "lat", district_m))
     both_ends = F.stack(F.lit(2), "from_id", "bikes", "to_id", -F.col("bikes")).alias("id", "bikes")
     stops = materialize(
-        ranked.select(F.concat_ws(".", "area", part).alias("district"), both_ends)
+        in_districts(planned, ["lon", "from_id", "to_id"], moves_per_district)
+        .select("district", both_ends)
         .groupBy("district", "id")
         .agg(F.sum("bikes").alias("surplus"))
         .join(places, "id")

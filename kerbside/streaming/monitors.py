@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.analytics.readings import counted_bikes, identified_segments
@@ -94,7 +94,7 @@ def start_silence_watch(
     """
     stretches = warehouse.state("station_silences", ["station", "started_at"])
     # Rows without an id move the clock too, so they are tracked as one more station.
-    signs = stations.select(F.array_compact(F.array("id")).alias("station"), "ts")
+    signs = stations.select(F.struct("id").alias("station"), "ts")
     back_at = F.lead("started_at").over(Window.partitionBy("station").orderBy("started_at"))
 
     def update(rows: DataFrame, batch: str) -> None:
@@ -115,7 +115,7 @@ def start_silence_watch(
 
     def silences() -> DataFrame:
         named = stretches.read().withColumns(
-            {"id": F.get("station", 0), "last_seen": F.col("ended_at")}
+            {"id": F.col("station.id"), "last_seen": F.col("ended_at")}
         )
         is_silence = F.col("id").isNotNull() & (F.col("silent_seconds") > limit.total_seconds())
         return named.where(is_silence).select("id", "last_seen", "back_at", "silent_seconds")
@@ -124,7 +124,7 @@ def start_silence_watch(
     return Job(query, silences)
 
 
-def _earliest(rows: DataFrame, key: str, time) -> DataFrame:
+def _earliest(rows: DataFrame, key: str, time: Column | str) -> DataFrame:
     """From when on a batch affects each of its entities, as `since`."""
     return rows.groupBy(key).agg(F.min(time).alias("since"))
 

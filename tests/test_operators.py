@@ -14,7 +14,7 @@ from kerbside.operators.latest import current, newest, recency
 from kerbside.operators.matching import match_nearest_first
 from kerbside.operators.quantiles import with_median
 from kerbside.operators.ranking import rank_all
-from kerbside.operators.spatial import as_other, pairs_within
+from kerbside.operators.spatial import as_other, in_districts, pairs_within
 from kerbside.operators.timeline import Timeline
 from tests import brute_force
 from tests.awkward_tables import TOWNS, observations, scatter
@@ -130,6 +130,13 @@ def test_pairs_within_finds_all_pairs_at_poles_and_date_line(spark, radius_m):
     assert_same_rows(pairs_within(frame, as_other(frame), radius_m), expected)
 
 
+def test_a_crowded_tile_is_cut_into_bounded_districts(spark):
+    rows = spark.range(900).withColumn("tile", F.array(F.least("id", F.lit(10)), F.lit(0)))
+    districts = in_districts(rows, ["id"], 100).groupBy("district")
+    sizes = districts.agg(F.count("*").alias("rows"), F.count_distinct("tile").alias("tiles"))
+    assert sizes.agg(F.sum("rows"), F.max("rows"), F.max("tiles")).first() == (900, 100, 1)
+
+
 def winding_graph(seed: int) -> list[dict]:
     """A sparse street grid, a long chain, a hub and a loop, with nodes numbered at random."""
     rng = random.Random(seed)
@@ -150,27 +157,27 @@ def winding_graph(seed: int) -> list[dict]:
     ]
 
 
-@pytest.mark.parametrize("tile_m", [150.0, 50_000.0])
-def test_components_do_not_depend_on_the_tiles(spark, tile_m):
+@pytest.mark.parametrize("tile_m, max_edges", [(150.0, 1000), (50_000.0, 1000), (50_000.0, 25)])
+def test_components_do_not_depend_on_the_districts(spark, tile_m, max_edges):
     edges = winding_graph(7)
     labels = {edge[end]: edge[end] for edge in edges for end in ("node", "neighbour")}
     for _ in labels:
         for edge in edges:
             least = min(labels[edge["node"]], labels[edge["neighbour"]])
             labels[edge["node"]] = labels[edge["neighbour"]] = least
-    found = connected_components(spark.createDataFrame(edges, EDGE), tile_m)
+    found = connected_components(spark.createDataFrame(edges, EDGE), tile_m, max_edges)
     assert sorted(found.collect()) == sorted(labels.items())
 
 
-@pytest.mark.parametrize("tile_m", [700.0, 50_000.0])
-def test_shortest_paths_do_not_depend_on_the_tiles(spark, tile_m):
+@pytest.mark.parametrize("tile_m, max_edges", [(700.0, 1000), (50_000.0, 1000), (50_000.0, 70)])
+def test_shortest_paths_do_not_depend_on_the_districts(spark, tile_m, max_edges):
     edges = winding_graph(8)
     sources = [edges[index]["node"] for index in (0, 100, -170)]
     ways = [(edge["node"], edge["neighbour"], edge["length_m"]) for edge in edges]
     expected = brute_force.shortest_ways(ways, sources)
     assert None in expected.values()
     starts = spark.createDataFrame([(node,) for node in sources * 2], "node long")
-    found = distances_to_sources(spark.createDataFrame(edges, EDGE), starts, tile_m)
+    found = distances_to_sources(spark.createDataFrame(edges, EDGE), starts, tile_m, max_edges)
     assert_same_rows(found, [{"node": node, "distance_m": m} for node, m in expected.items()])
 
 
