@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.analytics.readings import measured_flows
-from kerbside.functions.clock import utc_date, utc_hour
+from kerbside.functions.clock import HOUR, shift, utc_date, utc_hour
 from kerbside.operators.quantiles import with_median
+from kerbside.operators.timeline import Timeline
 
 
 def daily_peaks(counters: DataFrame) -> DataFrame:
@@ -53,3 +56,18 @@ def anomalies(counters: DataFrame, threshold: float = 6.0, min_readings: int = 1
     return rows.join(flagged, [*slot, "intensidad"]).select(
         "seq", "punto_medida", "ts", "intensidad", "median_flow", "spread", "score"
     )
+
+
+def stuck_episodes(
+    counters: DataFrame, min_length: timedelta = HOUR, max_gap: timedelta = HOUR
+) -> DataFrame:
+    """Stretches in which a counter kept sending one and the same flow, as a frozen sensor does.
+
+    Such readings look ordinary one by one. A run of zeros is only a quiet night and is left out.
+    """
+    rows = measured_flows(counters).select("punto_medida", "ts", "seq", "intensidad")
+    runs = Timeline(rows, "punto_medida").runs(rows, ["intensidad"], max_gap)
+    is_stuck = (F.col("intensidad") > 0) & (F.col("ended_at") >= shift("ts", min_length))
+    return runs.where(is_stuck).select(
+        "punto_medida", F.col("ts").alias("started_at"), "ended_at", "intensidad", "observations"
+    )

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.analytics.readings import counted_bikes
+from kerbside.analytics.readings import counted_bikes, trusted
+from kerbside.analytics.stations import MAX_GAP, regular_series
 from kerbside.dashboard.layers import STATIONS
 from kerbside.functions.clock import HOUR
 from kerbside.operators.frames import total
@@ -96,3 +97,33 @@ def correlations(history: DataFrame, within_m: float = 500.0, min_hours: int = 1
         .agg(F.count("*").alias("shared_hours"), pearson.alias("correlation"))
         .where(F.col("shared_hours") >= min_hours)
     )
+
+
+def shortages(history: DataFrame, walk_m: float = 400.0) -> DataFrame:
+    """Per station, the ticks at which it was empty, and those with no bike within a walk either.
+
+    An empty station beside a stocked one is a nuisance; `stranded_ticks` are the real failures.
+    """
+    rows = trusted(history)
+    places = materialize(STATIONS.located(current(rows, "id")).select("id", *SPOT))
+    spots = places.select(*SPOT).distinct()
+    series = regular_series(rows, carry=MAX_GAP).join(places, "id")
+    is_empty = (F.col("free_bikes") == 0).alias("is_empty")
+    series = materialize(series.select("id", *SPOT, "tick", is_empty))
+    empty = series.where("is_empty")
+    stocked = as_other(series.where("not is_empty")).withColumnRenamed("other_tick", "tick")
+    relieved = (
+        empty.select(*SPOT, "tick")
+        .distinct()
+        .join(pairs_within(spots, as_other(spots), walk_m), SPOT)
+        .join(stocked, ["other_lon", "other_lat", "tick"], "left_semi")
+        .select(*SPOT, "tick")
+    )
+    stranded = empty.join(relieved, [*SPOT, "tick"], "left_anti").groupBy("id").count()
+    return (
+        series.groupBy("id")
+        .agg(F.count("*").alias("ticks"), F.count_if("is_empty").alias("empty_ticks"))
+        .join(stranded.toDF("id", "stranded_ticks"), "id", "left")
+        .fillna(0, "stranded_ticks")
+        .withColumn("stranded_share", F.col("stranded_ticks") / F.col("ticks"))
+    )

@@ -29,6 +29,11 @@ def in_service(stations: DataFrame) -> DataFrame:
     return counted_docks(stations).where((F.col("status") == "OPEN") & (docks() > 0))
 
 
+def trusted(stations: DataFrame) -> DataFrame:
+    """Rows of stations in service in which neither count is the fault code."""
+    return in_service(stations).where(F.greatest("free_bikes", "empty_slots") != FAULTY_COUNT)
+
+
 def identified_segments(traffic: DataFrame) -> DataFrame:
     """Traffic rows of a known segment; id 0 mixes all roads that were sent without one."""
     return traffic.where(F.col("idtramo") != 0)

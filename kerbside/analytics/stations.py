@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.analytics.readings import counted_bikes, counted_docks
+from kerbside.analytics.readings import counted_bikes, counted_docks, trusted
 from kerbside.functions import clock
 from kerbside.functions.clock import DAY, HOUR, POLL
 from kerbside.operators.frames import total
@@ -30,6 +30,8 @@ def empty_alerts(stations: DataFrame) -> DataFrame:
     timeline = Timeline(rows, "id")
     is_empty, was_empty = F.col("free_bikes") == 0, F.col("previous_free_bikes").eqNullSafe(0)
     changes = timeline.with_previous(rows, "free_bikes").where(is_empty != was_empty)
+    if timeline.is_cut:
+        changes = materialize(changes)
     return timeline.with_previous(changes, "ts").select(
         "seq",
         "id",
@@ -179,3 +181,18 @@ def regular_series(
             (F.col("tick") >= clock.shift("ts", step)).alias("is_carried"),
         )
     )
+
+
+def network_availability(stations: DataFrame) -> DataFrame:
+    """The whole network at every tick. Unlike on the gauges, a flooding station counts once."""
+    return (
+        regular_series(trusted(stations), carry=MAX_GAP)
+        .groupBy("tick")
+        .agg(
+            F.count("*").alias("stations"),
+            F.sum("free_bikes").alias("free_bikes"),
+            F.sum("empty_slots").alias("empty_slots"),
+            F.count_if(F.col("free_bikes") == 0).alias("empty_stations"),
+            F.count_if(F.col("empty_slots") == 0).alias("full_stations"),
+        )
+    )

@@ -14,16 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbside.dashboard.board import CITY_BOARD
 from kerbside.dashboard.layers import ALL_LAYERS, MAP_SPAN
 from kerbside.feeds.builtin import FEED_TOPICS, STATIONS_SOURCE_TIME
+from kerbside.feeds.decoding import Feed, accepted
 from kerbside.functions.clock import Span, as_utc
 from kerbside.functions.geometry import Viewport
 from kerbside.plans.registry import PLANS
-from kerbside.session import build_session
+from kerbside.session import build_session, new_workspace
 from kerbside.sources import maintenance
 from kerbside.sources.catalog import Catalog
 from kerbside.sources.snapshots import STATION_ARRAY, scan_archived, scan_landed
 from kerbside.sources.topics import Topic
 from kerbside.sources.warehouse import Warehouse
-from kerbside.streaming.ingest import ingest_feeds
+from kerbside.streaming.delivery import start_console_tap
+from kerbside.streaming.ingest import ingest_feeds, start_replay
 from kerbside.streaming.publishing import start_snapshot_split
 
 FEEDS = {feed.name: feed for feed in (*FEED_TOPICS, STATIONS_SOURCE_TIME)}
@@ -35,7 +37,7 @@ Command = Callable[[SparkSession, argparse.Namespace], None]
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made plan over a folder of tables."""
     plan = PLANS[args.plan]
-    given = {"as_of": args.as_of, "cutoff": args.cutoff, "root": args.warehouse}
+    given = {"as_of": args.as_of, "cutoff": args.cutoff, "root": args.warehouse, "every": args.every}
     options = {name: value for name, value in given.items() if value is not None}
     if unknown := set(options) - set(inspect.signature(plan).parameters):
         raise SystemExit(f"{args.plan} does not take {', '.join(sorted(unknown))}")
@@ -60,6 +62,19 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest_feeds(subscriptions, Warehouse(spark, args.warehouse), args.every, args.log_records)
 
 
+def replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Repair a feed's quarantined messages, store those that are valid now and show the rest."""
+    job = start_replay(FEEDS[args.feed], Warehouse(spark, args.warehouse), args.every)
+    _deliver(job.result(), args.output)
+
+
+def tap(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print a feed's decoded records as they arrive, without storing them."""
+    feed, path = args.feed
+    records = accepted(feed.decode(Topic(spark, path).subscribe(args.since)))
+    start_console_tap(records, new_workspace(spark), args.lines, args.every).awaitTermination()
+
+
 def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Evaluate the dashboard at one instant and deliver each panel on its own."""
     board = replace(
@@ -89,8 +104,8 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def instant(text: str) -> datetime:
-    """An ISO 8601 time, in UTC unless it has an offset."""
-    return as_utc(datetime.fromisoformat(text))
+    """An ISO 8601 time, in UTC unless it has an offset, or `now`."""
+    return datetime.now(timezone.utc) if text == "now" else as_utc(datetime.fromisoformat(text))
 
 
 def seconds(text: str) -> timedelta:
@@ -110,7 +125,7 @@ def panel_span(text: str) -> tuple[str, Span]:
     return panel, span(length)
 
 
-def subscription(text: str) -> tuple:
+def subscription(text: str) -> tuple[Feed, str]:
     """A feed and the folder of its topic, such as `traffic=/data/topics/traffic`."""
     name, path = text.split("=", 1)
     if name not in FEEDS:
@@ -141,9 +156,10 @@ def build_parser() -> argparse.ArgumentParser:
     option = add(run)
     option("plan", choices=PLANS, metavar="PLAN")
     option("tables", help="the folder that holds the tables")
-    option("--as-of", type=instant, help="the instant that a report describes")
+    option("--as-of", type=instant, help="the instant that a report describes, or `now`")
     option("--cutoff", type=instant, help="the end of a model's training data")
     option("--warehouse", help="where the plan stores its tables and resumes from")
+    option("--every", **pace)
     option("--output", **output)
 
     option = add(split)
@@ -159,6 +175,18 @@ def build_parser() -> argparse.ArgumentParser:
     option("--log-records", action=argparse.BooleanOptionalAction, default=True)
     option("--every", **pace)
 
+    option = add(replay)
+    option("feed", choices=FEEDS)
+    option("--warehouse", required=True)
+    option("--every", **pace)
+    option("--output", **output)
+
+    option = add(tap)
+    option("feed", type=subscription, metavar="FEED=TOPIC")
+    option("--since", type=instant, help="skip messages that were received earlier")
+    option("--lines", type=int, default=20, help="how many records of each batch to print")
+    option("--every", **pace)
+
     option = add(dashboard)
     option("tables", help="the folder that holds the tables")
     option("--as-of", type=instant, help="by default, now")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 from logging import getLogger
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import HOUR, as_utc
@@ -36,6 +36,8 @@ def report_errors(
         *[F.sqrt(F.avg(F.pow(name, 2))).alias(f"{name}_rmse") for name in misses.columns],
         *[F.avg(F.abs(name)).alias(f"{name}_mae") for name in misses.columns],
     )
+    written = Observation()
+    errors = errors.observe(written, *[F.first(name).alias(name) for name in errors.columns])
     errors.write.json((folder / "errors").path)
-    log.info("errors of the model in %s: %s", folder.path, errors.first().asDict())
+    log.info("errors of the model in %s: %s", folder.path, written.get)
     return predictions

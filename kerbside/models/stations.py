@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.analytics.readings import FAULTY_COUNT, counted_bikes
-from kerbside.functions.clock import HOUR, floor_time
+from kerbside.functions.clock import HOUR, as_utc, floor_time
 from kerbside.models.backtest import report_errors, split_at
 from kerbside.models.hourly import HourlyModel, usual, with_hour_before
-from kerbside.operators.latest import recency
+from kerbside.operators.frames import between
+from kerbside.operators.latest import newest, recency
 from kerbside.sources.folders import Folder
 
 
@@ -66,14 +67,23 @@ RUNNING_OUT = HourlyModel(
 )
 
 
+def fit_bikes(cases: DataFrame, folder: Folder) -> None:
+    """Learn the next hour's count from `station_cases` and save the model."""
+    FREE_BIKES.fit(_without_faults(cases).withColumn("label", F.col("actual")), folder)
+
+
+def fit_running_out(cases: DataFrame, folder: Folder) -> None:
+    """Learn the chance of running out from the `station_cases` that had bikes, and save it."""
+    stocked = _without_faults(cases).where(F.col("previous") > 0)
+    RUNNING_OUT.fit(stocked.withColumn("label", (F.col("lowest") == 0).cast("double")), folder)
+
+
 def forecast_bikes(stations: DataFrame, cutoff: datetime, folder: Folder) -> DataFrame:
     """Learn from the hours before `cutoff` and forecast each later hour from the one before it."""
     past, future = split_at(station_cases(stations), cutoff)
-    FREE_BIKES.fit(_without_faults(past).withColumn("label", F.col("actual")), folder)
-    predicted = F.greatest("estimate", F.lit(0.0)).alias("predicted")
-    forecasts = FREE_BIKES.predict(future, folder).select(
-        "id", "hour_start", "previous", "actual", predicted
-    )
+    fit_bikes(past, folder)
+    forecasts = _with_predicted(future, folder)
+    forecasts = forecasts.select("id", "hour_start", "previous", "actual", "predicted")
     return report_errors(forecasts, folder, "actual", "predicted", baseline=F.col("previous"))
 
 
@@ -81,14 +91,34 @@ def predict_running_out(stations: DataFrame, cutoff: datetime, folder: Folder) -
     """Learn from the hours before `cutoff` how likely a station with bikes is to run out."""
     cases = station_cases(stations).where(F.col("previous") > 0)
     past, future = split_at(cases.withColumn("ran_empty", F.col("lowest") == 0), cutoff)
-    past = past.withColumn("label", F.col("ran_empty").cast("double"))
-    RUNNING_OUT.fit(_without_faults(past), folder)
+    fit_running_out(past, folder)
     chances = RUNNING_OUT.predict(future, folder).select(
         "id", "hour_start", "previous", "ran_empty", F.col("estimate").alias("probability")
     )
-    base_rate = past.agg(F.avg("label")).scalar()
+    base_rate = past.agg(F.avg(F.col("ran_empty").cast("double"))).scalar()
     return report_errors(chances, folder, "ran_empty", "probability", base_rate)
 
 
+def outlook(
+    stations: DataFrame, hour: datetime, bikes_model: Folder, running_out_model: Folder
+) -> DataFrame:
+    """What the two saved models expect of the clock hour that begins at `hour`.
+
+    Only the hour before is read. A station that is empty already has no `probability`.
+    """
+    last_hour = between(stations, hour - HOUR, hour).where(F.col("ts") < as_utc(hour))
+    cases = newest(counted_bikes(last_hour), ["id"]).select(
+        "id", F.lit(as_utc(hour)).alias("hour_start"), F.col("free_bikes").alias("previous")
+    )
+    chances = RUNNING_OUT.predict(_with_predicted(cases, bikes_model), running_out_model)
+    probability = F.when(F.col("previous") > 0, F.col("estimate"))
+    return chances.withColumn("probability", probability).drop("estimate")
+
+
+def _with_predicted(cases: DataFrame, folder: Folder) -> DataFrame:
+    predicted = F.greatest("estimate", F.lit(0.0))
+    return FREE_BIKES.predict(cases, folder).withColumn("predicted", predicted).drop("estimate")
+
+
 def _without_faults(cases: DataFrame) -> DataFrame:
     return cases.where((F.col("previous") != FAULTY_COUNT) & (F.col("actual") != FAULTY_COUNT))

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.analytics.readings import FAULTY_COUNT, docks, in_service, measured_flows
+from kerbside.analytics.readings import docks, in_service, measured_flows, trusted
 from kerbside.analytics.stations import availability, hourly_flows
 from kerbside.dashboard.layers import COUNTERS, STATIONS
 from kerbside.functions.clock import HOUR, POLL, floor_time, utc_date, utc_hour
@@ -102,7 +102,7 @@ def unmet_demand(history: DataFrame, counters: DataFrame, within_m: float = 1000
     time is weighted by how busy the nearest bike counter was, so an outage on a quiet day costs
     less. `extra_bikes` and `extra_docks` are the losses of an average day.
     """
-    rows = in_service(history).where(F.greatest("free_bikes", "empty_slots") != FAULTY_COUNT)
+    rows = trusted(history)
     time = availability(rows, HOUR).withColumnRenamed("period_start", "hour_start")
     amounts = ["covered_seconds", "empty_seconds", "full_seconds", "bikes_taken", "bikes_returned"]
     activity = F.coalesce("activity", F.lit(1.0))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.analytics.readings import docks, in_service
+from kerbside.analytics.readings import docks, in_service, trusted
+from kerbside.functions.clock import utc_date, utc_hour
+from kerbside.operators.latest import recency
 from kerbside.operators.matching import match_nearest_first
 
 
@@ -25,3 +27,40 @@ def moves(stations: DataFrame, reach_m: float = 2000.0) -> DataFrame:
     """Transfers that bring current stations towards half full, nearest pairs first."""
     parties = needs(stations).withColumnRenamed("surplus", "amount")
     return match_nearest_first(parties, reach_m).toDF("from_id", "to_id", "bikes", "distance_m")
+
+
+def opening_stock(history: DataFrame, min_hours: int = 12) -> DataFrame:
+    """How many bikes each station should start the day with, which is not always half its docks.
+
+    A past day needed at least its deepest fall in bikes, and at most the docks less its highest
+    rise. The median of all these limits is the stock that misses them by the fewest bikes in total.
+    Days that were observed in fewer than `min_hours` of their hours are left out.
+    """
+    hours_seen = F.bit_count(F.bit_or(F.expr("shiftleft(1, hour)")))
+    days = (
+        trusted(history)
+        .withColumn("hour", utc_hour("ts"))
+        .groupBy("id", utc_date("ts").alias("obs_date"))
+        .agg(
+            hours_seen.alias("hours"),
+            F.min_by("free_bikes", recency()).alias("opening"),
+            F.min("free_bikes").alias("lowest"),
+            F.max("free_bikes").alias("highest"),
+            F.max(docks()).alias("docks"),
+        )
+        .where(F.col("hours") >= min_hours)
+        .withColumn("docks", F.max_by("docks", "obs_date").over(Window.partitionBy("id")))
+    )
+    fall, rise = F.col("opening") - F.col("lowest"), F.col("highest") - F.col("opening")
+    best = F.least(F.greatest(F.floor(F.median("limit")), F.lit(0)), "docks")
+    return (
+        days.withColumn("limit", F.explode(F.array(fall, F.col("docks") - rise)))
+        .groupBy("id", "docks")
+        .agg(
+            F.count_distinct("obs_date").alias("days"),
+            F.avg("opening").alias("mean_opening"),
+            F.avg(fall).alias("mean_fall"),
+            F.avg(rise).alias("mean_rise"),
+            best.alias("opening_bikes"),
+        )
+    )

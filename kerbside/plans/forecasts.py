@@ -6,8 +6,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.functions.clock import as_utc
 from kerbside.models import bike_flow, congestion, stations, usage
-from kerbside.plans.defaults import TRAINING_CUTOFF
+from kerbside.models.backtest import split_at
+from kerbside.plans.defaults import REPORT_TIME, TRAINING_CUTOFF
+from kerbside.session import run_together
 from kerbside.sources.catalog import Catalog
 from kerbside.sources.warehouse import Warehouse
 
@@ -34,6 +37,19 @@ def predict_station_empty(
     return stations.predict_running_out(Catalog(spark, data_dir)["station_status"], cutoff, folder)
 
 
+def station_outlook(
+    spark: SparkSession, data_dir: str, root: str | None = None, as_of: datetime = REPORT_TIME
+) -> DataFrame:
+    """For dispatchers: each station's expected bikes and risk of running out in the present hour."""
+    history, warehouse = Catalog(spark, data_dir)["station_status"], Warehouse(spark, root)
+    hour = as_utc(as_of).replace(minute=0, second=0, microsecond=0)
+    past, _ = split_at(stations.station_cases(history), hour)
+    bikes, risk = warehouse.output("free_bikes_model"), warehouse.output("running_out_model")
+    fits = [lambda: stations.fit_bikes(past, bikes), lambda: stations.fit_running_out(past, risk)]
+    run_together(spark, fits)
+    return stations.outlook(history, hour, bikes, risk)
+
+
 def predict_congestion(
     spark: SparkSession, data_dir: str, root: str | None = None, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:

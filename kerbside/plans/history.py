@@ -50,6 +50,16 @@ def station_regular_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.regular_series(Catalog(spark, data_dir)[STATIONS.table])
 
 
+def network_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes, docks and empty and full stations at every refresh, counting each station once."""
+    return stations.network_availability(Catalog(spark, data_dir)[STATIONS.table])
+
+
+def neighbourhood_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often riders at each station found no bike there nor within a short walk."""
+    return neighbours.shortages(Catalog(spark, data_dir)[STATIONS.table])
+
+
 def neighbour_station_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearby stations that fill and empty together or in opposition."""
     return neighbours.correlations(Catalog(spark, data_dir)[STATIONS.table])
@@ -65,6 +75,11 @@ def counter_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return counters.anomalies(Catalog(spark, data_dir)[COUNTERS.table])
 
 
+def counter_stuck_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of an hour or more in which a counter was frozen on one value."""
+    return counters.stuck_episodes(Catalog(spark, data_dir)[COUNTERS.table])
+
+
 def congested_length_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, how much of the road network's length is hindered."""
     return roads.hindered_length(Catalog(spark, data_dir)[TRAFFIC.table])

@@ -24,7 +24,13 @@ from kerbside.sources.snapshots import audit_snapshots
 from kerbside.sources.topics import Topic
 from kerbside.sources.warehouse import Warehouse
 from kerbside.streaming.application import refresh_from_snapshots
-from kerbside.streaming.ingest import account_for, ingest_feeds, start_ingest, store_batch
+from kerbside.streaming.ingest import (
+    account_for,
+    ingest_feeds,
+    start_ingest,
+    start_replay,
+    store_batch,
+)
 from kerbside.streaming.publishing import start_relay, start_snapshot_split
 from kerbside.streaming.runner import finish_all
 
@@ -139,6 +145,19 @@ def quarantine_invalid_messages(
     return stack(quarantined, "feed").select("feed", "seq", "received_at", "reason", "payload")
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load all feeds, repair and replay what was quarantined, and count what that recovered."""
+    warehouse = Warehouse(spark, root)
+    quarantined = quarantine_invalid_messages(spark, data_dir, warehouse.root)
+    replays = {feed.name: start_replay(feed, warehouse) for feed in FEED_TOPICS}
+    unrepaired = stack(finish_all(spark, replays), "feed").groupBy("feed", "seq").count()
+    return (
+        quarantined.join(unrepaired, ["feed", "seq"], "left")
+        .groupBy("feed", "reason")
+        .agg(F.count("*").alias("quarantined"), F.count_if(F.isnull("count")).alias("recovered"))
+    )
+
+
 def topic_subscriptions(
     spark: SparkSession, data_dir: str, root: str | None = None, since: datetime = REPLAY_FROM
 ) -> DataFrame:

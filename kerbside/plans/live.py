@@ -1,11 +1,16 @@
-"""Plans that read tables as streams, work off what is waiting and return what they stored."""
+"""Plans that read tables as streams and return what they stored.
+
+Each works off what is waiting and stops. Given the pace `every`, it keeps running instead.
+"""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.dashboard.layers import ALL_LAYERS, COUNTERS
+from kerbside.dashboard.layers import ALL_LAYERS, COUNTERS, STATIONS, TRAFFIC
 from kerbside.operators.frames import stack
 from kerbside.sources.catalog import Catalog
 from kerbside.sources.warehouse import Warehouse
@@ -13,87 +18,99 @@ from kerbside.streaming import delivery, monitors, panels, publishing, state
 from kerbside.streaming.runner import finish_all
 
 
-def stream_gauge_totals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_gauge_totals(
+    spark: SparkSession, data_dir: str, root: str | None = None, every: timedelta | None = None
+) -> DataFrame:
     """Both gauges and their colour bands for every five-minute window."""
-    return panels.start_gauge_totals(_stations(spark, data_dir), Warehouse(spark, root)).result()
+    stations = Catalog(spark, data_dir).stream(STATIONS.table)
+    return panels.start_gauge_totals(stations, Warehouse(spark, root), every).result()
 
 
 def stream_trailing_averages(
-    spark: SparkSession, data_dir: str, root: str | None = None
+    spark: SparkSession, data_dir: str, root: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
     """The seven-minute means of empty slots and free bikes at every refresh."""
-    stations = _stations(spark, data_dir)
-    return panels.start_trailing_averages(stations, Warehouse(spark, root)).result()
+    stations = Catalog(spark, data_dir).stream(STATIONS.table)
+    return panels.start_trailing_averages(stations, Warehouse(spark, root), every).result()
 
 
-def stream_top_stations(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_top_stations(
+    spark: SparkSession, data_dir: str, root: str | None = None, every: timedelta | None = None
+) -> DataFrame:
     """Both top-five tables at every refresh."""
-    return panels.start_top_stations(_stations(spark, data_dir), Warehouse(spark, root)).result()
+    stations = Catalog(spark, data_dir).stream(STATIONS.table)
+    return panels.start_top_stations(stations, Warehouse(spark, root), every).result()
 
 
-def stream_latest_state(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_latest_state(
+    spark: SparkSession, data_dir: str, root: str | None = None, every: timedelta | None = None
+) -> DataFrame:
     """The newest row of every station, road segment, counter and rack."""
     streams = {layer: Catalog(spark, data_dir).stream(layer.table) for layer in ALL_LAYERS}
-    return state.start_latest_state(streams, Warehouse(spark, root)).result()
+    return state.start_latest_state(streams, Warehouse(spark, root), every).result()
 
 
-def station_state_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def station_state_upsert(
+    spark: SparkSession, data_dir: str, root: str | None = None, every: timedelta | None = None
+) -> DataFrame:
     """The state of every station after merging the new messages into the stored history."""
     tables = Catalog(spark, data_dir)
-    history, messages = tables["station_status"], tables.stream("station_messages")
-    return state.start_station_state(history, messages, Warehouse(spark, root)).result()
+    history, messages = tables[STATIONS.table], tables.stream("station_messages")
+    return state.start_station_state(history, messages, Warehouse(spark, root), every).result()
 
 
 def stream_distinct_messages(
-    spark: SparkSession, data_dir: str, root: str | None = None
+    spark: SparkSession, data_dir: str, root: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
     """The station messages without redeliveries."""
     distinct = publishing.distinct_payloads(Catalog(spark, data_dir).stream("station_messages"))
-    topic = publishing.start_relay(distinct, Warehouse(spark, root), "distinct_stations").result()
+    relay = publishing.start_relay(distinct, Warehouse(spark, root), "distinct_stations", every)
     size = F.octet_length("payload").cast("long").alias("payload_bytes")
-    return topic.select("payload", size, "seq", "received_at")
+    return relay.result().select("payload", size, "seq", "received_at")
 
 
 def stream_empty_station_alerts(
-    spark: SparkSession, data_dir: str, root: str | None = None
+    spark: SparkSession, data_dir: str, root: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
     """An alert when a station runs out of bikes, and another when it has bikes again."""
-    return monitors.start_empty_alerts(_stations(spark, data_dir), Warehouse(spark, root)).result()
+    stations = Catalog(spark, data_dir).stream(STATIONS.table)
+    return monitors.start_empty_alerts(stations, Warehouse(spark, root), every).result()
 
 
-def stream_silent_stations(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_silent_stations(
+    spark: SparkSession, data_dir: str, root: str | None = None, every: timedelta | None = None
+) -> DataFrame:
     """When stations stopped reporting, and when they came back."""
-    return monitors.start_silence_watch(_stations(spark, data_dir), Warehouse(spark, root)).result()
+    stations = Catalog(spark, data_dir).stream(STATIONS.table)
+    return monitors.start_silence_watch(stations, Warehouse(spark, root), every).result()
 
 
 def stream_congestion_sessions(
-    spark: SparkSession, data_dir: str, root: str | None = None
+    spark: SparkSession, data_dir: str, root: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
     """Each road segment's hindered readings, grouped into episodes."""
-    traffic = Catalog(spark, data_dir).stream("traffic_status")
-    return monitors.start_congestion_sessions(traffic, Warehouse(spark, root)).result()
+    traffic = Catalog(spark, data_dir).stream(TRAFFIC.table)
+    return monitors.start_congestion_sessions(traffic, Warehouse(spark, root), every).result()
 
 
-def stream_fan_out(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_fan_out(
+    spark: SparkSession, data_dir: str, root: str | None = None, every: timedelta | None = None
+) -> DataFrame:
     """The counter readings, stamped once and read back from both a table and a log."""
-    readings = Catalog(spark, data_dir).stream(COUNTERS.table)
-    sinks = delivery.start_fan_out(readings, Warehouse(spark, root), "stamped_counters").result()
+    readings, warehouse = Catalog(spark, data_dir).stream(COUNTERS.table), Warehouse(spark, root)
+    sinks = delivery.start_fan_out(readings, warehouse, "stamped_counters", every).result()
     return COUNTERS.located(sinks).select(
         "sink", "seq", "stamp", "modified", "punto_medida", "intensidad", "angulo", "lon", "lat"
     )
 
 
 def append_with_write_audit(
-    spark: SparkSession, data_dir: str, root: str | None = None
+    spark: SparkSession, data_dir: str, root: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
     """Copy the four tables batch by batch and set each one's audit against what it holds."""
     tables, warehouse = Catalog(spark, data_dir), Warehouse(spark, root)
     jobs = {
-        name: delivery.start_audited_append(tables.stream(name), warehouse, name)
+        name: delivery.start_audited_append(tables.stream(name), warehouse, name, every)
         for name in (layer.table for layer in ALL_LAYERS)
     }
     return stack(finish_all(spark, jobs), "table_name")
-
-
-def _stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Catalog(spark, data_dir).stream("station_status")

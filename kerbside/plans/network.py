@@ -80,6 +80,11 @@ def rebalancing_van_routes(
     return routes.van_routes(stations, *_on_map(spark, data_dir, as_of, TRAFFIC))
 
 
+def station_opening_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bikes each station should start the day with, from its past daily swings."""
+    return rebalancing.opening_stock(Catalog(spark, data_dir)[STATIONS.table])
+
+
 def stations_needing_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stations ranked by how often they were full."""
     return capacity.docks_wanted(Catalog(spark, data_dir)[STATIONS.table])

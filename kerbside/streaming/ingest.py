@@ -10,25 +10,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.feeds.decoding import Feed, accepted, rejected
+from kerbside.feeds.repair import repaired
 from kerbside.operators.frames import total, union_all
 from kerbside.session import cached, run_together, spread
+from kerbside.sources.dated import DatedTable
 from kerbside.sources.warehouse import Warehouse
 from kerbside.streaming.runner import Job, finish_all, start_batches
 
 
 def store_batch(
-    feed: Feed, warehouse: Warehouse, messages: DataFrame, batch: str, log_records: bool = False
+    feed: Feed,
+    warehouse: Warehouse,
+    messages: DataFrame,
+    batch: str,
+    log_records: bool = False,
+    quarantine: DatedTable | None = None,
 ) -> None:
     """Append the valid `messages` to the feed's table, audit the write and quarantine the rest.
 
     Each message is decoded once for all sinks. `log_records` also writes it as a JSON line.
     """
+    quarantine = quarantine or warehouse.quarantine(feed.table)
     sinks = [warehouse.table(feed.table), warehouse.audit(feed.table)]
     if log_records:
         sinks.append(warehouse.log(feed.table))
     with cached(feed.decode(spread(messages))) as decoded:
         writes = [partial(sink.append, accepted(decoded), batch) for sink in sinks]
-        refuse = partial(warehouse.quarantine(feed.table).append_packed, rejected(decoded), batch)
+        refuse = partial(quarantine.append_packed, rejected(decoded), batch)
         run_together(messages.sparkSession, [*writes, refuse])
 
 
@@ -63,6 +71,19 @@ def ingest_feeds(
     return finish_all(warehouse.spark, jobs)
 
 
+def start_replay(feed: Feed, warehouse: Warehouse, every: timedelta | None = None) -> Job:
+    """Give each of a feed's quarantined messages one more chance, after repairing its form.
+
+    What is valid then joins the feed's table at its original ingest time. The job reads as the
+    rest, which goes to the quarantine `<table>_unrepaired`.
+    """
+    messages = repaired(warehouse.quarantine(feed.table).stream(), feed.mends)
+    unrepaired = warehouse.quarantine(f"{feed.table}_unrepaired")
+    store = partial(store_batch, feed, warehouse, quarantine=unrepaired)
+    checkpoint = warehouse.checkpoint(f"replay-{feed.name}-{feed.table}")
+    return Job(start_batches(messages, checkpoint, store, every), unrepaired.read)
+
+
 def account_for(
     feed: Feed, received: DataFrame, stored: DataFrame, quarantined: DataFrame
 ) -> DataFrame:

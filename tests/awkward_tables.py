@@ -108,10 +108,17 @@ def stored_tables(seed: int = 0) -> dict[str, list[dict]]:
 
     older = untimed(observations(rng, 300, ids, station))
     older[0]["ts"], older[1]["ts"] = None, utc("1970-01-01 00:00:00")
-    return {
+    tables = {
         "station_status": observations(rng, 3000, ids, station),
         "station_status_v1": older,
         "traffic_status": observations(rng, 2500, list(lines), segment),
         "counter_readings": observations(rng, 2000, ids[:20], counter),
         "parking_status": untimed(observations(rng, 400, ids, rack)),
     }
+    # A frozen sensor: for exactly an hour, for a minute less, and across too long a gap.
+    frozen = {0: 7, 30: 7, 45: -1, 60: 7, 70: 8, 129: 8, 140: 9, 201: 9, 210: 0, 270: 0}
+    for minute, flow in frozen.items():
+        ts = utc("2020-09-29 06:00:00") + timedelta(minutes=minute)
+        reading = {"seq": 10**6 + minute, "ts": ts, "punto_medida": "frozen", "intensidad": flow}
+        tables["counter_readings"].append(tables["counter_readings"][0] | reading)
+    return tables

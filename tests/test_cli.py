@@ -38,6 +38,26 @@ def test_a_plan_runs_on_a_backfilled_table(spark, small_data_dir, tmp_path):
     assert {row["ts"].day for row in records(spark.read.parquet(f"{tmp_path}/latest"))} == {2}
 
 
+def test_a_live_job_follows_the_table_through_an_ingest_and_a_replay(
+    spark, small_data_dir, tmp_path
+):
+    warehouse, tables = ["--warehouse", str(tmp_path)], f"{tmp_path}/tables"
+    topic = f"{small_data_dir}/station_messages.parquet"
+    counts = []
+    for command in (["ingest", f"stations={topic}", "--no-log-records"], ["replay", "stations"]):
+        main([*command, *warehouse])
+        output = f"{tmp_path}/after-{command[0]}"
+        main(["run", "stream_gauge_totals", tables, *warehouse, "--output", output])
+        counts.append(sum(row["observations"] for row in records(spark.read.parquet(output))))
+        assert counts[-1] == spark.read.parquet(f"{tables}/station_status").count()
+    assert 0 < counts[0] < counts[1]
+
+
+def test_a_tap_prints_decoded_records(spark, small_data_dir, capsys):
+    main(["tap", f"parking={small_data_dir}/parking_messages.parquet", "--lines", "3"])
+    assert capsys.readouterr().out.count('"location":[-0.') == 3
+
+
 @pytest.mark.parametrize(
     "arguments",
     [

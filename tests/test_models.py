@@ -138,6 +138,24 @@ def test_entities_without_any_history_still_get_a_prediction(
     assert len(found) and np.isfinite(found).all() and found.min() >= 0
 
 
+def test_the_outlook_is_what_a_backtest_says_of_that_hour(spark, small_data_dir):
+    hour = TRAINING_CUTOFF + 7 * HOUR
+    found = records(forecasts.station_outlook(spark, small_data_dir, as_of=hour + HOUR / 3))
+    hours = hourly_values(small_data_dir, "station_status", "id", "free_bikes")
+    reported = {name: values[-1] for (name, at), values in hours.items() if at == hour - HOUR}
+    assert {row["id"]: row["previous"] for row in found} == reported
+    assert all((row["probability"] is None) == (row["previous"] == 0) for row in found)
+    backtests = {
+        "predicted": forecasts.forecast_free_bikes,
+        "probability": forecasts.predict_station_empty,
+    }
+    for output, plan in backtests.items():
+        tested = plan(spark, small_data_dir, cutoff=hour).where(F.col("hour_start") == hour)
+        expected = {row["id"]: row for row in records(tested.select("id", "hour_start", output))}
+        assert expected
+        assert_same_rows([row for row in found if row["id"] in expected], list(expected.values()))
+
+
 def best_of_many_divisions(profiles: np.ndarray) -> float:
     rng, costs = np.random.default_rng(0), []
     for _ in range(300):

@@ -8,6 +8,7 @@ from itertools import accumulate, groupby
 import pytest
 
 from kerbside.planning.capacity import new_sites, unmet_demand
+from kerbside.planning.rebalancing import opening_stock
 from kerbside.planning.routes import Fleet, van_routes
 from kerbside.plans import network
 from kerbside.plans.definitions import sql_definition
@@ -125,6 +126,26 @@ def test_sites_among_tied_and_crowded_racks(spark, count):
     assert_same_rows(sites, brute_force.greedy_sites(racks[:1], racks, count, 300))
 
 
+def test_opening_stock_misses_the_past_days_needs_by_the_least(spark):
+    days = {"home": [(18, 2, 16), (15, 0, 17), (20, 9, 20)], "office": [(3, 19, 2), (6, 20, 5)]}
+    rows = [
+        (utc("2020-09-01") + timedelta(days=day, hours=hour), name, bikes, 20 - bikes, "OPEN", hour)
+        for name, counts in days.items()
+        for day, path in enumerate(counts)
+        for hour, bikes in enumerate(path)
+    ]
+    history = spark.createDataFrame(rows, "ts id free_bikes empty_slots status seq".split())
+    advised = {row.id: row.opening_bikes for row in opening_stock(history, min_hours=3).collect()}
+
+    def missed(name: str, stock: int) -> int:
+        paths = [[stock + bikes - path[0] for bikes in path] for path in days[name]]
+        return sum(max(-min(path), 0) + max(max(path) - 20, 0) for path in paths)
+
+    assert advised["office"] < 10 < advised["home"]
+    for name, stock in advised.items():
+        assert missed(name, stock) == min(missed(name, other) for other in range(21))
+
+
 def test_unmet_demand_recovers_the_rentals_that_were_turned_away(spark):
     rng = random.Random(3)
     stations, counters, turned_away = [], [], Counter()
