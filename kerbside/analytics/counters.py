@@ -11,6 +11,7 @@ from kerbside.analytics.readings import measured_flows
 from kerbside.functions.clock import HOUR, shift, utc_date, utc_hour
 from kerbside.operators.quantiles import with_median
 from kerbside.operators.timeline import Timeline
+from kerbside.session import lookup
 
 
 def daily_peaks(counters: DataFrame) -> DataFrame:
@@ -52,8 +53,9 @@ def anomalies(counters: DataFrame, threshold: float = 6.0, min_readings: int = 1
         with_median(centred.withColumn("deviation", F.abs(excess)), slot, "deviation", "spread")
         .withColumn("score", excess / F.greatest("spread", F.lit(1.0)))
         .where((F.col("size") >= min_readings) & (F.abs("score") > threshold))
+        .select(*slot, "intensidad", "median_flow", "spread", "score")
     )
-    return rows.join(flagged, [*slot, "intensidad"]).select(
+    return rows.join(lookup(flagged), [*slot, "intensidad"]).select(
         "seq", "punto_medida", "ts", "intensidad", "median_flow", "spread", "score"
     )
 

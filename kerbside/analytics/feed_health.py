@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import Span, seconds_between, utc_date
-from kerbside.operators.frames import between, record, total
+from kerbside.operators.frames import between, record, stack, total, union_all
 
 # 2^14 registers give a standard error of 0.8 percent in at most 16 KB.
 _SKETCH_BITS = 14
@@ -20,30 +20,42 @@ _QUANTILE_ACCURACY = 2_000
 _TRACKED_KEYS = 4_000
 
 
-def range_coverage(rows: DataFrame, key: str, as_of: datetime, spans: Sequence[Span]) -> DataFrame:
-    """Per span, the rows and entities in the range that ends at `as_of`, from a single scan."""
-    starts = [span.start(as_of) for span in spans]
-    per_entity, summaries = [], []
-    for number, (span, start) in enumerate(zip(spans, starts)):
-        inside = F.when(F.col("ts") >= start, F.col("ts"))
-        count, first = f"count_{number}", f"first_{number}"
-        per_entity += [F.count(inside).alias(count), F.min(inside).alias(first)]
-        present = F.col(count) > 0
-        summary = record(
-            span=F.lit(str(span)),
-            range_start=F.lit(start),
-            row_count=total(count),
-            entities=F.count_if(present & F.col(key).isNotNull()),
-            first_ts=F.min(first),
-            last_ts=F.max(F.when(present, F.col("last_ts"))),
-        )
-        summaries.append(summary)
+def range_coverage(
+    tables: Mapping[str, tuple[DataFrame, str]], as_of: datetime, spans: Sequence[Span]
+) -> DataFrame:
+    """Per table and span, the rows and entities in the range that ends at `as_of`.
+
+    `tables` gives each table's rows and key by name. A table is scanned once: its rows are counted
+    under the shortest range that holds them, and those counts are copied to the longer ranges.
+    """
+    starts = sorted((span.start(as_of) for span in spans), reverse=True)
+    since = F.coalesce(*[F.when(F.col("ts") >= start, start) for start in starts]).alias("since")
+    bounds = [F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")]
+    counted = {
+        name: between(rows, starts[-1], as_of)
+        .groupBy(F.col(key).alias("entity"), since)
+        .agg(F.count("*").alias("rows"), *bounds)
+        .withColumn("entity", F.col("entity").cast("string"))
+        for name, (rows, key) in tables.items()
+    }
+    counts = stack(counted, "table_name")
+    # One blank row per table makes an empty table report its zeros.
+    blanks = counts.sparkSession.range(1).select(F.explode(F.lit(list(tables))).alias("table_name"))
+    ranges = [record(span=F.lit(str(s)), range_start=F.lit(s.start(as_of))) for s in spans]
+
+    def in_range(name: str) -> Column:
+        return F.when(F.col("since") >= F.col("range_start"), F.col(name))
+
     return (
-        between(rows, min(starts), as_of)
-        .groupBy(key)
-        .agg(F.max("ts").alias("last_ts"), *per_entity)
-        .agg(F.array(*summaries).alias("spans"))
-        .select(F.inline_outer("spans"))
+        union_all([counts, blanks])
+        .select("*", F.inline(F.array(*ranges)))
+        .groupBy("table_name", "span", "range_start")
+        .agg(
+            total(in_range("rows")).alias("row_count"),
+            F.count_distinct(in_range("entity")).alias("entities"),
+            F.min(in_range("first_ts")).alias("first_ts"),
+            F.max(in_range("last_ts")).alias("last_ts"),
+        )
     )
 
 

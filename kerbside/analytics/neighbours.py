@@ -15,10 +15,10 @@ from kerbside.dashboard.layers import STATIONS
 from kerbside.functions.clock import HOUR
 from kerbside.operators.frames import total
 from kerbside.operators.graph import connected_components
-from kerbside.operators.latest import current, newest_per_interval
+from kerbside.operators.latest import current, last_per_interval
 from kerbside.operators.ranking import top_per_group
 from kerbside.operators.spatial import SPOT, as_other, millimetres, pairs_within
-from kerbside.session import materialize
+from kerbside.session import lookup, materialize
 
 
 def nearest_with_bikes(stations: DataFrame, count: int = 3, within_m: float = 1000.0) -> DataFrame:
@@ -86,8 +86,7 @@ def correlations(history: DataFrame, within_m: float = 500.0, min_hours: int = 1
         .where(F.col("id") < F.col("other_id"))
         .select(F.col("id").alias("id_a"), F.col("other_id").alias("id_b"), "distance_m")
     )
-    hourly = newest_per_interval(rows, "id", HOUR, "hour")
-    series = materialize(hourly.select("id", "hour", "free_bikes"))
+    series = materialize(last_per_interval(rows, "id", HOUR, "hour", ["free_bikes"]).drop("ts"))
     # `corr` raises on a constant series under ANSI mode; this gives null instead.
     pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
     return (
@@ -107,7 +106,7 @@ def shortages(history: DataFrame, walk_m: float = 400.0) -> DataFrame:
     rows = trusted(history)
     places = materialize(STATIONS.located(current(rows, "id")).select("id", *SPOT))
     spots = places.select(*SPOT).distinct()
-    series = regular_series(rows, carry=MAX_GAP).join(places, "id")
+    series = regular_series(rows, carry=MAX_GAP).join(lookup(places), "id")
     is_empty = (F.col("free_bikes") == 0).alias("is_empty")
     series = materialize(series.select("id", *SPOT, "tick", is_empty))
     empty = series.where("is_empty")

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from kerbside.analytics.readings import identified_segments, known_states, measured_flows
 from kerbside.dashboard.layers import COUNTERS, TRAFFIC
-from kerbside.functions.clock import HOUR
+from kerbside.functions.clock import HOUR, floor_time
 from kerbside.functions.geodesy import line_length_m
 from kerbside.operators.as_of import as_of_join
 from kerbside.operators.frames import record, total
 from kerbside.operators.graph import connected_components, distances_to_sources
-from kerbside.operators.latest import current, newest_per_interval
+from kerbside.operators.latest import current, newest
 from kerbside.operators.spatial import SPOT, as_other, lines_within, millimetres, pairs_within
-from kerbside.session import materialize
+from kerbside.session import lookup, materialize
 
 
 def hindered_length(traffic: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def hindered_length(traffic: DataFrame) -> DataFrame:
     rows = known_states(traffic).select("idtramo", "ts", "seq", "estado", "location.coordinates")
     is_hindered = F.col("estado") >= 1
     return (
-        newest_per_interval(rows, "idtramo", HOUR, "hour_start")
+        newest(rows.withColumn("hour_start", floor_time("ts", HOUR)), ["idtramo", "hour_start"])
         .withColumn("length_m", line_length_m(F.col("coordinates")))
         .groupBy("hour_start")
         .agg(
@@ -105,7 +105,8 @@ def flow_by_traffic_state(
         .select("idtramo", vertex[0].alias("other_lon"), vertex[1].alias("other_lat"))
     )
     places = COUNTERS.located(current(counters, "punto_medida")).select("punto_medida", *SPOT)
-    pairs = pairs_within(places, vertices, within_m).select("punto_medida", "idtramo").distinct()
+    near = pairs_within(places, vertices, within_m)
+    pairs = lookup(near.select("punto_medida", "idtramo").distinct())
     instants = (
         measured_flows(counters)
         .groupBy("punto_medida", "ts")

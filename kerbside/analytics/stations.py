@@ -11,7 +11,7 @@ from kerbside.analytics.readings import counted_bikes, counted_docks, trusted
 from kerbside.functions import clock
 from kerbside.functions.clock import DAY, HOUR, POLL
 from kerbside.operators.frames import total
-from kerbside.operators.latest import newest, newest_per_interval
+from kerbside.operators.latest import last_per_interval, last_values
 from kerbside.operators.quantiles import observed_quantile, with_cumulative_counts
 from kerbside.operators.timeline import Timeline
 from kerbside.session import materialize
@@ -21,7 +21,7 @@ MAX_GAP = 3 * POLL
 TRACKED_ATTRIBUTES = ("name", "address", "banking", "latitude", "longitude")
 
 _INSTANT = timedelta(microseconds=1)
-_COUNTS = ("id", "ts", "seq", "free_bikes", "empty_slots")
+_COUNTS = ("free_bikes", "empty_slots")
 
 
 def empty_alerts(stations: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def availability(
     Each row holds until the station's next one, but no longer than `max_gap`. Weighing by time
     keeps a station that reports often from counting for more.
     """
-    rows = counted_docks(stations).select(*_COUNTS)
+    rows = counted_docks(stations).select("id", "ts", "seq", *_COUNTS)
     until = F.least("next_ts", clock.shift("ts", max_gap))
     periods = clock.time_steps(clock.floor_time("ts", period), "until", period)
     held = clock.seconds_between(
@@ -114,7 +114,7 @@ def hourly_flows(stations: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFrame
 def weekly_profile(stations: DataFrame) -> DataFrame:
     """The usual bikes per station, weekday and hour, from one sample per poll interval."""
     slot = ["id", "weekday", "hour_of_day"]
-    samples = newest_per_interval(counted_bikes(stations), "id", POLL, "polled_at")
+    samples = last_per_interval(counted_bikes(stations), "id", POLL, "polled_at", ["free_bikes"])
     histogram = samples.groupBy(
         "id",
         clock.utc_weekday("ts").alias("weekday"),
@@ -165,11 +165,11 @@ def regular_series(
 
     Rows are first cut to one per station and tick, so the calendar bounds the window that follows.
     """
-    rows = counted_docks(stations).select(*_COUNTS, clock.ceil_time("ts", step).alias("first_tick"))
+    first_tick = clock.ceil_time("ts", step).alias("first_tick")
     replaced_at = F.lead("first_tick").over(Window.partitionBy("id").orderBy("first_tick"))
     until = F.least(clock.shift("ts", carry), clock.shift(replaced_at, -_INSTANT))
     return (
-        newest(rows, ["id", "first_tick"])
+        last_values(counted_docks(stations), ["id", first_tick], _COUNTS)
         .withColumn("until", until)
         .withColumn("tick", F.explode(clock.time_steps("first_tick", "until", step)))
         .select(

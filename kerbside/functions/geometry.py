@@ -70,8 +70,8 @@ class Viewport:
     def touches(self, vertices: Column) -> Column:
         """Whether a line's bounding box meets the rectangle, even with no vertex inside."""
         return (
-            F.exists(vertices, lambda vertex: vertex[0] >= self.west)
-            & F.exists(vertices, lambda vertex: vertex[0] <= self.east)
+            (F.array_max(vertices)[0] >= self.west)
+            & (F.array_min(vertices)[0] <= self.east)
             & F.exists(vertices, lambda vertex: vertex[1] >= self.south)
             & F.exists(vertices, lambda vertex: vertex[1] <= self.north)
         )

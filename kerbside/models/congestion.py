@@ -11,15 +11,14 @@ from kerbside.analytics.readings import known_states
 from kerbside.functions.clock import HOUR, utc_weekday
 from kerbside.models.backtest import report_errors, split_at
 from kerbside.models.hourly import HourlyModel, usual, with_hour_before
-from kerbside.operators.latest import newest_per_interval
+from kerbside.operators.latest import last_per_interval
 from kerbside.sources.folders import Folder
 
 
 def segment_cases(traffic: DataFrame) -> DataFrame:
     """Per segment and hour, whether it ended `hindered` and whether the hour before did."""
-    hours = newest_per_interval(known_states(traffic), "idtramo", HOUR, "hour_start").select(
-        "idtramo", "hour_start", (F.col("estado") >= 1).alias("hindered")
-    )
+    states = last_per_interval(known_states(traffic), "idtramo", HOUR, "hour_start", ["estado"])
+    hours = states.select("idtramo", "hour_start", (F.col("estado") >= 1).alias("hindered"))
     return with_hour_before(hours, "idtramo", "hindered", "was_hindered")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import floor_time, shift
-from kerbside.operators.latest import newest
+from kerbside.operators.latest import last_values
 
 _REACHES_PER_PERIOD = 8
 
@@ -23,7 +23,7 @@ def as_of_join(
     """
     period = _REACHES_PER_PERIOD * reach
     visited = F.array(floor_time("ts", period), floor_time(shift("ts", reach), period))
-    known = newest(history, [key, "ts"]).select(
+    known = last_values(history, [key, F.col("ts").alias("_instant")], [value]).select(
         key,
         "ts",
         F.struct("ts", value).alias("_known"),

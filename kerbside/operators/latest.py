@@ -9,10 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import floor_time
-from kerbside.session import materialize_counting
-
-# Eight bytes per entity; the hash table built from this many stays within some tens of megabytes.
-MAX_BROADCAST_ENTITIES = 1_000_000
+from kerbside.session import MAX_BROADCAST_ROWS, materialize_counting
 
 
 def recency() -> Column:
@@ -40,12 +37,20 @@ def newest(
     )
 
 
-def newest_per_interval(rows: DataFrame, key: str, step: timedelta, start: str) -> DataFrame:
-    """The newest row of each key in each clock interval, whose beginning is added as `start`."""
-    return newest(rows.withColumn(start, floor_time("ts", step)), [key, start])
+def last_values(rows: DataFrame, keys: Sequence[Column | str], values: Sequence[str]) -> DataFrame:
+    """The `ts` and the numeric `values` of each group's newest row, by a hash aggregation."""
+    picked = [F.max_by(name, "_recency").alias(name) for name in values]
+    return rows.withColumn("_recency", recency()).groupBy(*keys).agg(F.max("ts").alias("ts"), *picked)
+
+
+def last_per_interval(
+    rows: DataFrame, key: str, step: timedelta, start: str, values: Sequence[str]
+) -> DataFrame:
+    """`last_values` of each key in each clock interval, whose beginning is named `start`."""
+    return last_values(rows, [key, floor_time("ts", step).alias(start)], values)
 
 
-def current(rows: DataFrame, key: str, max_broadcast: int = MAX_BROADCAST_ENTITIES) -> DataFrame:
+def current(rows: DataFrame, key: str, max_broadcast: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """The newest row of each non-null key in a long history.
 
     A first pass over two columns finds each key's last time without sorting. If those times are

@@ -7,15 +7,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.analytics.readings import docks, in_service, measured_flows, trusted
-from kerbside.analytics.stations import availability, hourly_flows
+from kerbside.analytics.stations import MAX_GAP
 from kerbside.dashboard.layers import COUNTERS, STATIONS
-from kerbside.functions.clock import HOUR, POLL, floor_time, utc_date, utc_hour
+from kerbside.functions.clock import HOUR, POLL, floor_time, seconds_between, utc_date, utc_hour
 from kerbside.functions.geodesy import METRES_PER_DEGREE, great_circle_m
-from kerbside.operators.frames import union_all
-from kerbside.operators.latest import current, newest_per_interval
+from kerbside.operators.frames import total
+from kerbside.operators.latest import current, last_per_interval
 from kerbside.operators.ranking import rank_all, top_per_group
 from kerbside.operators.spatial import SPOT, as_other, millimetres, pairs_within
-from kerbside.session import materialize
+from kerbside.session import lookup, materialize
 
 # How many hours at a station's overall rate are mixed into its rate for one hour of day.
 _PRIOR_HOURS = 0.5
@@ -27,7 +27,7 @@ def docks_wanted(history: DataFrame) -> DataFrame:
     """All stations ranked by how often they were full, counting one sample per poll interval."""
     full = F.col("full_samples")
     per_station = (
-        newest_per_interval(in_service(history), "id", POLL, "polled_at")
+        _samples(in_service(history))
         .groupBy("id", utc_date("ts").alias("obs_date"))
         .agg(
             F.max_by(docks(), "ts").alias("docks"),
@@ -103,7 +103,6 @@ def unmet_demand(history: DataFrame, counters: DataFrame, within_m: float = 1000
     less. `extra_bikes` and `extra_docks` are the losses of an average day.
     """
     rows = trusted(history)
-    time = availability(rows, HOUR).withColumnRenamed("period_start", "hour_start")
     amounts = ["covered_seconds", "empty_seconds", "full_seconds", "bikes_taken", "bikes_returned"]
     activity = F.coalesce("activity", F.lit(1.0))
 
@@ -111,14 +110,13 @@ def unmet_demand(history: DataFrame, counters: DataFrame, within_m: float = 1000
         return F.sum(F.col(seconds) * activity) / 3600
 
     slots = (
-        union_all([time, hourly_flows(rows)])
-        .fillna(0, amounts)
-        .join(_nearest_counters(rows, counters, within_m), "id", "left")
+        _hourly_service(rows)
+        .join(lookup(_nearest_counters(rows, counters, within_m)), "id", "left")
         .join(_counter_activity(counters), ["punto_medida", "hour_start"], "left")
         .groupBy("id", utc_hour("hour_start"))
         .agg(
             *[F.sum(name).alias(name) for name in amounts],
-            F.count_if(F.col("covered_seconds") > 0).alias("days"),
+            F.count("*").alias("days"),
             weighted_hours("covered_seconds").alias("exposure"),
             weighted_hours("empty_seconds").alias("without_bikes"),
             weighted_hours("full_seconds").alias("without_docks"),
@@ -139,6 +137,34 @@ def unmet_demand(history: DataFrame, counters: DataFrame, within_m: float = 1000
     )
 
 
+def _samples(history: DataFrame) -> DataFrame:
+    """One row per station and poll interval, so that floods and repeats add no weight."""
+    return last_per_interval(history, "id", POLL, "polled_at", ["free_bikes", "empty_slots"])
+
+
+def _hourly_service(history: DataFrame) -> DataFrame:
+    """Per station and hour, the time between close samples and the trips made in that same time."""
+    order = Window.partitionBy("id").orderBy("ts")
+    bikes, seconds, change = F.col("free_bikes"), F.col("seconds"), F.col("change")
+    step = {
+        "seconds": seconds_between("ts", F.lead("ts").over(order)),
+        "change": F.lead(bikes).over(order) - bikes,
+    }
+    return (
+        _samples(history)
+        .withColumns(step)
+        .where(seconds <= MAX_GAP.total_seconds())
+        .groupBy("id", floor_time("ts", HOUR).alias("hour_start"))
+        .agg(
+            F.sum(seconds).alias("covered_seconds"),
+            total(F.when(bikes == 0, seconds)).alias("empty_seconds"),
+            total(F.when(F.col("empty_slots") == 0, seconds)).alias("full_seconds"),
+            F.sum(F.greatest(-change, F.lit(0))).alias("bikes_taken"),
+            F.sum(F.greatest(change, F.lit(0))).alias("bikes_returned"),
+        )
+    )
+
+
 def _lost_trips(trips: str, blocked: str) -> Column:
     """The trips expected in a slot's `blocked` hours; a slot that never served takes the prior."""
     station = Window.partitionBy("id")

@@ -96,13 +96,10 @@ def trailing_range_counts(
 ) -> DataFrame:
     """How much data each table has within each of the dashboard's trailing ranges."""
     tables = Catalog(spark, data_dir)
-    keys = {layer.table: layer.key for layer in (*ALL_LAYERS, *FIRST_EDITION.map_layers)}
+    layers = (*ALL_LAYERS, FIRST_EDITION.map_layers[0])
+    keyed = {layer.table: (tables[layer.table], layer.key) for layer in layers}
     spans = (GAUGE_SPAN, DEFAULT_SPAN, FIRST_EDITION.span, MAP_SPAN)
-    coverage = {
-        name: feed_health.range_coverage(tables[name], key, as_of, spans)
-        for name, key in keys.items()
-    }
-    return stack(coverage, "table_name")
+    return feed_health.range_coverage(keyed, as_of, spans)
 
 
 def approx_reporting_entities(

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
+# The hash table built from this many narrow rows stays within some tens of megabytes.
+MAX_BROADCAST_ROWS = 1_000_000
+
 RUNTIME_DEFAULTS = {
     # INT96 timestamps carry no statistics, so a time filter could skip no row group.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -102,6 +105,16 @@ def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tu
     return materialize_measuring(rows, F.count("*") if condition is None else F.count_if(condition))
 
 
+def lookup(rows: DataFrame, max_broadcast: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Materialize narrow rows for a join with a long history, which need not move if they are few.
+
+    They are broadcast only if their count is within the bound. Otherwise both sides are shuffled,
+    and adaptive execution splits the partitions of hot keys.
+    """
+    rows, count = materialize_counting(rows)
+    return F.broadcast(rows) if count <= max_broadcast else rows.hint("merge")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for several sinks. Blocks lost with an executor are computed again."""

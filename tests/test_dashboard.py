@@ -10,7 +10,7 @@ from kerbside.dashboard import panels
 from kerbside.dashboard.board import CITY_BOARD, STATION_BOARD, flatten
 from kerbside.dashboard.layers import PARKING, TRAFFIC
 from kerbside.functions.clock import Span
-from kerbside.plans import dashboards, maps
+from kerbside.plans import dashboards, history, maps
 from kerbside.plans.defaults import REPORT_TIME
 from kerbside.sources.catalog import Catalog
 from tests.compare import assert_same_rows, records, utc
@@ -106,3 +106,9 @@ def test_overlay_draws_the_chosen_layers_as_geojson(spark, awkward_dir):
     for row in records(maps.latest_parking(spark, awkward_dir)):
         expected[4, row["id"]] = {"type": "Point", "coordinates": [row["lon"], row["lat"]]}
     assert {(r["layer_order"], r["entity"]): json.loads(r["geometry"]) for r in drawn} == expected
+
+
+def test_tables_without_rows_in_range_still_report_every_range(spark, small_data_dir):
+    counts = records(history.trailing_range_counts(spark, small_data_dir, utc("2001-01-01")))
+    assert len(counts) == 20
+    assert {(row["row_count"], row["entities"], row["last_ts"]) for row in counts} == {(0, 0, None)}

@@ -12,7 +12,7 @@ from kerbside.functions.clock import Span
 from kerbside.operators.frames import trailing
 from kerbside.plans.defaults import REPORT_TIME
 from kerbside.plans.registry import PLANS
-from kerbside.session import shared_folder
+from kerbside.session import lookup, shared_folder
 from kerbside.sources.catalog import Catalog
 
 
@@ -45,9 +45,16 @@ def test_a_trailing_range_prunes_partitions_row_groups_and_columns(
     assert "TakeOrderedAndProject" in plan
 
 
-@pytest.mark.parametrize("name", ["latest_station_status", "station_regular_series"])
-def test_newest_rows_are_trimmed_before_the_shuffle(spark, small_data_dir, explain, name):
-    assert "row_number(), 1, Partial" in explain(PLANS[name](spark, small_data_dir))
+@pytest.mark.parametrize(
+    "name, step",
+    [
+        ("latest_station_status", "row_number(), 1, Partial"),
+        ("congested_length_hourly", "row_number(), 1, Partial"),
+        ("station_regular_series", "partial_max_by(free_bikes"),
+    ],
+)
+def test_newest_rows_are_trimmed_before_the_shuffle(spark, small_data_dir, explain, name, step):
+    assert step in explain(PLANS[name](spark, small_data_dir))
 
 
 @pytest.mark.parametrize(
@@ -66,6 +73,13 @@ def test_joins_by_distance_and_time_are_equi_joins(spark, small_data_dir, explai
     assert not re.search("Cartesian|NestedLoop", explain(PLANS[name](spark, small_data_dir)))
 
 
+@pytest.mark.parametrize("bound, join", [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])
+def test_a_lookup_is_broadcast_only_within_its_bound(spark, explain, bound, join):
+    joined = spark.range(1000).join(lookup(spark.range(10), bound), "id")
+    assert join in explain(joined)
+    assert joined.count() == 10
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in shared_folder(spark)
 
