@@ -100,7 +100,8 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Pack a table into few files and move what the map no longer reaches to TABLE's archive."""
     warehouse = Warehouse(spark, args.warehouse)
     keep_from = args.keep_from or MAP_SPAN.start(datetime.now(timezone.utc))
-    maintenance.compact(warehouse.table(args.table), warehouse.archive(args.table), keep_from)
+    table, archive = warehouse.table(args.table), warehouse.archive(args.table)
+    maintenance.compact(table, archive, keep_from, args.min_age)
 
 
 def instant(text: str) -> datetime:
@@ -206,6 +207,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("table", metavar="TABLE")
     option("--warehouse", required=True)
     option("--keep-from", type=instant, help="by default, seven months ago")
+    option("--min-age", type=seconds, help="leave younger appends for the streams that follow TABLE")
     return parser
 
 

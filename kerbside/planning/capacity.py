@@ -14,7 +14,7 @@ from kerbside.functions.geodesy import METRES_PER_DEGREE, great_circle_m
 from kerbside.operators.frames import total
 from kerbside.operators.latest import current, last_per_interval
 from kerbside.operators.ranking import rank_all, top_per_group
-from kerbside.operators.spatial import SPOT, as_other, millimetres, pairs_within
+from kerbside.operators.spatial import SPOT, as_other, millimetres, pairs_within, tile
 from kerbside.session import lookup, materialize
 
 # How many hours at a station's overall rate are mixed into its rate for one hour of day.
@@ -52,7 +52,8 @@ def new_sites(
 ) -> DataFrame:
     """Pick sites one by one, each covering the most parking that no station or earlier site does.
 
-    Near pairs are found once. A pick is then one aggregation over them that returns a single row.
+    All spots are scored once. A pick is then one aggregation, over the near pairs of those that can
+    win, and returns a single row.
     """
     spots = (
         racks.where(F.col("plazas") > 0)
@@ -62,7 +63,8 @@ def new_sites(
     spots = materialize(spots)
     served = pairs_within(spots, as_other(stations.select(*SPOT).distinct()), near_m)
     unserved = materialize(spots.join(served.select("id"), "id", "left_anti"))
-    pairs = materialize(pairs_within(unserved, as_other(unserved), near_m))
+    pairs = pairs_within(unserved, as_other(unserved), near_m)
+    pairs = materialize(pairs_within(_contenders(pairs, count, near_m), as_other(unserved), near_m))
     still_open = ~_is_covered("lon", "lat", near_m) & ~_is_covered("other_lon", "other_lat", near_m)
     picks, sites = [], []
     for number in range(1, count + 1):
@@ -84,6 +86,24 @@ def new_sites(
     return racks.sparkSession.createDataFrame(pa.concat_tables(picks))
 
 
+def _contenders(pairs: DataFrame, count: int, near_m: float) -> DataFrame:
+    """The spots whose first score is high enough for any of `count` picks; scores only ever fall.
+
+    A pick lowers scores in at most eight tiles. Before the last pick, one of the best
+    `8 * count - 7` tiles is therefore untouched, and no spot that scores less can be chosen.
+    """
+    scores = materialize(pairs.groupBy("id", *SPOT).agg(F.sum("other_spaces").alias("score")))
+    enough = 8 * count - 7
+    bar = (
+        scores.groupBy(tile("lon", "lat", 5 * near_m))
+        .agg(F.max("score").alias("best"))
+        .orderBy(F.desc("best"))
+        .limit(enough)
+        .agg(F.when(F.count("*") == enough, F.min("best")).otherwise(0))
+    )
+    return scores.where(F.col("score") >= bar.scalar())
+
+
 def _is_covered(lon: str, lat: str, near_m: float) -> Column:
     """Whether a position is near one of the `sites`; its latitude alone settles most cases."""
 

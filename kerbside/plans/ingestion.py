@@ -124,10 +124,10 @@ def ingest_all_feeds(spark: SparkSession, data_dir: str, root: str | None = None
     """Ingest the four feeds side by side and account for every message."""
     topics, warehouse = _feed_topics(spark, data_dir), Warehouse(spark, root)
     subscriptions = {feed: topic.subscribe() for feed, topic in topics.items()}
-    stored = ingest_feeds(subscriptions, warehouse, log_records=False)
+    jobs = ingest_feeds(subscriptions, warehouse, log_records=False)
     accounts = {
         feed.name: account_for(
-            feed, topic.read(), stored[feed.name], warehouse.quarantine(feed.table).read()
+            feed, topic.read(), jobs[feed.name].read(), warehouse.quarantine(feed.table).read()
         )
         for feed, topic in topics.items()
     }

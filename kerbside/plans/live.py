@@ -22,32 +22,36 @@ def stream_gauge_totals(
     spark: SparkSession, data_dir: str, root: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
     """Both gauges and their colour bands for every five-minute window."""
-    stations = Catalog(spark, data_dir).stream(STATIONS.table)
-    return panels.start_gauge_totals(stations, Warehouse(spark, root), every).result()
+    tables, warehouse = Catalog(spark, data_dir), Warehouse(spark, root)
+    stations = warehouse.follow(tables, STATIONS.table, "gauge_totals")
+    return panels.start_gauge_totals(stations, warehouse, every).result()
 
 
 def stream_trailing_averages(
     spark: SparkSession, data_dir: str, root: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
     """The seven-minute means of empty slots and free bikes at every refresh."""
-    stations = Catalog(spark, data_dir).stream(STATIONS.table)
-    return panels.start_trailing_averages(stations, Warehouse(spark, root), every).result()
+    tables, warehouse = Catalog(spark, data_dir), Warehouse(spark, root)
+    stations = warehouse.follow(tables, STATIONS.table, "trailing_averages")
+    return panels.start_trailing_averages(stations, warehouse, every).result()
 
 
 def stream_top_stations(
     spark: SparkSession, data_dir: str, root: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
     """Both top-five tables at every refresh."""
-    stations = Catalog(spark, data_dir).stream(STATIONS.table)
-    return panels.start_top_stations(stations, Warehouse(spark, root), every).result()
+    tables, warehouse = Catalog(spark, data_dir), Warehouse(spark, root)
+    stations = warehouse.follow(tables, STATIONS.table, "top_stations")
+    return panels.start_top_stations(stations, warehouse, every).result()
 
 
 def stream_latest_state(
     spark: SparkSession, data_dir: str, root: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
     """The newest row of every station, road segment, counter and rack."""
-    streams = {layer: Catalog(spark, data_dir).stream(layer.table) for layer in ALL_LAYERS}
-    return state.start_latest_state(streams, Warehouse(spark, root), every).result()
+    tables, warehouse = Catalog(spark, data_dir), Warehouse(spark, root)
+    streams = {layer: warehouse.follow(tables, layer.table, "latest_state") for layer in ALL_LAYERS}
+    return state.start_latest_state(streams, warehouse, every).result()
 
 
 def station_state_upsert(
@@ -73,31 +77,35 @@ def stream_empty_station_alerts(
     spark: SparkSession, data_dir: str, root: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
     """An alert when a station runs out of bikes, and another when it has bikes again."""
-    stations = Catalog(spark, data_dir).stream(STATIONS.table)
-    return monitors.start_empty_alerts(stations, Warehouse(spark, root), every).result()
+    tables, warehouse = Catalog(spark, data_dir), Warehouse(spark, root)
+    stations = warehouse.follow(tables, STATIONS.table, "empty_alerts")
+    return monitors.start_empty_alerts(stations, warehouse, every).result()
 
 
 def stream_silent_stations(
     spark: SparkSession, data_dir: str, root: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
     """When stations stopped reporting, and when they came back."""
-    stations = Catalog(spark, data_dir).stream(STATIONS.table)
-    return monitors.start_silence_watch(stations, Warehouse(spark, root), every).result()
+    tables, warehouse = Catalog(spark, data_dir), Warehouse(spark, root)
+    stations = warehouse.follow(tables, STATIONS.table, "station_silences")
+    return monitors.start_silence_watch(stations, warehouse, every).result()
 
 
 def stream_congestion_sessions(
     spark: SparkSession, data_dir: str, root: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
     """Each road segment's hindered readings, grouped into episodes."""
-    traffic = Catalog(spark, data_dir).stream(TRAFFIC.table)
-    return monitors.start_congestion_sessions(traffic, Warehouse(spark, root), every).result()
+    tables, warehouse = Catalog(spark, data_dir), Warehouse(spark, root)
+    traffic = warehouse.follow(tables, TRAFFIC.table, "congestion_sessions")
+    return monitors.start_congestion_sessions(traffic, warehouse, every).result()
 
 
 def stream_fan_out(
     spark: SparkSession, data_dir: str, root: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
     """The counter readings, stamped once and read back from both a table and a log."""
-    readings, warehouse = Catalog(spark, data_dir).stream(COUNTERS.table), Warehouse(spark, root)
+    warehouse = Warehouse(spark, root)
+    readings = warehouse.follow(Catalog(spark, data_dir), COUNTERS.table, "fan_out")
     sinks = delivery.start_fan_out(readings, warehouse, "stamped_counters", every).result()
     return COUNTERS.located(sinks).select(
         "sink", "seq", "stamp", "modified", "punto_medida", "intensidad", "angulo", "lon", "lat"
@@ -109,8 +117,8 @@ def append_with_write_audit(
 ) -> DataFrame:
     """Copy the four tables batch by batch and set each one's audit against what it holds."""
     tables, warehouse = Catalog(spark, data_dir), Warehouse(spark, root)
-    jobs = {
-        name: delivery.start_audited_append(tables.stream(name), warehouse, name, every)
-        for name in (layer.table for layer in ALL_LAYERS)
-    }
+    jobs = {}
+    for layer in ALL_LAYERS:
+        records = warehouse.follow(tables, layer.table, "audited_append")
+        jobs[layer.table] = delivery.start_audited_append(records, warehouse, layer.table, every)
     return stack(finish_all(spark, jobs), "table_name")

@@ -17,9 +17,10 @@ from kerbside.sources.folders import Folder, bounded_reader
 
 DATE = "obs_date"
 BATCH = "batch"
+# The labels of batches that a rewrite made begin like this.
+PACKED = "packed-"
 _PARTITION_FIELDS = [StructField(DATE, DateType()), StructField(BATCH, StringType())]
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
-_PACKED = "packed-"
 
 
 class Part(NamedTuple):
@@ -31,7 +32,7 @@ class Part(NamedTuple):
     @property
     def is_packed(self) -> bool:
         """Whether a rewrite, not an append, made this part."""
-        return self.batch.startswith(_PACKED)
+        return self.batch.startswith(PACKED)
 
     def __str__(self) -> str:
         return f"{DATE}={self.day or _UNDATED}/{BATCH}={self.batch}"
@@ -84,8 +85,12 @@ class DatedTable:
             return reader.parquet(self.folder.path)
         return reader.parquet(*[f"{self.folder.path}/{part}" for part in parts])
 
+    def is_empty(self) -> bool:
+        """Whether no row has ever been stored."""
+        return not self.folder.names(f"{DATE}=")
+
     def stream(self) -> DataFrame:
-        """The present and future rows as a stream; compaction would deliver them a second time."""
+        """The rows of the present and future files as a stream, even while there are none."""
         stored = self.read().drop(DATE, BATCH).schema
         reader = bounded_reader(self.spark).schema(stored)
         return reader.parquet(self.folder.path, recursiveFileLookup=True)
@@ -114,7 +119,7 @@ class Rewrite:
 
     def __init__(self, table: DatedTable, name: str | None = None):
         self.table = table
-        self.name = name or _PACKED + uuid.uuid4().hex[:12]
+        self.name = name or PACKED + uuid.uuid4().hex[:12]
         self._folder = table.folder / "_rewrites" / self.name
 
     @classmethod
@@ -130,13 +135,7 @@ class Rewrite:
 
     def approve(self, replaced: Iterable[Part]) -> None:
         """Commit to swapping the staged rows for the parts `replaced`."""
-
-        def record(path: str) -> None:
-            listing = Folder(self.table.spark, path).create()
-            for part in replaced:
-                (listing / str(part)).create()
-
-        self._folder.write_once("replaces", record)
+        self._folder.note_once("replaces", map(str, replaced))
 
     def publish(self, **other_targets: DatedTable) -> None:
         """Set the replaced parts aside and move the staged ones into their tables."""

@@ -7,7 +7,8 @@ from __future__ import annotations
 
 import copy
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -48,6 +49,11 @@ class Folder:
         """Whether the path is a single file."""
         return self._files.isFile(self._location)
 
+    def modified(self) -> datetime:
+        """When the file or the folder's own entries last changed."""
+        millis = self._files.getFileStatus(self._location).getModificationTime()
+        return datetime.fromtimestamp(millis / 1000, timezone.utc)
+
     def create(self) -> Folder:
         """Make the folder and its parents, if they are missing."""
         self._files.mkdirs(self._location)
@@ -77,3 +83,14 @@ class Folder:
         write(draft.path)
         draft.move_to(self / name)
         return True
+
+    def note_once(self, name: str, entries: Iterable[str]) -> Folder:
+        """Keep `entries` as empty folders under `name`, unless an earlier note is there."""
+
+        def write(path: str) -> None:
+            note = Folder(self.spark, path).create()
+            for entry in entries:
+                (note / entry).create()
+
+        self.write_once(name, write)
+        return self / name

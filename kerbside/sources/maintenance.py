@@ -6,7 +6,7 @@ Streams may keep appending meanwhile, but only one of these jobs may work on a t
 from __future__ import annotations
 
 from collections import Counter
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,16 +54,22 @@ def backfill(
     return table
 
 
-def compact(table: DatedTable, archive: DatedTable, keep_from: datetime) -> None:
+def compact(
+    table: DatedTable, archive: DatedTable, keep_from: datetime, min_age: timedelta | None = None
+) -> None:
     """Pack each date of `table` into few files and move rows before `keep_from` to `archive`.
 
-    Dates that are already packed and still in use are not touched. The rewritten rows must match
-    the originals in count and checksum before any folder is swapped.
+    Dates that are already packed and still in use are not touched, nor are appends younger than
+    `min_age`, which a stream may not have read yet. The rewritten rows must match the originals in
+    count and checksum before any folder is swapped.
     """
     for interrupted in Rewrite.unfinished(table):
         interrupted.publish(archive=archive)
-    keep_from = as_utc(keep_from)
-    if not (parts := _parts_to_compact(table.parts(), keep_from.date())):
+    keep_from, parts = as_utc(keep_from), table.parts()
+    if min_age:
+        settled = datetime.now(timezone.utc) - min_age
+        parts = [part for part in parts if (table.folder / str(part)).modified() <= settled]
+    if not (parts := _parts_to_compact(parts, keep_from.date())):
         return
     rows = table.read(parts)
     expired = (F.col(table.time) < keep_from).eqNullSafe(True)
@@ -71,10 +77,10 @@ def compact(table: DatedTable, archive: DatedTable, keep_from: datetime) -> None
         "live": rows.where(~expired),
         "archive": rows.where(expired & (F.col(DATE) <= keep_from.date())),
     }
-    rewrite = Rewrite(table)
+    rewrite = Rewrite(DatedTable(table.spark, table.folder.path, rows.schema, table.time))
 
     def stage(tier: str) -> DataFrame:
-        staging = DatedTable(table.spark, rewrite.staging(tier).folder.path, rows.schema, table.time)
+        staging = rewrite.staging(tier)
         staging.append_packed(tiers[tier], rewrite.name)
         return staging.read()
 

@@ -49,3 +49,10 @@ def from_broker(records: DataFrame) -> DataFrame:
         F.col("timestamp").alias("received_at"),
         F.col("value").cast("string").alias("payload"),
     )
+
+
+def to_broker(messages: DataFrame, key_path: str = "id") -> DataFrame:
+    """Shape messages for Spark's Kafka sink, keyed by their entity so that its order is kept."""
+    return messages.select(
+        F.get_json_object("payload", f"$.{key_path}").alias("key"), F.col("payload").alias("value")
+    )

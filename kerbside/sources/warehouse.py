@@ -6,11 +6,12 @@ from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbside.session import configure, new_workspace
 from kerbside.sources.catalog import Catalog
-from kerbside.sources.dated import DatedTable
+from kerbside.sources.dated import BATCH, DATE, PACKED, DatedTable
 from kerbside.sources.folders import Folder
 from kerbside.sources.keyed import KeyedTable
 from kerbside.sources.logs import RecordLog, WriteAudit
@@ -74,3 +75,17 @@ class Warehouse:
     def checkpoint(self, name: str) -> str:
         """Where a stream keeps its progress."""
         return f"{self.root}/checkpoints/{name}"
+
+    def follow(self, tables: Catalog, name: str, job: str) -> DataFrame:
+        """A table as a stream for `job`: what it held when the job first ran, then its appends.
+
+        Compaction and backfill write known rows into new files, which the job must not count again.
+        """
+        rows = tables.stream(name)
+        if not {DATE, BATCH} <= set(rows.columns):
+            return rows
+        parts = DatedTable(self.spark, tables.path(name)).parts()
+        followed = Folder(self.spark, f"{self.root}/followed/{job}")
+        inherited = followed.note_once(name, {part.batch for part in parts if part.is_packed})
+        is_news = ~F.col(BATCH).startswith(PACKED) | F.col(BATCH).isin(inherited.names())
+        return rows.where(is_news).drop(DATE, BATCH)

@@ -15,7 +15,7 @@ from kerbside.operators.frames import total, union_all
 from kerbside.session import cached, run_together, spread
 from kerbside.sources.dated import DatedTable
 from kerbside.sources.warehouse import Warehouse
-from kerbside.streaming.runner import Job, finish_all, start_batches
+from kerbside.streaming.runner import Job, await_all, start_batches
 
 
 def store_batch(
@@ -53,8 +53,13 @@ def start_ingest(
     """
     store = partial(store_batch, feed, warehouse, log_records=log_records)
     checkpoint = warehouse.checkpoint(f"ingest-{feed.name}-{feed.table}")
-    query = start_batches(subscription, checkpoint, store, every)
-    return Job(query, warehouse.table(feed.table, accepted(feed.decode(subscription)).schema).read)
+
+    def read() -> DataFrame:
+        if warehouse.table(feed.table).is_empty():
+            return warehouse.table(feed.table, accepted(feed.decode(subscription)).schema).read()
+        return warehouse.catalog()[feed.table]
+
+    return Job(start_batches(subscription, checkpoint, store, every), read)
 
 
 def ingest_feeds(
@@ -62,13 +67,14 @@ def ingest_feeds(
     warehouse: Warehouse,
     every: timedelta | None = None,
     log_records: bool = True,
-) -> dict[str, DataFrame]:
-    """Run one ingest per feed side by side and, once all have ended, return their tables."""
+) -> dict[str, Job]:
+    """Run one ingest per feed side by side and return them, by feed, once all have ended."""
     jobs = {
         feed.name: start_ingest(feed, messages, warehouse, every, log_records)
         for feed, messages in subscriptions.items()
     }
-    return finish_all(warehouse.spark, jobs)
+    await_all(warehouse.spark, jobs)
+    return jobs
 
 
 def start_replay(feed: Feed, warehouse: Warehouse, every: timedelta | None = None) -> Job:

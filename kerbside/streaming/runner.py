@@ -78,7 +78,7 @@ def always_computing(write_once: Callable[[DataFrame, str], bool]) -> BatchWrite
     return write
 
 
-def finish_all(spark: SparkSession, jobs: Mapping[str, Job]) -> dict[str, DataFrame]:
+def await_all(spark: SparkSession, jobs: Mapping[str, Job]) -> None:
     """Wait for all jobs. A failure is logged at once and raised only when the others have ended."""
     errors = {}
 
@@ -92,4 +92,9 @@ def finish_all(spark: SparkSession, jobs: Mapping[str, Job]) -> dict[str, DataFr
     run_together(spark, [partial(wait, name) for name in jobs])
     if errors:
         raise JobsFailed(errors) from next(iter(errors.values()))
+
+
+def finish_all(spark: SparkSession, jobs: Mapping[str, Job]) -> dict[str, DataFrame]:
+    """Wait for all jobs and return what each has stored."""
+    await_all(spark, jobs)
     return {name: job.read() for name, job in jobs.items()}

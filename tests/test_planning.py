@@ -126,6 +126,17 @@ def test_sites_among_tied_and_crowded_racks(spark, count):
     assert_same_rows(sites, brute_force.greedy_sites(racks[:1], racks, count, 300))
 
 
+def test_sites_across_many_towns_are_still_the_greedy_ones(spark):
+    rng = random.Random(4)
+    places = [at(7000 * rng.randrange(60) + rng.uniform(0, 900)) for _ in range(400)]
+    racks = [
+        {"id": f"P{number}", "lon": lon, "lat": lat, "plazas": rng.randint(1, 4)}
+        for number, (lon, lat) in enumerate(places)
+    ]
+    frame = spark.createDataFrame(racks, "id string, lon double, lat double, plazas long")
+    assert_same_rows(new_sites(frame.limit(0), frame, 4), brute_force.greedy_sites([], racks, 4, 300))
+
+
 def test_opening_stock_misses_the_past_days_needs_by_the_least(spark):
     days = {"home": [(18, 2, 16), (15, 0, 17), (20, 9, 20)], "office": [(3, 19, 2), (6, 20, 5)]}
     rows = [

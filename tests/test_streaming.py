@@ -15,7 +15,8 @@ from kerbside.plans.definitions import sql_definition
 from kerbside.plans.registry import PLANS
 from kerbside.sources.catalog import Catalog
 from kerbside.sources.logs import RecordLog
-from kerbside.sources.topics import Topic, from_broker
+from kerbside.sources.maintenance import compact
+from kerbside.sources.topics import Topic, from_broker, to_broker
 from kerbside.streaming.delivery import start_console_tap
 from kerbside.streaming.ingest import ingest_feeds, start_ingest
 from kerbside.streaming.panels import start_gauge_totals
@@ -107,6 +108,18 @@ def test_monitors_are_right_after_every_single_row(spark, tmp_path, name):
         assert_same_rows(result, run_sql(sql_definition(name), tmp_path / "in"))
 
 
+def test_a_job_counts_rows_once_however_often_its_table_is_compacted(spark, awkward_dir, warehouse):
+    history = Catalog(spark, awkward_dir)["station_status"]
+    table, archive = warehouse.table("station_status"), warehouse.archive("station_status")
+    for number, wave in enumerate(waves(read_table(awkward_dir, "station_status"))):
+        table.append(spark.createDataFrame(wave, history.schema), f"wave-{number}")
+        compact(table, archive, utc("2020-01-01"), min_age=number * timedelta(hours=1))
+        result = live.stream_gauge_totals(spark, f"{warehouse.root}/tables", warehouse.root)
+        compact(table, archive, utc("2020-01-01"))
+    assert all(part.is_packed for part in table.parts())
+    assert_same_rows(result, run_sql(sql_definition("stream_gauge_totals"), awkward_dir))
+
+
 def test_both_sinks_share_a_stamp_when_one_fails_first(spark, awkward_dir, tmp_path, monkeypatch):
     def fail(*_):
         raise OSError("the log is unreachable")
@@ -211,3 +224,9 @@ def test_broker_records_become_messages(spark):
     )
     expected = {"seq": 41, "pos": 2, "received_at": utc("2020-10-01"), "payload": "{ç}"}
     assert records(from_broker(delivered)) == [expected]
+
+
+def test_messages_go_to_a_broker_keyed_by_entity(spark):
+    messages = spark.createDataFrame([('{"properties": {"id": "P1"}}',), ("",)], "payload string")
+    keyed = to_broker(messages, "properties.id").collect()
+    assert keyed == [("P1", '{"properties": {"id": "P1"}}'), (None, "")]
