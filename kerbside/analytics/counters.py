@@ -15,7 +15,7 @@ from kerbside.session import lookup
 
 
 def daily_peaks(counters: DataFrame) -> DataFrame:
-    """Per counter and date, the mean of its hourly flows, its peak hour and the day before's mean."""
+    """Per counter and date, its mean hourly flow, its peak hour and the day before's mean."""
     day_before = (
         Window.partitionBy("punto_medida").orderBy(F.unix_date("obs_date")).rangeBetween(-1, -1)
     )

@@ -1,4 +1,4 @@
-"""How each station behaved over time: outages, availability, flows and its own attributes."""
+"""How each station behaved over time: outages, availability and flows."""
 
 from __future__ import annotations
 
@@ -18,7 +18,6 @@ from kerbside.session import materialize
 
 # How long an observation is trusted when no newer one follows.
 MAX_GAP = 3 * POLL
-TRACKED_ATTRIBUTES = ("name", "address", "banking", "latitude", "longitude")
 
 _INSTANT = timedelta(microseconds=1)
 _COUNTS = ("free_bikes", "empty_slots")
@@ -96,7 +95,8 @@ def hourly_flows(stations: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFrame
     """Bikes taken and returned per station and hour, read from changes between observations."""
     rows = counted_bikes(stations).select("id", "ts", "seq", "free_bikes")
     timeline = Timeline(rows, "id")
-    last_of_instant = timeline.with_next(rows, "ts").where(~F.col("next_ts").eqNullSafe(F.col("ts")))
+    is_superseded = F.col("next_ts").eqNullSafe(F.col("ts"))
+    last_of_instant = timeline.with_next(rows, "ts").where(~is_superseded)
     change = F.col("free_bikes") - F.col("previous_free_bikes")
     return (
         timeline.with_previous(last_of_instant, "ts", "free_bikes")
@@ -135,29 +135,6 @@ def weekly_profile(stations: DataFrame) -> DataFrame:
     )
 
 
-def attribute_history(stations: DataFrame) -> DataFrame:
-    """One row per version of a station's tracked attributes; a null attribute means unchanged."""
-    rows = stations.where(F.col("id").isNotNull()).select("id", "ts", "seq", *TRACKED_ATTRIBUTES)
-    timeline = Timeline(rows, "id")
-    filled = {name: F.coalesce(name, f"previous_{name}") for name in TRACKED_ATTRIBUTES}
-    begins = F.col("row_no") == 1
-    for name in TRACKED_ATTRIBUTES:
-        begins |= ~filled[name].eqNullSafe(F.col(f"previous_{name}"))
-    numbered = timeline.with_row_number(rows, "row_no")
-    versions = timeline.with_previous(numbered, *TRACKED_ATTRIBUTES).where(begins)
-    versions = materialize(versions.withColumns(filled).select(*rows.columns, "row_no"))
-    versions = timeline.with_next(timeline.with_row_number(versions, "version_no"), "ts", "row_no")
-    ends_before = F.coalesce("next_row_no", F.col("count") + 1)
-    return versions.join(rows.groupBy("id").count(), "id").select(
-        "id",
-        F.col("version_no").cast("int"),
-        F.col("ts").alias("valid_from"),
-        F.col("next_ts").alias("valid_to"),
-        *TRACKED_ATTRIBUTES,
-        (ends_before - F.col("row_no")).alias("observations"),
-    )
-
-
 def regular_series(
     stations: DataFrame, step: timedelta = POLL, carry: timedelta = 6 * POLL
 ) -> DataFrame:

@@ -37,7 +37,7 @@ Command = Callable[[SparkSession, argparse.Namespace], None]
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made plan over a folder of tables."""
     plan = PLANS[args.plan]
-    given = {"as_of": args.as_of, "cutoff": args.cutoff, "root": args.warehouse, "every": args.every}
+    given = dict(as_of=args.as_of, cutoff=args.cutoff, root=args.warehouse, every=args.every)
     options = {name: value for name, value in given.items() if value is not None}
     if unknown := set(options) - set(inspect.signature(plan).parameters):
         raise SystemExit(f"{args.plan} does not take {', '.join(sorted(unknown))}")
@@ -207,7 +207,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("table", metavar="TABLE")
     option("--warehouse", required=True)
     option("--keep-from", type=instant, help="by default, seven months ago")
-    option("--min-age", type=seconds, help="leave younger appends for the streams that follow TABLE")
+    option("--min-age", type=seconds, help="leave younger appends for streams that follow TABLE")
     return parser
 
 

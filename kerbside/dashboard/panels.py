@@ -1,7 +1,7 @@
 """The availability panels, each over the station rows it is given.
 
-Every stored row counts, as it does on the live dashboard: repeats, successive polls, closed stations
-and negative counts. To count each station once, pass the rows through `current` first.
+Every stored row counts, as it does on the live dashboard: repeats, successive polls, closed
+stations and negative counts. To count each station once, pass the rows through `current` first.
 """
 
 from __future__ import annotations

@@ -25,8 +25,9 @@ def repaired(refused: DataFrame, mends: Sequence[Mend] = ()) -> DataFrame:
     each, and then the feed's own `mends` apply. A payload that neither step helps stays unchanged.
     """
     payload, found = F.col("payload"), F.col("found")
-    separated = F.concat(F.lit("["), F.regexp_replace(payload, _UP_TO_NEXT_OBJECT, "$1,"), F.lit("]"))
-    listed = F.when(payload.rlike(r"\A\s*+\["), payload).otherwise(separated)
+    separated = F.regexp_replace(payload, _UP_TO_NEXT_OBJECT, "$1,")
+    bracketed = F.concat(F.lit("["), separated, F.lit("]"))
+    listed = F.when(payload.rlike(r"\A\s*+\["), payload).otherwise(bracketed)
     wrapped = F.concat(F.lit('{"objects":'), listed, F.lit("}"))
     parsed = F.from_json(wrapped, "objects array<string>, error string", _LENIENT)
     is_unpacked = (

@@ -12,13 +12,14 @@ from dataclasses import dataclass, field
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import HOUR, shift, utc_hour
+from kerbside.operators.frames import total
 from kerbside.sources.folders import Folder
 
-_PENALTY = 1e-3
+_LEAST_PENALTY = 1e-3
 
 
 def with_hour_before(hours: DataFrame, key: str, value: str, name: str) -> DataFrame:
@@ -56,6 +57,8 @@ class HourlyModel:
             .agg(*[F.sum(F.col(m).cast("double")).alias(f"slot_{m}") for m in self._summed])
             .withColumns({f"entity_{m}": F.sum(f"slot_{m}").over(entity) for m in self._summed})
         )
+        seen = Observation()
+        habits = habits.observe(seen, total("slot_cases").alias("cases"))
         habits.write.parquet((folder / "habits").path)
         # A case must not see its own outcome among its habits, as no later case will.
         others = self._with_habits(cases, folder).withColumns(
@@ -63,7 +66,8 @@ class HourlyModel:
         )
         label = F.col("label").cast("double") - self.offset()
         examples = others.select(self._vector(self.features()), label.alias("label"))
-        self._estimator().fit(examples.union(self._prior(cases))).save((folder / "weights").path)
+        model = self._estimator(seen.get["cases"]).fit(examples.union(self._prior(cases)))
+        model.save((folder / "weights").path)
 
     def predict(self, cases: DataFrame, folder: Folder) -> DataFrame:
         """Add the saved model's `estimate` to each case; unknown entities have no habits."""
@@ -90,10 +94,12 @@ class HourlyModel:
             .fillna(0.0, list(self._habit_columns))
         )
 
-    def _estimator(self) -> LogisticRegression | LinearRegression:
+    def _estimator(self, cases: float) -> LogisticRegression | LinearRegression:
+        """The regression, with its weights held back the more, the fewer cases each one has."""
+        penalty = max(len(self.features()) / (cases + 1), _LEAST_PENALTY)
         if self.is_probability:
-            return LogisticRegression(regParam=_PENALTY, maxIter=30, tol=1e-4)
-        return LinearRegression(regParam=_PENALTY, solver="normal")
+            return LogisticRegression(regParam=penalty, maxIter=30, tol=1e-4)
+        return LinearRegression(regParam=penalty, solver="normal")
 
     def _prior(self, cases: DataFrame) -> DataFrame:
         """Two featureless examples that cancel out, so that a history of any size can be fitted."""

@@ -17,7 +17,7 @@ from kerbside.sources.folders import Folder
 
 
 def station_cases(stations: DataFrame) -> DataFrame:
-    """Per station and hour: its last count (`actual`), its `lowest`, and the `previous` hour's last."""
+    """Per station and hour, its last count (`actual`), its `lowest` and the `previous` hour's."""
     hours = (
         counted_bikes(stations)
         .withColumn("recency", recency())

@@ -1,7 +1,7 @@
 """Connected components and shortest paths on graphs that lie on the map.
 
-Both solve each district, a map tile or a bounded piece of a crowded one, inside a task. They shuffle
-only to reconcile the nodes that districts share, and so take a few passes where hop-by-hop
+Both solve each district, a map tile or a bounded piece of a crowded one, inside a task. They
+shuffle only to reconcile the nodes that districts share, and so take a few passes where hop-by-hop
 propagation would take one per edge of the longest chain. Every pass is materialized, which keeps
 plans short and lets a job outlive its executors.
 """
@@ -82,7 +82,7 @@ def distances_to_sources(
     """The shortest way from each node to any of `sources`, as (node, distance_m).
 
     `edges` has (node, neighbour, length_m, lon, lat) and runs both ways. A node that reaches no
-    source has a null distance. After the first pass only districts that learned something are solved.
+    source has a null distance. Later passes solve only the districts that learned something.
     """
     edges = edges.select(*_ENDS, "length_m", tile("lon", "lat", tile_m).alias("tile"), *SPOT)
     edges = in_districts(edges, [*SPOT, *_ENDS], max_edges).select("district", *_ENDS, "length_m")

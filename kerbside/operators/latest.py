@@ -40,7 +40,8 @@ def newest(
 def last_values(rows: DataFrame, keys: Sequence[Column | str], values: Sequence[str]) -> DataFrame:
     """The `ts` and the numeric `values` of each group's newest row, by a hash aggregation."""
     picked = [F.max_by(name, "_recency").alias(name) for name in values]
-    return rows.withColumn("_recency", recency()).groupBy(*keys).agg(F.max("ts").alias("ts"), *picked)
+    groups = rows.withColumn("_recency", recency()).groupBy(*keys)
+    return groups.agg(F.max("ts").alias("ts"), *picked)
 
 
 def last_per_interval(

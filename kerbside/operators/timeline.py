@@ -59,14 +59,19 @@ class Timeline:
 
     def with_row_number(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the column `name`, which numbers each entity's rows from 1."""
+        return self.with_running_total(rows, name, F.lit(1))
+
+    def with_running_total(self, rows: DataFrame, name: str, amount: Column | str) -> DataFrame:
+        """Add the column `name`: the sum of `amount` over the entity's rows up to this one."""
         rows = self._sliced(rows)
-        numbered = rows.withColumn(name, F.row_number().over(self._within()).cast("long"))
+        so_far = self._within().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        totals = rows.withColumn(name, F.sum(amount).over(so_far))
         if not self.is_cut:
-            return numbered
-        sizes = self._slices(rows).agg(F.count("*").alias("_before"))
-        offsets = sizes.withColumn("_before", F.sum("_before").over(_preceding(self._across())))
-        number = F.col(name) + F.coalesce("_before", F.lit(0))
-        return self._attach(numbered, offsets).withColumn(name, number).drop("_before")
+            return totals
+        sums = self._slices(rows).agg(F.sum(amount).alias("_before"))
+        offsets = sums.withColumn("_before", F.sum("_before").over(_preceding(self._across())))
+        carried = F.col(name) + F.coalesce("_before", F.lit(0))
+        return self._attach(totals, offsets).withColumn(name, carried).drop("_before")
 
     def runs(
         self, rows: DataFrame, state: Sequence[str], max_gap: timedelta | None = None
@@ -131,7 +136,8 @@ class Timeline:
         # A binary search, unrolled so that it stays in generated code.
         for power in reversed(range(self._most_cuts.bit_length())):
             reached = F.get("_cuts", F.col("_slice") + (2**power - 2)) <= F.struct("ts", "seq")
-            rows = rows.withColumn("_slice", F.col("_slice") + F.when(reached, 2**power).otherwise(0))
+            stride = F.when(reached, 2**power).otherwise(0)
+            rows = rows.withColumn("_slice", F.col("_slice") + stride)
         return rows.drop("_cuts")
 
     def _slices(self, rows: DataFrame) -> GroupedData:

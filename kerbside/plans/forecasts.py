@@ -15,7 +15,9 @@ from kerbside.sources.catalog import Catalog
 from kerbside.sources.warehouse import Warehouse
 
 
-def station_usage_clusters(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def station_usage_clusters(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Four types of station, learned from their daily fill pattern."""
     folder = Warehouse(spark, root).output("usage_clusters")
     return usage.usage_clusters(Catalog(spark, data_dir)["station_status"], folder)
@@ -40,7 +42,7 @@ def predict_station_empty(
 def station_outlook(
     spark: SparkSession, data_dir: str, root: str | None = None, as_of: datetime = REPORT_TIME
 ) -> DataFrame:
-    """For dispatchers: each station's expected bikes and risk of running out in the present hour."""
+    """Each station's expected bikes and risk of running out in the present hour, for dispatch."""
     history, warehouse = Catalog(spark, data_dir)["station_status"], Warehouse(spark, root)
     hour = as_utc(as_of).replace(minute=0, second=0, microsecond=0)
     past, _ = split_at(stations.station_cases(history), hour)

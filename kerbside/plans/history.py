@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.analytics import counters, feed_health, neighbours, roads, stations
+from kerbside.analytics import counters, feed_health, neighbours, register, roads, stations
 from kerbside.dashboard.board import DEFAULT_SPAN, FIRST_EDITION, GAUGE_SPAN
 from kerbside.dashboard.layers import ALL_LAYERS, COUNTERS, MAP_SPAN, STATIONS, TRAFFIC
 from kerbside.functions.clock import utc_date
@@ -41,8 +41,8 @@ def station_attribute_history(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
     """Write and return the register of station names, addresses, positions and card terminals."""
-    register = stations.attribute_history(Catalog(spark, data_dir)[STATIONS.table])
-    return Warehouse(spark, root).save("station_register", register)
+    versions = register.attribute_history(Catalog(spark, data_dir)[STATIONS.table])
+    return Warehouse(spark, root).save("station_register", versions)
 
 
 def station_regular_series(spark: SparkSession, data_dir: str) -> DataFrame:

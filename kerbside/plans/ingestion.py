@@ -42,7 +42,9 @@ def snapshot_scan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_snapshots(Catalog(spark, data_dir)["station_snapshots"])
 
 
-def snapshot_split_publish(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def snapshot_split_publish(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Split the landed snapshots into one message per station and return the topic."""
     snapshots = Catalog(spark, data_dir).stream("station_snapshots")
     published = start_snapshot_split(snapshots, Warehouse(spark, root), "stations").result()
@@ -58,7 +60,7 @@ def snapshot_split_publish(spark: SparkSession, data_dir: str, root: str | None
 
 
 def snapshot_backfill(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Load all archived snapshots, then the newest date again, as it may still have been filling."""
+    """Load all archived snapshots, then the newest date again, which may have been filling."""
     snapshots, warehouse = Catalog(spark, data_dir)["station_snapshots"], Warehouse(spark, root)
     backfill(snapshots, warehouse)
     newest_day = snapshots.select(utc_date(F.max("fetched_at"))).first()[0]

@@ -49,7 +49,8 @@ def latest_bike_intensity(
 
 def latest_parking(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
     """The newest record of every bike rack."""
-    return _latest(spark, data_dir, PARKING, as_of).select("id", "seq", "ts", "plazas", "lon", "lat")
+    racks = _latest(spark, data_dir, PARKING, as_of)
+    return racks.select("id", "seq", "ts", "plazas", "lon", "lat")
 
 
 def map_raw_layers(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
@@ -75,7 +76,9 @@ def map_overlay(
     return maps.overlay(layer_features(Catalog(spark, data_dir), visible, as_of))
 
 
-def map_colour_scale(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
+def map_colour_scale(
+    spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME
+) -> DataFrame:
     """Each station's bikes and each counter's flow as a place on its layer's colour ramp."""
     return maps.colour_scale(layer_features(Catalog(spark, data_dir), (STATIONS, COUNTERS), as_of))
 

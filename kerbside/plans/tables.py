@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kerbside.dashboard import layers
 from kerbside.dashboard.maps import reported_positions
@@ -74,7 +73,9 @@ def normalize_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(positions, "layer")
 
 
-def export_point_encodings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def export_point_encodings(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Write counters and racks as JSON documents, a folder per layer, and return the export."""
     tables = Catalog(spark, data_dir)
     encoded = {

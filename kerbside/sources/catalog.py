@@ -44,5 +44,6 @@ class Catalog:
         """All matching tables as one, led by `table_name`; a column that a table lacks is null."""
         if not (names := self.names(pattern)):
             raise FileNotFoundError(f"no table in {self.root.path} matches {pattern!r}")
-        tables = {name: self.spark.read.parquet(self.path(name), mergeSchema=True) for name in names}
+        reader = self.spark.read.option("mergeSchema", True)
+        tables = {name: reader.parquet(self.path(name)) for name in names}
         return stack(tables, "table_name")

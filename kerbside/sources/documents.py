@@ -26,7 +26,7 @@ _READ_OPTIONS = {
 
 
 def write_documents(rows: DataFrame, path: str, folder_by: Sequence[str] = ()) -> None:
-    """Write one document per row to a new folder, with nulls spelled out and full-precision times."""
+    """Write one document per row to a new folder, with nulls spelled out and exact times."""
     rows.write.options(**_WRITE_OPTIONS).partitionBy(*folder_by).json(path)
 
 

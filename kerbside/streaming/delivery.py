@@ -56,7 +56,7 @@ def start_audited_append(
 def start_console_tap(
     records: DataFrame, checkpoint: str, lines: int = 20, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Print the first `lines` records of each batch as JSON, to watch a feed; logs hold them all."""
+    """Print the first `lines` records of each batch as JSON, to watch a feed at a glance."""
     text = F.to_json(F.struct("*"), {"ignoreNullFields": "false", "timeZone": "UTC"})
 
     def show(rows: DataFrame, batch: str) -> None:

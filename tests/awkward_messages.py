@@ -54,7 +54,8 @@ BARE_VALUES = """null true 7 -0 1.0 3.70 1e2 95 725000.50 4372000 92233720368547
     [725000,4372000,"high"] [725000] [725000,null] ["725000","4372000"] [4372000,725000]
     [100000,0] [1000000,4372000] {"deep":[[{"er":[{"still":{"and":{"on":[1,2.5,null]}}}]]]}"""
 TEXTS = [
-    *["", " ", "\n", "7", " 7 ", "+7", "-1", "7\n", "3.7", "1.0", "1_000", "٧", "1d", "NaN", "null"],
+    *["", " ", "\n", "7", " 7 ", "+7", "-1", "7\n", "3.7", "1.0", "1_000", "٧", "1d"],
+    *["NaN", "null"],
     *["725000,5", " 725000.5 ", "7.25e5", "4372000", "9223372036854775808", "true", "2020"],
     *["2020-09-30", "2020-09-30T11:34", "2020-09-30T11:34Z", "2020-03-08T02:30:00"],
     *["2020-09-30T11:34:20.5-03:30", "2020-02-30T10:00:00Z", "2020-09-30T25:00:00Z"],
@@ -100,7 +101,7 @@ def payloads(feed: str) -> list[str | None]:
     found += [good + ending for ending in (',"x":1', ',"x":{}', "}", " x", "\f", '{"_seal":0}')]
     found += [good[:-1] + ending for ending in (',"x":"}', ',"_seal":"1"}', ',"_error":"none"}')]
     paths = [(name,) for name in document]
-    paths += [(k, name) for k, value in document.items() if isinstance(value, dict) for name in value]
+    paths += [(k, name) for k, v in document.items() if isinstance(v, dict) for name in v]
     values = [None, *BARE_VALUES.split(), *map(json.dumps, TEXTS)]
     found += [with_value(document, path, raw) for path in paths for raw in values]
     for *_, name in paths:
@@ -129,8 +130,9 @@ def snapshots() -> list[dict]:
     arrays.append(f'[7, "", true, [1, {{}}], {{}}, {{"id": 5}}, {json.dumps(good)}, {fractional}]')
     arrays += [f"[{json.dumps(good)}]", '["\\u007B}", {}]', '[{"id": "{"}]', '["null", null]']
     bodies = [f'{{"network": {{"stations": {array}}}}}' for array in arrays]
-    bodies += [None, "", " ", bodies[4][:-1], bodies[4] * 2, bodies[4].replace("network", "Network")]
-    bodies += [f"{bodies[5]}\n", f"{bodies[5]}]", bodies[4].replace("[", "[NaN, "), '{"network": 1}']
+    one, four = bodies[4:6]
+    bodies += [None, "", " ", one[:-1], one * 2, one.replace("network", "Network")]
+    bodies += [f"{four}\n", f"{four}]", one.replace("[", "[NaN, "), '{"network": 1}']
     rows = [
         {
             "snapshot_id": 2**62 - number,

@@ -52,7 +52,7 @@ def greedy_sites(stations: list[dict], racks: list[dict], count: int, near_m: fl
     while uncovered and len(sites) < count:
         best = min(uncovered, key=lambda rack: (-spaces(rack), rack["id"]))
         covered = near(best, uncovered)
-        site = {"pick": len(sites) + 1, "rack_id": best["id"], "lon": best["lon"], "lat": best["lat"]}
+        site = dict(pick=len(sites) + 1, rack_id=best["id"], lon=best["lon"], lat=best["lat"])
         sites.append(site | {"racks_covered": len(covered), "spaces_covered": spaces(best)})
         uncovered = [rack for rack in uncovered if rack not in covered]
     return sites

@@ -27,7 +27,7 @@ def at(east_m: float, north_m: float = 0.0) -> list[float]:
 
 def open_stations(spark, stations: dict[str, tuple]):
     """Current stations from {id: (position, free bikes, empty slots)}."""
-    rows = [(name, *place, bikes, slots, "OPEN") for name, (place, bikes, slots) in stations.items()]
+    rows = [(name, *place, *counts, "OPEN") for name, (place, *counts) in stations.items()]
     return spark.createDataFrame(
         rows, "id string, lon double, lat double, free_bikes long, empty_slots long, status string"
     )

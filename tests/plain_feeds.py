@@ -17,7 +17,7 @@ NODES, WEIGHTS = np.polynomial.legendre.leggauss(24)
 
 @cache
 def unproject(easting: float, northing: float, zone: int = 30, northern: bool = True):
-    """Invert the projection by integrating the meridian arc in the complex plane, with no series."""
+    """Invert the projection with no series, integrating the meridian arc in the complex plane."""
     if not (100_000 <= easting < 1_000_000 and 0 <= northing <= 10_000_000):
         raise ValueError("off the grid")
 
@@ -203,7 +203,8 @@ def sort_messages(feed: str, messages: list[dict]) -> tuple[list[dict], list[dic
             refused.append({**message, "reason": outcome})
         else:
             identity = {key: message[key] for key in ("seq", "pos") if key in message}
-            stored.append(identity | {"ts": message["received_at"].replace(microsecond=0)} | outcome)
+            ts = message["received_at"].replace(microsecond=0)
+            stored.append(identity | {"ts": ts} | outcome)
     return stored, refused
 
 
@@ -220,6 +221,6 @@ def split(snapshots: list[dict]) -> list[dict]:
         for pos, element in enumerate(elements):
             payload = "" if element is None else json.dumps(element)
             messages.append(
-                {"seq": number, "pos": pos, "received_at": snapshot["fetched_at"], "payload": payload}
+                dict(seq=number, pos=pos, received_at=snapshot["fetched_at"], payload=payload)
             )
     return messages

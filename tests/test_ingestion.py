@@ -84,7 +84,7 @@ def test_custom_transform_gives_a_record_per_whole_count(spark, any_dir):
             with suppress(KeyError, ValueError):
                 amount = plain.bare(plain.integer)(plain.lookup(document, path))
                 metric = path.split(".")[-1]
-                expected.append(common | {"metric": metric, "station_id": station, "amount": amount})
+                expected.append(dict(common, metric=metric, station_id=station, amount=amount))
     assert_same_rows(ingestion.custom_feed_transform(spark, any_dir), expected)
 
 
@@ -95,7 +95,7 @@ def test_state_upsert_prefers_newer_rows_and_messages_on_a_tie(spark, any_dir):
     state = {}
     for row in sorted(history + arrived, key=lambda r: (r["ts"], r["is_message"], r["seq"])):
         outcome = "updated" if row["is_message"] else "kept"
-        kept = {k: row[k] for k in ("id", "seq", "ts", "name", "empty_slots", "free_bikes", "status")}
+        kept = {name: row[name] for name in "id seq ts name empty_slots free_bikes status".split()}
         state[row["id"]] = kept | {"outcome": outcome if row["id"] in seeded else "inserted"}
     del state[None]
     assert_same_rows(live.station_state_upsert(spark, any_dir), list(state.values()))
@@ -107,13 +107,13 @@ def test_published_messages_equal_the_snapshot_elements(spark, any_dir):
 
     published = records(ingestion.snapshot_split_publish(spark, any_dir))
     expected = plain.split(read_table(any_dir, "station_snapshots"))
-    assert sorted((m["snapshot_id"], m["pos"], canonical(m["message"])) for m in published) == sorted(
-        (m["seq"], m["pos"], canonical(m["payload"])) for m in expected
-    )
+    found = [(m["snapshot_id"], m["pos"], canonical(m["message"])) for m in published]
+    assert sorted(found) == sorted((m["seq"], m["pos"], canonical(m["payload"])) for m in expected)
 
 
 def test_backfill_loads_each_valid_element_once(spark, any_dir):
-    stored, _ = plain.sort_messages("stations", plain.split(read_table(any_dir, "station_snapshots")))
+    messages = plain.split(read_table(any_dir, "station_snapshots"))
+    stored, _ = plain.sort_messages("stations", messages)
     copied = ("pos", "ts", "modified", "id", "name", "empty_slots", "free_bikes", "lon", "lat")
     expected = [
         {"snapshot_id": row["seq"], "obs_date": row["ts"].date(), **{k: row[k] for k in copied}}
@@ -123,7 +123,8 @@ def test_backfill_loads_each_valid_element_once(spark, any_dir):
 
 
 def test_application_answers_the_panels_from_snapshots(spark, any_dir, tmp_path):
-    stored, _ = plain.sort_messages("stations", plain.split(read_table(any_dir, "station_snapshots")))
+    messages = plain.split(read_table(any_dir, "station_snapshots"))
+    stored, _ = plain.sort_messages("stations", messages)
     # The filtered dashboard's SQL fits once the rows pass its filter and lie in its time range.
     earlier = SNAPSHOT_REPORT_TIME - REPORT_TIME
     rows = [

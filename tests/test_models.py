@@ -187,7 +187,8 @@ def test_usage_clusters_are_tight_saved_and_repeatable(spark, data_dir, warehous
     own_means = means[cluster.astype(int)]
     assert distance == pytest.approx(np.linalg.norm(profiles - own_means, axis=1), abs=1e-8)
     assert (distance**2).sum() <= 1.25 * best_of_many_divisions(profiles)
-    assert_same_rows(usage.usage_clusters(history.repartition(7), warehouse.output("again")), result)
+    again = usage.usage_clusters(history.repartition(7), warehouse.output("again"))
+    assert_same_rows(again, result)
 
 
 @pytest.mark.parametrize("distinct", [0, 1, 3, 5])
@@ -199,7 +200,8 @@ def test_few_distinct_profiles_give_as_many_clusters_as_they_can(spark, warehous
         for hour in range(24)
     ]
     rows.append(("lacks hours", utc("2020-09-30"), 1, 1))
-    history = spark.createDataFrame(rows, "id string, ts timestamp, free_bikes long, empty_slots long")
+    schema = "id string, ts timestamp, free_bikes long, empty_slots long"
+    history = spark.createDataFrame(rows, schema)
     result = records(usage.usage_clusters(history, warehouse.output("types")))
     assert {row["cluster_no"] for row in result} == set(range(min(distinct, 4)))
     assert len({(row["id"][0], row["cluster_no"]) for row in result}) == distinct

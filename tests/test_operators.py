@@ -1,6 +1,5 @@
 """The general operators against brute force, on rows with ties, floods and remote places."""
 
-import math
 import random
 import statistics
 from datetime import timedelta
@@ -52,7 +51,7 @@ def test_newest_keeps_several_rows_per_group(spark):
 
 
 def test_recency_orders_extreme_times_and_sequence_numbers(spark):
-    times = [utc("1900-01-01"), utc("1970-01-01"), utc("1970-01-01 00:00:00.000001"), utc("2999-01-01")]
+    times = map(utc, ["1900-01-01", "1970-01-01", "1970-01-01 00:00:00.000001", "2999-01-01"])
     rows = [{"ts": ts, "seq": seq} for ts in times for seq in (-(2**63), -1, 0, 2**63 - 1)]
     frame = spark.createDataFrame(rows[::-1], "ts timestamp, seq long")
     assert records(frame.orderBy(recency())) == rows
@@ -70,7 +69,7 @@ def test_timeline_carries_values_and_numbers_across_its_cuts(spark, tiny_slices)
         for index, row in enumerate(brute_force.of(rows, key)):
             before = next((v for v in reversed(values[:index]) if v is not None), None)
             after = next((v for v in values[index + 1 :] if v is not None), None)
-            expected.append(row | {"previous_value": before, "next_value": after, "number": index + 1})
+            expected.append(dict(row, previous_value=before, next_value=after, number=index + 1))
     assert_same_rows(result, expected)
 
 
@@ -111,8 +110,9 @@ def test_rank_all_numbers_rows_across_partitions(spark):
 def test_medians_of_histograms_are_exact(spark):
     groups = {"odd": [5, 1, 1], "even": [1, 2, 2, 8, 9, 9], "one": [-4], "flood": [3] * 99 + [7]}
     rows = [(name, value) for name, values in groups.items() for value in values]
-    histogram = spark.createDataFrame(rows, "name string, value long").groupBy("name", "value").count()
-    medians = {r.name: r.median for r in with_median(histogram, ["name"], "value", "median").collect()}
+    histogram = spark.createDataFrame(rows, ["name", "value"]).groupBy("name", "value").count()
+    found = with_median(histogram, ["name"], "value", "median")
+    medians = {row.name: row.median for row in found.collect()}
     assert medians == {name: statistics.median(values) for name, values in groups.items()}
 
 

@@ -68,7 +68,7 @@ def test_vans_carry_out_exactly_the_planned_moves(spark, any_dir):
     "direct, detour, via, hindered_m",
     [(0, 0, [1], 0), (2, 0, [2, 3], 0), (2, 1, [1], 600)],
 )
-def test_a_van_leaves_a_hindered_road_when_another_is_quicker(spark, direct, detour, via, hindered_m):
+def test_a_van_leaves_a_hindered_road_for_a_quicker_one(spark, direct, detour, via, hindered_m):
     stations = open_stations(spark, {"full": (at(0), 10, 0), "bare": (at(600), 0, 10)})
     segments = {
         1: ([at(0), at(600)], direct),
@@ -94,7 +94,8 @@ def test_small_vans_and_crowded_districts_still_move_everything(spark):
 
 def test_road_distances_are_the_shortest_ways_to_a_served_junction(spark, any_dir):
     segments = [row for row in entities("map_traffic", any_dir) if row["idtramo"] != 0]
-    stocked = [spot(row) for row in entities("map_stations", any_dir) if (row["free_bikes"] or 0) > 0]
+    stations = entities("map_stations", any_dir)
+    stocked = [spot(row) for row in stations if (row["free_bikes"] or 0) > 0]
     ways = [(tuple(s["line"][0]), tuple(s["line"][-1]), line_metres(s["line"])) for s in segments]
     served = {end for way in ways for end in way[:2] if any(metres(end, s) <= 100 for s in stocked)}
     best = brute_force.shortest_ways(ways, served)
@@ -134,7 +135,8 @@ def test_sites_across_many_towns_are_still_the_greedy_ones(spark):
         for number, (lon, lat) in enumerate(places)
     ]
     frame = spark.createDataFrame(racks, "id string, lon double, lat double, plazas long")
-    assert_same_rows(new_sites(frame.limit(0), frame, 4), brute_force.greedy_sites([], racks, 4, 300))
+    expected = brute_force.greedy_sites([], racks, 4, 300)
+    assert_same_rows(new_sites(frame.limit(0), frame, 4), expected)
 
 
 def test_opening_stock_misses_the_past_days_needs_by_the_least(spark):

@@ -153,7 +153,8 @@ def test_documents_round_trip_with_inferred_types(spark, awkward_dir, tmp_path):
     history = Catalog(spark, awkward_dir)["station_status"]
     write_documents(history, str(tmp_path / "documents"))
     loaded = load_documents(spark, str(tmp_path / "documents"), points=["location"])
-    assert dict(loaded.dtypes) == dict(history.dtypes) | {"location": "struct<lon:double,lat:double>"}
+    point_type = "struct<lon:double,lat:double>"
+    assert dict(loaded.dtypes) == dict(history.dtypes, location=point_type)
     expected = [
         row | {"location": {"lon": row["longitude"], "lat": row["latitude"]}}
         for row in read_table(awkward_dir, "station_status")

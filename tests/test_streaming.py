@@ -54,7 +54,7 @@ def waves(rows: list[dict]) -> list[list[dict]]:
 
 
 def forget_last_commits(root: Path) -> None:
-    """Leave the checkpoints as a crash would, after the sinks were written but before the commit."""
+    """Leave the checkpoints as a crash would, with the sinks written but the commit missing."""
     for commits in root.glob("checkpoints/*/commits"):
         last = max(int(entry.name) for entry in commits.iterdir() if entry.name.isdigit())
         (commits / str(last)).unlink()
@@ -102,7 +102,7 @@ def test_monitors_are_right_after_every_single_row(spark, tmp_path, name):
     arrivals = [(0, 0), (40, 0), (3000, 5), (20, 3), (3010, 0), (-15, 0)]
     for seq, (minute, bikes) in enumerate(arrivals):
         ts = utc("2020-09-29 23:50:00") + timedelta(minutes=minute)
-        row = {"seq": seq, "ts": ts, "id": "a", "free_bikes": bikes, "idtramo": 1, "estado": seq + 1}
+        row = dict(seq=seq, ts=ts, id="a", free_bikes=bikes, idtramo=1, estado=seq + 1)
         write_table(tmp_path / "in" / f"{SOURCES[name][0]}.parquet", f"row{seq}", [row])
         result = PLANS[name](spark, str(tmp_path / "in"), root=str(tmp_path / "out"))
         assert_same_rows(result, run_sql(sql_definition(name), tmp_path / "in"))
@@ -143,7 +143,8 @@ def test_ingest_logs_and_audits_what_it_stores(spark, warehouse, tmp_path):
     stored = start_ingest(builtin.PARKING, subscription, warehouse).result()
     audit = records(warehouse.audit("parking_status").read())
     assert len({row["batch"] for row in audit}) == WAVES
-    assert sum(row["row_count"] for row in audit) == len(plain.sort_messages("parking", messages)[0])
+    valid, _ = plain.sort_messages("parking", messages)
+    assert sum(row["row_count"] for row in audit) == len(valid)
     columns = stored.drop("obs_date", "batch")
     assert_same_rows(warehouse.log("parking_status").read(columns.schema), records(columns))
 
@@ -169,7 +170,7 @@ def test_a_user_function_that_raises_or_misfits_only_loses_that_message(spark, w
             yield {"word": word, "letters": word if word == "misfit" else len(word)}
 
     payloads = ["two words", None, "", "a misfit", "end"]
-    rows = [{"seq": n, "received_at": utc("2020-10-01"), "payload": p} for n, p in enumerate(payloads)]
+    rows = [dict(seq=n, received_at=utc("2020-10-01"), payload=p) for n, p in enumerate(payloads)]
     write_table(tmp_path / "topic", "all", rows)
     feed = python_feed("words", "word string, letters int", words)
     stored = start_ingest(feed, Topic(spark, tmp_path / "topic").subscribe(), warehouse).result()
