@@ -87,8 +87,9 @@ def correlations(history: DataFrame, within_m: float = 500.0, min_hours: int = 1
         .select(F.col("id").alias("id_a"), F.col("other_id").alias("id_b"), "distance_m")
     )
     series = materialize(last_per_interval(rows, "id", HOUR, "hour", ["free_bikes"]).drop("ts"))
-    # `corr` raises on a constant series under ANSI mode; this gives null instead.
-    pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    # On a constant series `corr` raises, or returns noise once partial results have been merged.
+    varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    pearson = F.when(varies, F.covar_pop("a", "b") / (F.stddev_pop("a") * F.stddev_pop("b")))
     return (
         pairs.join(series.toDF("id_a", "hour", "a"), "id_a")
         .join(series.toDF("id_b", "hour", "b"), ["id_b", "hour"])

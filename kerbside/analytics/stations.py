@@ -70,23 +70,22 @@ def availability(
     rows = counted_docks(stations).select("id", "ts", "seq", *_COUNTS)
     until = F.least("next_ts", clock.shift("ts", max_gap))
     periods = clock.time_steps(clock.floor_time("ts", period), "until", period)
-    held = clock.seconds_between(
-        F.greatest("ts", "period_start"), F.least("until", clock.shift("period_start", period))
-    )
-    seconds = F.col("seconds")
+    start, end = F.greatest("ts", "period_start"), clock.shift("period_start", period)
+    # Whole microseconds add up exactly, so a period is never covered for longer than it lasts.
+    held, bikes = F.col("held"), F.col("free_bikes").cast("double")
     return (
         Timeline(rows, "id")
         .with_next(rows, "ts")
         .withColumn("until", until)
         .withColumn("period_start", F.explode(periods))
-        .withColumn("seconds", held)
-        .where(seconds > 0)
+        .withColumn("held", F.unix_micros(F.least("until", end)) - F.unix_micros(start))
+        .where(held > 0)
         .groupBy("id", "period_start")
         .agg(
-            F.sum(seconds).alias("covered_seconds"),
-            total(F.when(F.col("free_bikes") == 0, seconds)).alias("empty_seconds"),
-            total(F.when(F.col("empty_slots") == 0, seconds)).alias("full_seconds"),
-            (F.sum(seconds * F.col("free_bikes")) / F.sum(seconds)).alias("mean_free_bikes"),
+            (F.sum(held) / 1e6).alias("covered_seconds"),
+            (total(F.when(bikes == 0, held)) / 1e6).alias("empty_seconds"),
+            (total(F.when(F.col("empty_slots") == 0, held)) / 1e6).alias("full_seconds"),
+            (F.sum(held * bikes) / F.sum(held)).alias("mean_free_bikes"),
         )
     )
 

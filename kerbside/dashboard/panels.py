@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import POLL, ceil_time, floor_time, shift, time_steps
@@ -93,5 +93,5 @@ def replay_refreshes(stations: DataFrame) -> DataFrame:
     )
 
 
-def _by_name(stations: DataFrame):
+def _by_name(stations: DataFrame) -> GroupedData:
     return stations.where(F.col("name").isNotNull()).groupBy("name")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date
 from typing import NamedTuple
 
@@ -74,19 +74,20 @@ class DatedTable:
 
     def read(self, parts: Iterable[Part] | None = None) -> DataFrame:
         """All rows, or those of the given parts, with their `obs_date` and `batch`."""
+        return self._read([""] if parts is None else map(str, parts))
+
+    def read_days(self, wanted: Callable[[date], bool]) -> DataFrame:
+        """The rows of the `wanted` dates. The files of other dates are not even listed."""
+        return self._read(f"{DATE}={day}" for day in self.days() if day and wanted(day))
+
+    def _read(self, folders: Iterable[str]) -> DataFrame:
         reader = self.spark.read.option("basePath", self.folder.create().path)
         if self.schema is None:
             reader = reader.option("mergeSchema", True)
         else:
             stored = [field for field in self.schema if field.name not in (DATE, BATCH)]
             reader = reader.schema(StructType(stored + _PARTITION_FIELDS))
-        if parts is None:
-            return reader.parquet(self.folder.path)
-        return reader.parquet(*[f"{self.folder.path}/{part}" for part in parts])
-
-    def is_empty(self) -> bool:
-        """Whether no row has ever been stored."""
-        return not self.folder.names(f"{DATE}=")
+        return reader.parquet(*[f"{self.folder.path}/{folder}" for folder in folders])
 
     def stream(self) -> DataFrame:
         """The rows of the present and future files as a stream, even while there are none."""
@@ -94,18 +95,25 @@ class DatedTable:
         reader = bounded_reader(self.spark).schema(stored)
         return reader.parquet(self.folder.path, recursiveFileLookup=True)
 
+    def days(self) -> list[date | None]:
+        """The dates that have a folder in the table."""
+        names = (name.removeprefix(f"{DATE}=") for name in self.folder.names(f"{DATE}="))
+        return [None if name == _UNDATED else date.fromisoformat(name) for name in names]
+
     def parts(self, batch: str | None = None) -> list[Part]:
         """The table's parts, or those of one batch, found by listing its folders."""
-        found = []
-        for name in self.folder.names(f"{DATE}="):
-            text = name.removeprefix(f"{DATE}=")
-            day = None if text == _UNDATED else date.fromisoformat(text)
-            if batch is None:
-                labels = (self.folder / name).names(f"{BATCH}=")
-                found += [Part(day, label.removeprefix(f"{BATCH}=")) for label in labels]
-            elif (self.folder / str(Part(day, batch))).exists():
-                found.append(Part(day, batch))
-        return found
+        if batch is not None:
+            possible = (Part(day, batch) for day in self.days())
+            return [part for part in possible if (self.folder / str(part)).exists()]
+        return [
+            Part(day, label.removeprefix(f"{BATCH}="))
+            for day in self.days()
+            for label in (self.folder / f"{DATE}={day or _UNDATED}").names(f"{BATCH}=")
+        ]
+
+    def is_empty(self) -> bool:
+        """Whether no row has ever been stored."""
+        return not self.folder.names(f"{DATE}=")
 
 
 class Rewrite:

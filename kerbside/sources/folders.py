@@ -21,10 +21,12 @@ def bounded_reader(spark: SparkSession, max_files: int | None = None) -> DataStr
 
     A batch takes at most `max_files` files or, by default, a fixed number of bytes per core.
     """
+    # Spark would otherwise skip a late file that is dated more than a week before the newest.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if max_files is not None:
-        return spark.readStream.option("maxFilesPerTrigger", max_files)
+        return reader.option("maxFilesPerTrigger", max_files)
     limit = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.option("maxBytesPerTrigger", limit)
+    return reader.option("maxBytesPerTrigger", limit)
 
 
 class Folder:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from kerbside.functions.clock import as_utc
 from kerbside.session import configure
@@ -35,7 +36,7 @@ class Topic:
         messages = self._load(bounded_reader(self.spark, max_files))
         return messages if since is None else messages.where(F.col("received_at") >= as_utc(since))
 
-    def _load(self, reader) -> DataFrame:
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         if not self.folder.exists():
             self.folder.create()
         return reader.schema(MESSAGE_SCHEMA).parquet(self.folder.path, recursiveFileLookup=True)

@@ -42,7 +42,7 @@ def start_empty_alerts(
         elif parts:
             since = _earliest(arrived, "id", "ts")
             reopened = F.col("ts") >= F.col("since")
-            recent = history.read().where(F.col("obs_date") >= min(part.day for part in parts))
+            recent = history.read_days(lambda day: day >= min(part.day for part in parts))
             raised = alerts.read().join(since, "id")
             # A station's last alert before the reopened stretch says all that matters of its past.
             past = newest(raised.where(~reopened), ["id"]).select(*readings.columns)

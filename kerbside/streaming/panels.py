@@ -87,8 +87,8 @@ def start_top_stations(
         arrived = history.read(parts)
         earliest = arrived.agg(shift(floor_time(F.min("ts"), POLL), -AVERAGE_RANGE)).scalar()
         totals = (
-            history.read()
-            .where(F.col("obs_date").isin(*days) & (F.col("ts") >= earliest))
+            history.read_days(lambda day: day in days)
+            .where(F.col("ts") >= earliest)
             .select(window_end, "name", *METRICS)
             .join(arrived.select(window_end).distinct(), "window_end", "left_semi")
             .groupBy("window_end", "name")

@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.dashboard.layers import Layer
 from kerbside.feeds.builtin import STATIONS
 from kerbside.feeds.decoding import accepted, rejected
 from kerbside.operators.frames import stack
-from kerbside.operators.latest import current, recency
+from kerbside.operators.latest import current, newest, recency
 from kerbside.session import cached, spread
 from kerbside.sources.warehouse import Warehouse
 from kerbside.streaming.runner import Job, always_computing, start_batches
@@ -70,7 +70,8 @@ def start_station_state(
     def upsert(arrived: DataFrame, batch: str) -> None:
         with cached(STATIONS.decode(spread(arrived))) as decoded:
             quarantine.append_packed(rejected(decoded), batch)
-            state.merge(_winning_messages(current(accepted(decoded), "id"), state.read()), batch)
+            candidates = newest(accepted(decoded).where(F.col("id").isNotNull()), ["id"])
+            state.merge(_winning_messages(candidates, state.read()), batch)
 
     query = start_batches(messages, warehouse.checkpoint("station_state"), upsert, every)
     return Job(query, state.read)
@@ -79,7 +80,7 @@ def start_station_state(
 def _winning_messages(candidates: DataFrame, state: DataFrame) -> DataFrame:
     """The candidates that beat the stored row of their station, or have none to beat."""
 
-    def precedence(is_message):
+    def precedence(is_message: Column) -> Column:
         return F.struct("ts", is_message.alias("is_message"), "seq")
 
     held = state.select(

@@ -1,5 +1,6 @@
 """Streams must end with the same tables whatever the arrival order, batching and failures."""
 
+import os
 import random
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -20,6 +21,7 @@ from kerbside.sources.topics import Topic, from_broker, to_broker
 from kerbside.streaming.delivery import start_console_tap
 from kerbside.streaming.ingest import ingest_feeds, start_ingest
 from kerbside.streaming.panels import start_gauge_totals
+from kerbside.streaming.publishing import start_relay
 from kerbside.streaming.runner import JobsFailed
 from tests import awkward_messages
 from tests import plain_feeds as plain
@@ -120,6 +122,14 @@ def test_a_job_counts_rows_once_however_often_its_table_is_compacted(spark, awkw
     assert_same_rows(result, run_sql(sql_definition("stream_gauge_totals"), awkward_dir))
 
 
+def test_a_file_that_lands_with_an_old_date_is_still_read(spark, warehouse, tmp_path):
+    for seq, written in enumerate([utc("2020-10-01"), utc("2019-01-01")]):
+        write_table(tmp_path / "topic", f"m{seq}", [dict(seq=seq, received_at=written, payload="")])
+        os.utime(tmp_path / "topic" / f"m{seq}.parquet", (0, written.timestamp()))
+        relayed = start_relay(Topic(spark, tmp_path / "topic").subscribe(), warehouse, "copy")
+        assert relayed.result().count() == seq + 1
+
+
 def test_both_sinks_share_a_stamp_when_one_fails_first(spark, awkward_dir, tmp_path, monkeypatch):
     def fail(*_):
         raise OSError("the log is unreachable")
