@@ -20,6 +20,7 @@ from kerbside.operators.frames import total
 from kerbside.sources.folders import Folder
 
 _LEAST_PENALTY = 1e-3
+_SCOPES = ("slot", "entity")
 
 
 def with_hour_before(hours: DataFrame, key: str, value: str, name: str) -> DataFrame:
@@ -51,14 +52,16 @@ class HourlyModel:
     def fit(self, cases: DataFrame, folder: Folder) -> None:
         """Learn from `cases` and save the model in a new folder."""
         cases = cases.withColumn("cases", F.lit(1.0))
-        entity = Window.partitionBy(self.key)
+        sums = [F.sum(F.col(name).cast("double")).alias(name) for name in self._summed]
+        slots = F.map_from_entries(F.collect_list(F.struct("hour_of_day", F.struct(*self._summed))))
+        seen = Observation()
         habits = (
             cases.groupBy(self.key, utc_hour("hour_start").alias("hour_of_day"))
-            .agg(*[F.sum(F.col(m).cast("double")).alias(f"slot_{m}") for m in self._summed])
-            .withColumns({f"entity_{m}": F.sum(f"slot_{m}").over(entity) for m in self._summed})
+            .agg(*sums)
+            .groupBy(self.key)
+            .agg(F.struct(*sums).alias("entity"), slots.alias("slots"))
+            .observe(seen, total("entity.cases").alias("cases"))
         )
-        seen = Observation()
-        habits = habits.observe(seen, total("slot_cases").alias("cases"))
         habits.write.parquet((folder / "habits").path)
         # A case must not see its own outcome among its habits, as no later case will.
         others = self._with_habits(cases, folder).withColumns(
@@ -84,14 +87,20 @@ class HourlyModel:
 
     @property
     def _habit_columns(self) -> dict[str, str]:
-        return {f"{scope}_{m}": m for scope in ("slot", "entity") for m in self._summed}
+        return {f"{scope}_{m}": m for scope in _SCOPES for m in self._summed}
 
     def _with_habits(self, cases: DataFrame, folder: Folder) -> DataFrame:
         habits = cases.sparkSession.read.parquet((folder / "habits").path)
+        sums = {
+            f"{scope}_{name}": F.coalesce(f"{scope}.{name}", F.lit(0.0))
+            for scope in _SCOPES
+            for name in self._summed
+        }
         return (
             cases.withColumn("hour_of_day", utc_hour("hour_start"))
-            .join(habits, [self.key, "hour_of_day"], "left")
-            .fillna(0.0, list(self._habit_columns))
+            .join(habits, self.key, "left")
+            .withColumn("slot", F.try_element_at("slots", "hour_of_day"))
+            .withColumns(sums)
         )
 
     def _estimator(self, cases: float) -> LogisticRegression | LinearRegression:
