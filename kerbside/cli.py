@@ -138,7 +138,9 @@ def build_parser() -> argparse.ArgumentParser:
     """The commands and their options."""
     parser = argparse.ArgumentParser(prog="kerbside", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    commands.add_parser("plans", help="List the ready-made plans.").set_defaults(command=None)
+    listing = commands.add_parser("plans", help="List the ready-made plans, or describe one.")
+    listing.add_argument("plan", nargs="?", choices=PLANS, metavar="PLAN")
+    listing.set_defaults(command=None)
 
     def add(command: Command) -> Callable:
         options = commands.add_parser(command.__name__, help=command.__doc__)
@@ -215,14 +217,18 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, in the active Spark session or a new one."""
     args = build_parser().parse_args(argv)
     if args.command is None:
-        for name, plan in PLANS.items():
-            print(f"{name:32}{inspect.getdoc(plan).splitlines()[0]}")
+        print(inspect.getdoc(PLANS[args.plan]) if args.plan else _plan_listing())
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("kerbside").setLevel(logging.INFO)
     args.command(SparkSession.getActiveSession() or build_session(), args)
 
 
+def _plan_listing() -> str:
+    purposes = {name: inspect.getdoc(plan).splitlines()[0] for name, plan in PLANS.items()}
+    return "\n".join(f"{name:32}{purpose}" for name, purpose in purposes.items())
+
+
 def _snapshots(spark: SparkSession, args: argparse.Namespace, streaming: bool = False) -> DataFrame:
     return (scan_landed if args.landed else scan_archived)(spark, args.snapshots, streaming)
 

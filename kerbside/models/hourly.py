@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.clock import HOUR, shift, utc_hour
 from kerbside.operators.frames import total
+from kerbside.session import materialize
 from kerbside.sources.folders import Folder
 
 _LEAST_PENALTY = 1e-3
@@ -69,8 +70,8 @@ class HourlyModel:
         )
         label = F.col("label").cast("double") - self.offset()
         examples = others.select(self._vector(self.features()), label.alias("label"))
-        model = self._estimator(seen.get["cases"]).fit(examples.union(self._prior(cases)))
-        model.save((folder / "weights").path)
+        examples = materialize(examples.union(self._prior(cases)))
+        self._estimator(seen.get["cases"]).fit(examples).save((folder / "weights").path)
 
     def predict(self, cases: DataFrame, folder: Folder) -> DataFrame:
         """Add the saved model's `estimate` to each case; unknown entities have no habits."""

@@ -16,7 +16,11 @@ from kerbside.sources.catalog import Catalog
 def dashboard_snapshot(
     spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME
 ) -> DataFrame:
-    """All seven panels at one instant, each over its own trailing range."""
+    """All seven panels at one instant, each over its own trailing range.
+
+    The gauges cover five minutes, the means and top lists seven, and the map seven months. One row
+    per panel and item; only gauges have a `band`.
+    """
     return flatten(board.CITY_BOARD.evaluate(Catalog(spark, data_dir), as_of), "band")
 
 
@@ -33,7 +37,11 @@ def dashboard_filtered(
     as_of: datetime = REPORT_TIME,
     where: str | None = OPEN_WITH_TERMINAL,
 ) -> DataFrame:
-    """The station panels and the station layer under one dashboard-wide filter."""
+    """The station panels and the station layer under one dashboard-wide filter.
+
+    The filter applies first, so the map shows each station's newest row that passes it. Without a
+    filter, all rows count.
+    """
     return flatten(board.STATION_BOARD.evaluate(Catalog(spark, data_dir), as_of, where))
 
 
@@ -45,14 +53,21 @@ def dashboard_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def availability_gauges(
     spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME
 ) -> DataFrame:
-    """Total empty slots and free bikes of the last five minutes, with colour bands."""
+    """Total empty slots and free bikes of the last five minutes, with colour bands.
+
+    These are sums over all stored rows, so a station that reported twice counts twice.
+    """
     return panels.gauges(trailing(_stations(spark, data_dir), as_of, GAUGE_SPAN))
 
 
 def availability_averages(
     spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME
 ) -> DataFrame:
-    """Mean empty slots and free bikes per observation of the last seven minutes."""
+    """Mean empty slots and free bikes per observation of the last seven minutes.
+
+    The dashboard shows `fraction` as a percentage. It is the mean out of 100, not a share of the
+    docks.
+    """
     return panels.averages(trailing(_stations(spark, data_dir), as_of, DEFAULT_SPAN))
 
 

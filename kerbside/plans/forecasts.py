@@ -26,7 +26,11 @@ def station_usage_clusters(
 def forecast_free_bikes(
     spark: SparkSession, data_dir: str, root: str | None = None, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
-    """Each station's free bikes one hour ahead."""
+    """Each station's free bikes one hour ahead.
+
+    One row per station and hour from `cutoff` on, beside what happened. The baseline is that
+    nothing changes.
+    """
     folder = Warehouse(spark, root).output("free_bikes_model")
     return stations.forecast_bikes(Catalog(spark, data_dir)["station_status"], cutoff, folder)
 
@@ -34,7 +38,10 @@ def forecast_free_bikes(
 def predict_station_empty(
     spark: SparkSession, data_dir: str, root: str | None = None, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
-    """The chance that a station that still has bikes runs out within the next hour."""
+    """The chance that a station that still has bikes runs out within the next hour.
+
+    One row per such station and hour from `cutoff` on, beside what happened.
+    """
     folder = Warehouse(spark, root).output("running_out_model")
     return stations.predict_running_out(Catalog(spark, data_dir)["station_status"], cutoff, folder)
 
@@ -55,7 +62,10 @@ def station_outlook(
 def predict_congestion(
     spark: SparkSession, data_dir: str, root: str | None = None, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
-    """The chance that each road segment is hindered an hour from now."""
+    """The chance that each road segment is hindered an hour from now.
+
+    One row per segment and hour from `cutoff` on, beside what happened.
+    """
     folder = Warehouse(spark, root).output("congestion_model")
     return congestion.predict_hindrance(Catalog(spark, data_dir)["traffic_status"], cutoff, folder)
 
@@ -63,6 +73,9 @@ def predict_congestion(
 def forecast_bike_flow(
     spark: SparkSession, data_dir: str, root: str | None = None, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
-    """The coming day's hourly bike flow at every counter."""
+    """The coming day's hourly bike flow at every counter.
+
+    It uses no reading from `cutoff` on. The baseline is the counter's own mean.
+    """
     folder = Warehouse(spark, root).output("bike_flow_model")
     return bike_flow.forecast_flow(Catalog(spark, data_dir)["counter_readings"], cutoff, folder)

@@ -17,23 +17,35 @@ from kerbside.sources.warehouse import Warehouse
 
 
 def station_outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stretch in which a station had no bikes, no free docks or neither."""
+    """Every stretch in which a station had no bikes, no free docks or neither.
+
+    A stretch also ends where the station is not heard from for more than 15 minutes.
+    """
     return stations.outage_episodes(Catalog(spark, data_dir)[STATIONS.table])
 
 
 def station_daily_availability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per station and day, how long it was empty or full."""
+    """Per station and day, how long it was empty or full.
+
+    It is measured in time, not in messages: a row holds until the next, for at most 15 minutes.
+    """
     daily = stations.availability(Catalog(spark, data_dir)[STATIONS.table])
     return daily.select("id", utc_date("period_start").alias("obs_date"), *daily.columns[2:])
 
 
 def station_hourly_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bikes taken and returned per station and hour."""
+    """Bikes taken and returned per station and hour.
+
+    These are lower bounds, since a rental and a return between two polls cancel out.
+    """
     return stations.hourly_flows(Catalog(spark, data_dir)[STATIONS.table])
 
 
 def station_weekly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's usual number of bikes by weekday and hour."""
+    """Each station's usual number of bikes by weekday and hour.
+
+    The mean and three exact percentiles tell dispatchers when a station tends to need a visit.
+    """
     return stations.weekly_profile(Catalog(spark, data_dir)[STATIONS.table])
 
 
@@ -46,7 +58,10 @@ def station_attribute_history(
 
 
 def station_regular_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The station observations as a regular five-minute series, with short gaps bridged."""
+    """The station observations as a regular five-minute series, with short gaps bridged.
+
+    The last counts are carried forward for up to 30 minutes and never interpolated.
+    """
     return stations.regular_series(Catalog(spark, data_dir)[STATIONS.table])
 
 
@@ -61,7 +76,11 @@ def neighbourhood_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def neighbour_station_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearby stations that fill and empty together or in opposition."""
+    """Nearby stations that fill and empty together or in opposition.
+
+    One row per pair within 500 metres that shares at least 12 hours. A negative correlation marks a
+    pair between which a short move helps both.
+    """
     return neighbours.correlations(Catalog(spark, data_dir)[STATIONS.table])
 
 
@@ -71,7 +90,11 @@ def counter_daily_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def counter_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counter readings far from what is usual for that counter at that hour."""
+    """Counter readings far from what is usual for that counter at that hour.
+
+    Far means more than six median absolute deviations from the median, which spikes themselves
+    cannot shift.
+    """
     return counters.anomalies(Catalog(spark, data_dir)[COUNTERS.table])
 
 
@@ -86,7 +109,11 @@ def congested_length_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bike_flow_by_traffic_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bike flow at each counter while nearby roads are free and while they are hindered."""
+    """Bike flow at each counter while nearby roads are free and while they are hindered.
+
+    One row per counter, segment within 250 metres and state. A road's state holds for 30 minutes
+    and is `unknown` after that.
+    """
     tables = Catalog(spark, data_dir)
     return roads.flow_by_traffic_state(tables[COUNTERS.table], tables[TRAFFIC.table])
 
@@ -94,7 +121,10 @@ def bike_flow_by_traffic_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def trailing_range_counts(
     spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME
 ) -> DataFrame:
-    """How much data each table has within each of the dashboard's trailing ranges."""
+    """How much data each table has within each of the dashboard's trailing ranges.
+
+    It explains a blank panel: a range without rows is reported with zeros.
+    """
     tables = Catalog(spark, data_dir)
     layers = (*ALL_LAYERS, FIRST_EDITION.map_layers[0])
     keyed = {layer.table: (tables[layer.table], layer.key) for layer in layers}
@@ -123,5 +153,8 @@ def approx_feed_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_flooding_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stations that flood the feed on a day, and so distort the dashboard's sums."""
+    """The stations that flood the feed on a day, and so distort the dashboard's sums.
+
+    A flood is about a twentieth of the day's rows or more.
+    """
     return feed_health.flooding_keys(Catalog(spark, data_dir)[STATIONS.table], STATIONS.key)

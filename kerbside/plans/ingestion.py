@@ -38,14 +38,22 @@ _STATION = "id uid name empty_slots free_bikes address banking bonus status".spl
 
 
 def snapshot_scan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which polls failed, and how many stations the others carried."""
+    """Which polls failed, and how many stations the others carried.
+
+    One row per snapshot. Its `outcome` is `empty`, `malformed`, `no_stations` or `ok`, and a long
+    `gap_seconds` since the same feed's last snapshot reveals missed polls.
+    """
     return audit_snapshots(Catalog(spark, data_dir)["station_snapshots"])
 
 
 def snapshot_split_publish(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Split the landed snapshots into one message per station and return the topic."""
+    """Split the landed snapshots into one message per station and return the topic.
+
+    A snapshot that landed twice is published once. Elements are not validated here; a null one
+    becomes a blank message, which the ingest then quarantines.
+    """
     snapshots = Catalog(spark, data_dir).stream("station_snapshots")
     published = start_snapshot_split(snapshots, Warehouse(spark, root), "stations").result()
     station_id = documents.member(F.try_parse_json("payload"), "id")
@@ -60,7 +68,11 @@ def snapshot_split_publish(
 
 
 def snapshot_backfill(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Load all archived snapshots, then the newest date again, which may have been filling."""
+    """Load all archived snapshots, then the newest date again, which may have been filling.
+
+    Returns the station table, with one row per valid element. A date that is loaded again is
+    replaced as a whole, so nothing doubles.
+    """
     snapshots, warehouse = Catalog(spark, data_dir)["station_snapshots"], Warehouse(spark, root)
     backfill(snapshots, warehouse)
     newest_day = snapshots.select(utc_date(F.max("fetched_at"))).first()[0]
@@ -75,13 +87,21 @@ def snapshots_to_dashboard(
     root: str | None = None,
     as_of: datetime = SNAPSHOT_REPORT_TIME,
 ) -> DataFrame:
-    """Run the station application from landed snapshots to the dashboard's panels."""
+    """Run the station application from landed snapshots to the dashboard's panels.
+
+    Snapshots are split to a topic, the topic is ingested, and the panels are read from the stored
+    table, as one row per panel and item.
+    """
     snapshots = Catalog(spark, data_dir).stream("station_snapshots")
     return flatten(refresh_from_snapshots(snapshots, Warehouse(spark, root), as_of))
 
 
 def ingest_stations(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Store the station messages at their ingest time and return the table."""
+    """Store the station messages at their ingest time and return the table.
+
+    The time that the station itself gave is kept as `modified`. Invalid messages go to the
+    quarantine, and every stored row is also logged and audited.
+    """
     stored = _ingest(spark, data_dir, root, builtin.STATIONS, "station_messages")
     return stored.select("seq", "ts", "modified", *_STATION, *_station_position())
 
@@ -89,20 +109,30 @@ def ingest_stations(spark: SparkSession, data_dir: str, root: str | None = None)
 def ingest_stations_source_time(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Store the station messages at the source's own time and return the table."""
+    """Store the station messages at the source's own time and return the table.
+
+    This is the older layout, in which a late message falls at the time it describes and `ts` may be
+    null.
+    """
     stored = _ingest(spark, data_dir, root, builtin.STATIONS_SOURCE_TIME, "station_messages")
     return stored.select("seq", "ts", *_STATION, *_station_position())
 
 
 def ingest_bike_counters(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Store the bike-counter messages and return the table."""
+    """Store the bike-counter messages and return the table.
+
+    A blank flow is stored as 0. The grid position keeps its text and is also converted to degrees.
+    """
     stored = _ingest(spark, data_dir, root, builtin.COUNTERS, "counter_messages")
     copied = ["modified", "punto_medida", "intensidad", "angulo", "ycoord", "xcoord"]
     return stored.select("seq", "ts", *copied, *_point_position())
 
 
 def ingest_bike_parking(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Store the bike-parking messages and return the table."""
+    """Store the bike-parking messages and return the table.
+
+    Each map feature is flattened to one rack, with its grid position converted to degrees.
+    """
     stored = _ingest(spark, data_dir, root, builtin.PARKING, "parking_messages")
     return stored.select("seq", "ts", "id", "plazas", "tipo", *_point_position())
 
@@ -110,20 +140,31 @@ def ingest_bike_parking(spark: SparkSession, data_dir: str, root: str | None = N
 def ingest_traffic_segments(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Store the road-traffic messages and return the table."""
+    """Store the road-traffic messages and return the table.
+
+    The textual vertex list becomes a line in degrees. A blank id or state is stored as 0.
+    """
     stored = _ingest(spark, data_dir, root, builtin.TRAFFIC, "traffic_messages")
     line = [F.col("location.type").alias("geometry_type"), "location.coordinates"]
     return stored.select("seq", "ts", "modified", "idtramo", "denominacion", "estado", *line)
 
 
 def custom_feed_transform(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Run a user's Python function through the standard ingest: one row per station count."""
+    """Run a user's Python function through the standard ingest: one row per station count.
+
+    It shows how a feed is added without touching the ingest. A message on which the function raises
+    is quarantined.
+    """
     stored = _ingest(spark, data_dir, root, STATION_COUNTS, "station_messages")
     return stored.select("seq", "metric", "ts", "station_id", "amount")
 
 
 def ingest_all_feeds(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Ingest the four feeds side by side and account for every message."""
+    """Ingest the four feeds side by side and account for every message.
+
+    One row per feed, in which `received` must equal `stored` plus `rejected`. A feed that fails is
+    reported after the others have finished.
+    """
     topics, warehouse = _feed_topics(spark, data_dir), Warehouse(spark, root)
     subscriptions = {feed: topic.subscribe() for feed, topic in topics.items()}
     jobs = ingest_feeds(subscriptions, warehouse, log_records=False)
@@ -139,7 +180,10 @@ def ingest_all_feeds(spark: SparkSession, data_dir: str, root: str | None = None
 def quarantine_invalid_messages(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Sort all feeds' messages into their tables and quarantines, and return the quarantines."""
+    """Sort all feeds' messages into their tables and quarantines, and return the quarantines.
+
+    Payloads are kept exactly as they came, so that they can be repaired and replayed.
+    """
     topics, warehouse = _feed_topics(spark, data_dir), Warehouse(spark, root)
     loads = [partial(store_batch, feed, warehouse, t.read(), "load") for feed, t in topics.items()]
     run_together(spark, loads)
@@ -148,7 +192,11 @@ def quarantine_invalid_messages(
 
 
 def quarantine_replay(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Load all feeds, repair and replay what was quarantined, and count what that recovered."""
+    """Load all feeds, repair and replay what was quarantined, and count what that recovered.
+
+    One row per feed and original reason. A message is `recovered` if everything in it is now in the
+    feed's table.
+    """
     warehouse = Warehouse(spark, root)
     quarantined = quarantine_invalid_messages(spark, data_dir, warehouse.root)
     replays = {feed.name: start_replay(feed, warehouse) for feed in FEED_TOPICS}

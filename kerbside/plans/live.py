@@ -21,7 +21,10 @@ from kerbside.streaming.runner import finish_all
 def stream_gauge_totals(
     spark: SparkSession, data_dir: str, root: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
-    """Both gauges and their colour bands for every five-minute window."""
+    """Both gauges and their colour bands for every five-minute window.
+
+    A late row corrects the window in which it belongs.
+    """
     tables, warehouse = Catalog(spark, data_dir), Warehouse(spark, root)
     stations = warehouse.follow(tables, STATIONS.table, "gauge_totals")
     return panels.start_gauge_totals(stations, warehouse, every).result()
@@ -48,7 +51,11 @@ def stream_top_stations(
 def stream_latest_state(
     spark: SparkSession, data_dir: str, root: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
-    """The newest row of every station, road segment, counter and rack."""
+    """The newest row of every station, road segment, counter and rack.
+
+    It serves the map without a scan of the history. An older row that comes late is counted but
+    replaces nothing.
+    """
     tables, warehouse = Catalog(spark, data_dir), Warehouse(spark, root)
     streams = {layer: warehouse.follow(tables, layer.table, "latest_state") for layer in ALL_LAYERS}
     return state.start_latest_state(streams, warehouse, every).result()
@@ -57,7 +64,10 @@ def stream_latest_state(
 def station_state_upsert(
     spark: SparkSession, data_dir: str, root: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
-    """The state of every station after merging the new messages into the stored history."""
+    """The state of every station after merging the new messages into the stored history.
+
+    The newest row wins, so messages may be merged in any order or twice.
+    """
     tables = Catalog(spark, data_dir)
     history, messages = tables[STATIONS.table], tables.stream("station_messages")
     return state.start_station_state(history, messages, Warehouse(spark, root), every).result()
@@ -66,7 +76,10 @@ def station_state_upsert(
 def stream_distinct_messages(
     spark: SparkSession, data_dir: str, root: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
-    """The station messages without redeliveries."""
+    """The station messages without redeliveries.
+
+    Copies are payloads with exactly the same text, however long after each other they come.
+    """
     distinct = publishing.distinct_payloads(Catalog(spark, data_dir).stream("station_messages"))
     relay = publishing.start_relay(distinct, Warehouse(spark, root), "distinct_stations", every)
     size = F.octet_length("payload").cast("long").alias("payload_bytes")
@@ -76,7 +89,10 @@ def stream_distinct_messages(
 def stream_empty_station_alerts(
     spark: SparkSession, data_dir: str, root: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
-    """An alert when a station runs out of bikes, and another when it has bikes again."""
+    """An alert when a station runs out of bikes, and another when it has bikes again.
+
+    A late row takes its place in the station's history, and may add or withdraw alerts.
+    """
     tables, warehouse = Catalog(spark, data_dir), Warehouse(spark, root)
     stations = warehouse.follow(tables, STATIONS.table, "empty_alerts")
     return monitors.start_empty_alerts(stations, warehouse, every).result()
@@ -85,7 +101,10 @@ def stream_empty_station_alerts(
 def stream_silent_stations(
     spark: SparkSession, data_dir: str, root: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
-    """When stations stopped reporting, and when they came back."""
+    """When stations stopped reporting, and when they came back.
+
+    One row per silence of more than three polls; `back_at` is null while it lasts.
+    """
     tables, warehouse = Catalog(spark, data_dir), Warehouse(spark, root)
     stations = warehouse.follow(tables, STATIONS.table, "station_silences")
     return monitors.start_silence_watch(stations, warehouse, every).result()
@@ -94,7 +113,11 @@ def stream_silent_stations(
 def stream_congestion_sessions(
     spark: SparkSession, data_dir: str, root: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
-    """Each road segment's hindered readings, grouped into episodes."""
+    """Each road segment's hindered readings, grouped into episodes.
+
+    An episode ends when no hindrance is reported for more than 20 minutes. A late row may join two
+    episodes.
+    """
     tables, warehouse = Catalog(spark, data_dir), Warehouse(spark, root)
     traffic = warehouse.follow(tables, TRAFFIC.table, "congestion_sessions")
     return monitors.start_congestion_sessions(traffic, warehouse, every).result()

@@ -95,7 +95,10 @@ def map_viewport(
 
 
 def map_time_lapse(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
-    """The station map as it stood at each hour of the last day."""
+    """The station map as it stood at each hour of the last day.
+
+    A silent station keeps its last row, and is marked `is_stale` after seven minutes.
+    """
     return maps.time_lapse(Catalog(spark, data_dir)[STATIONS.table], as_of - DAY, as_of)
 
 

@@ -17,49 +17,72 @@ from kerbside.sources.catalog import Catalog
 def nearest_stations_with_bikes(
     spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME
 ) -> DataFrame:
-    """For every station, the nearest alternatives that have bikes right now."""
+    """For every station, the nearest alternatives that have bikes right now.
+
+    Up to three open stations within a kilometre, among those heard from in the last seven minutes.
+    """
     return neighbours.nearest_with_bikes(_reporting_stations(spark, data_dir, as_of))
 
 
 def parking_near_stations(
     spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME
 ) -> DataFrame:
-    """The public bike parking within a short walk of every station."""
+    """The public bike parking within a short walk of every station.
+
+    Racks and spaces within 300 metres, where riders can leave a bike when the station is full.
+    """
     return neighbours.parking_nearby(*_on_map(spark, data_dir, as_of, STATIONS, PARKING))
 
 
 def station_walk_clusters(
     spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME
 ) -> DataFrame:
-    """Groups of stations linked by short walks, which expose islands in the network."""
+    """Groups of stations linked by short walks, which expose islands in the network.
+
+    A link is at most 400 metres long, and a group is named after its first id.
+    """
     return neighbours.walk_clusters(*_on_map(spark, data_dir, as_of, STATIONS))
 
 
 def counter_nearest_segment(
     spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME
 ) -> DataFrame:
-    """Every bike counter with the road segment it stands beside."""
+    """Every bike counter with the road segment it stands beside.
+
+    That is the closest line within 100 metres; a counter without one has no segment.
+    """
     return roads.nearest_segment(*_on_map(spark, data_dir, as_of, COUNTERS, TRAFFIC))
 
 
 def congestion_corridors(
     spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME
 ) -> DataFrame:
-    """Touching hindered road segments, joined into corridors."""
+    """Touching hindered road segments, joined into corridors.
+
+    One row per segment, with the size of its corridor, so that long jams stand out.
+    """
     return roads.corridors(*_on_map(spark, data_dir, as_of, TRAFFIC))
 
 
 def road_distance_to_station(
     spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME
 ) -> DataFrame:
-    """How far each road segment is, along the roads, from a station that has bikes."""
+    """How far each road segment is, along the roads, from a station that has bikes.
+
+    A station serves the junctions within 100 metres. The distance is null where no road leads to
+    one.
+    """
     return roads.distance_to_bikes(*_on_map(spark, data_dir, as_of, TRAFFIC, STATIONS))
 
 
 def rebalancing_needs(
     spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME
 ) -> DataFrame:
-    """How many bikes each open station should give up or receive now."""
+    """How many bikes each open station should give up or receive now.
+
+    The aim is half full. A station needs a visit when it is more than four fifths or less than one
+    fifth full.
+    """
     return rebalancing.needs(_reporting_stations(spark, data_dir, as_of)).select(
         "id", "name", "free_bikes", "docks", "target_bikes", "surplus", "need"
     )
@@ -68,14 +91,20 @@ def rebalancing_needs(
 def rebalancing_moves(
     spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME
 ) -> DataFrame:
-    """Bike transfers from overfull to underfilled stations, nearest pairs first."""
+    """Bike transfers from overfull to underfilled stations, nearest pairs first.
+
+    No transfer is longer than two kilometres or takes a station past half full.
+    """
     return rebalancing.moves(_reporting_stations(spark, data_dir, as_of))
 
 
 def rebalancing_van_routes(
     spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME
 ) -> DataFrame:
-    """Van tours that collect and deliver the bikes while avoiding hindered roads."""
+    """Van tours that collect and deliver the bikes while avoiding hindered roads.
+
+    One row per stop. Together the tours carry out exactly the planned moves.
+    """
     stations = _reporting_stations(spark, data_dir, as_of)
     return routes.van_routes(stations, *_on_map(spark, data_dir, as_of, TRAFFIC))
 
@@ -86,19 +115,29 @@ def station_opening_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stations_needing_slots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stations ranked by how often they were full."""
+    """All stations ranked by how often they were full.
+
+    Those at the top turn away the most returns, and are the first to be given more docks.
+    """
     return capacity.docks_wanted(Catalog(spark, data_dir)[STATIONS.table])
 
 
 def new_station_sites(
     spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME
 ) -> DataFrame:
-    """Ten sites that reach the most bike parking not yet near a station."""
+    """Ten sites that reach the most bike parking not yet near a station.
+
+    Racks stand for cycling demand, and near means 300 metres. Each site counts only what earlier
+    ones left uncovered.
+    """
     return capacity.new_sites(*_on_map(spark, data_dir, as_of, STATIONS, PARKING))
 
 
 def estimate_unmet_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rentals and returns lost while stations were empty or full."""
+    """The rentals and returns lost while stations were empty or full.
+
+    One row per station, with the `extra_bikes` and `extra_docks` that an average day lacked.
+    """
     tables = Catalog(spark, data_dir)
     return capacity.unmet_demand(tables[STATIONS.table], tables[COUNTERS.table])
 

@@ -38,12 +38,20 @@ _CONVERTED_FIELDS = {
 
 
 def infer_feed_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's fields and types as its documents show them, with drift and conflicts."""
+    """Each feed's fields and types as its documents show them, with drift and conflicts.
+
+    One row per feed and dotted path. `conflicts` counts the values that are not of the
+    `usual_type`, and `column_type` is a type that holds them all.
+    """
     return infer_fields(stack(_messages(spark, data_dir), "feed"), "feed")
 
 
 def feed_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per converted field, how many values are missing, null, blank, convertible or bad."""
+    """Per converted field, how many values are missing, null, blank, convertible or bad.
+
+    It shows which field is to blame when a feed's quarantine grows. Malformed payloads are not
+    counted.
+    """
     messages = _messages(spark, data_dir)
     counts = {feed: field_quality(messages[feed], f) for feed, f in _CONVERTED_FIELDS.items()}
     return stack(counts, "feed")
@@ -54,17 +62,26 @@ def reproject_points(
     data_dir: str,
     zones: Sequence[UtmZone] = (CITY_ZONE, UtmZone(19, northern=False)),
 ) -> DataFrame:
-    """Every parking position as longitude and latitude, read in each of the `zones`."""
+    """Every parking position as longitude and latitude, read in each of the `zones`.
+
+    One row per message and zone. A position off the grid keeps its row, without degrees.
+    """
     return grid_points(spread(Catalog(spark, data_dir)["parking_messages"]), zones)
 
 
 def reproject_lines(spark: SparkSession, data_dir: str, zone: UtmZone = CITY_ZONE) -> DataFrame:
-    """Every road vertex as longitude and latitude, with its distance along the line."""
+    """Every road vertex as longitude and latitude, with its distance along the line.
+
+    One row per message and vertex. `along_m` is measured on the grid.
+    """
     return line_vertices(spread(Catalog(spark, data_dir)["traffic_messages"]), zone)
 
 
 def normalize_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every position that each station, counter and rack has reported."""
+    """Every position that each station, counter and rack has reported.
+
+    An entity with several rows has moved, or has sent a wrong position for a while.
+    """
     tables = Catalog(spark, data_dir)
     positions = {
         layer.name: reported_positions(tables[layer.table], layer.key)
@@ -76,7 +93,11 @@ def normalize_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_point_encodings(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Write counters and racks as JSON documents, a folder per layer, and return the export."""
+    """Write counters and racks as JSON documents, a folder per layer, and return the export.
+
+    Each document has its position as `latitude,longitude` text and as a [longitude, latitude]
+    array, and its time at the fixed offset UTC+1.
+    """
     tables = Catalog(spark, data_dir)
     encoded = {
         layer.name: with_store_encodings(layer.readings(spread(tables[layer.table]), "location"))
@@ -93,7 +114,10 @@ def export_point_encodings(
 def station_family_union(
     spark: SparkSession, data_dir: str, pattern: str = "station_status*"
 ) -> DataFrame:
-    """All tables that match `pattern` as one, across the older and newer station schemas."""
+    """All tables that match `pattern` as one, across the older and newer station schemas.
+
+    No row is dropped or merged; `table_name` says where each came from.
+    """
     return Catalog(spark, data_dir).family(pattern)
 
 

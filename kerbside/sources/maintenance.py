@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import date, datetime, time, timedelta, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,14 +40,16 @@ def backfill(
         snapshots = snapshots.where(F.col("fetched_at") < _midnight(last) + DAY)
     decoded = feed.decode(split_snapshots(snapshots.dropDuplicates(["snapshot_id"]), array_path))
     table = warehouse.table(feed.table, accepted(decoded).schema)
-    loading, quarantining = Rewrite(table), Rewrite(warehouse.quarantine(feed.table))
-    rewrites = (loading, quarantining)
+    rewrites = (Rewrite(table), Rewrite(warehouse.quarantine(feed.table)))
     for rewrite in rewrites:
         for interrupted in Rewrite.unfinished(rewrite.table):
             interrupted.publish()
     with cached(decoded):
-        loading.staging().append_packed(accepted(decoded), loading.name)
-        quarantining.staging().append_packed(rejected(decoded), quarantining.name)
+        writes = [
+            partial(rewrite.staging().append_packed, rows, rewrite.name)
+            for rewrite, rows in zip(rewrites, (accepted(decoded), rejected(decoded)))
+        ]
+        run_together(warehouse.spark, writes)
     days = {part.day for rewrite in rewrites for part in rewrite.staging().parts()}
     for rewrite in rewrites:
         rewrite.approve([part for part in rewrite.table.parts() if part.day in days])

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import timedelta
 from functools import partial
+from logging import getLogger
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from kerbside.feeds.decoding import Feed, accepted, rejected
@@ -17,6 +18,8 @@ from kerbside.sources.dated import DatedTable
 from kerbside.sources.warehouse import Warehouse
 from kerbside.streaming.runner import Job, await_all, start_batches
 
+log = getLogger(__name__)
+
 
 def store_batch(
     feed: Feed,
@@ -31,11 +34,18 @@ def store_batch(
     Each message is decoded once for all sinks. `log_records` also writes it as a JSON line.
     """
     quarantine = quarantine or warehouse.quarantine(feed.table)
-    sinks = [warehouse.table(feed.table), warehouse.audit(feed.table)]
+
+    def append(rows: DataFrame, label: str) -> None:
+        written = Observation()
+        rows = rows.observe(written, F.count("*").alias("rows"))
+        if warehouse.table(feed.table).append(rows, label):
+            log.info("batch %s stored %d rows in %s", label, written.get["rows"], feed.table)
+
+    sinks = [append, warehouse.audit(feed.table).append]
     if log_records:
-        sinks.append(warehouse.log(feed.table))
+        sinks.append(warehouse.log(feed.table).append)
     with cached(feed.decode(spread(messages))) as decoded:
-        writes = [partial(sink.append, accepted(decoded), batch) for sink in sinks]
+        writes = [partial(sink, accepted(decoded), batch) for sink in sinks]
         refuse = partial(quarantine.append_packed, rejected(decoded), batch)
         run_together(messages.sparkSession, [*writes, refuse])
 

@@ -19,6 +19,9 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # Tests run many small queries, for which the JVM's optimizing compiler never pays off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # These two let all tests, and the sessions of their streams, share generated code.
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with a half-hour offset and daylight saving exposes anything that is not in UTC.

@@ -15,6 +15,11 @@ def test_every_plan_is_listed_with_its_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_a_plan_is_described_in_full(capsys):
+    main(["plans", "rebalancing_moves"])
+    assert "two kilometres" in capsys.readouterr().out
+
+
 def test_split_ingest_compact_and_dashboard_equal_the_application(spark, small_data_dir, tmp_path):
     warehouse = ["--warehouse", str(tmp_path)]
     main(["split", f"{small_data_dir}/station_snapshots.parquet", *warehouse])

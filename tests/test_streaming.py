@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -145,7 +146,8 @@ def test_both_sinks_share_a_stamp_when_one_fails_first(spark, awkward_dir, tmp_p
     assert len(delivered) == 2 * len(read_table(awkward_dir, "counter_readings"))
 
 
-def test_ingest_logs_and_audits_what_it_stores(spark, warehouse, tmp_path):
+def test_ingest_logs_and_audits_what_it_stores(spark, warehouse, tmp_path, caplog):
+    caplog.set_level("INFO", "kerbside")
     messages = awkward_messages.messages("parking")
     for number, wave in enumerate(waves(messages)):
         write_table(tmp_path / "topic", f"w{number}", wave)
@@ -155,6 +157,7 @@ def test_ingest_logs_and_audits_what_it_stores(spark, warehouse, tmp_path):
     assert len({row["batch"] for row in audit}) == WAVES
     valid, _ = plain.sort_messages("parking", messages)
     assert sum(row["row_count"] for row in audit) == len(valid)
+    assert sum(map(int, re.findall(r"stored (\d+) rows", caplog.text))) == len(valid)
     columns = stored.drop("obs_date", "batch")
     assert_same_rows(warehouse.log("parking_status").read(columns.schema), records(columns))
 
