@@ -11,7 +11,7 @@ from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.dashboard.board import CITY_BOARD
+from kerbside.dashboard.board import CITY_BOARD, FIRST_EDITION
 from kerbside.dashboard.layers import ALL_LAYERS, MAP_SPAN
 from kerbside.feeds.builtin import FEED_TOPICS, STATIONS_SOURCE_TIME
 from kerbside.feeds.decoding import Feed, accepted
@@ -77,11 +77,14 @@ def tap(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Evaluate the dashboard at one instant and deliver each panel on its own."""
+    board = FIRST_EDITION if args.first_edition else CITY_BOARD
+    own_layers = {layer.name: layer for layer in board.map_layers}
+    shown = own_layers if args.layers is None else args.layers
     board = replace(
-        CITY_BOARD,
-        span=args.span,
-        panel_spans={**CITY_BOARD.panel_spans, **dict(args.panel_span)},
-        map_layers=tuple(LAYERS[name] for name in args.layers),
+        board,
+        span=args.span or board.span,
+        panel_spans={**board.panel_spans, **dict(args.panel_span)},
+        map_layers=tuple((LAYERS | own_layers)[name] for name in shown),
     )
     viewport = args.viewport and Viewport(*args.viewport)
     panels = board.evaluate(Catalog(spark, args.tables), args.as_of, args.where, viewport)
@@ -193,9 +196,10 @@ def build_parser() -> argparse.ArgumentParser:
     option = add(dashboard)
     option("tables", help="the folder that holds the tables")
     option("--as-of", type=instant, help="by default, now")
-    option("--span", type=span, default=CITY_BOARD.span, help=span.__doc__)
+    option("--first-edition", action="store_true", help="one range, and all rows on the map")
+    option("--span", type=span, help=span.__doc__)
     option("--panel-span", type=panel_span, action="append", default=[], help=panel_span.__doc__)
-    option("--layers", nargs="*", choices=LAYERS, default=[x.name for x in CITY_BOARD.map_layers])
+    option("--layers", nargs="*", choices=LAYERS, help="the map layers to show")
     option("--where", help="a SQL condition for every panel")
     option("--viewport", nargs=4, type=float, metavar=("WEST", "SOUTH", "EAST", "NORTH"))
     option("--output", **output)

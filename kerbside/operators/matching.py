@@ -17,9 +17,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.operators.frames import union_all
-from kerbside.operators.ranking import top_per_group
+from kerbside.operators.frames import total, union_all
+from kerbside.operators.ranking import rank_all, top_per_group
 from kerbside.operators.spatial import SPOT, as_other, millimetres, pairs_within, tile
+from kerbside.operators.timeline import Timeline
 from kerbside.session import materialize, materialize_counting, portable
 
 _PARTY = ["id", "lon", "lat", "amount"]
@@ -36,12 +37,19 @@ def match_nearest_first(parties: DataFrame, reach_m: float, per_spot: int = 500)
     has (id, other_id, amount, distance_m) for each giver and taker that move anything.
 
     Parties on one spot are always served in id order. A pass pairs only the first `per_spot` of
-    them, and the next one stands in for the rest, who wait for a later pass.
+    them, and the next one stands in for the rest, who wait for a later pass. A spot with more than
+    that on both sides is first matched within itself, without forming its pairs.
     """
     tile_m = _REACHES_PER_TILE * reach_m
-    parties = materialize(parties.where(F.col("amount") != 0).select(*_PARTY))
-    undecided = F.col("other_id").isNull()
+    parties, count = materialize_counting(parties.where(F.col("amount") != 0).select(*_PARTY))
     moves = []
+    if count > 2 * per_spot:
+        crowds, found = materialize_counting(_crowded_spots(parties, per_spot))
+        if found:
+            moved, left = _match_on_the_spot(parties.join(crowds, SPOT))
+            moves.append(moved)
+            parties = materialize(parties.join(crowds, SPOT, "left_anti").unionByName(left))
+    undecided = F.col("other_id").isNull()
     for shift in itertools.cycle(range(_SHIFTS)):
         sides = parties.withColumn("gives", F.col("amount") > 0)
         front = top_per_group(sides, [*SPOT, "gives"], ["id"], per_spot + 1).withColumns(
@@ -72,6 +80,48 @@ def match_nearest_first(parties: DataFrame, reach_m: float, per_spot: int = 500)
     )
 
 
+def _crowded_spots(parties: DataFrame, per_spot: int) -> DataFrame:
+    """The spots with many givers and many takers, and the amount `matched` between those.
+
+    A spot with another within a millimetre is left out, as their pairs would tie with its own.
+    """
+    gives, size = F.col("amount") > 0, F.abs("amount")
+    spots = parties.groupBy(*SPOT).agg(
+        F.least(F.count_if(gives), F.count_if(~gives)).alias("crowd"),
+        F.least(total(F.when(gives, size)), total(F.when(~gives, size))).alias("matched"),
+        F.ceil(F.avg(size)).alias("step"),
+    )
+    touching = pairs_within(spots.where(F.col("crowd") > per_spot), as_other(spots), 0.001)
+    return touching.groupBy(*SPOT, "matched", "step").count().where("count = 1").drop("count")
+
+
+def _match_on_the_spot(parties: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The moves among the parties of crowded spots, and the parties that have something left.
+
+    Each side's amounts are laid end to end in id order, and a giver and a taker move as much as
+    their stretches overlap. Overlaps are found by an equi-join on steps of the usual amount.
+    """
+    gives, size = F.col("amount") > 0, F.abs("amount")
+    in_id_order = {"ts": F.timestamp_seconds(F.lit(0)), "seq": F.col("place")}
+    queued = rank_all(parties, ["id"]).withColumns({"queue": F.struct(*SPOT, gives), **in_id_order})
+    queued = Timeline(queued, "queue").with_running_total(queued, "until", size)
+    since = (F.col("until") - size).alias("since")
+    queued = materialize(queued.select(*_PARTY, since, "until", "matched", "step"))
+    steps = F.explode(F.expr("sequence(since div step, (until - 1) div step)")).alias("number")
+    marks = queued.select("*", steps).withColumn("mark", F.struct(*SPOT, "number"))
+    overlap = F.least("until", "other_until") - F.greatest("since", "other_since")
+    moved = (
+        marks.where(gives)
+        .join(as_other(marks.where(~gives)), F.col("mark") == F.col("other_mark"))
+        .select("id", "other_id", overlap.alias("amount"), F.lit(0.0).alias("distance_m"))
+        .where(F.col("amount") > 0)
+        .distinct()
+    )
+    rest = F.col("until") - F.greatest("since", "matched")
+    left = queued.where(rest > 0).withColumn("amount", F.when(gives, rest).otherwise(-rest))
+    return moved, left.select(*_PARTY)
+
+
 @dataclass
 class _Party:
     """A giver or a taker as one tile sees it."""

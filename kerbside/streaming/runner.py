@@ -55,7 +55,7 @@ def start_batches(
 
     def labelled(rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write(rows, f"{stream_id[-12:]}-{number:08d}")
+        write(rows, f"stream-{stream_id[-12:]}-{number:08d}")
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     if every is None:

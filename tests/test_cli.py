@@ -4,8 +4,17 @@ import pytest
 
 from kerbside.cli import main
 from kerbside.plans import ingestion
+from kerbside.plans.definitions import sql_definition
 from kerbside.plans.registry import PLANS
-from tests.compare import assert_same_rows, records
+from tests.compare import assert_same_rows, records, run_sql
+
+
+def delivered_panels(spark, output) -> list[dict]:
+    return [
+        row | {"panel": folder.name}
+        for folder in output.iterdir()
+        for row in records(spark.read.parquet(str(folder)))
+    ]
 
 
 def test_every_plan_is_listed_with_its_purpose(capsys):
@@ -27,12 +36,16 @@ def test_split_ingest_compact_and_dashboard_equal_the_application(spark, small_d
     main(["compact", "station_status", "--keep-from", "2020-03-01", *warehouse])
     options = ["--as-of", "2020-10-03T01:10+01:00", "--layers", "stations"]
     main(["dashboard", f"{tmp_path}/tables", *options, "--output", f"{tmp_path}/panels"])
-    delivered = [
-        row | {"panel": folder.name}
-        for folder in (tmp_path / "panels").iterdir()
-        for row in records(spark.read.parquet(str(folder)))
-    ]
-    assert_same_rows(delivered, records(ingestion.snapshots_to_dashboard(spark, small_data_dir)))
+    expected = records(ingestion.snapshots_to_dashboard(spark, small_data_dir))
+    assert_same_rows(delivered_panels(spark, tmp_path / "panels"), expected)
+
+
+def test_the_first_edition_delivers_its_panels_with_geometry(spark, awkward_dir, tmp_path):
+    options = ["--as-of", "2020-09-30T12:00", "--output", str(tmp_path)]
+    main(["dashboard", awkward_dir, "--first-edition", *options])
+    delivered = delivered_panels(spark, tmp_path)
+    assert_same_rows(delivered, run_sql(sql_definition("dashboard_first_edition"), awkward_dir))
+    assert all(("geometry" in row) == row["panel"].startswith("map_") for row in delivered)
 
 
 def test_a_plan_runs_on_a_backfilled_table(spark, small_data_dir, tmp_path):

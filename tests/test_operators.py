@@ -193,6 +193,31 @@ def test_matching_equals_one_walk_through_all_pairs(spark, reach_m, per_spot):
     assert_same_rows(moved, brute_force.greedy_moves(parties, reach_m))
 
 
+def test_crowds_on_one_spot_are_matched_exactly(spark, tiny_slices):
+    rng = random.Random(10)
+    # One crowd stands alone, and two are a fifth of a millimetre apart.
+    places = [at(0)] * 150 + [at(50), at(50.0002)] * 45 + [at(10 * n) for n in range(1, 5)]
+    amounts = [*range(-9, 10), 400, -300]
+    parties = [
+        {"id": f"s{rng.random()}", "lon": lon, "lat": lat, "amount": rng.choice(amounts)}
+        for lon, lat in places
+    ]
+    moved = match_nearest_first(spark.createDataFrame(parties, PARTY), 100.0, per_spot=15)
+    assert_same_rows(moved, brute_force.greedy_moves(parties, 100.0))
+
+
+def test_a_huge_crowd_is_matched_without_its_pairs(spark):
+    number = F.col("id")
+    parties = spark.range(60_000).select(
+        F.format_string("%05d", number).alias("id"),
+        *[F.lit(0.0).alias(axis) for axis in ("lon", "lat")],
+        F.when(number < 20_000, 6).otherwise(-3).cast("long").alias("amount"),
+    )
+    moved = match_nearest_first(parties, 2000.0).select("id", "other_id", "amount")
+    expected = [(f"{n // 2:05}", f"{20_000 + n:05}", 3) for n in range(40_000)]
+    assert sorted(moved.collect()) == expected
+
+
 def test_graph_operators_accept_nothing_at_all(spark):
     edges = spark.createDataFrame([], EDGE)
     assert connected_components(edges).isEmpty()
