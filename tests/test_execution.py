@@ -1,4 +1,4 @@
-"""The shape of the physical plans, on which speed at scale depends."""
+"""The shape of the physical plans, on which speed and survival at scale depend."""
 
 import re
 from types import SimpleNamespace
@@ -11,9 +11,11 @@ from kerbside.feeds.decoding import accepted
 from kerbside.functions.clock import Span
 from kerbside.operators.frames import trailing
 from kerbside.plans.defaults import REPORT_TIME
+from kerbside.plans.definitions import sql_definition
 from kerbside.plans.registry import PLANS
 from kerbside.session import lookup, shared_folder
 from kerbside.sources.catalog import Catalog
+from tests.compare import assert_same_rows, run_sql
 
 
 @pytest.fixture
@@ -80,6 +82,18 @@ def test_a_lookup_is_broadcast_only_within_its_bound(spark, explain, bound, join
     assert joined.count() == 10
 
 
+@pytest.mark.parametrize(
+    "name", ["station_walk_clusters", "congestion_corridors", "stations_needing_slots"]
+)
+def test_results_outlive_all_that_an_executor_holds(spark, awkward_dir, name):
+    result = PLANS[name](spark, awkward_dir)
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for cached in spark._jsc.getPersistentRDDs().values():
+        cached.unpersist()
+    assert_same_rows(result, run_sql(sql_definition(name), awkward_dir))
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in shared_folder(spark)
 
