@@ -4,10 +4,12 @@ import random
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from kerbside.analytics.neighbours import correlations
 from kerbside.analytics.register import attribute_history
-from kerbside.analytics.stations import availability
+from kerbside.analytics.stations import availability, empty_alerts, outage_episodes
+from kerbside.operators.timeline import MAX_CUTS, SLICE_ROWS_SETTING
 from tests.compare import records, utc
 
 START = utc("2020-09-01")
@@ -64,3 +66,25 @@ def test_versions_span_steady_days_and_begin_in_the_middle_of_others(spark):
         ("B", 4),
         ("A", 3),
     ]
+
+
+@pytest.mark.parametrize("report", [empty_alerts, outage_episodes])
+def test_a_flood_cut_into_the_most_slices_gives_the_uncut_result(spark, report):
+    number = F.col("id")
+    flood = spark.range(10 * MAX_CUTS).select(
+        F.lit("flood").alias("id"),
+        number.alias("seq"),
+        F.timestamp_seconds(F.floor(number / 2)).alias("ts"),
+        F.pmod(F.xxhash64(number), F.lit(3)).alias("free_bikes"),
+        F.lit(1).alias("empty_slots"),
+    )
+
+    def checksum(slice_rows: int):
+        spark.conf.set(SLICE_ROWS_SETTING, slice_rows)
+        try:
+            rows = report(flood)
+        finally:
+            spark.conf.unset(SLICE_ROWS_SETTING)
+        return rows.agg(F.count("*"), F.sum(F.hash(*rows.columns))).first()
+
+    assert checksum(2) == checksum(10**12)
