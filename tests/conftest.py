@@ -32,14 +32,26 @@ def spark(tmp_path_factory):
     return session
 
 
+def tables_at(scale: str) -> str:
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        message = "set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1"
+        pytest.fail(message, pytrace=False)
+    return str(Path(root) / scale)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return tables_at("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_data_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return tables_at("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def large_data_dir() -> str:
+    return tables_at("sf0.1")
 
 
 @pytest.fixture(scope="session")
