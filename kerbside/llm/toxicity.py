@@ -171,13 +171,14 @@ def _min_hashes(texts: pa.Array) -> pa.Array:
 def _fit_law(clean: DataFrame, floor: float) -> ExtremeValueLaw:
     """Fit an exponential tail to the clean segments, which all score `floor` or more.
 
-    One imagined segment draws the decay towards 1, its value if the log-odds were exact.
+    Exact log-odds would give a decay of 1. A steeper fit only reflects single tokens, and would
+    make the chance clusters of a very long text look significant, so it is not believed.
     """
     weight, scores = F.col("weight"), F.col("scan.segments.score")
     excess = F.aggregate(scores, F.lit(0.0), lambda summed, score: summed + score - floor)
     measures = [F.size(scores), excess, F.col("scan.n_tokens")]
     segments, excess, tokens = clean.agg(*[total(weight * m) + 1 for m in measures]).first()
-    decay = round(segments / excess, 6)
+    decay = min(round(segments / excess, 6), 1.0)
     return ExtremeValueLaw(decay, math.log(segments / tokens) + decay * floor)
 
 
