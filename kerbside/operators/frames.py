@@ -23,8 +23,8 @@ def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
 
 
 def record(**fields: Column) -> Column:
-    """A struct with the given field names."""
-    return F.struct(*[value.alias(name) for name, value in fields.items()])
+    """A struct with the given field names, which unlike aliases survive beside a generator."""
+    return F.named_struct(*[part for name, own in fields.items() for part in (F.lit(name), own)])
 
 
 def with_costly(rows: DataFrame, **columns: Column) -> DataFrame:

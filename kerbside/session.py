@@ -62,6 +62,19 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def using_settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the jobs run inside; a stream that is started inside keeps them."""
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The application's folder under `spark.checkpoint.dir`, which every executor can reach.
 

@@ -34,7 +34,7 @@ class Part(NamedTuple):
         return self.batch.startswith(PACKED)
 
     def __str__(self) -> str:
-        return f"{DATE}={self.day or _UNDATED}/{BATCH}={self.batch}"
+        return f"{_folder_of(self.day)}/{BATCH}={self.batch}"
 
 
 class DatedTable:
@@ -63,11 +63,17 @@ class DatedTable:
     def _write(self, rows: DataFrame, batch: str) -> bool:
         """Write the batch out of sight, then move each of its dates into the table.
 
-        Its emptied folder stays as a receipt. A replay thus only finishes the moves: it shows no
-        new files to a stream that reads the table, and adds nothing that compaction has taken over.
+        Its folder stays as a receipt that names the dates. A replay thus only finishes the moves:
+        it shows no new files to a stream, and adds nothing that compaction has taken over.
         """
+
+        def stage(path: str) -> None:
+            rows.drop(BATCH).write.partitionBy(DATE).parquet(path)
+            staged = Folder(self.spark, path)
+            staged.text_once("dates", lambda: " ".join(staged.names(f"{DATE}=")))
+
         receipts = self.folder / "_batches"
-        is_new = receipts.write_once(batch, rows.drop(BATCH).write.partitionBy(DATE).parquet)
+        is_new = receipts.write_once(batch, stage)
         for day in (receipts / batch).names(f"{DATE}="):
             (receipts / f"{batch}/{day}").move_to(self.folder / f"{day}/{BATCH}={batch}")
         return is_new
@@ -76,9 +82,9 @@ class DatedTable:
         """All rows, or those of the given parts, with their `obs_date` and `batch`."""
         return self._read([""] if parts is None else map(str, parts))
 
-    def read_days(self, wanted: Callable[[date], bool]) -> DataFrame:
-        """The rows of the `wanted` dates. The files of other dates are not even listed."""
-        return self._read(f"{DATE}={day}" for day in self.days() if day and wanted(day))
+    def read_days(self, days: Iterable[date | None]) -> DataFrame:
+        """The rows of the given dates. Other dates are not even listed."""
+        return self._read(name for name in map(_folder_of, days) if (self.folder / name).exists())
 
     def _read(self, folders: Iterable[str]) -> DataFrame:
         reader = self.spark.read.option("basePath", self.folder.create().path)
@@ -97,18 +103,22 @@ class DatedTable:
 
     def days(self) -> list[date | None]:
         """The dates that have a folder in the table."""
-        names = (name.removeprefix(f"{DATE}=") for name in self.folder.names(f"{DATE}="))
-        return [None if name == _UNDATED else date.fromisoformat(name) for name in names]
+        return [_day_of(name) for name in self.folder.names(f"{DATE}=")]
 
     def parts(self, batch: str | None = None) -> list[Part]:
-        """The table's parts, or those of one batch, found by listing its folders."""
-        if batch is not None:
-            possible = (Part(day, batch) for day in self.days())
-            return [part for part in possible if (self.folder / str(part)).exists()]
+        """All parts of the table, or those that the receipt of one append names."""
+        if batch is None:
+            return self.parts_of(self.days())
+        names = (self.folder / f"_batches/{batch}/dates").text().split()
+        written = (Part(_day_of(name), batch) for name in names)
+        return [part for part in written if (self.folder / str(part)).exists()]
+
+    def parts_of(self, days: Iterable[date | None]) -> list[Part]:
+        """The parts of the given dates."""
         return [
             Part(day, label.removeprefix(f"{BATCH}="))
-            for day in self.days()
-            for label in (self.folder / f"{DATE}={day or _UNDATED}").names(f"{BATCH}=")
+            for day in days
+            for label in (self.folder / _folder_of(day)).names(f"{BATCH}=")
         ]
 
     def is_empty(self) -> bool:
@@ -159,3 +169,12 @@ class Rewrite:
             for part in staging.parts():
                 (staging.folder / str(part)).move_to(targets[target].folder / str(part))
         self._folder.move_to(kept / "_rewrite")
+
+
+def _folder_of(day: date | None) -> str:
+    return f"{DATE}={day or _UNDATED}"
+
+
+def _day_of(folder: str) -> date | None:
+    name = folder.removeprefix(f"{DATE}=")
+    return None if name == _UNDATED else date.fromisoformat(name)

@@ -9,6 +9,7 @@ import copy
 import uuid
 from collections.abc import Callable, Iterable
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -43,6 +44,10 @@ class Folder:
         child.path, child._location = f"{self.path}/{name}", self._location.suffix(f"/{name}")
         return child
 
+    def qualified(self) -> Folder:
+        """The same folder under a path that names it from anywhere."""
+        return Folder(self.spark, self._files.makeQualified(self._location).toString())
+
     def exists(self) -> bool:
         """Whether anything is at the path."""
         return self._files.exists(self._location)
@@ -65,7 +70,12 @@ class Folder:
         """The sorted names of the entries that start with `prefix`, hidden ones left out."""
         if not self.exists():
             return []
-        found = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
+        # The listing crosses from the JVM as one text, not as a call per entry.
+        java = partial(getattr, self.spark._jvm)
+        entries = self._files.listStatus(self._location)
+        paths = java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        found = (path.rpartition("/")[2] for path in listed.split("\0") if path)
         return sorted(name for name in found if name.startswith(prefix) and name[0] not in "._")
 
     def move_to(self, target: Folder) -> None:
@@ -96,3 +106,24 @@ class Folder:
 
         self.write_once(name, write)
         return self / name
+
+    def text(self) -> str:
+        """The content of a small text file."""
+        stream = self._files.open(self._location)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def text_once(self, name: str, content: Callable[[], str]) -> str:
+        """The text of the file `name`, which is first given `content` if it does not exist."""
+
+        def write(path: str) -> None:
+            stream = self._files.create(Folder(self.spark, path)._location)
+            try:
+                stream.write(content().encode())
+            finally:
+                stream.close()
+
+        self.write_once(name, write)
+        return (self / name).text()

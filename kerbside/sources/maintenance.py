@@ -16,9 +16,10 @@ from kerbside.feeds.builtin import STATIONS
 from kerbside.feeds.decoding import Feed, accepted, rejected
 from kerbside.functions.clock import DAY, as_utc
 from kerbside.operators.frames import total, union_all
-from kerbside.session import cached, run_together
+from kerbside.session import cached, run_together, using_settings
 from kerbside.sources.dated import BATCH, DATE, DatedTable, Part, Rewrite
-from kerbside.sources.snapshots import STATION_ARRAY, split_snapshots
+from kerbside.sources.followers import Follower
+from kerbside.sources.snapshots import LARGE_ROWS, STATION_ARRAY, listed_once, split_snapshots
 from kerbside.sources.warehouse import Warehouse
 
 
@@ -32,19 +33,23 @@ def backfill(
 ) -> DatedTable:
     """Rebuild the UTC dates from `first` to `last` of a feed's table from archived snapshots.
 
-    Only dates that have snapshots are replaced, in the table and in its quarantine.
+    Only dates that have snapshots are replaced, in the table and in its quarantine. A live job
+    cannot take back rows that it has counted, so a table that has followers is refused.
     """
+    if followers := Follower.of(warehouse.table(feed.table)):
+        jobs = ", ".join(follower.checkpoint.path for follower in followers)
+        raise RuntimeError(f"retire the jobs that follow {feed.table} before a backfill: {jobs}")
     if first is not None:
         snapshots = snapshots.where(F.col("fetched_at") >= _midnight(first))
     if last is not None:
         snapshots = snapshots.where(F.col("fetched_at") < _midnight(last) + DAY)
-    decoded = feed.decode(split_snapshots(snapshots.dropDuplicates(["snapshot_id"]), array_path))
+    decoded = feed.decode(split_snapshots(listed_once(snapshots), array_path))
     table = warehouse.table(feed.table, accepted(decoded).schema)
     rewrites = (Rewrite(table), Rewrite(warehouse.quarantine(feed.table)))
     for rewrite in rewrites:
         for interrupted in Rewrite.unfinished(rewrite.table):
             interrupted.publish()
-    with cached(decoded):
+    with using_settings(warehouse.spark, LARGE_ROWS), cached(decoded):
         writes = [
             partial(rewrite.staging().append_packed, rows, rewrite.name)
             for rewrite, rows in zip(rewrites, (accepted(decoded), rejected(decoded)))
@@ -62,9 +67,9 @@ def compact(
 ) -> None:
     """Pack each date of `table` into few files and move rows before `keep_from` to `archive`.
 
-    Dates that are already packed and still in use are not touched, nor are appends younger than
-    `min_age`, which a stream may not have read yet. The rewritten rows must match the originals in
-    count and checksum before any folder is swapped.
+    Dates that are already packed and still in use are not touched, nor are appends that a follower
+    of the table has yet to commit. `min_age` also spares young appends, for readers that are not
+    followers. The new rows must match the old in count and checksum before any folder is swapped.
     """
     for interrupted in Rewrite.unfinished(table):
         interrupted.publish(archive=archive)
@@ -72,6 +77,9 @@ def compact(
     if min_age:
         settled = datetime.now(timezone.utc) - min_age
         parts = [part for part in parts if (table.folder / str(part)).modified() <= settled]
+    followers = Follower.of(table)
+    unread = set().union(*[follower.unread(parts) for follower in followers])
+    parts = [part for part in parts if part not in unread]
     if not (parts := _parts_to_compact(parts, keep_from.date())):
         return
     rows = table.read(parts)
@@ -91,6 +99,9 @@ def compact(
     before, after = _fingerprint(rows), _fingerprint(union_all(staged))
     if before != after:
         raise RuntimeError(f"compaction of {table.folder.path} turned {before} into {after}")
+    known = {follower.checkpoint.path for follower in followers}
+    if any(follower.checkpoint.path not in known for follower in Follower.of(table)):
+        raise RuntimeError(f"a job began to follow {table.folder.path}; compact it again")
     rewrite.approve(parts)
     rewrite.publish(archive=archive)
 

@@ -6,15 +6,16 @@ from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbside.session import configure, new_workspace
 from kerbside.sources.catalog import Catalog
-from kerbside.sources.dated import BATCH, DATE, PACKED, DatedTable
+from kerbside.sources.dated import BATCH, DATE, DatedTable
 from kerbside.sources.folders import Folder
+from kerbside.sources.followers import Follower
 from kerbside.sources.keyed import KeyedTable
 from kerbside.sources.logs import RecordLog, WriteAudit
+from kerbside.sources.stretches import StretchTable
 from kerbside.sources.topics import MESSAGE_SCHEMA, Topic
 
 
@@ -42,16 +43,25 @@ class Warehouse:
 
     def quarantine(self, name: str) -> DatedTable:
         """The messages that could not be used, unchanged and each with its reason."""
-        schema = StructType.fromDDL(f"{MESSAGE_SCHEMA}, reason string")
+        schema = StructType.fromDDL(f"{MESSAGE_SCHEMA}, reason string, reason_detail string")
         return DatedTable(self.spark, f"{self.root}/quarantine/{name}", schema, "received_at")
 
     def state(self, name: str, key: Sequence[str]) -> KeyedTable:
         """A table that a job keeps current by key."""
         return KeyedTable(self.spark, f"{self.root}/state/{name}", key)
 
+    def stretches(self, name: str, schema: str, key: Sequence[str], end: str) -> StretchTable:
+        """A table that a job keeps current by key, and that grows with the history."""
+        path = f"{self.root}/state/{name}"
+        return StretchTable(self.spark, path, StructType.fromDDL(schema), key, end)
+
+    def register(self, name: str, schema: StructType, time: str) -> DatedTable:
+        """A job's own append-only record of what it has seen."""
+        return DatedTable(self.spark, f"{self.root}/state/{name}", schema, time)
+
     def topic(self, name: str) -> Topic:
-        """A topic of raw messages."""
-        return Topic(self.spark, f"{self.root}/topics/{name}")
+        """A topic of raw messages, which can be subscribed to before its first one."""
+        return Topic(self.spark, Folder(self.spark, f"{self.root}/topics/{name}").create().path)
 
     def log(self, name: str) -> RecordLog:
         """The readable copy of what a job stored."""
@@ -77,15 +87,14 @@ class Warehouse:
         return f"{self.root}/checkpoints/{name}"
 
     def follow(self, tables: Catalog, name: str, job: str) -> DataFrame:
-        """A table as a stream for `job`: what it held when the job first ran, then its appends.
+        """A table as a stream: what it held when the job first ran, then its appends.
 
-        Compaction and backfill write known rows into new files, which the job must not count again.
+        `job` names the checkpoint under which the stream will run. Compaction leaves the job the
+        appends that it has not committed there, and the job skips what is packed from the others.
         """
         rows = tables.stream(name)
         if not {DATE, BATCH} <= set(rows.columns):
             return rows
-        parts = DatedTable(self.spark, tables.path(name)).parts()
-        followed = Folder(self.spark, f"{self.root}/followed/{job}")
-        inherited = followed.note_once(name, {part.batch for part in parts if part.is_packed})
-        is_news = ~F.col(BATCH).startswith(PACKED) | F.col(BATCH).isin(inherited.names())
-        return rows.where(is_news).drop(DATE, BATCH)
+        table = DatedTable(self.spark, tables.path(name))
+        follower = Follower.register(table, self.checkpoint(job))
+        return rows.where(follower.is_news()).drop(DATE, BATCH)
