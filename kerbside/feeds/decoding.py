@@ -22,6 +22,8 @@ Conversion = Callable[[Column], Column]
 # A regular expression and its replacement.
 Mend = tuple[str, str]
 
+_IDENTITY = ["seq", "snapshot_id", "pos"]
+_REFUSAL = ["received_at", "payload", "reason", "reason_detail"]
 _VARIANT_READERS: dict[str, Conversion] = {
     "string": documents.as_string,
     "long": documents.as_long,
@@ -132,9 +134,10 @@ def read_fields(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
 
 def with_envelope(messages: DataFrame) -> DataFrame:
-    """Complete the optional columns of a message: its `pos` and any earlier `reason`."""
-    optional = {"pos": F.lit(None).cast("int"), "reason": F.lit(None).cast("string")}
-    return messages.withColumns({k: v for k, v in optional.items() if k not in messages.columns})
+    """Complete the optional columns of a message: where it was split from and why it failed."""
+    optional = {"snapshot_id": "long", "pos": "int", "reason": "string", "reason_detail": "string"}
+    absent = {name: kind for name, kind in optional.items() if name not in messages.columns}
+    return messages.withColumns({name: F.lit(None).cast(kind) for name, kind in absent.items()})
 
 
 def ingest_time() -> Column:
@@ -147,18 +150,15 @@ def verdict(rows: DataFrame, columns: Sequence[Column | str], valid: Column) ->
     reason = F.coalesce("reason", F.when(valid, None).otherwise("bad_value"))
     judged = with_costly(rows, _reason=reason)
     payload = F.when(F.col("_reason").isNotNull(), F.col("payload")).alias("payload")
-    return judged.select(
-        "seq", "pos", *columns, "received_at", payload, F.col("_reason").alias("reason")
-    )
+    refusal = ["received_at", payload, F.col("_reason").alias("reason"), "reason_detail"]
+    return judged.select(*_IDENTITY, *columns, *refusal)
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
     """The table rows among decoded messages."""
-    return decoded.where(F.col("reason").isNull()).drop("received_at", "payload", "reason")
+    return decoded.where(F.col("reason").isNull()).drop(*_REFUSAL)
 
 
 def rejected(decoded: DataFrame) -> DataFrame:
     """The unusable messages, unchanged and each with its reason."""
-    return decoded.where(F.col("reason").isNotNull()).select(
-        "seq", "pos", "received_at", "payload", "reason"
-    )
+    return with_envelope(decoded).where(F.col("reason").isNotNull()).select(*_IDENTITY, *_REFUSAL)

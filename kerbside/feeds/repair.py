@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.feeds.decoding import Mend
+from kerbside.feeds.decoding import Mend, with_envelope
 from kerbside.operators.frames import with_costly
 
 _UP_TO_NEXT_OBJECT = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"}]++|\}(?!\s*+\{))*+\})'
@@ -40,8 +40,8 @@ def repaired(refused: DataFrame, mends: Sequence[Mend] = ()) -> DataFrame:
     for pattern, replacement in mends:
         mended = F.regexp_replace(mended, pattern, replacement)
     return (
-        with_costly(refused, found=F.when(F.col("reason") == "malformed", parsed))
+        with_costly(with_envelope(refused), found=F.when(F.col("reason") == "malformed", parsed))
         .select("*", F.posexplode_outer(texts).alias("place", "text"))
         .withColumns({"pos": F.coalesce("pos", "place"), "payload": mended})
-        .select("seq", "pos", "received_at", "payload")
+        .select("seq", "snapshot_id", "pos", "received_at", "payload")
     )

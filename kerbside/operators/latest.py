@@ -21,12 +21,12 @@ def recency() -> Column:
 def newest(
     rows: DataFrame, keys: Sequence[str], count: int = 1, order: Sequence[str] | None = None
 ) -> DataFrame:
-    """The `count` last rows of each group, by default in order of `ts`, `seq` and any `pos`.
+    """The `count` last rows of each group, by default in order of `ts` and then of arrival.
 
     Spark trims every group on the map side, so a hot key sends `count` rows per input split.
     """
     if order is None:
-        order = [name for name in ("ts", "seq", "pos") if name in rows.columns]
+        order = [name for name in ("ts", "snapshot_id", "seq", "pos") if name in rows.columns]
     # Sorting compares its first column without touching the row, so a hash of all keys leads.
     groups = Window.partitionBy("_group", *keys).orderBy(*[F.desc(name) for name in order])
     return (

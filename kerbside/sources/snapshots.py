@@ -10,11 +10,14 @@ from kerbside.functions import documents
 from kerbside.functions.clock import seconds_between
 from kerbside.operators.frames import with_costly
 from kerbside.operators.timeline import Timeline
-from kerbside.session import configure, spread
+from kerbside.session import configure, lookup, materialize, spread, using_settings
 from kerbside.sources.folders import bounded_reader
+from kerbside.sources.topics import message_number
 
 STATION_ARRAY = "network.stations"
 SNAPSHOT_SCHEMA = "snapshot_id bigint, fetched_at timestamp, feed_url string, body string"
+# Spark's usual 4,096 rows at a time would be gigabytes of bodies.
+LARGE_ROWS = {"spark.sql.parquet.columnarReaderBatchSize": "64"}
 
 
 def scan_archived(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
@@ -37,11 +40,18 @@ def scan_landed(spark: SparkSession, folder: str, streaming: bool = False) -> Da
     )
 
 
+def listed_once(snapshots: DataFrame) -> DataFrame:
+    """One row per `snapshot_id`. Repeats are found from the ids, and only their bodies shuffle."""
+    repeated = lookup(snapshots.groupBy("snapshot_id").count().where("count > 1").drop("count"))
+    copies = snapshots.join(repeated, "snapshot_id", "left_semi").dropDuplicates(["snapshot_id"])
+    return snapshots.join(repeated, "snapshot_id", "left_anti").unionByName(copies)
+
+
 def split_snapshots(snapshots: DataFrame, array_path: str = STATION_ARRAY) -> DataFrame:
     """One message per array element, and one row with a `reason` per unusable snapshot.
 
-    A message's `seq` is its snapshot and `pos` its place in the array. A null element becomes the
-    empty payload; an unusable snapshot keeps its whole body as the payload.
+    A message's `pos` is its place in the array, and its `seq` rises with snapshot and place. A null
+    element becomes the empty payload; an unusable snapshot keeps its whole body as the payload.
     """
     usable, value = F.col("outcome") == "ok", F.col("element.variants")
     zipped = F.arrays_zip("texts", F.coalesce("variants", F.array()).alias("variants"))
@@ -58,7 +68,8 @@ def split_snapshots(snapshots: DataFrame, array_path: str = STATION_ARRAY) -> Da
         .select("*", F.posexplode_outer(F.when(usable, zipped)).alias("pos", "element"))
         .where(~usable | F.col("pos").isNotNull())
         .select(
-            F.col("snapshot_id").alias("seq"),
+            message_number(F.col("snapshot_id"), F.col("pos")).alias("seq"),
+            "snapshot_id",
             "pos",
             F.col("fetched_at").alias("received_at"),
             payload.alias("payload"),
@@ -82,7 +93,9 @@ def audit_snapshots(snapshots: DataFrame, array_path: str = STATION_ARRAY) -> Da
         F.array_size("texts").alias("elements"),
         F.array_size(F.filter("texts", F.isnull)).alias("null_elements"),
     )
-    return gaps.join(contents.distinct(), "seq").select(
+    with using_settings(snapshots.sparkSession, LARGE_ROWS):
+        contents = materialize(contents.distinct())
+    return gaps.join(contents, "seq").select(
         F.col("seq").alias("snapshot_id"),
         "feed_url",
         F.col("ts").alias("fetched_at"),

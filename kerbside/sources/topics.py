@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -12,8 +12,9 @@ from kerbside.functions.clock import as_utc
 from kerbside.session import configure
 from kerbside.sources.folders import Folder, bounded_reader
 
-# `seq` numbers a delivery. Where a delivery was split into several messages, `pos` orders them.
-MESSAGE_SCHEMA = "seq bigint, pos int, received_at timestamp, payload string"
+# `seq` numbers a message. One that was split from a snapshot says which, and its `pos` there.
+MESSAGE_SCHEMA = "seq bigint, snapshot_id bigint, pos int, received_at timestamp, payload string"
+_POSITION_BITS = 16
 
 
 class Topic:
@@ -38,14 +39,24 @@ class Topic:
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         if not self.folder.exists():
-            self.folder.create()
+            raise FileNotFoundError(f"there is no topic at {self.folder.path}")
         return reader.schema(MESSAGE_SCHEMA).parquet(self.folder.path, recursiveFileLookup=True)
 
 
+def message_number(delivery: Column, pos: Column) -> Column:
+    """The `seq` of one of up to 65,536 messages of a delivery, in order of delivery and position.
+
+    A delivery number that leaves no room for the position, such as a hash, is hashed to fit.
+    """
+    fits = F.shiftright(delivery, 63 - _POSITION_BITS).isin(0, -1)
+    number = F.when(fits, delivery).otherwise(F.xxhash64(delivery))
+    return F.shiftleft(number, _POSITION_BITS).bitwiseXOR(F.coalesce(pos, F.lit(0)).cast("long"))
+
+
 def from_broker(records: DataFrame) -> DataFrame:
     """Shape the rows of Spark's Kafka source as messages, for topics keyed by entity."""
     return records.select(
-        F.col("offset").alias("seq"),
+        message_number(F.col("offset"), F.col("partition")).alias("seq"),
         F.col("partition").alias("pos"),
         F.col("timestamp").alias("received_at"),
         F.col("value").cast("string").alias("payload"),

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.feeds.decoding import rejected
-from kerbside.session import cached, portable
-from kerbside.sources.snapshots import STATION_ARRAY, split_snapshots
+from kerbside.session import cached, lookup, portable, using_settings
+from kerbside.sources.dated import BATCH
+from kerbside.sources.snapshots import LARGE_ROWS, STATION_ARRAY, listed_once, split_snapshots
 from kerbside.sources.warehouse import Warehouse
 from kerbside.streaming.runner import Job, always_computing, start_batches
 
@@ -24,26 +25,40 @@ def start_snapshot_split(
     array_path: str = STATION_ARRAY,
     every: timedelta | None = None,
 ) -> Job:
-    """Publish each element of each distinct snapshot; unusable snapshots are quarantined."""
-    topic, quarantine = warehouse.topic(topic_name), warehouse.quarantine(f"{topic_name}_snapshots")
+    """Publish each element of each distinct snapshot; unusable snapshots are quarantined.
 
-    @always_computing
-    def publish(landed: DataFrame, batch: str) -> bool:
-        with cached(split_snapshots(landed, array_path)) as messages:
+    The ids that were published are kept by date of the poll, which a repeated snapshot shares, so a
+    batch looks up its own dates only. Bodies stay in the JVM, and in their task unless repeated.
+    """
+    topic, quarantine = warehouse.topic(topic_name), warehouse.quarantine(f"{topic_name}_snapshots")
+    polls = snapshots.select("snapshot_id", "fetched_at").schema
+    seen = warehouse.register(f"{topic_name}_snapshots", polls, time="fetched_at")
+
+    def publish(landed: DataFrame, batch: str) -> None:
+        seen.append_packed(landed.select(*polls.names), batch)
+        parts = seen.parts(batch)
+        earlier = seen.read_days(part.day for part in parts).where(F.col(BATCH) != batch)
+        known = seen.read(parts).join(earlier, "snapshot_id", "left_semi").select("snapshot_id")
+        new = listed_once(landed).join(lookup(known), "snapshot_id", "left_anti")
+        with cached(split_snapshots(new, array_path)) as messages:
             topic.publish(messages.where(F.col("reason").isNull()).drop("reason"), batch)
-            return quarantine.append_packed(rejected(messages), batch)
+            quarantine.append_packed(rejected(messages), batch)
 
     checkpoint = warehouse.checkpoint(f"split-{topic_name}")
-    query = start_batches(first_copies(snapshots, "snapshot_id"), checkpoint, publish, every)
-    return Job(query, topic.read)
+    with using_settings(warehouse.spark, LARGE_ROWS):
+        return Job(start_batches(snapshots, checkpoint, publish, every), topic.read)
 
 
 def start_relay(
-    messages: DataFrame, warehouse: Warehouse, topic_name: str, every: timedelta | None = None
+    messages: DataFrame,
+    warehouse: Warehouse,
+    topic_name: str,
+    every: timedelta | None = None,
+    publisher: str = "relay",
 ) -> Job:
-    """Publish a stream of messages to a topic, untouched."""
+    """Publish a stream of messages to a topic, untouched. Each `publisher` has its own progress."""
     topic = warehouse.topic(topic_name)
-    checkpoint = warehouse.checkpoint(f"relay-{topic_name}")
+    checkpoint = warehouse.checkpoint(f"{publisher}-{topic_name}")
     query = start_batches(messages, checkpoint, always_computing(topic.publish), every)
     return Job(query, topic.read)
 
