@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,22 +16,15 @@ from kerbside.functions import documents
 from kerbside.functions.clock import utc_date
 from kerbside.operators.frames import stack, total, union_all
 from kerbside.plans.defaults import REPLAY_FROM, SNAPSHOT_REPORT_TIME
-from kerbside.session import run_together
 from kerbside.sources.catalog import Catalog
 from kerbside.sources.maintenance import backfill
 from kerbside.sources.snapshots import audit_snapshots
 from kerbside.sources.topics import Topic
 from kerbside.sources.warehouse import Warehouse
 from kerbside.streaming.application import refresh_from_snapshots
-from kerbside.streaming.ingest import (
-    account_for,
-    ingest_feeds,
-    start_ingest,
-    start_replay,
-    store_batch,
-)
+from kerbside.streaming.ingest import account_for, ingest_feeds, start_ingest, start_replay
 from kerbside.streaming.publishing import start_relay, start_snapshot_split
-from kerbside.streaming.runner import finish_all
+from kerbside.streaming.runner import await_all, finish_all
 
 _STATION = "id uid name empty_slots free_bikes address banking bonus status".split()
 
@@ -58,7 +50,7 @@ def snapshot_split_publish(
     published = start_snapshot_split(snapshots, Warehouse(spark, root), "stations").result()
     station_id = documents.member(F.try_parse_json("payload"), "id")
     return published.withColumn("id", station_id).select(
-        F.col("seq").alias("snapshot_id"),
+        "snapshot_id",
         "pos",
         F.col("received_at").alias("fetched_at"),
         F.col("payload").alias("message"),
@@ -78,7 +70,7 @@ def snapshot_backfill(spark: SparkSession, data_dir: str, root: str | None = Non
     newest_day = snapshots.select(utc_date(F.max("fetched_at"))).first()[0]
     stored = backfill(snapshots, warehouse, newest_day, newest_day).read()
     copied = ["pos", "obs_date", "ts", "modified", "id", "name", "empty_slots", "free_bikes"]
-    return stored.select(F.col("seq").alias("snapshot_id"), *copied, *_station_position())
+    return stored.select("snapshot_id", *copied, *_station_position())
 
 
 def snapshots_to_dashboard(
@@ -185,8 +177,8 @@ def quarantine_invalid_messages(
     Payloads are kept exactly as they came, so that they can be repaired and replayed.
     """
     topics, warehouse = _feed_topics(spark, data_dir), Warehouse(spark, root)
-    loads = [partial(store_batch, feed, warehouse, t.read(), "load") for feed, t in topics.items()]
-    run_together(spark, loads)
+    subscriptions = {feed: topic.subscribe() for feed, topic in topics.items()}
+    ingest_feeds(subscriptions, warehouse, log_records=False)
     quarantined = {feed.name: warehouse.quarantine(feed.table).read() for feed in topics}
     return stack(quarantined, "feed").select("feed", "seq", "received_at", "reason", "payload")
 
@@ -216,14 +208,14 @@ def topic_subscriptions(
     The live one reads the backlog from before `since`, stops, and resumes once the rest is there.
     """
     warehouse = Warehouse(spark, root)
-    feeds = {feed.name: topic.read() for feed, topic in _feed_topics(spark, data_dir).items()}
-
-    def publish(batch: str, wanted: Column) -> None:
-        writes = [
-            partial(warehouse.topic(name).publish, messages.where(wanted), batch)
-            for name, messages in feeds.items()
-        ]
-        run_together(spark, writes)
+    feeds = {feed.name: topic for feed, topic in _feed_topics(spark, data_dir).items()}
+
+    def publish(publisher: str, wanted: Column) -> None:
+        jobs = {
+            name: start_relay(source.subscribe().where(wanted), warehouse, name, None, publisher)
+            for name, source in feeds.items()
+        }
+        await_all(spark, jobs)
 
     def consume(subscription: str, start: datetime | None = None) -> DataFrame:
         streams = {name: warehouse.topic(name).subscribe(start) for name in feeds}
