@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.analytics.readings import counted_bikes, counted_docks, trusted
 from kerbside.functions import clock
-from kerbside.functions.clock import DAY, HOUR, POLL
+from kerbside.functions.clock import DAY, HOUR, POLL, utc_date
 from kerbside.operators.frames import total
 from kerbside.operators.latest import last_per_interval, last_values
 from kerbside.operators.quantiles import observed_quantile, with_cumulative_counts
@@ -18,26 +18,55 @@ from kerbside.session import materialize
 
 # How long an observation is trusted when no newer one follows.
 MAX_GAP = 3 * POLL
+# Steps are found in periods of this many such gaps, which bounds a flooding station's task.
+PERIOD_GAPS = 48
 
 _INSTANT = timedelta(microseconds=1)
 _COUNTS = ("free_bikes", "empty_slots")
+_READING = ("id", "ts", "seq", "free_bikes")
+_VERDICT = {"alert": "string", "empty_seconds": "double", "state_since": "timestamp"}
 
 
 def empty_alerts(stations: DataFrame) -> DataFrame:
     """The rows at which a station `ran_empty` or was `refilled`, and how long it stood empty."""
-    rows = counted_bikes(stations).select("id", "ts", "seq", "free_bikes")
-    timeline = Timeline(rows, "id")
+    return alerts_among(empty_marks(counted_bikes(stations).select(*_READING)))
+
+
+def alerts_among(marks: DataFrame) -> DataFrame:
+    """The marks that raise an alert."""
+    alerts = marks.where(F.col("alert").isNotNull())
+    return alerts.select("seq", "id", "ts", "alert", "free_bikes", "empty_seconds")
+
+
+def empty_marks(readings: DataFrame) -> DataFrame:
+    """The readings that raise an `alert` or are a station's first of a day, which imply the rest.
+
+    A mark holds `until` the next and says since when its state has lasted. A station's first row
+    may itself be a mark, which then stands for all of its past.
+    """
+    for name, kind in _VERDICT.items():
+        if name not in readings.columns:
+            readings = readings.withColumn(name, F.lit(None).cast(kind))
+    timeline = Timeline(readings, "id")
     is_empty, was_empty = F.col("free_bikes") == 0, F.col("previous_free_bikes").eqNullSafe(0)
-    changes = timeline.with_previous(rows, "free_bikes").where(is_empty != was_empty)
+    is_new, changes = F.col("state_since").isNull(), is_empty != was_empty
+    begins = F.when(changes | F.col("previous_ts").isNull(), F.col("ts"))
+    alert = F.when(changes, F.when(is_empty, "ran_empty").otherwise("refilled"))
+    marks = (
+        timeline.with_previous(readings.select(*_READING, *_VERDICT), "free_bikes", "ts")
+        .where(changes | ~utc_date("ts").eqNullSafe(utc_date("previous_ts")))
+        .withColumn("alert", F.when(is_new, alert).otherwise(F.col("alert")))
+        .withColumn("began", F.coalesce("state_since", begins))
+    )
     if timeline.is_cut:
-        changes = materialize(changes)
-    return timeline.with_previous(changes, "ts").select(
-        "seq",
-        "id",
-        "ts",
-        F.when(is_empty, "ran_empty").otherwise("refilled").alias("alert"),
-        "free_bikes",
-        F.when(~is_empty, clock.seconds_between("previous_ts", "ts")).alias("empty_seconds"),
+        marks = materialize(marks)
+    waited = F.when(F.col("alert") == "refilled", clock.seconds_between("previous_began", "ts"))
+    return timeline.with_next(timeline.with_previous(marks, "began"), "ts").select(
+        *_READING,
+        "alert",
+        F.coalesce("empty_seconds", waited).alias("empty_seconds"),
+        F.coalesce("began", "previous_began").alias("state_since"),
+        F.col("next_ts").alias("until"),
     )
 
 
@@ -90,23 +119,43 @@ def availability(
     )
 
 
+def count_steps(stations: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFrame:
+    """The `change` in bikes from each observation at `previous_ts` to the next at `ts`.
+
+    Of a station's rows with one time only the newest counts, and a gap above `max_gap` is no step.
+    No step reaches further back than that, so each period of a station is solved on its own, with
+    the last observations of the period before as visitors.
+    """
+    period, instant = PERIOD_GAPS * max_gap, ["id", F.col("ts").alias("instant")]
+    own = clock.floor_time("ts", period)
+    visited = F.array_distinct(F.array(own, clock.floor_time(clock.shift("ts", max_gap), period)))
+    order = Window.partitionBy("id", "period").orderBy("ts")
+    return (
+        last_values(counted_bikes(stations), instant, ["free_bikes"])
+        .withColumn("period", F.explode(visited))
+        .withColumn("previous_ts", F.lag("ts").over(order))
+        .withColumn("change", F.col("free_bikes") - F.lag("free_bikes").over(order))
+        .where((F.col("period") == own) & (F.col("ts") <= clock.shift("previous_ts", max_gap)))
+        .select("id", "previous_ts", "ts", "change")
+    )
+
+
+def step_totals() -> list[Column]:
+    """Aggregates of `count_steps`: their number, and the bikes that they saw leave and arrive."""
+    change = F.col("change")
+    return [
+        F.count(change).alias("step_count"),
+        total(F.greatest(-change, F.lit(0))).alias("bikes_taken"),
+        total(F.greatest(change, F.lit(0))).alias("bikes_returned"),
+    ]
+
+
 def hourly_flows(stations: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFrame:
     """Bikes taken and returned per station and hour, read from changes between observations."""
-    rows = counted_bikes(stations).select("id", "ts", "seq", "free_bikes")
-    timeline = Timeline(rows, "id")
-    is_superseded = F.col("next_ts").eqNullSafe(F.col("ts"))
-    last_of_instant = timeline.with_next(rows, "ts").where(~is_superseded)
-    change = F.col("free_bikes") - F.col("previous_free_bikes")
     return (
-        timeline.with_previous(last_of_instant, "ts", "free_bikes")
-        .where(F.col("ts") <= clock.shift("previous_ts", max_gap))
+        count_steps(stations, max_gap)
         .groupBy("id", clock.floor_time("ts", HOUR).alias("hour_start"))
-        .agg(
-            F.count("*").alias("step_count"),
-            F.sum(F.greatest(-change, F.lit(0))).alias("bikes_taken"),
-            F.sum(F.greatest(change, F.lit(0))).alias("bikes_returned"),
-            F.sum(change).alias("net_change"),
-        )
+        .agg(*step_totals(), F.sum("change").alias("net_change"))
     )
 
 

@@ -1,9 +1,9 @@
 """Order-dependent work along each entity's history, with hot entities split across tasks.
 
 A window partitioned by entity alone sends all rows of a flooding entity to one task. A `Timeline`
-cuts such an entity into slices at sampled rows, runs its windows per slice, and passes the few
-values that cross a cut through a table with one row per slice. The sample decides only where the
-cuts fall: every row is processed, and the results are the same for any cuts.
+cuts such an entity into slices, at every midnight and at sampled rows, runs its windows per slice,
+and passes the few values that cross a cut through a table with one row per slice. The sample
+decides only where the cuts fall: every row is processed, and the results are the same for any cuts.
 """
 
 from __future__ import annotations
@@ -14,13 +14,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kerbside.functions.clock import shift
+from kerbside.functions.clock import shift, utc_date
 from kerbside.operators.latest import recency
-from kerbside.session import materialize_measuring
+from kerbside.session import lookup, materialize_measuring
 
 SLICE_ROWS_SETTING = "spark.kerbside.timeline.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
-MAX_CUTS = 20_000
+# A slice is numbered by its day, counted from before any date, and its place within that day.
+_DAYS_BEFORE_EPOCH = 2**27
+_SLICES_PER_DAY = 2**32
 
 
 class Timeline:
@@ -34,15 +36,16 @@ class Timeline:
         self.key = key
         slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         drawn = rows.select(key, "ts", "seq").sample(1 / slice_rows, seed=0)
-        # An entity that was drawn only once is too small to need a cut.
-        cuts = (
-            drawn.orderBy(F.xxhash64(key, "seq"))
-            .limit(MAX_CUTS)
-            .groupBy(key)
-            .agg(F.sort_array(F.collect_list(F.struct("ts", "seq"))).alias("_cuts"))
-            .where(F.size("_cuts") > 1)
+        cuts = drawn.groupBy(key, utc_date("ts").alias("_day")).agg(
+            F.sort_array(F.collect_list(F.struct("ts", "seq"))).alias("_cuts")
         )
-        self._cuts, self._most_cuts = materialize_measuring(cuts, F.max(F.size("_cuts")))
+        # An entity that was drawn only once is too small to need a cut.
+        cuts = cuts.withColumn("_drawn", F.sum(F.size("_cuts")).over(Window.partitionBy(key)))
+        cuts = cuts.where(F.col("_drawn") > 1).drop("_drawn")
+        cuts, self._most_cuts = materialize_measuring(cuts, F.max(F.size("_cuts")))
+        if self.is_cut:
+            self._cuts = lookup(cuts)
+            self._entities = lookup(cuts.select(key, F.lit(True).alias("_is_cut")).distinct())
 
     @property
     def is_cut(self) -> bool:
@@ -130,22 +133,24 @@ class Timeline:
             return rows
         if not self.is_cut:
             return rows.withColumns({"_is_cut": F.lit(False), "_slice": F.lit(0)})
-        rows = rows.join(F.broadcast(self._cuts), self.key, "left")
-        rows = rows.withColumn("_is_cut", F.col("_cuts").isNotNull())
-        rows = rows.withColumn("_slice", F.col("_is_cut").cast("int"))
-        # A binary search, unrolled so that it stays in generated code.
+        rows = rows.join(self._entities, self.key, "left").fillna({"_is_cut": False})
+        rows = rows.withColumns({"_day": utc_date("ts"), "_slice": F.lit(0)})
+        rows = rows.join(self._cuts, [self.key, "_day"], "left")
+        # A binary search among the day's cuts, unrolled so that it stays in generated code.
         for power in reversed(range(self._most_cuts.bit_length())):
-            reached = F.get("_cuts", F.col("_slice") + (2**power - 2)) <= F.struct("ts", "seq")
+            reached = F.get("_cuts", F.col("_slice") + (2**power - 1)) <= F.struct("ts", "seq")
             stride = F.when(reached, 2**power).otherwise(0)
             rows = rows.withColumn("_slice", F.col("_slice") + stride)
-        return rows.drop("_cuts")
+        number = (F.unix_date("_day") + _DAYS_BEFORE_EPOCH) * _SLICES_PER_DAY + F.col("_slice")
+        number = F.when(F.col("_is_cut"), number).otherwise(0)
+        return rows.withColumn("_slice", number).drop("_day", "_cuts")
 
     def _slices(self, rows: DataFrame) -> GroupedData:
-        return rows.where("_is_cut").groupBy(self.key, "_slice")
+        return rows.where("_is_cut").groupBy(self.key, "_slice", "_is_cut")
 
     def _attach(self, rows: DataFrame, per_slice: DataFrame) -> DataFrame:
-        """Join values known per slice; there are at most twice `MAX_CUTS` slices."""
-        return rows.join(F.broadcast(per_slice), [self.key, "_slice"], "left")
+        """Join values known per slice, on the keys by which a window has dealt the rows."""
+        return rows.join(per_slice.hint("merge"), [self.key, "_slice", "_is_cut"], "left")
 
     def _within(self, direction: Callable[[str], Column] = F.asc) -> WindowSpec:
         # Naming `_is_cut` lets a filter on it pass below the window.

@@ -1,58 +1,72 @@
 """Alerts, congestion sessions and silences that stay exact however late a row arrives.
 
 A watermark would have to drop late rows, and Spark's state would otherwise hold the whole history.
-These jobs keep their state in their result tables instead. A batch reopens each entity's results
-from its own earliest row on, and writes what changed.
+These jobs keep their state in their result tables instead, filed by the date on which each result
+ends. A batch reopens each entity's results from its own earliest row on and writes what changed,
+so it touches no earlier date.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.analytics.readings import counted_bikes, identified_segments
-from kerbside.analytics.stations import empty_alerts
-from kerbside.functions.clock import POLL, seconds_between, shift
-from kerbside.operators.latest import newest
+from kerbside.analytics.stations import alerts_among, empty_marks
+from kerbside.functions.clock import POLL, seconds_between, shift, utc_date
+from kerbside.operators.frames import union_all
 from kerbside.operators.sessions import merge_sessions, session_pieces
-from kerbside.session import cached
+from kerbside.session import materialize, materialize_measuring
 from kerbside.sources.warehouse import Warehouse
 from kerbside.streaming.runner import Job, start_batches
 
 CONGESTION_GAP = timedelta(minutes=20)
 SILENCE = 3 * POLL
 
+_MARK_SCHEMA = (
+    "id string, ts timestamp, seq bigint, free_bikes bigint, alert string, empty_seconds double, "
+    "state_since timestamp, until timestamp"
+)
+_SESSION_SCHEMA = (
+    "idtramo bigint, started_at timestamp, ended_at timestamp, observations bigint, "
+    "max_estado bigint"
+)
+_STRETCH_SCHEMA = (
+    "station struct<id: string>, started_at timestamp, ended_at timestamp, back_at timestamp, "
+    "silent_seconds double"
+)
+
 
 def start_empty_alerts(
     stations: DataFrame, warehouse: Warehouse, every: timedelta | None = None
 ) -> Job:
-    """Keep a table of the moments at which stations ran empty and were refilled."""
+    """Keep a table of the moments at which stations ran empty and were refilled.
+
+    A batch goes back to the readings of only the dates that it has rows of. On all other dates,
+    the stored marks stand in for them.
+    """
     readings = counted_bikes(stations).select("id", "ts", "seq", "free_bikes")
     history = warehouse.table("empty_alerts_input", readings.schema)
-    alerts = warehouse.state("empty_alerts", ["seq"])
+    marks = warehouse.stretches("empty_alerts", _MARK_SCHEMA, readings.columns, "until")
 
     def update(rows: DataFrame, batch: str) -> None:
         history.append(rows, batch)
-        parts = history.parts(batch)
-        arrived = history.read(parts)
-        if not alerts.exists():
-            alerts.merge(empty_alerts(arrived), batch)
-        elif parts:
-            since = _earliest(arrived, "id", "ts")
-            reopened = F.col("ts") >= F.col("since")
-            recent = history.read_days(lambda day: day >= min(part.day for part in parts))
-            raised = alerts.read().join(since, "id")
-            # A station's last alert before the reopened stretch says all that matters of its past.
-            past = newest(raised.where(~reopened), ["id"]).select(*readings.columns)
-            replay = recent.join(since, "id").where(reopened).select(*readings.columns)
-            with cached(replay.unionByName(past)) as replayed:
-                again = empty_alerts(replayed).join(since, "id").where(reopened).drop("since")
-                alerts.merge(again, batch, deletes=raised.where(reopened))
+        if not (parts := history.parts(batch)):
+            return
+        days, is_revised = {part.day for part in parts}, F.col("ts") >= F.col("since")
+        since = materialize(_earliest(history.read(parts), "id", "ts"))
+        reopened = materialize(_reaching(marks.read(min(days)), since, "id", "until"))
+        replay = [
+            reopened.where(~is_revised),
+            reopened.where(is_revised & ~utc_date("ts").isin(*days)).select(*readings.columns),
+            history.read_days(days).join(since, "id").where(is_revised).select(*readings.columns),
+        ]
+        marks.merge(empty_marks(union_all(replay)), batch, deletes=reopened)
 
     query = start_batches(readings, warehouse.checkpoint("empty_alerts"), update, every)
-    return Job(query, alerts.read)
+    return Job(query, lambda: alerts_among(marks.read()))
 
 
 def start_congestion_sessions(
@@ -66,17 +80,17 @@ def start_congestion_sessions(
     readings = hindered.select(
         "idtramo", "ts", F.lit(1).alias("observations"), F.col("estado").alias("max_estado")
     )
-    measures = {"observations": F.sum, "max_estado": F.max}
-    sessions = warehouse.state("congestion_sessions", ["idtramo", "started_at"])
+    measures, key = {"observations": F.sum, "max_estado": F.max}, ["idtramo", "started_at"]
+    sessions = warehouse.stretches("congestion_sessions", _SESSION_SCHEMA, key, "ended_at")
 
     def update(rows: DataFrame, batch: str) -> None:
-        with cached(session_pieces(rows, "idtramo", gap, measures)) as pieces:
-            reopened = pieces.limit(0)
-            if sessions.exists():
-                since = _earliest(pieces, "idtramo", shift("started_at", -gap))
-                reopened = _reaching(sessions.read(), since, "idtramo", "ended_at")
-            merged = merge_sessions(pieces.unionByName(reopened), "idtramo", gap, measures)
-            sessions.merge(merged, batch, deletes=reopened)
+        reach = shift("started_at", -gap)
+        pieces, first_day = _dated(session_pieces(rows, "idtramo", gap, measures), reach)
+        if first_day:
+            since = _earliest(pieces, "idtramo", reach)
+            reopened = _reaching(sessions.read(first_day), since, "idtramo", "ended_at")
+            known = pieces.unionByName(reopened.select(*pieces.columns))
+            sessions.merge(merge_sessions(known, "idtramo", gap, measures), batch, deletes=reopened)
 
     query = start_batches(readings, warehouse.checkpoint("congestion_sessions"), update, every)
     return Job(query, sessions.read)
@@ -92,26 +106,26 @@ def start_silence_watch(
 
     A silence that has not ended is measured up to the newest time that any row has carried.
     """
-    stretches = warehouse.state("station_silences", ["station", "started_at"])
+    key = ["station", "started_at"]
+    stretches = warehouse.stretches("station_silences", _STRETCH_SCHEMA, key, "back_at")
     # Rows without an id move the clock too, so they are tracked as one more station.
     signs = stations.select(F.struct("id").alias("station"), "ts")
     back_at = F.lead("started_at").over(Window.partitionBy("station").orderBy("started_at"))
 
     def update(rows: DataFrame, batch: str) -> None:
-        with cached(session_pieces(rows, "station", limit, {})) as pieces:
-            reopened = pieces.limit(0)
-            if stretches.exists():
-                stored, since = stretches.read(), _earliest(pieces, "station", "started_at")
-                unfinished = stored.where(F.col("back_at").isNull())
-                reopened = _reaching(stored, since, "station", "back_at").unionByName(unfinished)
-            known = pieces.unionByName(reopened.select(*pieces.columns))
-            until = F.coalesce("back_at", known.agg(F.max("ended_at")).scalar())
-            merged = (
-                merge_sessions(known, "station", limit, {})
-                .withColumn("back_at", back_at)
-                .withColumn("silent_seconds", seconds_between("ended_at", until))
-            )
-            stretches.merge(merged, batch, deletes=reopened)
+        pieces, first_day = _dated(session_pieces(rows, "station", limit, {}), "started_at")
+        if not first_day:
+            return
+        since = _earliest(pieces, "station", "started_at")
+        reopened = _reaching(stretches.read(first_day), since, "station", "back_at", "left")
+        known = pieces.unionByName(reopened.select(*pieces.columns))
+        until = F.coalesce("back_at", known.agg(F.max("ended_at")).scalar())
+        merged = (
+            merge_sessions(known, "station", limit, {})
+            .withColumn("back_at", back_at)
+            .withColumn("silent_seconds", seconds_between("ended_at", until))
+        )
+        stretches.merge(merged, batch, deletes=reopened)
 
     def silences() -> DataFrame:
         named = stretches.read().withColumns(
@@ -124,12 +138,18 @@ def start_silence_watch(
     return Job(query, silences)
 
 
+def _dated(pieces: DataFrame, time: Column | str) -> tuple[DataFrame, date | None]:
+    """A batch's pieces, materialized, and the first date that they affect, if there are any."""
+    return materialize_measuring(pieces, F.min(utc_date(time)))
+
+
 def _earliest(rows: DataFrame, key: str, time: Column | str) -> DataFrame:
     """From when on a batch affects each of its entities, as `since`."""
     return rows.groupBy(key).agg(F.min(time).alias("since"))
 
 
-def _reaching(stored: DataFrame, since: DataFrame, key: str, end: str) -> DataFrame:
-    """Stored rows whose `end` is at or after their entity's `since`; older files are skipped."""
-    recent = stored.where(F.col(end) >= since.agg(F.min("since")).scalar())
-    return recent.join(since, key).where(F.col(end) >= F.col("since")).drop("since")
+def _reaching(
+    stored: DataFrame, since: DataFrame, key: str, end: str, how: str = "inner"
+) -> DataFrame:
+    """Stored rows that are open or end at or after their entity's `since`, which they get too."""
+    return stored.join(since, key, how).where(F.col(end).isNull() | (F.col(end) >= F.col("since")))

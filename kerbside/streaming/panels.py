@@ -87,7 +87,7 @@ def start_top_stations(
         arrived = history.read(parts)
         earliest = arrived.agg(shift(floor_time(F.min("ts"), POLL), -AVERAGE_RANGE)).scalar()
         totals = (
-            history.read_days(lambda day: day in days)
+            history.read_days(days)
             .where(F.col("ts") >= earliest)
             .select(window_end, "name", *METRICS)
             .join(arrived.select(window_end).distinct(), "window_end", "left_semi")

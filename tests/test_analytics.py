@@ -6,11 +6,18 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from kerbside.analytics.neighbours import correlations
+from kerbside.analytics.counters import stuck_episodes
+from kerbside.analytics.neighbours import correlations, shortages
 from kerbside.analytics.register import attribute_history
-from kerbside.analytics.stations import availability, empty_alerts, outage_episodes
-from kerbside.operators.timeline import MAX_CUTS, SLICE_ROWS_SETTING
+from kerbside.analytics.stations import (
+    availability,
+    empty_alerts,
+    network_availability,
+    outage_episodes,
+)
+from kerbside.operators.timeline import SLICE_ROWS_SETTING
 from tests.compare import records, utc
+from tests.geometry import at
 
 START = utc("2020-09-01")
 
@@ -69,9 +76,9 @@ def test_versions_span_steady_days_and_begin_in_the_middle_of_others(spark):
 
 
 @pytest.mark.parametrize("report", [empty_alerts, outage_episodes])
-def test_a_flood_cut_into_the_most_slices_gives_the_uncut_result(spark, report):
+def test_a_flood_cut_into_very_many_slices_gives_the_uncut_result(spark, report):
     number = F.col("id")
-    flood = spark.range(10 * MAX_CUTS).select(
+    flood = spark.range(200_000).select(
         F.lit("flood").alias("id"),
         number.alias("seq"),
         F.timestamp_seconds(F.floor(number / 2)).alias("ts"),
@@ -88,3 +95,38 @@ def test_a_flood_cut_into_the_most_slices_gives_the_uncut_result(spark, report):
         return rows.agg(F.count("*"), F.sum(F.hash(*rows.columns))).first()
 
     assert checksum(2) == checksum(10**12)
+
+
+def station_rows(spark, rows: list[tuple]):
+    """Rows of open stations from (id, metres east, minute, bikes, free docks)."""
+    full = [
+        (name, seq, START + timedelta(minutes=minute), bikes, docks, "OPEN", *at(east_m))
+        for seq, (name, east_m, minute, bikes, docks) in enumerate(rows)
+    ]
+    return spark.createDataFrame(full, "id seq ts free_bikes empty_slots status longitude latitude".split())
+
+
+def test_the_network_counts_each_station_once_for_a_quarter_of_an_hour(spark):
+    rows = [*[("flood", 0, 0, 9, 1)] * 50, ("flood", 0, 0, 10, 0), ("b", 0, 3, 0, 8)]
+    ticks = network_availability(station_rows(spark, [*rows, ("faulty", 0, 0, 255, 0)]))
+    assert [tuple(row)[1:] for row in ticks.sort("tick").collect()] == [
+        (1, 10, 0, 0, 1),
+        *[(2, 10, 8, 1, 1)] * 3,
+    ]
+
+
+def test_a_counter_is_stuck_after_an_unbroken_hour_on_one_flow(spark):
+    flows = {0: 7, 30: 7, 45: -1, 60: 7, 70: 8, 129: 8, 140: 9, 201: 9, 210: 0, 270: 0}
+    rows = [("c", minute, START + timedelta(minutes=minute), flow) for minute, flow in flows.items()]
+    counters = spark.createDataFrame(rows, ["punto_medida", "seq", "ts", "intensidad"])
+    (episode,) = records(stuck_episodes(counters))
+    assert list(episode.values()) == ["c", START, START + timedelta(hours=1), 7, 3]
+
+
+def test_a_station_is_stranded_only_while_no_neighbour_within_a_walk_has_bikes(spark):
+    rows = [("a", 0, 0, 0, 5), ("near", 390, 0, 2, 3), ("near", 390, 10, 0, 5), ("far", -410, 0, 9, 0)]
+    assert sorted(shortages(station_rows(spark, rows)).collect()) == [
+        ("a", 4, 4, 2, 0.5),
+        ("far", 4, 0, 0, 0.0),
+        ("near", 6, 4, 4, 4 / 6),
+    ]
