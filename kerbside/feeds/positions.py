@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.feeds.builtin import to_grid_point
 from kerbside.feeds.decoding import Field, read_fields
 from kerbside.functions.conversions import to_vertices
 from kerbside.functions.geodesy import UtmZone, on_utm_grid
-from kerbside.operators.frames import record
+from kerbside.operators.frames import record, with_costly
 from kerbside.operators.reprojection import with_point
 
 
@@ -33,15 +33,13 @@ def grid_points(
 
 def line_vertices(messages: DataFrame, zone: UtmZone, path: str = "coordinates") -> DataFrame:
     """One row per vertex of the textual list at `path`, with the grid metres covered so far."""
-    line = Window.partitionBy("seq").orderBy("pos")
-    east, north = F.col("grid.easting"), F.col("grid.northing")
-    step = F.hypot(east - F.lag(east).over(line), north - F.lag(north).over(line))
+    lines = _converted(messages, Field(path, "string", to_vertices), "parsed")
+    lines = with_costly(lines, grid=F.col("parsed"))
+    measured = F.arrays_zip("grid", _distances_along(F.col("grid")).alias("along_m"))
     vertices = (
-        _converted(messages, Field(path, "string", to_vertices), "vertices")
-        .select("seq", F.posexplode_outer("vertices").alias("pos", "grid"))
+        lines.select("seq", F.posexplode_outer(measured).alias("pos", "vertex"))
         .where(F.col("pos").isNotNull())
-        .withColumn("step_m", F.coalesce(step, F.lit(0.0)))
-        .withColumn("along_m", F.sum("step_m").over(line.rowsBetween(Window.unboundedPreceding, 0)))
+        .select("seq", "pos", "vertex.*")
     )
     point = F.col("point")
     return with_point(vertices, "point", F.col("grid"), zone).select(
@@ -49,5 +47,21 @@ def line_vertices(messages: DataFrame, zone: UtmZone, path: str = "coordinates")
     )
 
 
+def _distances_along(line: Column) -> Column:
+    """The running total of a line's step lengths, by doubling the span summed in each pass."""
+
+    def step_m(vertex: Column, place: Column) -> Column:
+        before = F.get(line, F.greatest(place - 1, F.lit(0)))
+        return F.hypot(vertex.easting - before.easting, vertex.northing - before.northing)
+
+    def doubled(sums: Column, power: Column) -> Column:
+        span = F.pow(2, power).cast("int")
+        earlier = F.slice(F.concat(F.array_repeat(F.lit(0.0), span), sums), 1, F.size(sums))
+        return F.zip_with(sums, earlier, lambda own, before: own + before)
+
+    passes = F.sequence(F.lit(0), F.floor(F.log2(F.greatest(F.array_size(line) - 1, F.lit(1)))))
+    return F.aggregate(passes, F.transform(line, step_m), doubled)
+
+
 def _converted(messages: DataFrame, field: Field, name: str) -> DataFrame:
     return read_fields(messages, [field]).select("seq", F.col(field.name).alias(name))

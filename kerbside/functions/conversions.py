@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 _NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 _MINUTE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}"
-_SECONDS = r":[0-9]{2}(?:\.[0-9]+)?"
+_USUAL = _MINUTE + r":[0-9]{2}(?:\.[0-9]+)?"
+_EXTENDED = _MINUTE + r"(?::[0-9]{2}(?:[.,][0-9]+)?)?"
+_BASIC = r"[0-9]{8}T[0-9]{4}(?:[0-9]{2}(?:[.,][0-9]+)?)?"
+_FIELDS = r"\A([0-9]{4})-?([0-9]{2})-?([0-9]{2})T([0-9]{2}):?([0-9]{2}):?"
 _OFFSET = r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
 
 
@@ -43,12 +46,13 @@ def to_double(text: Column) -> Column:
 
 
 def to_instant(text: Column) -> Column:
-    """An ISO 8601 date and time in extended format, taken as UTC unless it has an offset."""
-    with_seconds = F.regexp_replace(text, rf"\A({_MINUTE})(?!:)", "$1:00")
-    complete = (
-        F.when(_matches(text, _MINUTE + _SECONDS + _OFFSET), text)
-        .when(_matches(text, _MINUTE + _OFFSET), with_seconds)
-        .when(_matches(text, f"{_MINUTE}(?:{_SECONDS})?"), F.concat(with_seconds, F.lit("Z")))
+    """An ISO 8601 calendar date and time, basic or extended; in UTC unless it has an offset."""
+    # Spark's cast needs the extended format, with seconds, a decimal point and a zone.
+    mended = F.regexp_replace(text, _FIELDS, "$1-$2-$3T$4:$5:")
+    for lacking, supplied in ((":(?![0-9])", ":00"), (",", "."), (r"T[^Z+-]*\z", "$0Z")):
+        mended = F.regexp_replace(mended, lacking, supplied)
+    complete = F.when(_matches(text, _USUAL + _OFFSET), text).when(
+        _matches(text, f"(?:{_EXTENDED}|{_BASIC}){_OFFSET}?"), mended
     )
     return complete.try_cast("timestamp")
 

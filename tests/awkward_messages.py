@@ -60,6 +60,7 @@ TEXTS = [
     *["2020-09-30", "2020-09-30T11:34", "2020-09-30T11:34Z", "2020-03-08T02:30:00"],
     *["2020-09-30T11:34:20.5-03:30", "2020-02-30T10:00:00Z", "2020-09-30T25:00:00Z"],
     *["30/09/2020 18:05", "1969-12-31T23:59:59.999Z", "2020-09-30T11:34:20+0100"],
+    *["20200930T113420Z", "2020-09-30T11:34:20,5Z"],
 ]
 LINES = [
     "((725000, 4372000), (726000, 4373000))",

@@ -101,7 +101,7 @@ def optional(convert):
 
 
 def instant(value):
-    require(re.match(r"\d{4}-\d\d-\d\dT\d\d:\d\d", string(value)))
+    require(re.match(r"\d{4}-\d\d-\d\dT\d\d:\d\d|\d{8}T\d{4}", string(value)))
     moment = datetime.fromisoformat(value)
     return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 

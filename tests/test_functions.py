@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbside.functions import clock
+from kerbside.functions.conversions import to_instant
 from kerbside.functions.geodesy import UtmZone
 from kerbside.functions.geometry import Viewport, plain_decimal, point_from_array, point_from_text
 from kerbside.operators.reprojection import with_point
@@ -91,3 +92,20 @@ def test_clock_functions_work_in_utc_around_daylight_saving_and_before_1970(spar
         text = f"{ts + timedelta(hours=1):%Y-%m-%dT%H:%M:%S}.000+01:00"
         moved = [ts.replace(microsecond=0), ts + timedelta(days=1)]
         assert list(found.values()) == [ts.date(), ts.hour, ts.isoweekday(), *moved, text]
+
+
+def test_times_are_read_in_both_iso_forms_and_with_either_decimal_sign(spark):
+    expected = {
+        "20200930T113420Z": utc("2020-09-30 11:34:20"),
+        "20200930T1134-0130": utc("2020-09-30 13:04:00"),
+        "20200930T113420,25": utc("2020-09-30 11:34:20.25"),
+        "2020-09-30T11:34:20,5Z": utc("2020-09-30 11:34:20.5"),
+        "2020-09-30T11:34+01:00": utc("2020-09-30 10:34:00"),
+        "2020-09-30T11:34": utc("2020-09-30 11:34:00"),
+        "2020-09-30T113420Z": None,
+        "20200931T113420Z": None,
+        "20200930": None,
+    }
+    texts = spark.createDataFrame([(text,) for text in expected], "text string")
+    read = records(texts.withColumn("time", to_instant(F.col("text"))))
+    assert {row["text"]: row["time"] for row in read} == expected
