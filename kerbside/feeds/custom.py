@@ -8,37 +8,51 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable, Mapping
+from datetime import date, datetime
+from numbers import Integral
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from kerbside.feeds.decoding import Feed, ingest_time, verdict, with_envelope
 from kerbside.session import portable
 
 Transform = Callable[[str | None], Iterable[Mapping[str, Any]]]
 
+_PYTHON_TYPES = [
+    (pa.types.is_integer, Integral),
+    (pa.types.is_string, str),
+    (pa.types.is_timestamp, datetime),
+    (pa.types.is_date, date),
+    (pa.types.is_struct, Mapping),
+    (pa.types.is_list, list),
+]
+
 
 def python_feed(name: str, schema: str, transform: Transform) -> Feed:
     """A feed stored as the table `name`, with one row per record that `transform` returns.
 
     `schema` declares a record's columns in DDL. A message is quarantined as `transform_failed` if
-    the function raises on its payload or returns records that do not fit the schema.
+    the function raises on its payload, or returns a record with an unknown key or a value of some
+    other type. The error is kept as `reason_detail`. A key that is left out gives null.
     """
 
     def decode(messages: DataFrame) -> DataFrame:
-        record_type = StructType.fromDDL(schema)
-        apply = _guarded(transform, to_arrow_type(ArrayType(record_type)))
-        records = F.arrow_udf(apply, ArrayType(record_type)).asNondeterministic()("payload")
-        failed = F.when(F.col("_records").isNull(), "transform_failed")
+        records_type = ArrayType(StructType.fromDDL(schema))
+        outcome_type = StructType().add("records", records_type).add("error", StringType())
+        apply = _guarded(transform, to_arrow_type(outcome_type))
+        outcome = F.arrow_udf(apply, outcome_type).asNondeterministic()("payload")
+        error, records = F.col("_outcome.error"), F.col("_outcome.records")
+        reason = F.coalesce("reason", F.when(error.isNotNull(), "transform_failed"))
         rows = (
             with_envelope(messages)
-            .withColumn("_records", records)
-            .withColumn("reason", F.coalesce("reason", failed))
-            .withColumn("_record", F.explode_outer(F.when(F.isnull("reason"), F.col("_records"))))
+            .withColumn("_outcome", outcome)
+            .withColumns({"reason": reason, "reason_detail": error})
+            .withColumn("_record", F.explode_outer(F.when(F.isnull("reason"), records)))
             .where(F.col("reason").isNotNull() | F.col("_record").isNotNull())
         )
         return verdict(rows, [ingest_time(), "_record.*"], valid=F.lit(True))
@@ -46,26 +60,40 @@ def python_feed(name: str, schema: str, transform: Transform) -> Feed:
     return Feed(name, name, decode)
 
 
-def _guarded(transform: Transform, list_type: pa.DataType) -> Callable[[pa.Array], pa.Array]:
-    """Wrap `transform` to run over Arrow batches and give null for a payload on which it fails."""
+def _guarded(transform: Transform, outcome_type: pa.DataType) -> Callable[[pa.Array], pa.Array]:
+    """Wrap `transform` to run over Arrow batches and give each payload's records or its error."""
+    records_type = outcome_type.field("records").type
 
-    def attempt(step: Callable, value: Any) -> Any:
+    def attempt(payload: str | None) -> dict[str, Any]:
         try:
-            return step(value)
-        except Exception:
-            return None
+            records = _fitting(list(transform(payload)), records_type, "a record")
+            # This raises for a number that is out of range or a text that is not Unicode.
+            pa.scalar(records, records_type)
+            return {"records": records}
+        except Exception as error:
+            return {"error": ascii(error)}
 
     def apply(payloads: pa.Array) -> pa.Array:
-        results = [attempt(lambda text: list(transform(text)), p) for p in payloads.to_pylist()]
-        converted = attempt(lambda batch: pa.array(batch, list_type), results)
-        if converted is None:
-            fitting = [attempt(lambda one: pa.scalar(one, list_type).as_py(), r) for r in results]
-            converted = pa.array(fitting, list_type)
-        return converted
+        return pa.array([attempt(payload) for payload in payloads.to_pylist()], outcome_type)
 
     return apply
 
 
+def _fitting(value: Any, kind: pa.DataType, name: str) -> Any:
+    """`value`, unless storing it as `kind` would silently round it or drop a part of it."""
+    if value is None:
+        return None
+    if pa.types.is_struct(kind) and isinstance(value, Mapping):
+        if unknown := value.keys() - set(kind.names):
+            raise KeyError(f"{name} has undeclared keys: {sorted(map(str, unknown))}")
+        return {key: _fitting(own, kind.field(key).type, key) for key, own in value.items()}
+    if pa.types.is_list(kind) and isinstance(value, (list, tuple)):
+        return [_fitting(element, kind.value_type, name) for element in value]
+    if not isinstance(value, next((own for fits, own in _PYTHON_TYPES if fits(kind)), object)):
+        raise TypeError(f"{name} must be {kind}, not {type(value).__name__}")
+    return value
+
+
 @portable
 def station_counts(payload: str | None) -> list[dict[str, Any]]:
     """An example transform: one record per whole-number count in a station message."""
