@@ -4,6 +4,9 @@ The result is that of one walk through all pairs in order. Here every map tile w
 and keeps a lower and an upper bound on what each party has left; a party outside the tile may have
 anything down to nothing left. What must move even under the lower bounds is final. Parties with an
 undecided pair go on to the next pass, whose tiles are shifted so that old borders fall inside.
+
+Where parties are dense, the walk is made in rising bands of distance, on tiles sized to the band.
+Most parties are satisfied by near ones, and so the pairs of the wider bands are never formed.
 """
 
 from __future__ import annotations
@@ -26,11 +29,14 @@ from kerbside.session import materialize, materialize_counting, portable
 _PARTY = ["id", "lon", "lat", "amount"]
 _OUTCOME = "id string, lon double, lat double, amount long, other_id string, distance_m double"
 _REACHES_PER_TILE = 8
+_MOST_HALVINGS = 10
 # A pair can straddle a border on each of three axes, so one of four shifts has it inside a tile.
 _SHIFTS = 4
 
 
-def match_nearest_first(parties: DataFrame, reach_m: float, per_spot: int = 500) -> DataFrame:
+def match_nearest_first(
+    parties: DataFrame, reach_m: float, per_spot: int = 500, per_tile: int = 400
+) -> DataFrame:
     """Move amounts from givers to takers in order of distance, then giver id, then taker id.
 
     `parties` has (id, lon, lat, amount), positive for a surplus and negative for a lack. The result
@@ -38,9 +44,9 @@ def match_nearest_first(parties: DataFrame, reach_m: float, per_spot: int = 500)
 
     Parties on one spot are always served in id order. A pass pairs only the first `per_spot` of
     them, and the next one stands in for the rest, who wait for a later pass. A spot with more than
-    that on both sides is first matched within itself, without forming its pairs.
+    that on both sides is first matched within itself, without forming its pairs. Each band is the
+    widest whose tiles hold at most `per_tile` spots, but at least twice the last.
     """
-    tile_m = _REACHES_PER_TILE * reach_m
     parties, count = materialize_counting(parties.where(F.col("amount") != 0).select(*_PARTY))
     moves = []
     if count > 2 * per_spot:
@@ -49,6 +55,44 @@ def match_nearest_first(parties: DataFrame, reach_m: float, per_spot: int = 500)
             moved, left = _match_on_the_spot(parties.join(crowds, SPOT))
             moves.append(moved)
             parties = materialize(parties.join(crowds, SPOT, "left_anti").unionByName(left))
+    halvings = _MOST_HALVINGS + 1
+    while halvings:
+        halvings = _halvings(parties, reach_m, halvings - 1, per_tile) if count > per_tile else 0
+        moved = _match_band(parties, reach_m, halvings, per_spot)
+        moves.append(moved)
+        if halvings:
+            parties, count = materialize_counting(_unsatisfied(parties, moved))
+    # A pair may have moved its certain part in one pass and the rest in another.
+    return (
+        union_all(moves)
+        .groupBy("id", "other_id")
+        .agg(F.sum("amount").alias("amount"), F.min("distance_m").alias("distance_m"))
+    )
+
+
+def _halvings(parties: DataFrame, reach_m: float, most: int, per_tile: int) -> int:
+    """How often the reach must be halved, up to `most` times, until no tile is crowded."""
+    sizes = [_REACHES_PER_TILE * reach_m / 2**halvings for halvings in range(most + 1)]
+    tiles = F.array(*[F.xxhash64(tile("lon", "lat", size)) for size in sizes])
+    spots = parties.select(*SPOT).distinct().select(F.posexplode(tiles).alias("halvings", "tile"))
+    crowded = spots.groupBy("halvings", "tile").count().where(F.col("count") > per_tile)
+    return min(crowded.agg(F.coalesce(F.max("halvings") + 1, F.lit(0))).first()[0], most)
+
+
+def _unsatisfied(parties: DataFrame, moved: DataFrame) -> DataFrame:
+    """The parties that still have or lack something after the moves."""
+    both_ends = F.stack(F.lit(2), "id", "amount", "other_id", -F.col("amount")).alias("id", "gave")
+    gave = moved.select(both_ends).groupBy("id").agg(F.sum("gave").alias("gave"))
+    left = F.col("amount") - F.coalesce("gave", F.lit(0))
+    remaining = parties.join(gave, "id", "left").withColumn("amount", left)
+    return remaining.where(F.col("amount") != 0).select(*_PARTY)
+
+
+def _match_band(parties: DataFrame, reach_m: float, halvings: int, per_spot: int) -> DataFrame:
+    """The moves over the pairs within a halved reach. An inner band ends between two ties."""
+    band_m = reach_m / 2**halvings
+    tile_m, moves = _REACHES_PER_TILE * band_m, []
+    in_band = millimetres() < math.floor(1000 * band_m) if halvings else F.lit(True)
     undecided = F.col("other_id").isNull()
     for shift in itertools.cycle(range(_SHIFTS)):
         sides = parties.withColumn("gives", F.col("amount") > 0)
@@ -58,9 +102,10 @@ def match_nearest_first(parties: DataFrame, reach_m: float, per_spot: int = 500)
                 "tile": F.xxhash64(tile("lon", "lat", tile_m, shift * tile_m / _SHIFTS)),
             }
         )
-        pairs = pairs_within(front.where("gives"), as_other(front.where("not gives")), reach_m)
+        pairs = pairs_within(front.where("gives"), as_other(front.where("not gives")), band_m)
         outcome = (
-            pairs.withColumn("walk", F.explode(F.array_distinct(F.array("tile", "other_tile"))))
+            pairs.where(in_band)
+            .withColumn("walk", F.explode(F.array_distinct(F.array("tile", "other_tile"))))
             .repartition("walk")
             .sortWithinPartitions("walk", millimetres(), "id", "other_id")
             .mapInPandas(_walk_tiles, _OUTCOME)
@@ -68,16 +113,10 @@ def match_nearest_first(parties: DataFrame, reach_m: float, per_spot: int = 500)
         outcome, pending = materialize_counting(outcome, undecided)
         moves.append(outcome.where(~undecided))
         if not pending:
-            break
+            return union_all(moves)
         stand_ins = front.where("stands_in").select(*SPOT, "gives", F.col("id").alias("ahead"))
         waiting = sides.join(stand_ins, [*SPOT, "gives"]).where(F.col("id") > F.col("ahead"))
         parties = materialize(union_all([outcome.where(undecided), waiting]).select(*_PARTY))
-    # A pair may have moved its certain part in one pass and the rest in another.
-    return (
-        union_all(moves)
-        .groupBy("id", "other_id")
-        .agg(F.sum("amount").alias("amount"), F.min("distance_m").alias("distance_m"))
-    )
 
 
 def _crowded_spots(parties: DataFrame, per_spot: int) -> DataFrame:

@@ -21,7 +21,7 @@ from kerbside.functions.geodesy import (
     line_edges,
 )
 from kerbside.operators.ranking import rank_all
-from kerbside.session import materialize_counting
+from kerbside.session import lookup, materialize_counting
 
 SPOT = ["lon", "lat"]
 _CELL = ["_x", "_y", "_z"]
@@ -37,14 +37,21 @@ def tile(lon: Column | str, lat: Column | str, size_m: float, shift_m: float = 0
 def in_districts(rows: DataFrame, order: Sequence[str], max_rows: int) -> DataFrame:
     """Materialize rows that have a `tile` and add a `district` that one task can hold.
 
-    A district is at most `max_rows` rows of one tile; a crowded tile is cut up along `order`.
+    A district is at most `max_rows` rows of one tile. A crowded tile is cut up along `order`, in a
+    way that depends on its own rows alone.
     """
-    rows, count = materialize_counting(rows)
-    area = F.array_join("tile", ".")
-    if count <= max_rows:
-        return rows.withColumn("district", area)
-    district = F.concat_ws(".", area, F.ceil(F.col("place") / max_rows)).alias("district")
-    return rank_all(rows, ["tile", *order]).select(*rows.columns, district)
+    rows, count = materialize_counting(rows.withColumn("district", F.array_join("tile", ".")))
+    if count > max_rows:
+        sizes = rows.groupBy("district").count()
+        crowded, count = materialize_counting(sizes.where(F.col("count") > max_rows))
+        if count:
+            ranked = rank_all(rows.join(crowded, "district", "left_semi"), ["district", *order])
+            firsts = ranked.groupBy("district").agg(F.min("place").alias("_first"))
+            piece = F.floor((F.col("place") - F.col("_first")) / max_rows)
+            cut = ranked.join(lookup(firsts), "district")
+            cut = cut.withColumn("district", F.concat_ws(".", "district", piece))
+            return rows.join(crowded, "district", "left_anti").unionByName(cut.select(*rows.columns))
+    return rows
 
 
 def as_other(rows: DataFrame) -> DataFrame:

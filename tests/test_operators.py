@@ -206,6 +206,25 @@ def test_crowds_on_one_spot_are_matched_exactly(spark, tiny_slices):
     assert_same_rows(moved, brute_force.greedy_moves(parties, 100.0))
 
 
+def test_a_dense_city_is_matched_in_bands_and_no_task_holds_most_of_its_pairs(spark, monkeypatch):
+    rng, walks = random.Random(11), []
+    places = [at(rng.uniform(0, 5000), rng.uniform(0, 5000)) for _ in range(1200)]
+    parties = [
+        {"id": f"s{number}", "lon": lon, "lat": lat, "amount": rng.randint(-9, 9)}
+        for number, (lon, lat) in enumerate(places)
+    ]
+
+    def counted_pairs(*sides):
+        pairs = pairs_within(*sides)
+        walks.extend(row["count"] for row in pairs.groupBy("tile").count().collect())
+        return pairs
+
+    monkeypatch.setattr("kerbside.operators.matching.pairs_within", counted_pairs)
+    moved = match_nearest_first(spark.createDataFrame(parties, PARTY), 2000.0)
+    assert_same_rows(moved, brute_force.greedy_moves(parties, 2000.0))
+    assert max(walks) < sum(walks) / 3 and sum(walks) < 10 * len(parties)
+
+
 def test_a_huge_crowd_is_matched_without_its_pairs(spark):
     number = F.col("id")
     parties = spark.range(60_000).select(
