@@ -39,7 +39,7 @@ def hindered_length(traffic: DataFrame) -> DataFrame:
 
 def corridors(segments: DataFrame) -> DataFrame:
     """Join the hindered ones among current `segments` wherever they share an end point."""
-    links = materialize(_links(segments.where(F.col("estado") >= 1)))
+    links = materialize(road_links(segments.where(F.col("estado") >= 1)))
     members = links.join(connected_components(links), "node")
     sizes = members.groupBy("component").agg(
         F.min("idtramo").alias("corridor_id"),
@@ -55,7 +55,7 @@ def distance_to_bikes(
     segments: DataFrame, stations: DataFrame, served_within_m: float = 100.0
 ) -> DataFrame:
     """From both ends of each current segment, the way by road to a junction near free bikes."""
-    links = materialize(_links(segments))
+    links = materialize(road_links(segments))
     ends = F.array(
         record(node=F.col("node"), lon=F.col("lon"), lat=F.col("lat")),
         record(node=F.col("neighbour"), lon=F.col("end_lon"), lat=F.col("end_lat")),
@@ -121,7 +121,7 @@ def flow_by_traffic_state(
     )
 
 
-def _links(segments: DataFrame) -> DataFrame:
+def road_links(segments: DataFrame, *more: str) -> DataFrame:
     """Known segments as graph edges between their first and last vertex."""
     line = F.col("coordinates")
     first, last = F.element_at(line, 1), F.element_at(line, -1)
@@ -133,6 +133,7 @@ def _links(segments: DataFrame) -> DataFrame:
         *SPOT,
         last[0].alias("end_lon"),
         last[1].alias("end_lat"),
+        *more,
     )
 
 

@@ -1,49 +1,51 @@
 """Van tours that carry out the planned bike moves and steer clear of hindered roads.
 
-Spark divides the moves into districts of bounded size and joins each district to the roads near its
-stops. A task then builds that district's tours, always driving to the quickest stop it can serve.
+Spark divides the moves into districts of bounded size and gives each the roads that it turns out to
+need. A task then builds that district's tours, always driving to the quickest stop it can serve.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby, pairwise
-from typing import NamedTuple
+from functools import partial
+from typing import Any
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.analytics.readings import identified_segments
-from kerbside.functions.geodesy import METRES_PER_DEGREE
-from kerbside.operators.graph import cheapest_paths
-from kerbside.operators.spatial import SPOT, in_districts, pairs_within, tile
+from kerbside.functions.geodesy import cartesian_m
+from kerbside.operators.spatial import SPOT, in_districts, tile
+from kerbside.planning.driving import Drive, RoadMap, RoadNetwork, Speeds
 from kerbside.planning.rebalancing import moves
 from kerbside.session import materialize, portable
 
-_TOUR_SCHEMA = (
-    "van_id string, stop_no int, id string, action string, bikes long, load_after long, "
-    "arrive_seconds double, leg_m double, hindered_m double, via array<long>"
-)
-
-Point = tuple[float, float]
+_TOUR_COLUMNS = {
+    "van_id": "string",
+    "stop_no": "int",
+    "id": "string",
+    "action": "string",
+    "bikes": "long",
+    "load_after": "long",
+    "arrive_seconds": "double",
+    "leg_m": "double",
+    "hindered_m": "double",
+    "via": "array<long>",
+    "no_road": "boolean",
+}
 
 
 @dataclass(frozen=True)
 class Fleet:
-    """What a van holds, how long it collects bikes, and its speeds in metres per second."""
+    """What a van holds, how long it collects bikes, and how fast it drives."""
 
     capacity: int = 20
     collecting_seconds: float = 2 * 3600
     seconds_per_stop: float = 120
     seconds_per_bike: float = 20
-    free_speed: float = 8.0
-    hindered_speed: float = 1.0
-    side_street_speed: float = 3.0
+    speeds: Speeds = Speeds(free=8.0, hindered=1.0, off_road=3.0)
 
 
 def van_routes(
@@ -52,15 +54,16 @@ def van_routes(
     fleet: Fleet = Fleet(),
     district_m: float = 4000.0,
     moves_per_district: int = 250,
-    detour_m: float = 750.0,
+    rules: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per stop of each van, from the current stations and road segments.
+    """One row per stop of each van, from the current stations, road segments and one-way rules.
 
     Every planned move is carried out, and every van starts and ends empty. A stop says what is
     collected or delivered and describes the leg that led to it, with the segments it ran `via`.
+    Where no road leads there, the leg is a straight line and has `no_road`.
     """
     stations = materialize(stations.select("id", "status", "free_bikes", "empty_slots", *SPOT))
-    places = stations.select("id", *SPOT)
+    places, network = stations.select("id", *SPOT), RoadNetwork(segments, rules, fleet.speeds)
     planned = moves(stations).join(places.withColumnRenamed("id", "from_id"), "from_id")
     # Whole moves are assigned, so each district balances.
     planned = planned.withColumn("tile", tile("lon", "lat", district_m))
@@ -70,109 +73,45 @@ def van_routes(
         .select("district", both_ends)
         .groupBy("district", "id")
         .agg(F.sum("bikes").alias("surplus"))
-        .join(places, "id")
-    )
-    lines = materialize(identified_segments(segments).select("idtramo", "estado", "coordinates"))
-    vertex = F.col("vertex")
-    vertices = lines.select("idtramo", F.explode("coordinates").alias("vertex")).select(
-        "idtramo", vertex[0].alias("other_lon"), vertex[1].alias("other_lat")
+        .join(network.with_access(places), "id")
+        .withColumn("position", F.array(*cartesian_m("lon", "lat")))
     )
-    visited = stops.select(F.col("district").alias("serves"), *SPOT).distinct()
-    nearby = pairs_within(visited, vertices, detour_m).select("serves", "idtramo").distinct()
-    districts = stops.groupBy("district").cogroup(nearby.join(lines, "idtramo").groupBy("serves"))
-    return districts.applyInPandas(lambda due, roads: _tour_table(due, roads, fleet), _TOUR_SCHEMA)
-
-
-class _Leg(NamedTuple):
-    """A drive, or one straight piece of it."""
-
-    seconds: float
-    metres: float
-    hindered_m: float = 0.0
-    via: tuple[int, ...] = ()
-
-
-def _metres(start: Point, end) -> float | np.ndarray:
-    """The flat-earth distance from `start` to a nearby point, or to arrays of them."""
-    east = ((end[0] - start[0] + 180) % 360 - 180) * math.cos(math.radians(start[1]))
-    return METRES_PER_DEGREE * np.hypot(east, end[1] - start[1])
-
-
-class _RoadMap:
-    """A district's monitored roads. Side streets lead from each stop to the closest vertex."""
-
-    def __init__(self, roads: pd.DataFrame, places: dict[str, Point], fleet: Fleet):
-        self._places, self._fleet = places, fleet
-        self._pieces: dict[tuple[Point, Point], _Leg] = {}
-        for road in roads.itertuples():
-            hindered = road.estado >= 1
-            speed = fleet.hindered_speed if hindered else fleet.free_speed
-            for start, end in pairwise(map(tuple, road.coordinates)):
-                length = _metres(start, end)
-                piece = _Leg(length / speed, length, length * hindered, (road.idtramo,))
-                for ends in ((start, end), (end, start)):
-                    self._pieces[ends] = min(piece, self._pieces.get(ends, piece))
-        self._links = defaultdict(list)
-        for (start, end), piece in self._pieces.items():
-            self._links[start].append((end, piece.seconds))
-        vertices = sorted(self._links) or sorted(places.values())
-        grid = np.array(vertices).T
-        self._access = {name: vertices[_metres(at, grid).argmin()] for name, at in places.items()}
-
-    def quickest(self, origin: str, candidates: list[str]) -> tuple[str, _Leg]:
-        """The candidate that the roads reach first, else the closest one by side streets."""
-        here = self._places[origin]
-        direct = {name: self._side_street(here, self._places[name]) for name in candidates}
-        closest_first = sorted(candidates, key=direct.get)
-        waiting = {self._access[name]: name for name in reversed(closest_first)}
-        came_from = {}
-        for vertex, _, before in cheapest_paths(self._links, {self._access[origin]: 0.0}):
-            came_from[vertex] = before
-            if (name := waiting.get(vertex)) is None:
-                continue
-            if vertex == before:
-                return name, direct[name]
-            pieces = [self._side_street(vertex, self._places[name])]
-            while came_from[vertex] != vertex:
-                pieces.insert(0, self._pieces[came_from[vertex], vertex])
-                vertex = came_from[vertex]
-            seconds, metres, hindered, roads = zip(self._side_street(here, vertex), *pieces)
-            via = tuple(road for road, _ in groupby(sum(roads, ())))
-            return name, _Leg(sum(seconds), sum(metres), sum(hindered), via)
-        return closest_first[0], direct[closest_first[0]]
-
-    def _side_street(self, start: Point, end: Point) -> _Leg:
-        length = _metres(start, end)
-        return _Leg(length / self._fleet.side_street_speed, length)
-
-
-def _tour(surplus: dict[str, int], roads: _RoadMap, fleet: Fleet) -> Iterator[tuple]:
-    """The stops of one van, which takes what it moves off `surplus`."""
-    load, clock = 0, 0.0
-    station, leg = max(surplus, key=surplus.get), _Leg(0.0, 0.0)
-    while True:
-        change = max(min(surplus[station], fleet.capacity - load), -load)
-        surplus[station] -= change
-        load += change
-        clock += leg.seconds
-        action = "collect" if change > 0 else "deliver"
-        yield station, action, abs(change), load, clock, leg.metres, leg.hindered_m, list(leg.via)
-        clock += fleet.seconds_per_stop + fleet.seconds_per_bike * abs(change)
-        collects = load < fleet.capacity and clock < fleet.collecting_seconds
-        due = [name for name, n in surplus.items() if (n > 0 and collects) or (n < 0 and load > 0)]
-        if not due:
-            return
-        station, leg = roads.quickest(station, due)
+    return network.solve(stops, partial(_tours, fleet), _TOUR_COLUMNS, radius_m=2 * district_m)
 
 
 @portable
-def _tour_table(stops: pd.DataFrame, roads: pd.DataFrame, fleet: Fleet) -> pd.DataFrame:
-    stops = stops.sort_values("id")
-    surplus = dict(zip(stops["id"], stops["surplus"]))
-    road_map = _RoadMap(roads, dict(zip(stops["id"], zip(stops["lon"], stops["lat"]))), fleet)
-    rows, vans = [], 0
+def _tours(fleet: Fleet, district: pd.DataFrame, roads: RoadMap) -> Iterator[tuple]:
+    """The stops of van after van, until the district's stations have nothing left to move."""
+    stops = {stop.id: stop for stop in district.sort_values("id").itertuples()}
+    surplus, vans = {name: stop.surplus for name, stop in stops.items()}, 0
     while any(surplus.values()):
-        vans += 1
-        van_id = f"{stops['district'].iloc[0]}/{vans}"
-        rows += [(van_id, n, *stop) for n, stop in enumerate(_tour(surplus, road_map, fleet), 1)]
-    return pd.DataFrame(rows)
+        vans, number, load, clock = vans + 1, 0, 0, 0.0
+        stop, leg, no_road = stops[max(surplus, key=surplus.get)], Drive(), False
+        while True:
+            change = max(min(surplus[stop.id], fleet.capacity - load), -load)
+            surplus[stop.id] -= change
+            number, load, clock = number + 1, load + change, clock + leg.seconds
+            work = stop.id, "collect" if change > 0 else "deliver", abs(change), load
+            drive = clock, leg.metres, leg.hindered_m, list(leg.via), no_road
+            yield f"{stop.district}/{vans}", number, *work, *drive
+            clock += fleet.seconds_per_stop + fleet.seconds_per_bike * abs(change)
+            collects = load < fleet.capacity and clock < fleet.collecting_seconds
+            due = [stops[name] for name, n in surplus.items() if (collects if n > 0 else n and load)]
+            if not due:
+                break
+            stop, leg, no_road = _next_stop(stop, due, roads, fleet.speeds.off_road)
+
+
+def _next_stop(here: Any, due: list, roads: RoadMap, speed: float) -> tuple[Any, Drive, bool]:
+    """The stop that the roads reach first, else the closest; its leg; and whether no road leads."""
+    straight = {stop.id: math.dist(here.position, stop.position) for stop in due}
+    due = sorted(due, key=lambda stop: straight[stop.id])
+    if here.junction is not None and straight[due[0].id] > 0:
+        waiting = {stop.junction: stop for stop in reversed(due) if stop.junction is not None}
+        for junction, drive in roads.drives(here.junction, waiting):
+            stop = waiting[junction]
+            off_road = here.access_m + stop.access_m if drive.via else straight[stop.id]
+            seconds, metres = drive.seconds + off_road / speed, drive.metres + off_road
+            return stop, drive._replace(seconds=seconds, metres=metres), False
+    metres = straight[due[0].id]
+    return due[0], Drive(seconds=metres / speed, metres=metres), metres > 0

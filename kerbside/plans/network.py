@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbside.analytics import neighbours, roads
 from kerbside.dashboard.board import DEFAULT_SPAN
 from kerbside.dashboard.layers import COUNTERS, PARKING, STATIONS, TRAFFIC, Layer, layer_features
-from kerbside.planning import capacity, rebalancing, routes
+from kerbside.planning import capacity, driving, rebalancing, routes
 from kerbside.plans.defaults import REPORT_TIME
 from kerbside.sources.catalog import Catalog
 
@@ -103,10 +103,23 @@ def rebalancing_van_routes(
 ) -> DataFrame:
     """Van tours that collect and deliver the bikes while avoiding hindered roads.
 
-    One row per stop. Together the tours carry out exactly the planned moves.
+    One row per stop. Together the tours carry out exactly the planned moves. One-way rules are
+    obeyed if the folder has them, and `no_road` marks a leg for which there is no way by road.
     """
     stations = _reporting_stations(spark, data_dir, as_of)
-    return routes.van_routes(stations, *_on_map(spark, data_dir, as_of, TRAFFIC))
+    (segments,) = _on_map(spark, data_dir, as_of, TRAFFIC)
+    return routes.van_routes(stations, segments, rules=_road_rules(spark, data_dir))
+
+
+def station_drive_times(
+    spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME
+) -> DataFrame:
+    """The quickest drive between all stations within two kilometres of each other, both ways.
+
+    It follows the present traffic and the one-way rules, however far that leads round.
+    """
+    stations, segments = _on_map(spark, data_dir, as_of, STATIONS, TRAFFIC)
+    return driving.drive_times(stations, driving.RoadNetwork(segments, _road_rules(spark, data_dir)))
 
 
 def station_opening_stock(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,3 +163,9 @@ def _on_map(spark: SparkSession, data_dir: str, as_of: datetime, *layers: Layer)
 def _reporting_stations(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
     """The stations whose newest row is fresh enough to act on."""
     return STATIONS.features(Catalog(spark, data_dir)[STATIONS.table], as_of, DEFAULT_SPAN)
+
+
+def _road_rules(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The one-way rules, which not every operator keeps."""
+    tables = Catalog(spark, data_dir)
+    return tables["road_rules"] if tables.names("road_rules") else None

@@ -121,4 +121,22 @@ def stored_tables(seed: int = 0) -> dict[str, list[dict]]:
         ts = utc("2020-09-29 06:00:00") + timedelta(minutes=minute)
         reading = {"seq": 10**6 + minute, "ts": ts, "punto_medida": "frozen", "intensidad": flow}
         tables["counter_readings"].append(tables["counter_readings"][0] | reading)
-    return tables
+    return tables | operator_records(rng, ids, list(lines))
+
+
+def operator_records(rng: random.Random, ids: list, segments: list[int]) -> dict[str, list[dict]]:
+    trips = []
+    for number in range(1500):
+        start, stations = moment(rng), [*ids[:12], "workshop"]
+        lasting = timedelta(seconds=rng.choice([-60, 0, 0.5, 60, 60, 300, 900, 200_000]))
+        trip = {
+            "trip_id": 3 * number,
+            "started_at": start,
+            "start_id": rng.choice(stations),
+            "ended_at": start + lasting if rng.random() < 0.9 else None,
+            "end_id": rng.choice(stations),
+        }
+        trips += [trip] * rng.choice([1, 1, 1, 2])
+    directions = ["both", "forward", "backward", "Forward", "", None]
+    rules = [{"idtramo": n, "direction": rng.choice(directions)} for n in [*segments[5:], 1000]]
+    return {"trips": trips, "road_rules": rules}

@@ -2,7 +2,7 @@
 
 import math
 
-from tests.geometry import metres, spot
+from tests.geometry import line_metres, metres, spot
 
 
 def of(rows: list[dict], key) -> list[dict]:
@@ -56,3 +56,35 @@ def greedy_sites(stations: list[dict], racks: list[dict], count: int, near_m: fl
         sites.append(site | {"racks_covered": len(covered), "spaces_covered": spaces(best)})
         uncovered = [rack for rack in uncovered if rack not in covered]
     return sites
+
+
+def drive_times(stations: list[dict], segments: list[dict], rules: dict) -> list[dict]:
+    """Every drive within two kilometres, by relaxing all edges until none improves a path."""
+    edges = []
+    for segment in segments:
+        line, slow = segment["line"], segment["estado"] >= 1
+        first, last, length = tuple(line[0]), tuple(line[-1]), line_metres(line)
+        for start, end, forbidding in ((first, last, "backward"), (last, first, "forward")):
+            if rules.get(segment["idtramo"]) != forbidding:
+                edges.append((start, end, length / (3 if slow else 9), length * slow))
+    junctions = {junction for edge in edges for junction in edge[:2]}
+    access = {spot(s): min((metres(spot(s), j), j) for j in junctions) for s in stations}
+    drives = []
+    for origin in stations:
+        (out_m, source), improved = access[spot(origin)], True
+        best = {source: (0.0, 0.0)}
+        while improved:
+            improved = False
+            for start, end, seconds, slow_m in (edge for edge in edges if edge[0] in best):
+                cost = best[start][0] + seconds, best[start][1] + slow_m
+                if end not in best or cost < best[end]:
+                    best[end], improved = cost, True
+        for target in (station for station in stations if station is not origin):
+            (in_m, sink), apart = access[spot(target)], metres(spot(origin), spot(target))
+            drive = {"drive_s": apart / 2, "hindered_m": 0.0, "no_road": spot(origin) != spot(target)}
+            if drive["no_road"] and max(out_m, in_m) <= 500 and sink in best:
+                seconds = (out_m + in_m) / 2 + best[sink][0]
+                drive = {"drive_s": seconds, "hindered_m": best[sink][1], "no_road": False}
+            if apart <= 2000:
+                drives.append({"from_id": origin["id"], "to_id": target["id"], **drive})
+    return drives

@@ -8,13 +8,14 @@ from itertools import accumulate, groupby
 import pytest
 
 from kerbside.planning.capacity import new_sites, unmet_demand
+from kerbside.planning.driving import RoadNetwork, drive_times
 from kerbside.planning.rebalancing import opening_stock
 from kerbside.planning.routes import Fleet, van_routes
 from kerbside.plans import network
 from kerbside.plans.definitions import sql_definition
 from tests import brute_force
 from tests.awkward_tables import TOWNS, scatter
-from tests.compare import assert_same_rows, records, run_sql, utc
+from tests.compare import assert_same_rows, read_table, records, run_sql, utc
 from tests.geometry import at, line_metres, metres, open_stations, road_segments, spot
 
 
@@ -92,6 +93,60 @@ def test_small_vans_and_crowded_districts_still_move_everything(spark):
     assert len({stop["van_id"] for stop in stops}) > 3
 
 
+def test_the_middle_of_a_long_hindered_road_is_not_lost(spark):
+    stations = open_stations(spark, {"full": (at(0), 10, 0), "bare": (at(1900), 0, 10)})
+    segments = {n + 1: ([at(100 * n), at(100 * n + 100)], 2) for n in range(19)}
+    tour = van_routes(stations, road_segments(spark, segments), district_m=300)
+    _, arrival = records(tour.orderBy("stop_no"))
+    assert (arrival["via"], arrival["no_road"]) == (list(segments), False)
+    assert arrival["hindered_m"] == pytest.approx(1900, abs=0.1)
+
+
+def test_a_towns_tours_do_not_depend_on_a_distant_city(spark):
+    def pairs(prefix: str, count: int, east_m: float) -> dict:
+        places = [at(east_m + 20 * (n % 16), 2000 + 20 * (n // 16)) for n in range(count)]
+        full = {f"{prefix} full {n}": (place, 2, 0) for n, place in enumerate(places)}
+        return full | {f"{prefix} bare {n}": (place, 0, 2) for n, place in enumerate(places)}
+
+    def town_tours(stations: dict) -> list[dict]:
+        tours = van_routes(open_stations(spark, stations), road_segments(spark, {}), Fleet(), 4000, 25)
+        return records(tours.where("id LIKE 'town%'"))
+
+    alone = town_tours(pairs("town", 10, 0))
+    assert len({stop["van_id"] for stop in alone}) == 1
+    assert all(stop["no_road"] == (stop["leg_m"] > 0) for stop in alone)
+    assert_same_rows(town_tours(pairs("town", 10, 0) | pairs("city", 45, 1_900_000)), alone)
+
+
+def test_drive_times_are_the_quickest_of_all_paths(spark, any_dir):
+    rules = {row["idtramo"]: row["direction"] for row in read_table(any_dir, "road_rules")}
+    segments = [row for row in entities("map_traffic", any_dir) if row["idtramo"] != 0]
+    expected = brute_force.drive_times(entities("map_stations", any_dir), segments, rules)
+    found = records(network.station_drive_times(spark, any_dir))
+    assert_same_rows(found, expected, tolerance=1e-4)
+    hindered = {s["idtramo"]: line_metres(s["line"]) * (s["estado"] >= 1) for s in segments}
+    assert any(row["via"] for row in found)
+    assert all(row["hindered_m"] == pytest.approx(sum(map(hindered.get, row["via"]))) for row in found)
+
+
+def test_a_one_way_street_forces_a_detour_far_beyond_the_first_radius(spark):
+    places = {"west": at(0), "east": at(900), "island": at(0, -1500), "field": at(-1500)}
+    segments = {
+        1: ([at(0), at(900)], 0),
+        2: ([at(900), at(900, 20_000)], 0),
+        3: ([at(0, 20_000), at(900, 20_000)], 1),
+        4: ([at(0, 20_000), at(0)], 0),
+        5: ([at(0, -1500), at(50, -1500)], 0),
+    }
+    rules = spark.createDataFrame([(1, "forward"), (3, "backward")], ["idtramo", "direction"])
+    stations = open_stations(spark, {name: (place, 1, 1) for name, place in places.items()})
+    found = drive_times(stations, RoadNetwork(road_segments(spark, segments), rules)).collect()
+    drives = {(row.from_id, row.to_id): (round(row.drive_s), row.via, row.no_road) for row in found}
+    assert drives["west", "east"] == (100, [1], False)
+    assert drives["east", "west"] == (4744, [2, 3, 4], False)
+    assert drives["west", "island"] == drives["west", "field"] == (750, [], True)
+
+
 def test_road_distances_are_the_shortest_ways_to_a_served_junction(spark, any_dir):
     segments = [row for row in entities("map_traffic", any_dir) if row["idtramo"] != 0]
     stations = entities("map_stations", any_dir)
