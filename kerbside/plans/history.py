@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.analytics import counters, feed_health, neighbours, register, roads, stations
+from kerbside.analytics import counters, feed_health, neighbours, register, roads, stations, trips
 from kerbside.dashboard.board import DEFAULT_SPAN, FIRST_EDITION, GAUGE_SPAN
 from kerbside.dashboard.layers import ALL_LAYERS, COUNTERS, MAP_SPAN, STATIONS, TRAFFIC
 from kerbside.functions.clock import utc_date
@@ -41,6 +41,21 @@ def station_hourly_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.hourly_flows(Catalog(spark, data_dir)[STATIONS.table])
 
 
+def trip_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's hourly changes in bikes, set against the trips that were recorded.
+
+    It shows the rentals that polls miss, and the bikes that came or went without a trip.
+    """
+    tables = Catalog(spark, data_dir)
+    return trips.reconcile_counts(tables["station_status"], tables["trips"])
+
+
+def trip_origin_destination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where riders go from each station, how long they take, and which flows are one-sided."""
+    tables = Catalog(spark, data_dir)
+    return trips.origin_destination(tables["trips"], tables["station_status"])
+
+
 def station_weekly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's usual number of bikes by weekday and hour.
 
