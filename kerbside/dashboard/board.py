@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
@@ -22,11 +23,16 @@ from kerbside.dashboard.panels import (
 )
 from kerbside.functions.clock import MINUTE, Span
 from kerbside.functions.geometry import Viewport
-from kerbside.operators.frames import stack, trailing
+from kerbside.operators.frames import between, stack
+from kerbside.session import materialize, run_together
 
 GAUGE_SPAN = Span(minutes=GAUGE_RANGE // MINUTE)
 DEFAULT_SPAN = Span(minutes=AVERAGE_RANGE // MINUTE)
 
+_PANEL_NAMES = ("{}_total", "{}_avg", "top_{}")
+# The panels beside the map, and the metric of each.
+_FIGURES = {name.format(metric): metric for metric in METRICS for name in _PANEL_NAMES}
+
 # Each panel's rows by panel name. All have `item` and `amount`, beside columns of their own.
 Panels = dict[str, DataFrame]
 
@@ -44,6 +50,10 @@ class Dashboard:
     map_layers: tuple[Layer, ...] = layers.VISIBLE_LAYERS
     latest_only: bool = True
 
+    def __post_init__(self) -> None:
+        if unknown := set(self.panel_spans) - {*_FIGURES, "map"}:
+            raise ValueError(f"no such panels: {sorted(unknown)}")
+
     def evaluate(
         self,
         tables: Tables,
@@ -58,20 +68,38 @@ class Dashboard:
         as_of = as_of or datetime.now(timezone.utc)
         names = {self.station_table, *(layer.table for layer in self.map_layers)}
         tables = _filtered({name: tables[name] for name in names}, where)
-
-        def stations_for(panel: str) -> DataFrame:
-            span = self.panel_spans.get(panel, self.span)
-            return trailing(tables[self.station_table], as_of, span)
+        parts = [
+            partial(self._figures, tables[self.station_table], as_of),
+            partial(self._map, tables, as_of, viewport),
+        ]
+        figures, drawn = run_together(tables[self.station_table].sparkSession, parts)
+        return figures | drawn
+
+    def figures_from(self, as_of: datetime) -> datetime:
+        """The earliest time that any panel but the map looks at."""
+        return min(self.panel_spans.get(panel, self.span).start(as_of) for panel in _FIGURES)
+
+    def _figures(self, stations: DataFrame, as_of: datetime) -> Panels:
+        """The six station panels, from one scan that sums each one's range by name."""
+        sums = []
+        for panel, metric in _FIGURES.items():
+            in_range = F.col("ts") >= self.panel_spans.get(panel, self.span).start(as_of)
+            value = F.when(in_range, F.col(metric))
+            sums += [F.sum(value).alias(panel), F.count(value).alias(f"{panel}_count")]
+        recent = between(stations, self.figures_from(as_of), as_of)
+        by_name = materialize(recent.groupBy("name").agg(*sums))
+
+        def sums_for(panel: str) -> DataFrame:
+            own = by_name.select("name", panel, f"{panel}_count")
+            return own.toDF("name", _FIGURES[panel], "observations")
 
         panels, whole = {}, F.lit("all")
         for metric in METRICS:
-            gauge, average, ranking = f"{metric}_total", f"{metric}_avg", f"top_{metric}"
-            panels[gauge] = _panel(gauges(stations_for(gauge), [metric]), whole, "total")
-            panels[average] = _panel(averages(stations_for(average), [metric]), whole, "mean_value")
-            panels[ranking] = _panel(top_names(stations_for(ranking), metric), "name", metric)
-        if unknown := set(self.panel_spans) - {*panels, "map"}:
-            raise ValueError(f"no such panels: {sorted(unknown)}")
-        return panels | self._map(tables, as_of, viewport)
+            gauge, average, ranking = (name.format(metric) for name in _PANEL_NAMES)
+            panels[gauge] = _panel(gauges(sums_for(gauge), [metric]), whole, "total")
+            panels[average] = _panel(averages(sums_for(average), [metric]), whole, "mean_value")
+            panels[ranking] = _panel(top_names(sums_for(ranking), metric), "name", metric)
+        return panels
 
     def _map(self, tables: Tables, as_of: datetime, viewport: Viewport | None) -> Panels:
         drawn = layer_features(
@@ -84,9 +112,9 @@ class Dashboard:
         )
         panels = {}
         for layer, rows in drawn.items():
-            rows = rows.select(layer.key, "seq", "ts", *layer.tooltip, "geometry")
+            rows = rows.select(layer.key, "seq", "ts", *layer.tooltip, "geometry", "coordinates")
             item = layer.key if self.latest_only else "seq"
-            panels[f"map_{layer.name}"] = _panel(rows, item, layer.metric)
+            panels[f"map_{layer.name}"] = _panel(layer.styled(rows), item, layer.metric)
         return panels
 
 

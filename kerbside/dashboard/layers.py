@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.clock import HOUR, Span, as_utc
 from kerbside.functions.geometry import Viewport, geojson
+from kerbside.functions.styling import TRAFFIC_COLOURS, Stops, band, share_of_range
 from kerbside.operators.frames import trailing
 from kerbside.operators.latest import current, newest
 from kerbside.session import run_together
@@ -26,7 +27,8 @@ MAP_SPAN = Span(months=7)
 class Layer:
     """A table on the map: its entity `key`, the `metric` that colours it and its tooltip.
 
-    `position` is the SQL expression of the point's or line's coordinates.
+    `position` is the SQL expression of the point's or line's coordinates, and `label` the column
+    that names an entity, by default its key. A layer without `colours` is shaded by its metric.
     """
 
     name: str
@@ -36,6 +38,8 @@ class Layer:
     tooltip: tuple[str, ...]
     position: str = "location"
     geometry_type: str = "Point"
+    label: str | None = None
+    colours: Stops | None = None
 
     def vertices(self) -> Column:
         """A row's [lon, lat] vertices; a point has one."""
@@ -54,6 +58,18 @@ class Layer:
             }
         )
 
+    def styled(self, drawn: DataFrame) -> DataFrame:
+        """Add each drawn row's `label`, and its `colour` or its `shade` among those rows."""
+        metric = F.col(self.metric)
+        colour, shade = F.lit(None).cast("string"), F.lit(None).cast("double")
+        if self.colours:
+            colour = band(metric, self.colours)
+        else:
+            extent = drawn.agg(F.array(F.min(metric), F.max(metric))).scalar()
+            shade = share_of_range(metric, extent[0], extent[1])
+        label = F.col(self.label or self.key)
+        return drawn.withColumns({"label": label, "colour": colour, "shade": shade})
+
     def readings(self, rows: DataFrame, *more: Column | str) -> DataFrame:
         """Rows in the shape that all layers share: entity, seq, ts, metric and any `more`."""
         entity = F.col(self.key).cast("string").alias("entity")
@@ -92,6 +108,7 @@ STATIONS = Layer(
     metric="free_bikes",
     tooltip=("name", "empty_slots", "free_bikes"),
     position="array(longitude, latitude)",
+    label="name",
 )
 TRAFFIC = Layer(
     "traffic",
@@ -101,6 +118,8 @@ TRAFFIC = Layer(
     tooltip=("denominacion", "estado", "modified"),
     position="location.coordinates",
     geometry_type="LineString",
+    label="denominacion",
+    colours=TRAFFIC_COLOURS,
 )
 COUNTERS = Layer(
     "counters",

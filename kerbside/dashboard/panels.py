@@ -2,6 +2,7 @@
 
 Every stored row counts, as it does on the live dashboard: repeats, successive polls, closed
 stations and negative counts. To count each station once, pass the rows through `current` first.
+Rows may also be partial sums, if a column `observations` says how many values each one adds up.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import POLL, ceil_time, floor_time, shift, time_steps
@@ -29,7 +30,7 @@ def gauges(stations: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
         record(
             metric=F.lit(metric),
             total=total(metric),
-            observations=F.count(metric),
+            observations=_observations(stations, metric),
             band=band(total(metric), GAUGE_BANDS[metric]),
         )
         for metric in metrics
@@ -39,12 +40,16 @@ def gauges(stations: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
 
 def averages(stations: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
     """Per metric, its mean per observation and that mean's place in the fixed range 0 to 100."""
+
+    def mean(metric: str) -> Column:
+        return F.try_divide(F.sum(F.col(metric).cast("double")), _observations(stations, metric))
+
     rows = [
         record(
             metric=F.lit(metric),
-            observations=F.count(metric),
-            mean_value=F.avg(metric),
-            fraction=share_of_range(F.avg(metric), 0, 100),
+            observations=_observations(stations, metric),
+            mean_value=mean(metric),
+            fraction=share_of_range(mean(metric), 0, 100),
         )
         for metric in metrics
     ]
@@ -95,3 +100,7 @@ def replay_refreshes(stations: DataFrame) -> DataFrame:
 
 def _by_name(stations: DataFrame) -> GroupedData:
     return stations.where(F.col("name").isNotNull()).groupBy("name")
+
+
+def _observations(stations: DataFrame, metric: str) -> Column:
+    return total("observations") if "observations" in stations.columns else F.count(metric)

@@ -10,11 +10,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.dashboard.layers import ALL_LAYERS, COUNTERS, STATIONS, TRAFFIC
+from kerbside.dashboard.layers import ALL_LAYERS, COUNTERS, STATIONS, TRAFFIC, VISIBLE_LAYERS
 from kerbside.operators.frames import stack
 from kerbside.sources.catalog import Catalog
 from kerbside.sources.warehouse import Warehouse
-from kerbside.streaming import delivery, monitors, panels, publishing, state
+from kerbside.streaming import dashboard, delivery, monitors, panels, publishing, state
 from kerbside.streaming.runner import finish_all
 
 
@@ -53,14 +53,25 @@ def stream_latest_state(
 ) -> DataFrame:
     """The newest row of every station, road segment, counter and rack.
 
-    It serves the map without a scan of the history. An older row that comes late is counted but
-    replaces nothing.
+    An older row that comes late is counted but replaces nothing.
     """
     tables, warehouse = Catalog(spark, data_dir), Warehouse(spark, root)
     streams = {layer: warehouse.follow(tables, layer.table, "latest_state") for layer in ALL_LAYERS}
     return state.start_latest_state(streams, warehouse, every).result()
 
 
+def stream_dashboard(
+    spark: SparkSession, data_dir: str, root: str | None = None, every: timedelta | None = None
+) -> DataFrame:
+    """The whole dashboard over all versions of its tables, as of the newest station row.
+
+    Map items come with geometry, tooltip and colour. A refresh reads no history.
+    """
+    patterns = {layer.name: f"{layer.table}*" for layer in VISIBLE_LAYERS}
+    tables, warehouse = Catalog(spark, data_dir), Warehouse(spark, root)
+    return dashboard.start_dashboard(tables, warehouse, patterns, every).result()
+
+
 def station_state_upsert(
     spark: SparkSession, data_dir: str, root: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
@@ -127,9 +138,9 @@ def stream_fan_out(
     spark: SparkSession, data_dir: str, root: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
     """The counter readings, stamped once and read back from both a table and a log."""
-    warehouse = Warehouse(spark, root)
-    readings = warehouse.follow(Catalog(spark, data_dir), COUNTERS.table, "fan_out")
-    sinks = delivery.start_fan_out(readings, warehouse, "stamped_counters", every).result()
+    warehouse, name = Warehouse(spark, root), "stamped_counters"
+    readings = warehouse.follow(Catalog(spark, data_dir), COUNTERS.table, f"fan-out-{name}")
+    sinks = delivery.start_fan_out(readings, warehouse, name, every).result()
     return COUNTERS.located(sinks).select(
         "sink", "seq", "stamp", "modified", "punto_medida", "intensidad", "angulo", "lon", "lat"
     )
@@ -142,6 +153,6 @@ def append_with_write_audit(
     tables, warehouse = Catalog(spark, data_dir), Warehouse(spark, root)
     jobs = {}
     for layer in ALL_LAYERS:
-        records = warehouse.follow(tables, layer.table, "audited_append")
+        records = warehouse.follow(tables, layer.table, f"append-{layer.table}")
         jobs[layer.table] = delivery.start_audited_append(records, warehouse, layer.table, every)
     return stack(finish_all(spark, jobs), "table_name")

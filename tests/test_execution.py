@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from kerbside.dashboard import panels
+from kerbside.dashboard.board import Dashboard, flatten
 from kerbside.feeds.builtin import FEED_TOPICS
 from kerbside.feeds.decoding import accepted
 from kerbside.functions.clock import Span
@@ -13,8 +14,9 @@ from kerbside.operators.frames import trailing
 from kerbside.plans.defaults import REPORT_TIME
 from kerbside.plans.definitions import sql_definition
 from kerbside.plans.registry import PLANS
-from kerbside.session import lookup, shared_folder
+from kerbside.session import lookup, materialize, shared_folder
 from kerbside.sources.catalog import Catalog
+from kerbside.sources.snapshots import listed_once, split_snapshots
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -34,6 +36,35 @@ def test_decoding_parses_once_in_the_jvm_without_a_shuffle(spark, small_data_dir
     assert plan.count("parseJson(concat(") == 1
 
 
+def test_snapshot_bodies_meet_no_python_and_shuffle_only_if_repeated(spark, small_data_dir, explain):
+    snapshots = Catalog(spark, small_data_dir)["station_snapshots"]
+    plan = explain(split_snapshots(listed_once(snapshots)))
+    assert not re.search("Python|Arrow|Pandas", plan)
+    assert plan.count("hashpartitioning") == 1
+    assert plan.index("Join type: LeftSemi") < plan.index("hashpartitioning")
+
+
+def test_lines_are_measured_without_a_shuffle(spark, small_data_dir, explain):
+    assert "hashpartitioning" not in explain(PLANS["reproject_lines"](spark, small_data_dir))
+
+
+def test_the_six_station_panels_share_one_scan(spark, small_data_dir, explain, monkeypatch):
+    plans = []
+
+    def explained(rows):
+        plans.append(explain(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr("kerbside.dashboard.board.materialize", explained)
+    shown = Dashboard(map_layers=()).evaluate(Catalog(spark, small_data_dir), REPORT_TIME)
+    assert len(shown) == 6
+    assert "".join([*plans, explain(flatten(shown))]).count("ReadSchema") == 1
+
+
+def test_flows_take_one_scan_however_hot_a_station(spark, small_data_dir, explain, tiny_slices):
+    assert explain(PLANS["station_hourly_flows"](spark, small_data_dir)).count("ReadSchema") == 1
+
+
 def test_a_trailing_range_prunes_partitions_row_groups_and_columns(
     spark, small_data_dir, warehouse, explain
 ):
