@@ -11,7 +11,7 @@ from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.dashboard.board import CITY_BOARD, FIRST_EDITION
+from kerbside.dashboard.board import CITY_BOARD, FIRST_EDITION, Dashboard
 from kerbside.dashboard.layers import ALL_LAYERS, MAP_SPAN
 from kerbside.feeds.builtin import FEED_TOPICS, STATIONS_SOURCE_TIME
 from kerbside.feeds.decoding import Feed, accepted
@@ -24,9 +24,11 @@ from kerbside.sources.catalog import Catalog
 from kerbside.sources.snapshots import STATION_ARRAY, scan_archived, scan_landed
 from kerbside.sources.topics import Topic
 from kerbside.sources.warehouse import Warehouse
+from kerbside.streaming.dashboard import REFRESH, start_dashboard
 from kerbside.streaming.delivery import start_console_tap
-from kerbside.streaming.ingest import ingest_feeds, start_replay
+from kerbside.streaming.ingest import ingest_feeds, start_line_ingest, start_replay
 from kerbside.streaming.publishing import start_snapshot_split
+from kerbside.streaming.runner import await_all
 
 FEEDS = {feed.name: feed for feed in (*FEED_TOPICS, STATIONS_SOURCE_TIME)}
 LAYERS = {layer.name: layer for layer in ALL_LAYERS}
@@ -52,14 +54,19 @@ def split(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Stream one or more feeds from their topics into their tables."""
+    """Stream one or more feeds from their topics, or folders of JSON lines, into their tables."""
     if args.table and len(args.feeds) > 1:
         raise SystemExit("--table needs a single feed")
-    subscriptions = {
-        replace(feed, table=args.table or feed.table): Topic(spark, path).subscribe(args.since)
-        for feed, path in args.feeds
-    }
-    ingest_feeds(subscriptions, Warehouse(spark, args.warehouse), args.every, args.log_records)
+    if args.json_lines and args.since:
+        raise SystemExit("bare lines have no time for --since to go by")
+    sources = {replace(feed, table=args.table or feed.table): path for feed, path in args.feeds}
+    options = Warehouse(spark, args.warehouse), args.every, args.log_records
+    if args.json_lines:
+        jobs = {feed.name: start_line_ingest(feed, sources[feed], *options) for feed in sources}
+        await_all(spark, jobs)
+    else:
+        topics = {feed: Topic(spark, path).subscribe(args.since) for feed, path in sources.items()}
+        ingest_feeds(topics, *options)
 
 
 def replay(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -72,27 +79,32 @@ def tap(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print a feed's decoded records as they arrive, without storing them."""
     feed, path = args.feed
     records = accepted(feed.decode(Topic(spark, path).subscribe(args.since)))
-    start_console_tap(records, new_workspace(spark), args.lines, args.every).awaitTermination()
+    start_console_tap(records, new_workspace(spark), args.every).awaitTermination()
 
 
 def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Evaluate the dashboard at one instant and deliver each panel on its own."""
-    board = FIRST_EDITION if args.first_edition else CITY_BOARD
-    own_layers = {layer.name: layer for layer in board.map_layers}
-    shown = own_layers if args.layers is None else args.layers
-    board = replace(
-        board,
-        span=args.span or board.span,
-        panel_spans={**board.panel_spans, **dict(args.panel_span)},
-        map_layers=tuple((LAYERS | own_layers)[name] for name in shown),
-    )
+    board = _board(FIRST_EDITION if args.first_edition else CITY_BOARD, args)
+    catalog, patterns = Catalog(spark, args.tables), dict(args.pattern)
+    names = {"stations": board.station_table} | {own.name: own.table for own in board.map_layers}
+    tables = {
+        table: catalog.family(patterns[layer]) if layer in patterns else catalog[table]
+        for layer, table in names.items()
+    }
     viewport = args.viewport and Viewport(*args.viewport)
-    panels = board.evaluate(Catalog(spark, args.tables), args.as_of, args.where, viewport)
-    for name, rows in panels.items():
+    for name, rows in board.evaluate(tables, args.as_of, args.where, viewport).items():
         print(name)
         _deliver(rows, args.output and f"{args.output}/{name}")
 
 
+def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep the dashboard's panels current in the warehouse, without rereading the history."""
+    tables, warehouse = Catalog(spark, args.tables), Warehouse(spark, args.warehouse)
+    every, board = None if args.once else args.every, _board(CITY_BOARD, args)
+    job = start_dashboard(tables, warehouse, dict(args.pattern), every, board)
+    _deliver(job.result(), args.output)
+
+
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild dates of the station table from archived snapshots."""
     snapshots, warehouse = _snapshots(spark, args), Warehouse(spark, args.warehouse)
@@ -129,6 +141,14 @@ def panel_span(text: str) -> tuple[str, Span]:
     return panel, span(length)
 
 
+def layer_pattern(text: str) -> tuple[str, str]:
+    """The tables that a layer reads as one, such as `stations=station_status*`."""
+    layer, pattern = text.split("=", 1)
+    if layer not in LAYERS:
+        raise argparse.ArgumentTypeError(f"the layers are {', '.join(LAYERS)}")
+    return layer, pattern
+
+
 def subscription(text: str) -> tuple[Feed, str]:
     """A feed and the folder of its topic, such as `traffic=/data/topics/traffic`."""
     name, path = text.split("=", 1)
@@ -156,6 +176,14 @@ def build_parser() -> argparse.ArgumentParser:
         option("--array-path", default=STATION_ARRAY, help="where a response holds its entities")
         option("--warehouse", required=True)
 
+    def add_board(option: Callable) -> None:
+        repeated = {"action": "append", "default": []}
+        option("tables", help="the folder that holds the tables")
+        option("--pattern", type=layer_pattern, help=layer_pattern.__doc__, **repeated)
+        option("--span", type=span, help=span.__doc__)
+        option("--panel-span", type=panel_span, help=panel_span.__doc__, **repeated)
+        option("--layers", nargs="*", choices=LAYERS, help="the map layers to show")
+
     pace = {"type": seconds, "help": "keep running at this pace instead of stopping when drained"}
     output = {"help": "a new folder for the result as Parquet; without it, a preview is printed"}
 
@@ -176,6 +204,7 @@ def build_parser() -> argparse.ArgumentParser:
     option = add(ingest)
     option("feeds", nargs="+", type=subscription, metavar="FEED=TOPIC")
     option("--warehouse", required=True)
+    option("--json-lines", action="store_true", help="read folders of bare JSON, one per line")
     option("--table", help="another table than the feed's own")
     option("--since", type=instant, help="skip messages that were received earlier")
     option("--log-records", action=argparse.BooleanOptionalAction, default=True)
@@ -190,16 +219,19 @@ def build_parser() -> argparse.ArgumentParser:
     option = add(tap)
     option("feed", type=subscription, metavar="FEED=TOPIC")
     option("--since", type=instant, help="skip messages that were received earlier")
-    option("--lines", type=int, default=20, help="how many records of each batch to print")
     option("--every", **pace)
 
+    option = add(refresh)
+    add_board(option)
+    option("--warehouse", required=True)
+    option("--every", type=seconds, default=REFRESH, help="the pace, by default 180 seconds")
+    option("--once", action="store_true", help="work off what is waiting and stop")
+    option("--output", **output)
+
     option = add(dashboard)
-    option("tables", help="the folder that holds the tables")
+    add_board(option)
     option("--as-of", type=instant, help="by default, now")
     option("--first-edition", action="store_true", help="one range, and all rows on the map")
-    option("--span", type=span, help=span.__doc__)
-    option("--panel-span", type=panel_span, action="append", default=[], help=panel_span.__doc__)
-    option("--layers", nargs="*", choices=LAYERS, help="the map layers to show")
     option("--where", help="a SQL condition for every panel")
     option("--viewport", nargs=4, type=float, metavar=("WEST", "SOUTH", "EAST", "NORTH"))
     option("--output", **output)
@@ -213,7 +245,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("table", metavar="TABLE")
     option("--warehouse", required=True)
     option("--keep-from", type=instant, help="by default, seven months ago")
-    option("--min-age", type=seconds, help="leave younger appends for streams that follow TABLE")
+    option("--min-age", type=seconds, help="also leave younger appends, for outside readers")
     return parser
 
 
@@ -233,6 +265,17 @@ def _plan_listing() -> str:
     return "\n".join(f"{name:32}{purpose}" for name, purpose in purposes.items())
 
 
+def _board(board: Dashboard, args: argparse.Namespace) -> Dashboard:
+    own_layers = {layer.name: layer for layer in board.map_layers}
+    shown = own_layers if args.layers is None else args.layers
+    return replace(
+        board,
+        span=args.span or board.span,
+        panel_spans={**board.panel_spans, **dict(args.panel_span)},
+        map_layers=tuple((LAYERS | own_layers)[name] for name in shown),
+    )
+
+
 def _snapshots(spark: SparkSession, args: argparse.Namespace, streaming: bool = False) -> DataFrame:
     return (scan_landed if args.landed else scan_archived)(spark, args.snapshots, streaming)
 

@@ -54,12 +54,13 @@ def start_audited_append(
 
 
 def start_console_tap(
-    records: DataFrame, checkpoint: str, lines: int = 20, every: timedelta | None = None
+    records: DataFrame, checkpoint: str, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Print the first `lines` records of each batch as JSON, to watch a feed at a glance."""
+    """Print every record as a line of JSON. Records are fetched one partition at a time."""
     text = F.to_json(F.struct("*"), {"ignoreNullFields": "false", "timeZone": "UTC"})
 
     def show(rows: DataFrame, batch: str) -> None:
-        rows.select(text.alias(f"batch {batch}")).show(lines, truncate=False)
+        for (line,) in rows.select(text).toLocalIterator():
+            print(line)
 
     return start_batches(records, checkpoint, show, every)

@@ -15,8 +15,10 @@ from kerbside.feeds.repair import repaired
 from kerbside.operators.frames import total, union_all
 from kerbside.session import cached, run_together, spread
 from kerbside.sources.dated import DatedTable
+from kerbside.sources.json_lines import number_lines, scan_lines
+from kerbside.sources.topics import MESSAGE_SCHEMA
 from kerbside.sources.warehouse import Warehouse
-from kerbside.streaming.runner import Job, await_all, start_batches
+from kerbside.streaming.runner import Job, await_all, batch_number, start_batches
 
 log = getLogger(__name__)
 
@@ -63,13 +65,33 @@ def start_ingest(
     """
     store = partial(store_batch, feed, warehouse, log_records=log_records)
     checkpoint = warehouse.checkpoint(f"ingest-{feed.name}-{feed.table}")
+    query = start_batches(subscription, checkpoint, store, every)
+    return Job(query, partial(_stored, feed, warehouse))
 
-    def read() -> DataFrame:
-        if warehouse.table(feed.table).is_empty():
-            return warehouse.table(feed.table, accepted(feed.decode(subscription)).schema).read()
-        return warehouse.catalog()[feed.table]
 
-    return Job(start_batches(subscription, checkpoint, store, every), read)
+def start_line_ingest(
+    feed: Feed,
+    folder: str,
+    warehouse: Warehouse,
+    every: timedelta | None = None,
+    log_records: bool = True,
+) -> Job:
+    """Ingest a folder of bare JSON lines, each numbered and stamped once, when it arrives."""
+
+    def store(lines: DataFrame, batch: str) -> None:
+        store_batch(feed, warehouse, number_lines(lines, batch_number(batch)), batch, log_records)
+
+    checkpoint = warehouse.checkpoint(f"lines-{feed.name}-{feed.table}")
+    query = start_batches(scan_lines(warehouse.spark, folder), checkpoint, store, every)
+    return Job(query, partial(_stored, feed, warehouse))
+
+
+def _stored(feed: Feed, warehouse: Warehouse) -> DataFrame:
+    """The feed's table, which has its columns even before its first row."""
+    if not warehouse.table(feed.table).is_empty():
+        return warehouse.catalog()[feed.table]
+    no_messages = warehouse.spark.createDataFrame([], MESSAGE_SCHEMA)
+    return warehouse.table(feed.table, accepted(feed.decode(no_messages)).schema).read()
 
 
 def ingest_feeds(

@@ -65,6 +65,11 @@ def start_batches(
     return writer.foreachBatch(labelled).start()
 
 
+def batch_number(batch: str) -> int:
+    """Which of its stream's batches a label stands for, from 0."""
+    return int(batch.rpartition("-")[2])
+
+
 def always_computing(write_once: Callable[[DataFrame, str], bool]) -> BatchWriter:
     """Adapt a sink that skips a batch it already has, and says so, to a stream with state.
 

@@ -1,26 +1,32 @@
 """Streams must end with the same tables whatever the arrival order, batching and failures."""
 
+import json
 import os
 import random
 import re
 from datetime import datetime, timedelta, timezone
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import StructType
 
 from kerbside.feeds import builtin
 from kerbside.feeds.custom import python_feed
 from kerbside.plans import ingestion, live
 from kerbside.plans.definitions import sql_definition
 from kerbside.plans.registry import PLANS
+from kerbside.session import run_together, using_settings
 from kerbside.sources.catalog import Catalog
+from kerbside.sources.dated import DatedTable
 from kerbside.sources.logs import RecordLog
-from kerbside.sources.maintenance import compact
+from kerbside.sources.maintenance import backfill, compact
+from kerbside.sources.stretches import StretchTable
 from kerbside.sources.topics import Topic, from_broker, to_broker
 from kerbside.streaming.delivery import start_console_tap
-from kerbside.streaming.ingest import ingest_feeds, start_ingest
+from kerbside.streaming.ingest import ingest_feeds, start_ingest, start_line_ingest
 from kerbside.streaming.panels import start_gauge_totals
 from kerbside.streaming.publishing import start_relay
 from kerbside.streaming.runner import JobsFailed
@@ -41,7 +47,10 @@ SOURCES = {
     "stream_fan_out": ["counter_readings"],
     "append_with_write_audit": STORED,
     "snapshot_split_publish": ["station_snapshots"],
+    "stream_dashboard": [*STORED[:3], "station_status_v1"],
 }
+FOLLOWERS = [name for name, tables in SOURCES.items() if tables[0] in STORED]
+MONITORS = ["stream_empty_station_alerts", "stream_silent_stations", "stream_congestion_sessions"]
 WAVES = 3
 
 
@@ -50,7 +59,7 @@ def waves(rows: list[dict]) -> list[list[dict]]:
     rng = random.Random(1)
     time = next(name for name in ("ts", "received_at", "fetched_at") if name in rows[0])
     found = [[] for _ in range(WAVES)]
-    for number, row in enumerate(sorted(rows, key=lambda row: row[time])):
+    for number, row in enumerate(sorted(rows, key=lambda row: row[time] or utc("1970-01-01"))):
         on_time = number * WAVES // len(rows)
         found[rng.randrange(WAVES) if rng.random() < 0.2 else on_time].append(row)
     return found
@@ -76,7 +85,7 @@ def run_in_waves(spark, plan, tables: dict[str, list[dict]], folder: Path):
     return result
 
 
-@pytest.mark.parametrize("name", SOURCES)
+@pytest.mark.parametrize("name", [name for name in SOURCES if name not in FOLLOWERS])
 def test_late_rows_restarts_and_replays_change_nothing(spark, awkward_dir, tmp_path, name):
     tables = {table: read_table(awkward_dir, table) for table in SOURCES[name]}
     result = run_in_waves(spark, PLANS[name], tables, tmp_path)
@@ -98,9 +107,7 @@ def test_interrupted_ingests_equal_an_unbroken_run(spark, awkward_dir, tmp_path,
     assert_same_rows(result, records(PLANS[name](spark, awkward_dir)))
 
 
-@pytest.mark.parametrize(
-    "name", ["stream_empty_station_alerts", "stream_silent_stations", "stream_congestion_sessions"]
-)
+@pytest.mark.parametrize("name", MONITORS)
 def test_monitors_are_right_after_every_single_row(spark, tmp_path, name):
     arrivals = [(0, 0), (40, 0), (3000, 5), (20, 3), (3010, 0), (-15, 0)]
     for seq, (minute, bikes) in enumerate(arrivals):
@@ -111,17 +118,135 @@ def test_monitors_are_right_after_every_single_row(spark, tmp_path, name):
         assert_same_rows(result, run_sql(sql_definition(name), tmp_path / "in"))
 
 
-def test_a_job_counts_rows_once_however_often_its_table_is_compacted(spark, awkward_dir, warehouse):
-    history = Catalog(spark, awkward_dir)["station_status"]
-    table, archive = warehouse.table("station_status"), warehouse.archive("station_status")
-    for number, wave in enumerate(waves(read_table(awkward_dir, "station_status"))):
-        table.append(spark.createDataFrame(wave, history.schema), f"wave-{number}")
-        compact(table, archive, utc("2020-01-01"), min_age=number * timedelta(hours=1))
-        result = live.stream_gauge_totals(spark, f"{warehouse.root}/tables", warehouse.root)
-        compact(table, archive, utc("2020-01-01"))
-    assert all(part.is_packed for part in table.parts())
+@pytest.mark.parametrize("name", FOLLOWERS)
+def test_late_rows_crashes_and_compactions_of_a_stopped_job_change_nothing(
+    spark, awkward_dir, warehouse, name
+):
+    tables, whole = Catalog(spark, awkward_dir), utc("1960-01-01")
+
+    def append_and_compact(table: str, wave: int) -> None:
+        rows = waves(read_table(awkward_dir, table))[wave]
+        arrived = spark.createDataFrame(pa.Table.from_pylist(rows), tables[table].schema)
+        warehouse.table(table).append(arrived.coalesce(1), f"wave-{wave}")
+        compact(warehouse.table(table), warehouse.archive(table), whole)
+
+    for wave in range(WAVES):
+        if wave == WAVES - 1:
+            forget_last_commits(Path(warehouse.root, "job"))
+        run_together(spark, [partial(append_and_compact, table, wave) for table in SOURCES[name]])
+        result = PLANS[name](spark, f"{warehouse.root}/tables", f"{warehouse.root}/job")
+    assert_same_rows(result, run_sql(sql_definition(name), awkward_dir))
+
+
+def test_upkeep_waits_for_a_follower_until_it_has_caught_up_or_is_retired(
+    spark, awkward_dir, warehouse
+):
+    tables, table = Catalog(spark, awkward_dir), warehouse.table("station_status")
+
+    def left_after_compaction() -> set[str]:
+        compact(table, warehouse.archive("station_status"), utc("1960-01-01"))
+        return {part.batch for part in table.parts() if not part.is_packed}
+
+    for half in (0, 1):
+        table.append(tables["station_status"].where(f"pmod(seq, 2) = {half}"), f"half-{half}")
+        assert left_after_compaction() == ({"half-1"} if half else set())
+        live.stream_gauge_totals(spark, f"{warehouse.root}/tables", warehouse.root)
+    assert not left_after_compaction()
+    result = live.stream_gauge_totals(spark, f"{warehouse.root}/tables", warehouse.root)
     assert_same_rows(result, run_sql(sql_definition("stream_gauge_totals"), awkward_dir))
 
+    with pytest.raises(RuntimeError, match="gauge_totals"):
+        backfill(tables["station_snapshots"], warehouse)
+    table.append(tables["station_status"].limit(1), "unread")
+    Path(warehouse.checkpoint("gauge_totals")).rename(f"{warehouse.root}/retired")
+    assert not left_after_compaction()
+
+
+@pytest.mark.parametrize("name", MONITORS)
+def test_an_on_time_batch_neither_reads_nor_rewrites_old_dates(spark, tmp_path, name):
+    def arrive(label: str, hours: range) -> None:
+        start = utc("2020-09-01")
+        rows = [
+            dict(seq=n, ts=start + timedelta(hours=n), id="a", free_bikes=n % 2, idtramo=1, estado=1)
+            for n in hours
+        ]
+        write_table(tmp_path / "in" / f"{SOURCES[name][0]}.parquet", label, rows)
+
+    def old_files() -> set[Path]:
+        return set((tmp_path / "out").glob("*/*/obs_date=2020-09-0*/*/*.parquet"))
+
+    arrive("history", range(0, 300, 7))
+    PLANS[name](spark, str(tmp_path / "in"), root=str(tmp_path / "out"))
+    contents = {file: file.read_bytes() for file in old_files()}
+    # Deliberately corrupted for the test, so that any read of an old date fails.
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    arrive("news", range(301, 303))
+    result = PLANS[name](spark, str(tmp_path / "in"), root=str(tmp_path / "out"))
+    assert contents and old_files() == set(contents)
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert_same_rows(result, run_sql(sql_definition(name), tmp_path / "in"))
+
+
+def test_a_stretch_table_folds_only_the_dates_that_fill_up(spark, tmp_path):
+    schema = StructType.fromDDL("id int, until timestamp")
+    table = StretchTable(spark, str(tmp_path), schema, ["id"], "until", fold_every=3)
+    old, recent = utc("2020-01-01"), utc("2020-09-30")
+    merges = [
+        ([(0, old), (1, None)], []),
+        ([(1, recent), (2, None)], [(1, None)]),
+        ([(2, recent), (3, None)], [(2, None)]),
+    ]
+    for number, changes in [*enumerate(merges), (2, merges[2])]:
+        upserts, deletes = (spark.createDataFrame(rows, schema) for rows in changes)
+        table.merge(upserts, f"merge-{number}", deletes)
+    ends = [old, recent, recent, None]
+    assert_same_rows(table.read(), [{"id": n, "until": end} for n, end in enumerate(ends)])
+    assert sorted(row.id for row in table.read(recent.date()).collect()) == [1, 2, 3]
+    assert [part.day for part in table.changes.parts() if part.is_packed] == [None]
+
+
+def test_bare_lines_keep_their_numbers_and_stamps_through_a_failure(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    def fail(*_):
+        raise OSError("the quarantine is unreachable")
+
+    def ingest():
+        return start_line_ingest(builtin.PARKING, str(tmp_path / "in"), warehouse).result()
+
+    messages = [row for row in awkward_messages.messages("parking") if row["payload"] is not None]
+    lines = [re.sub("[\r\n]", " ", row["payload"]) for row in messages]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.json").write_text("\n".join(["", *lines, "  "]))
+    began = datetime.now(timezone.utc).replace(microsecond=0)
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
+        broken.setattr(DatedTable, "append_packed", fail)
+        ingest()
+    failed = datetime.now(timezone.utc)
+    (tmp_path / "in" / "b.json").write_text("\n".join(lines))
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        stored = records(ingest())
+    refused = records(warehouse.quarantine("parking_status").read())
+
+    numbered = [
+        dict(seq=batch * 2**36 + place, received_at=began, payload=line)
+        for batch in (0, 1)
+        for place, line in enumerate((line for line in lines if line.strip(" ")), 1)
+    ]
+    valid, invalid = plain.sort_messages("parking", numbered)
+    assert_same_rows(stored, [{name: row[name] for name in ("seq", "id")} for row in valid])
+    assert_same_rows(refused, [{n: row[n] for n in ("seq", "reason", "payload")} for row in invalid])
+    stamps = {row["ts"] for row in stored if row["seq"] < 2**36}
+    stamps |= {row["received_at"].replace(microsecond=0) for row in refused if row["seq"] < 2**36}
+    assert len(stamps) == 1 and began <= stamps.pop() <= failed
+
+
+def test_a_mistyped_topic_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        Topic(spark, tmp_path / "staitons").subscribe()
+
 
 def test_a_file_that_lands_with_an_old_date_is_still_read(spark, warehouse, tmp_path):
     for seq, written in enumerate([utc("2020-10-01"), utc("2019-01-01")]):
@@ -199,6 +324,17 @@ def test_a_user_function_that_raises_or_misfits_only_loses_that_message(spark, w
     ]
 
 
+def test_records_that_would_be_stored_altered_are_refused_with_their_error(spark):
+    payloads = ['{"n": 3}', "{}", '{"n": 3.7}', '{"m": 3}', '{"tags": "ab"}', '{"n": 1e99}', "{"]
+    rows = [(seq, utc("2020-10-01"), payload) for seq, payload in enumerate(payloads)]
+    messages = spark.createDataFrame(rows, "seq long, received_at timestamp, payload string")
+    feed = python_feed("plain", "n bigint, tags array<string>", lambda text: [json.loads(text)])
+    decoded = records(feed.decode(messages).sort("seq"))
+    assert [row["reason"] for row in decoded] == [None] * 2 + ["transform_failed"] * 5
+    errors = [row["reason_detail"].partition("(")[0] for row in decoded[2:]]
+    assert errors == ["TypeError", "KeyError", "TypeError", "TypeError", "JSONDecodeError"]
+
+
 def test_a_paced_stream_keeps_running_and_can_drop_late_rows(spark, warehouse, tmp_path):
     def arrive(name, time):
         row = {"ts": utc(f"2020-09-30 {time}"), "empty_slots": 1500, "free_bikes": 1}
@@ -218,17 +354,29 @@ def test_a_paced_stream_keeps_running_and_can_drop_late_rows(spark, warehouse, t
     assert windows == {utc("2020-09-30 12:05:00"): "yellow", utc("2020-09-30 11:35:00"): "yellow"}
 
 
-def test_subscriptions_deliver_nothing_twice_when_run_again(spark, awkward_dir, tmp_path):
-    first = records(ingestion.topic_subscriptions(spark, awkward_dir, root=str(tmp_path)))
-    forget_last_commits(tmp_path)
-    assert_same_rows(ingestion.topic_subscriptions(spark, awkward_dir, root=str(tmp_path)), first)
+def test_subscriptions_take_new_input_and_deliver_nothing_twice(spark, awkward_dir, tmp_path):
+    topics = {name: read_table(awkward_dir, name) for name in builtin.FEED_TOPICS.values()}
+    result = run_in_waves(spark, ingestion.topic_subscriptions, topics, tmp_path)
+    assert_same_rows(result, run_sql(sql_definition("topic_subscriptions"), awkward_dir))
+
+
+def test_the_quarantine_takes_new_input_and_stores_nothing_twice(spark, awkward_dir, tmp_path):
+    topics = {name: read_table(awkward_dir, name) for name in builtin.FEED_TOPICS.values()}
+    result = run_in_waves(spark, ingestion.quarantine_replay, topics, tmp_path)
+    assert_same_rows(result, records(ingestion.quarantine_replay(spark, awkward_dir)))
+    accounts = ingestion.ingest_all_feeds(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert {row.feed: row.rejected for row in accounts.collect()} == {
+        feed.name: len(plain.sort_messages(feed.name, topics[name])[1])
+        for feed, name in builtin.FEED_TOPICS.items()
+    }
 
 
-def test_console_tap_prints_records_with_their_nulls(spark, tmp_path, capsys):
-    write_table(tmp_path / "racks", "all", [{"seq": 1, "id": None}, {"seq": 2, "id": "P2"}])
+def test_console_tap_prints_every_record_with_its_nulls(spark, tmp_path, capsys):
+    write_table(tmp_path / "racks", "all", [{"seq": n, "id": "P" if n else None} for n in range(570)])
     stream = Catalog(spark, tmp_path).stream("racks")
     start_console_tap(stream, str(tmp_path / "progress")).awaitTermination()
-    assert '{"seq":1,"id":null}' in capsys.readouterr().out
+    printed = capsys.readouterr().out.splitlines()
+    assert len(printed) == 570 and '{"seq":0,"id":null}' in printed
 
 
 def test_broker_records_become_messages(spark):
@@ -236,7 +384,7 @@ def test_broker_records_become_messages(spark):
         [(41, 2, utc("2020-10-01"), "{ç}".encode())],
         "offset long, partition int, timestamp timestamp, value binary",
     )
-    expected = {"seq": 41, "pos": 2, "received_at": utc("2020-10-01"), "payload": "{ç}"}
+    expected = {"seq": 41 * 2**16 + 2, "pos": 2, "received_at": utc("2020-10-01"), "payload": "{ç}"}
     assert records(from_broker(delivered)) == [expected]
 
 
