@@ -1,8 +1,8 @@
 """Token log-odds of toxic against clean text, learned from labelled documents.
 
-A token is known by three terms: the word and its first four and six bytes, through which forms that
-were never seen share the evidence of their stem. Log-odds are smoothed by a Dirichlet prior and
-tested against their standard error (Monroe, Colaresi and Quinn, 2008). All tokens without a
+A token is known by several terms: the word and its stems, the first four to eight of more bytes,
+through which forms that were never seen share evidence. Log-odds are smoothed by a Dirichlet prior
+and tested against their standard error (Monroe, Colaresi and Quinn, 2008). All tokens without a
 significant term are pooled, and score the slightly negative log-odds of that pool.
 """
 
@@ -26,7 +26,9 @@ from kerbside.llm.words import Bags, Words, slices
 FOLDS = 4
 SCAN_TYPE = "struct<n_tokens: long, segments: array<struct<start: long, end: long, score: double>>>"
 
-_STEM_BYTES = (4, 6)
+_STEM_BYTES = range(4, 9)
+# A word that comes again within this many tokens is an echo, and no new evidence.
+_ECHO_TOKENS = 3
 _COUNTS = [f"{kind}_{fold}" for fold in range(FOLDS) for kind in ("clean", "toxic")]
 _WEAKEST_BACKGROUND = -1e-3
 
@@ -55,10 +57,13 @@ class Lexicon:
         """Each text's number of tokens and its maximal segments, with character offsets."""
         words = Words(texts)
         scores = np.zeros(len(words.owner))
-        for terms in _terms(words):
-            token, term = self.index.find(terms >> 16)
-            scores[token] = np.maximum(scores[token], self.log_odds[term])
+        holder, terms = _terms(words)
+        found, term = self.index.find(terms >> 16)
+        np.maximum.at(scores, holder[found], self.log_odds[term])
         token = np.flatnonzero(scores)
+        for lag in range(1, _ECHO_TOKENS + 1):
+            before = np.maximum(token - lag, words.first[words.owner[token]])
+            token = token[(before == token) | (terms[before] != terms[token])]
         owner = words.owner[token]
         hits = zip(owner.tolist(), (token - words.first[owner]).tolist(), scores[token].tolist())
         found = [
@@ -76,12 +81,13 @@ class Lexicon:
         return as_structs(n_tokens=words.counts, segments=as_lists(segments, counts))
 
 
-def _terms(words: Words) -> list[np.ndarray]:
-    stems = [
-        scramble(words.leading_bytes(words.start, np.minimum(words.length, size)) | (size << 56))
-        for size in _STEM_BYTES
-    ]
-    return [words.hashes(), *stems]
+def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The token and the hash of every term. The words themselves come first, in order."""
+    holders, terms = [np.arange(len(words.owner))], [words.hashes()]
+    for size in _STEM_BYTES:
+        holders.append(longer := np.flatnonzero(words.length > size))
+        terms.append(scramble(~words.leading_bytes(words.start[longer], size)))
+    return np.concatenate(holders), np.concatenate(terms)
 
 
 def learn_lexicons(
@@ -109,13 +115,23 @@ def learn_lexicons(
     for number, view in enumerate(views):
         log_odds = table[f"log_odds_{number}"].fill_null(0.0).to_numpy()
         taken = log_odds > 0
-        chances = (1 + len(_STEM_BYTES)) * tokens[view].sum(axis=0) + 1
-        clean_share, toxic_share = seen[taken][:, view].sum(axis=(0, 1)) / chances
-        background = min(math.log1p(-toxic_share) - math.log1p(-clean_share), _WEAKEST_BACKGROUND)
+        held = seen[taken][:, view].sum(axis=1)
+        background = _background(log_odds[taken], held, tokens[view].sum(axis=0) + 1, settings.prior)
         lexicons.append(Lexicon(terms[taken], log_odds[taken], background))
     return lexicons[0], lexicons[1:]
 
 
+def _background(log_odds: np.ndarray, held: np.ndarray, tokens: np.ndarray, prior: float) -> float:
+    """The log-odds of a token without any of the terms, which clean and toxic texts `held`.
+
+    It is lowered where needed, so that the running total of clean text surely drifts downwards.
+    """
+    clean_share, toxic_share = held.sum(axis=0) / ((1 + len(_STEM_BYTES)) * tokens)
+    clean_gain = log_odds @ (held[:, 0] + prior) / tokens[0]
+    pooled = math.log1p(-toxic_share) - math.log1p(-clean_share)
+    return min(pooled, -2 * float(clean_gain), _WEAKEST_BACKGROUND)
+
+
 def _test(folds: list[int], tokens: np.ndarray, settings: LexiconSettings) -> tuple[Column, Column]:
     """A term's log-odds and z-score in the given folds; both are null unless it qualifies."""
     share = float((tokens[1] + 1) / (tokens.sum() + 2))
@@ -133,8 +149,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = []
         for texts, fold, toxic, weight in slices(*batch.columns):
             words = Words(texts)
-            terms = _terms(words)
-            bags = Bags.of(np.tile(words.owner, len(terms)), np.concatenate(terms))
+            holder, terms = _terms(words)
+            bags = Bags.of(words.owner[holder], terms)
             distinct, row = np.unique(bags.element, return_inverse=True)
             column = (2 * fold.to_numpy() + toxic.to_numpy())[bags.owner]
             counts = np.zeros((len(_COUNTS), len(distinct)), np.float32)

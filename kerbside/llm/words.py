@@ -97,7 +97,7 @@ class Words:
         self.counts = np.diff(self.first)
         self.owner = np.repeat(np.arange(len(texts)), self.counts)
 
-    def leading_bytes(self, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    def leading_bytes(self, start: np.ndarray, length: np.ndarray | int) -> np.ndarray:
         """The first eight bytes at most of each given stretch, as one number."""
         return self._eights[start] & _LOW_BYTES[np.minimum(length, 8)]
 

@@ -49,7 +49,7 @@ def test_new_texts_are_told_apart(spark, model):
 
 def test_every_passage_of_a_long_text_is_found_and_adds_evidence(spark, model):
     rng = random.Random(3)
-    first, second = "Grawlix ña jarns, quimps nittles", "quimps çe jarns grawlix JARNS"
+    first, second = "Grawlix ña jarns, quimps nittles", "quimps çe jarns grawlix NITTLES"
     head, middle = prose(rng, 30_000), prose(rng, 30_000)
     texts = [f"{head} {first}. {middle} {second}", f"{head} {first}. {middle}"]
     both, one = scored(spark, model, texts)
@@ -63,6 +63,11 @@ def test_unseen_forms_count_through_their_stem_and_copied_words_do_not(spark, mo
     assert inflected["score"] >= THRESHOLD and innocent["evidence"] == 0
 
 
+def test_a_word_that_is_only_echoed_counts_once(spark, model):
+    echoed, once = scored(spark, model, ["ba " + "jarns, " * 40, "ba jarns" + " de" * 39])
+    assert echoed["evidence"] == once["evidence"] > 0
+
+
 def test_odd_rows_are_scored_and_kept_with_all_their_columns(spark, model):
     docs = frame(spark, odd_documents() + numbered([" ".join(RUDE)]))
     scores = [row["score"] for row in records(model.score(docs))]
