@@ -17,19 +17,31 @@ from kerbside.operators.frames import total
 from kerbside.operators.graph import connected_components
 from kerbside.operators.latest import current, last_per_interval
 from kerbside.operators.ranking import top_per_group
-from kerbside.operators.spatial import SPOT, as_other, millimetres, pairs_within
-from kerbside.session import lookup, materialize
+from kerbside.operators.spatial import (
+    SPOT,
+    as_other,
+    halvings_until_sparse,
+    millimetres,
+    nearest_within,
+    pairs_within,
+    tile,
+)
+from kerbside.session import lookup, materialize, materialize_counting
+
+# With more stations than this in reach, a search for the nearest starts with a smaller radius.
+_DENSE = 250
 
 
 def nearest_with_bikes(stations: DataFrame, count: int = 3, within_m: float = 1000.0) -> DataFrame:
     """For each current station, the `count` nearest other open stations that have bikes."""
-    stations = materialize(stations.select("id", "status", "free_bikes", *SPOT))
+    stations, known = materialize_counting(stations.select("id", "status", "free_bikes", *SPOT))
     stocked = stations.where((F.col("status") == "OPEN") & (F.col("free_bikes") > 0))
     nearness = [millimetres(), "other_id"]
     # Ties go by id and a station only ever skips itself, so one spare per spot is enough.
     offers = top_per_group(stocked, SPOT, ["id"], count + 1)
-    pairs = pairs_within(stations.select(*SPOT).distinct(), as_other(offers), within_m)
-    shortlists = top_per_group(pairs, SPOT, nearness, count + 1)
+    halvings = halvings_until_sparse(stocked, 2 * within_m, 10, _DENSE) if known > _DENSE else 0
+    spots = stations.select(*SPOT).distinct()
+    shortlists = nearest_within(spots, as_other(offers), count + 1, within_m, halvings)
     others = stations.join(shortlists, SPOT).where(F.col("id") != F.col("other_id"))
     return top_per_group(others, ["id"], nearness, count).select(
         "id", "place", "other_id", "distance_m", "other_free_bikes"
@@ -61,18 +73,30 @@ def parking_nearby(stations: DataFrame, racks: DataFrame, within_m: float = 300.
 
 
 def walk_clusters(stations: DataFrame, walk_m: float = 400.0) -> DataFrame:
-    """Group current stations that a chain of short walks connects."""
-    stations = materialize(stations.select("id", "free_bikes", *SPOT))
-    spots = stations.groupBy(*SPOT).agg(F.min("id").alias("node"), F.count("*").alias("stations"))
-    pairs = materialize(pairs_within(spots, as_other(spots), walk_m))
-    reach = pairs.groupBy(*SPOT, "node").agg((F.sum("other_stations") - 1).alias("neighbours"))
-    links = pairs.where(F.col("node") <= F.col("other_node"))
-    components = connected_components(links.withColumnRenamed("other_node", "neighbour"))
-    members = stations.join(reach.join(components.toDF("node", "cluster_id"), "node"), SPOT)
-    sizes = members.groupBy("cluster_id").agg(
-        F.count("*").alias("cluster_size"), total("free_bikes").alias("cluster_free_bikes")
+    """Group current stations that a chain of short walks connects.
+
+    All stations in a cube of half a walk are within a walk of each other. Such cubes are the nodes
+    of the graph, which therefore has few edges per node however dense the stations are.
+    """
+    cube = F.array_join(tile("lon", "lat", walk_m / 2), ".").alias("node")
+    stations = materialize(stations.select("id", "free_bikes", *SPOT, cube))
+    spots = stations.groupBy(*SPOT, "node").agg(F.count("*").alias("stations"))
+    reach = pairs_within(spots, as_other(spots), walk_m).groupBy(*SPOT, "node")
+    reach = materialize(
+        reach.agg(
+            (F.sum("other_stations") - 1).alias("neighbours"),
+            F.collect_set("other_node").alias("cubes"),
+        )
+    )
+    links = reach.withColumn("neighbour", F.explode("cubes")).where("node <= neighbour")
+    components = connected_components(links.dropDuplicates(["node", "neighbour"]))
+    members = stations.join(reach.join(components, "node").drop("node"), SPOT)
+    clusters = members.groupBy("component").agg(
+        F.min("id").alias("cluster_id"),
+        F.count("*").alias("cluster_size"),
+        total("free_bikes").alias("cluster_free_bikes"),
     )
-    return members.join(sizes, "cluster_id").select(
+    return members.join(clusters, "component").select(
         "id", "cluster_id", "cluster_size", "cluster_free_bikes", "neighbours"
     )
 

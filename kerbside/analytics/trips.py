@@ -50,18 +50,18 @@ def origin_destination(trips: DataFrame, stations: DataFrame) -> DataFrame:
         named = places.toDF(f"{end}_id", f"{end}_lon", f"{end}_lat")
         routes = routes.join(named, f"{end}_id", "left")
     count = F.col("trip_count")
-    both_ways = Window.partitionBy(F.least(*_ROUTE), F.greatest(*_ROUTE))
+    opposite = F.sum(count).over(Window.partitionBy(F.least(*_ROUTE), F.greatest(*_ROUTE))) - count
     is_placed = F.col("start_lon").isNotNull() & F.col("end_lon").isNotNull()
     distance = great_circle_m("start_lon", "start_lat", "end_lon", "end_lat")
     return routes.select(
         *_ROUTE,
         count,
         (count / F.sum(count).over(Window.partitionBy("start_id"))).alias("share"),
-        (2 * count - F.sum(count).over(both_ways)).alias("net_trips"),
+        F.when(F.expr("start_id != end_id"), count - opposite).otherwise(0).alias("net_trips"),
         "median_seconds",
         (F.array_position("by_hour", F.array_max("by_hour")) - 1).cast("int").alias("peak_hour"),
         F.when(is_placed, distance).alias("distance_m"),
-    ).withColumn("net_trips", F.when(F.expr("start_id = end_id"), 0).otherwise(F.col("net_trips")))
+    )
 
 
 def reconcile_counts(
@@ -87,7 +87,8 @@ def reconcile_counts(
         union_all([steps, events])
         .withColumn("step", F.last("step", ignorenulls=True).over(ahead))
         .withColumn("step_end", step_end)
-        .groupBy("id", "step_end", floor_time(F.coalesce("step_end", "ts"), HOUR).alias("hour_start"))
+        .withColumn("hour_start", floor_time(F.coalesce("step_end", "ts"), HOUR))
+        .groupBy("id", "step_end", "hour_start")
         .agg(F.sum("change").alias("change"), *[total(n).alias(n) for n in ("rentals", "returns")])
     )
     rentals, returns, observed = F.col("rentals"), F.col("returns"), F.col("step_end").isNotNull()

@@ -22,7 +22,14 @@ from pyspark.sql import functions as F
 
 from kerbside.operators.frames import total, union_all
 from kerbside.operators.ranking import rank_all, top_per_group
-from kerbside.operators.spatial import SPOT, as_other, millimetres, pairs_within, tile
+from kerbside.operators.spatial import (
+    SPOT,
+    as_other,
+    halvings_until_sparse,
+    millimetres,
+    pairs_within,
+    tile,
+)
 from kerbside.operators.timeline import Timeline
 from kerbside.session import materialize, materialize_counting, portable
 
@@ -35,7 +42,7 @@ _SHIFTS = 4
 
 
 def match_nearest_first(
-    parties: DataFrame, reach_m: float, per_spot: int = 500, per_tile: int = 400
+    parties: DataFrame, reach_m: float, per_spot: int = 500, per_tile: int = 200
 ) -> DataFrame:
     """Move amounts from givers to takers in order of distance, then giver id, then taker id.
 
@@ -55,9 +62,10 @@ def match_nearest_first(
             moved, left = _match_on_the_spot(parties.join(crowds, SPOT))
             moves.append(moved)
             parties = materialize(parties.join(crowds, SPOT, "left_anti").unionByName(left))
-    halvings = _MOST_HALVINGS + 1
+    halvings, tile_m = _MOST_HALVINGS + 1, _REACHES_PER_TILE * reach_m
     while halvings:
-        halvings = _halvings(parties, reach_m, halvings - 1, per_tile) if count > per_tile else 0
+        most = halvings - 1 if count > per_tile else 0
+        halvings = halvings_until_sparse(parties, tile_m, most, per_tile) if most else 0
         moved = _match_band(parties, reach_m, halvings, per_spot)
         moves.append(moved)
         if halvings:
@@ -70,15 +78,6 @@ def match_nearest_first(
     )
 
 
-def _halvings(parties: DataFrame, reach_m: float, most: int, per_tile: int) -> int:
-    """How often the reach must be halved, up to `most` times, until no tile is crowded."""
-    sizes = [_REACHES_PER_TILE * reach_m / 2**halvings for halvings in range(most + 1)]
-    tiles = F.array(*[F.xxhash64(tile("lon", "lat", size)) for size in sizes])
-    spots = parties.select(*SPOT).distinct().select(F.posexplode(tiles).alias("halvings", "tile"))
-    crowded = spots.groupBy("halvings", "tile").count().where(F.col("count") > per_tile)
-    return min(crowded.agg(F.coalesce(F.max("halvings") + 1, F.lit(0))).first()[0], most)
-
-
 def _unsatisfied(parties: DataFrame, moved: DataFrame) -> DataFrame:
     """The parties that still have or lack something after the moves."""
     both_ends = F.stack(F.lit(2), "id", "amount", "other_id", -F.col("amount")).alias("id", "gave")

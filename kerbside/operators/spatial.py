@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.geodesy import (
@@ -20,8 +20,9 @@ from kerbside.functions.geodesy import (
     great_circle_m,
     line_edges,
 )
-from kerbside.operators.ranking import rank_all
-from kerbside.session import lookup, materialize_counting
+from kerbside.operators.frames import union_all
+from kerbside.operators.ranking import rank_all, top_per_group
+from kerbside.session import lookup, materialize, materialize_counting
 
 SPOT = ["lon", "lat"]
 _CELL = ["_x", "_y", "_z"]
@@ -41,17 +42,25 @@ def in_districts(rows: DataFrame, order: Sequence[str], max_rows: int) -> DataFr
     way that depends on its own rows alone.
     """
     rows, count = materialize_counting(rows.withColumn("district", F.array_join("tile", ".")))
-    if count > max_rows:
-        sizes = rows.groupBy("district").count()
-        crowded, count = materialize_counting(sizes.where(F.col("count") > max_rows))
-        if count:
-            ranked = rank_all(rows.join(crowded, "district", "left_semi"), ["district", *order])
-            firsts = ranked.groupBy("district").agg(F.min("place").alias("_first"))
-            piece = F.floor((F.col("place") - F.col("_first")) / max_rows)
-            cut = ranked.join(lookup(firsts), "district")
-            cut = cut.withColumn("district", F.concat_ws(".", "district", piece))
-            return rows.join(crowded, "district", "left_anti").unionByName(cut.select(*rows.columns))
-    return rows
+    if count <= max_rows:
+        return rows
+    sizes = rows.groupBy("district").count()
+    crowded, found = materialize_counting(sizes.where(F.col("count") > max_rows))
+    if not found:
+        return rows
+    ranked = rank_all(rows.join(crowded, "district", "left_semi"), ["district", *order])
+    firsts = lookup(ranked.groupBy("district").agg(F.min("place").alias("_first")))
+    piece = F.concat_ws(".", "district", F.floor((F.col("place") - F.col("_first")) / max_rows))
+    cut = ranked.join(firsts, "district").withColumn("district", piece).select(*rows.columns)
+    return rows.join(crowded, "district", "left_anti").unionByName(cut)
+
+
+def halvings_until_sparse(rows: DataFrame, size_m: float, most: int, per_tile: int) -> int:
+    """How often tiles must be halved, up to `most` times, until none has over `per_tile` spots."""
+    tiles = F.array(*[F.xxhash64(tile("lon", "lat", size_m / 2**n)) for n in range(most + 1)])
+    spots = rows.select(*SPOT).distinct().select(F.posexplode(tiles).alias("halvings", "tile"))
+    crowded = spots.groupBy("halvings", "tile").count().where(F.col("count") > per_tile)
+    return min(crowded.agg(F.coalesce(F.max("halvings") + 1, F.lit(0))).first()[0], most)
 
 
 def as_other(rows: DataFrame) -> DataFrame:
@@ -85,6 +94,28 @@ def pairs_within(points: DataFrame, others: DataFrame, radius_m: float) -> DataF
     )
 
 
+def nearest_within(
+    spots: DataFrame, others: DataFrame, count: int, radius_m: float, halvings: int = 0
+) -> DataFrame:
+    """For distinct (lon, lat) rows, the `count` nearest `others` in reach; ties go by `other_id`.
+
+    The search starts at a radius that is halved so often, and doubles it only for the spots that
+    have not yet found enough. In a dense city, few more pairs are then formed than are kept.
+    """
+    found = []
+    for narrower in range(halvings, -1, -1):
+        band_m = radius_m / 2**narrower
+        pairs = pairs_within(spots, others, band_m)
+        nearest = top_per_group(pairs, SPOT, [millimetres(), "other_id"], count)
+        if not narrower:
+            return union_all([*found, nearest]).drop("place")
+        # An inner band must not end among distances that tie.
+        nearest = nearest.where(millimetres() < math.floor(1000 * band_m))
+        enough = F.max("place").over(Window.partitionBy(*SPOT)) == count
+        found.append(materialize(nearest.withColumn("_done", enough).where("_done").drop("_done")))
+        spots = materialize(spots.join(found[-1], SPOT, "left_anti"))
+
+
 def lines_within(spots: DataFrame, lines: DataFrame, radius_m: float) -> DataFrame:
     """Join distinct (lon, lat) rows to the `vertices` lines in reach, adding `distance_m`.
 

@@ -124,9 +124,8 @@ def start_dashboard(
             raise FileNotFoundError(f"no table in {tables.root.path} matches {pattern!r}")
         family = {name: warehouse.follow(tables, name, "dashboard") for name in names}
         streams.append(_observations(layer, stack(family, "table_name")))
-    live = LiveBoard(warehouse, board)
-    query = start_batches(union_all(streams), warehouse.checkpoint("dashboard"), live.refresh, every)
-    return Job(query, live.read)
+    live, checkpoint = LiveBoard(warehouse, board), warehouse.checkpoint("dashboard")
+    return Job(start_batches(union_all(streams), checkpoint, live.refresh, every), live.read)
 
 
 def _observations(layer: Layer, rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbside.analytics.counters import stuck_episodes
-from kerbside.analytics.neighbours import correlations, shortages
+from kerbside.analytics.neighbours import correlations, nearest_with_bikes, shortages
 from kerbside.analytics.register import attribute_history
 from kerbside.analytics.stations import (
     availability,
@@ -17,7 +17,7 @@ from kerbside.analytics.stations import (
 )
 from kerbside.operators.timeline import SLICE_ROWS_SETTING
 from tests.compare import records, utc
-from tests.geometry import at
+from tests.geometry import at, metres, open_stations
 
 START = utc("2020-09-01")
 
@@ -103,7 +103,8 @@ def station_rows(spark, rows: list[tuple]):
         (name, seq, START + timedelta(minutes=minute), bikes, docks, "OPEN", *at(east_m))
         for seq, (name, east_m, minute, bikes, docks) in enumerate(rows)
     ]
-    return spark.createDataFrame(full, "id seq ts free_bikes empty_slots status longitude latitude".split())
+    columns = "id seq ts free_bikes empty_slots status longitude latitude"
+    return spark.createDataFrame(full, columns.split())
 
 
 def test_the_network_counts_each_station_once_for_a_quarter_of_an_hour(spark):
@@ -117,16 +118,28 @@ def test_the_network_counts_each_station_once_for_a_quarter_of_an_hour(spark):
 
 def test_a_counter_is_stuck_after_an_unbroken_hour_on_one_flow(spark):
     flows = {0: 7, 30: 7, 45: -1, 60: 7, 70: 8, 129: 8, 140: 9, 201: 9, 210: 0, 270: 0}
-    rows = [("c", minute, START + timedelta(minutes=minute), flow) for minute, flow in flows.items()]
+    rows = [("c", n, START + timedelta(minutes=n), flow) for n, flow in flows.items()]
     counters = spark.createDataFrame(rows, ["punto_medida", "seq", "ts", "intensidad"])
     (episode,) = records(stuck_episodes(counters))
     assert list(episode.values()) == ["c", START, START + timedelta(hours=1), 7, 3]
 
 
 def test_a_station_is_stranded_only_while_no_neighbour_within_a_walk_has_bikes(spark):
-    rows = [("a", 0, 0, 0, 5), ("near", 390, 0, 2, 3), ("near", 390, 10, 0, 5), ("far", -410, 0, 9, 0)]
+    rows = [("a", 0, 0, 0, 5), ("near", 390, 0, 2, 3), ("near", 390, 10, 0, 5)]
+    rows.append(("far", -410, 0, 9, 0))
     assert sorted(shortages(station_rows(spark, rows)).collect()) == [
         ("a", 4, 4, 2, 0.5),
         ("far", 4, 0, 0, 0.0),
         ("near", 6, 4, 4, 4 / 6),
     ]
+
+
+def test_the_nearest_stations_of_a_dense_centre_and_its_sparse_outskirts(spark):
+    rng, spreads = random.Random(4), [150] * 700 + [3000] * 60
+    places = {f"s{n}": at(rng.gauss(0, m), rng.gauss(0, m)) for n, m in enumerate(spreads)}
+    stations = open_stations(spark, {name: (place, 1, 1) for name, place in places.items()})
+    expected = set()
+    for name, place in places.items():
+        near = sorted((metres(place, own), other) for other, own in places.items())[1:4]
+        expected |= {(name, n, other) for n, (far, other) in enumerate(near, 1) if far <= 1000}
+    assert {row[:3] for row in nearest_with_bikes(stations).collect()} == expected

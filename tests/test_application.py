@@ -39,7 +39,7 @@ START = utc("2020-09-29 23:40:00")
 
 
 def poll(snapshot_id: int, minute: int, bikes: list[int]) -> dict:
-    stations = [GOOD["stations"] | {"id": f"s{n}", "free_bikes": own} for n, own in enumerate(bikes)]
+    stations = [GOOD["stations"] | {"id": f"s{n}", "free_bikes": b} for n, b in enumerate(bikes)]
     return {
         "snapshot_id": snapshot_id,
         "fetched_at": START + timedelta(minutes=minute),
@@ -50,7 +50,7 @@ def poll(snapshot_id: int, minute: int, bikes: list[int]) -> dict:
 
 @pytest.fixture(scope="module")
 def deployment(spark, tmp_path_factory):
-    """Two runs of split, ingest and the live jobs. All five stations run empty in the second poll."""
+    """Two runs of split, ingest and live jobs. All five stations run empty in the second poll."""
     folder, rng = tmp_path_factory.mktemp("deployment"), random.Random(1)
     warehouse = Warehouse(spark, folder / "warehouse")
     later = [poll(n, 5 * n * n, rng.choices([0, 0, 2, 7], k=5)) for n in range(2, 6)]

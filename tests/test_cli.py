@@ -1,11 +1,14 @@
 """The command line, from snapshots to panels."""
 
+import json
+
 import pytest
 
 from kerbside.cli import main
 from kerbside.plans import ingestion
 from kerbside.plans.definitions import sql_definition
 from kerbside.plans.registry import PLANS
+from tests.awkward_messages import GOOD
 from tests.compare import assert_same_rows, records, run_sql
 
 
@@ -48,6 +51,27 @@ def test_the_first_edition_delivers_its_panels_with_geometry(spark, awkward_dir,
     assert all(("geometry" in row) == row["panel"].startswith("map_") for row in delivered)
 
 
+def test_a_refresh_over_table_patterns_equals_the_dashboard_at_its_instant(
+    spark, awkward_dir, tmp_path
+):
+    options = [awkward_dir, "--pattern", "stations=station_status*", "--output"]
+    main(["refresh", *options, f"{tmp_path}/live", "--warehouse", f"{tmp_path}/own", "--once"])
+    refreshed = records(spark.read.parquet(f"{tmp_path}/live"))
+    main(["dashboard", *options, f"{tmp_path}/fixed", "--as-of", refreshed[0]["as_of"].isoformat()])
+    shown = ["panel", "item", "amount", "band", "label", "colour", "shade", "coordinates"]
+    delivered = delivered_panels(spark, tmp_path / "fixed")
+    assert_same_rows(refreshed, [{name: row.get(name) for name in shown} for row in delivered])
+
+
+def test_bare_lines_are_ingested_into_a_table_of_choice(spark, tmp_path):
+    (tmp_path / "lines").mkdir()
+    (tmp_path / "lines" / "racks.json").write_text(f"{json.dumps(GOOD['parking'])}\r\n" * 3)
+    options = ["--json-lines", "--table", "racks", "--warehouse", f"{tmp_path}/own"]
+    main(["ingest", f"parking={tmp_path}/lines", *options])
+    stored = spark.read.parquet(f"{tmp_path}/own/tables/racks")
+    assert sorted(row.seq for row in stored.collect()) == [1, 2, 3]
+
+
 def test_a_plan_runs_on_a_backfilled_table(spark, small_data_dir, tmp_path):
     snapshots = f"{small_data_dir}/station_snapshots.parquet"
     main(["backfill", snapshots, "--last", "2020-10-02", "--warehouse", str(tmp_path)])

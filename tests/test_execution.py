@@ -36,7 +36,7 @@ def test_decoding_parses_once_in_the_jvm_without_a_shuffle(spark, small_data_dir
     assert plan.count("parseJson(concat(") == 1
 
 
-def test_snapshot_bodies_meet_no_python_and_shuffle_only_if_repeated(spark, small_data_dir, explain):
+def test_bodies_meet_no_python_and_shuffle_only_if_repeated(spark, small_data_dir, explain):
     snapshots = Catalog(spark, small_data_dir)["station_snapshots"]
     plan = explain(split_snapshots(listed_once(snapshots)))
     assert not re.search("Python|Arrow|Pandas", plan)

@@ -220,7 +220,7 @@ def test_a_dense_city_is_matched_in_bands_and_no_task_holds_most_of_its_pairs(sp
         return pairs
 
     monkeypatch.setattr("kerbside.operators.matching.pairs_within", counted_pairs)
-    moved = match_nearest_first(spark.createDataFrame(parties, PARTY), 2000.0)
+    moved = match_nearest_first(spark.createDataFrame(parties, PARTY), 2000.0, per_spot=600)
     assert_same_rows(moved, brute_force.greedy_moves(parties, 2000.0))
     assert max(walks) < sum(walks) / 3 and sum(walks) < 10 * len(parties)
 

@@ -165,11 +165,8 @@ def test_upkeep_waits_for_a_follower_until_it_has_caught_up_or_is_retired(
 @pytest.mark.parametrize("name", MONITORS)
 def test_an_on_time_batch_neither_reads_nor_rewrites_old_dates(spark, tmp_path, name):
     def arrive(label: str, hours: range) -> None:
-        start = utc("2020-09-01")
-        rows = [
-            dict(seq=n, ts=start + timedelta(hours=n), id="a", free_bikes=n % 2, idtramo=1, estado=1)
-            for n in hours
-        ]
+        start, entity = utc("2020-09-01"), dict(id="a", idtramo=1, estado=1)
+        rows = [dict(entity, seq=n, ts=start + timedelta(hours=n), free_bikes=n % 2) for n in hours]
         write_table(tmp_path / "in" / f"{SOURCES[name][0]}.parquet", label, rows)
 
     def old_files() -> set[Path]:
@@ -237,7 +234,7 @@ def test_bare_lines_keep_their_numbers_and_stamps_through_a_failure(
     ]
     valid, invalid = plain.sort_messages("parking", numbered)
     assert_same_rows(stored, [{name: row[name] for name in ("seq", "id")} for row in valid])
-    assert_same_rows(refused, [{n: row[n] for n in ("seq", "reason", "payload")} for row in invalid])
+    assert_same_rows(refused, [{n: x[n] for n in ("seq", "reason", "payload")} for x in invalid])
     stamps = {row["ts"] for row in stored if row["seq"] < 2**36}
     stamps |= {row["received_at"].replace(microsecond=0) for row in refused if row["seq"] < 2**36}
     assert len(stamps) == 1 and began <= stamps.pop() <= failed
@@ -372,7 +369,8 @@ def test_the_quarantine_takes_new_input_and_stores_nothing_twice(spark, awkward_
 
 
 def test_console_tap_prints_every_record_with_its_nulls(spark, tmp_path, capsys):
-    write_table(tmp_path / "racks", "all", [{"seq": n, "id": "P" if n else None} for n in range(570)])
+    racks = [{"seq": n, "id": f"P{n}" if n else None} for n in range(570)]
+    write_table(tmp_path / "racks", "all", racks)
     stream = Catalog(spark, tmp_path).stream("racks")
     start_console_tap(stream, str(tmp_path / "progress")).awaitTermination()
     printed = capsys.readouterr().out.splitlines()
