@@ -23,6 +23,7 @@ from kerbside.operators.spatial import SPOT, as_other, in_districts, pairs_withi
 from kerbside.session import materialize, materialize_counting, portable
 
 _ORIGINS_PER_DISTRICT = 100
+_PATH_COLUMNS = {"road_s": "double", "slow_m": "double", "via": "array<long>"}
 
 
 @dataclass(frozen=True)
@@ -191,7 +192,7 @@ def drive_times(stations: DataFrame, network: RoadNetwork, reach_m: float = 2000
     paths = network.solve(
         in_districts(origins, SPOT, _ORIGINS_PER_DISTRICT).drop("spot", "tile"),
         _paths_from,
-        dict.fromkeys(ends, "string") | {"road_s": "double", "slow_m": "double", "via": "array<long>"},
+        dict.fromkeys(ends, "string") | _PATH_COLUMNS,
         radius_m=3 * reach_m,
     )
     is_apart = (F.col("lon") != F.col("other_lon")) | (F.col("lat") != F.col("other_lat"))

@@ -6,8 +6,9 @@ need. A task then builds that district's tours, always driving to the quickest s
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -22,7 +23,7 @@ from kerbside.planning.driving import Drive, RoadMap, RoadNetwork, Speeds
 from kerbside.planning.rebalancing import moves
 from kerbside.session import materialize, portable
 
-_TOUR_COLUMNS = {
+TOUR_COLUMNS = {
     "van_id": "string",
     "stop_no": "int",
     "id": "string",
@@ -63,43 +64,58 @@ def van_routes(
     Where no road leads there, the leg is a straight line and has `no_road`.
     """
     stations = materialize(stations.select("id", "status", "free_bikes", "empty_slots", *SPOT))
-    places, network = stations.select("id", *SPOT), RoadNetwork(segments, rules, fleet.speeds)
-    planned = moves(stations).join(places.withColumnRenamed("id", "from_id"), "from_id")
-    # Whole moves are assigned, so each district balances.
-    planned = planned.withColumn("tile", tile("lon", "lat", district_m))
+    network = RoadNetwork(segments, rules, fleet.speeds)
+    planned = placed_moves(stations).withColumn("tile", tile("lon", "lat", district_m))
+    planned = in_districts(planned, ["lon", "from_id", "to_id"], moves_per_district)
+    stops = materialize(reachable(stops_of(planned, stations), network))
+    return network.solve(stops, partial(_tours, fleet), TOUR_COLUMNS, radius_m=2 * district_m)
+
+
+def placed_moves(stations: DataFrame) -> DataFrame:
+    """The planned moves, each at the position where its bikes are collected."""
+    return moves(stations).join(stations.select(F.col("id").alias("from_id"), *SPOT), "from_id")
+
+
+def stops_of(planned: DataFrame, stations: DataFrame) -> DataFrame:
+    """Each station's `surplus` in each `district`. Districts hold whole moves, so each balances."""
     both_ends = F.stack(F.lit(2), "from_id", "bikes", "to_id", -F.col("bikes")).alias("id", "bikes")
-    stops = materialize(
-        in_districts(planned, ["lon", "from_id", "to_id"], moves_per_district)
-        .select("district", both_ends)
-        .groupBy("district", "id")
-        .agg(F.sum("bikes").alias("surplus"))
-        .join(network.with_access(places), "id")
-        .withColumn("position", F.array(*cartesian_m("lon", "lat")))
-    )
-    return network.solve(stops, partial(_tours, fleet), _TOUR_COLUMNS, radius_m=2 * district_m)
+    stops = planned.select("district", both_ends).groupBy("district", "id")
+    return stops.agg(F.sum("bikes").alias("surplus")).join(stations.select("id", *SPOT), "id")
+
+
+def reachable(places: DataFrame, network: RoadNetwork) -> DataFrame:
+    """Add what a tour needs to drive to each place, by road or in a straight line."""
+    return network.with_access(places).withColumn("position", F.array(*cartesian_m("lon", "lat")))
 
 
 @portable
+def tour(
+    start: Any, stops: Mapping[str, Any], surplus: dict[str, int], roads: RoadMap, fleet: Fleet
+) -> Iterator[tuple]:
+    """The stops of one van that leaves `start` empty; it takes what it moves off `surplus`."""
+    stop, load, clock = start, 0, 0.0
+    for number in itertools.count(1):
+        collects = load < fleet.capacity and (number == 1 or clock < fleet.collecting_seconds)
+        due = [stops[name] for name, n in surplus.items() if (collects if n > 0 else n and load)]
+        if not due:
+            return
+        stop, leg, no_road = _next_stop(stop, due, roads, fleet.speeds.off_road)
+        change = max(min(surplus[stop.id], fleet.capacity - load), -load)
+        surplus[stop.id] -= change
+        load, clock = load + change, clock + leg.seconds
+        work = stop.id, "collect" if change > 0 else "deliver", abs(change), load
+        yield number, *work, clock, leg.metres, leg.hindered_m, list(leg.via), no_road
+        clock += fleet.seconds_per_stop + fleet.seconds_per_bike * abs(change)
+
+
 def _tours(fleet: Fleet, district: pd.DataFrame, roads: RoadMap) -> Iterator[tuple]:
     """The stops of van after van, until the district's stations have nothing left to move."""
     stops = {stop.id: stop for stop in district.sort_values("id").itertuples()}
-    surplus, vans = {name: stop.surplus for name, stop in stops.items()}, 0
-    while any(surplus.values()):
-        vans, number, load, clock = vans + 1, 0, 0, 0.0
-        stop, leg, no_road = stops[max(surplus, key=surplus.get)], Drive(), False
-        while True:
-            change = max(min(surplus[stop.id], fleet.capacity - load), -load)
-            surplus[stop.id] -= change
-            number, load, clock = number + 1, load + change, clock + leg.seconds
-            work = stop.id, "collect" if change > 0 else "deliver", abs(change), load
-            drive = clock, leg.metres, leg.hindered_m, list(leg.via), no_road
-            yield f"{stop.district}/{vans}", number, *work, *drive
-            clock += fleet.seconds_per_stop + fleet.seconds_per_bike * abs(change)
-            collects = load < fleet.capacity and clock < fleet.collecting_seconds
-            due = [stops[name] for name, n in surplus.items() if (collects if n > 0 else n and load)]
-            if not due:
-                break
-            stop, leg, no_road = _next_stop(stop, due, roads, fleet.speeds.off_road)
+    surplus = {name: stop.surplus for name, stop in stops.items()}
+    for van in itertools.takewhile(lambda _: any(surplus.values()), itertools.count(1)):
+        fullest = stops[max(surplus, key=surplus.get)]
+        for stop in tour(fullest, stops, surplus, roads, fleet):
+            yield f"{fullest.district}/{van}", *stop
 
 
 def _next_stop(here: Any, due: list, roads: RoadMap, speed: float) -> tuple[Any, Drive, bool]:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbside.analytics import neighbours, roads
 from kerbside.dashboard.board import DEFAULT_SPAN
 from kerbside.dashboard.layers import COUNTERS, PARKING, STATIONS, TRAFFIC, Layer, layer_features
-from kerbside.planning import capacity, driving, rebalancing, routes
+from kerbside.planning import capacity, driving, rebalancing, routes, shifts
 from kerbside.plans.defaults import REPORT_TIME
 from kerbside.sources.catalog import Catalog
 
@@ -111,6 +111,19 @@ def rebalancing_van_routes(
     return routes.van_routes(stations, segments, rules=_road_rules(spark, data_dir))
 
 
+def rebalancing_shift_plan(
+    spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME
+) -> DataFrame:
+    """Tours for the vans that are on duty, from their depots and within their own capacity.
+
+    Rows without a van say what the fleet cannot get to before its shifts end.
+    """
+    tables, stations = Catalog(spark, data_dir), _reporting_stations(spark, data_dir, as_of)
+    (segments,) = _on_map(spark, data_dir, as_of, TRAFFIC)
+    network = driving.RoadNetwork(segments, _road_rules(spark, data_dir), routes.Fleet().speeds)
+    return shifts.shift_plan(stations, network, tables["vans"], tables["depots"], as_of)
+
+
 def station_drive_times(
     spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME
 ) -> DataFrame:
@@ -119,7 +132,8 @@ def station_drive_times(
     It follows the present traffic and the one-way rules, however far that leads round.
     """
     stations, segments = _on_map(spark, data_dir, as_of, STATIONS, TRAFFIC)
-    return driving.drive_times(stations, driving.RoadNetwork(segments, _road_rules(spark, data_dir)))
+    network = driving.RoadNetwork(segments, _road_rules(spark, data_dir))
+    return driving.drive_times(stations, network)
 
 
 def station_opening_stock(spark: SparkSession, data_dir: str) -> DataFrame:

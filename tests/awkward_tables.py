@@ -139,4 +139,19 @@ def operator_records(rng: random.Random, ids: list, segments: list[int]) -> dict
         trips += [trip] * rng.choice([1, 1, 1, 2])
     directions = ["both", "forward", "backward", "Forward", "", None]
     rules = [{"idtramo": n, "direction": rng.choice(directions)} for n in [*segments[5:], 1000]]
-    return {"trips": trips, "road_rules": rules}
+    depots = [
+        {"depot_id": number, "longitude": lon, "latitude": lat}
+        for number, (lon, lat) in enumerate(TOWNS[:3])
+    ]
+    # Depot, capacity and the hours from noon at which the shift starts and ends.
+    crews = [(0, 8, -4, 4), (0, 24, 0, 8), (1, 12, -7, 1), (2, 12, -8, 0), (2, 12, 1, 9)]
+    crews += [(None, 12, -1, 7), (9, 12, -1, 7), (0, 0, -1, 7), (0, None, -1, 7)]
+    vans = [
+        {"van_id": number, "depot_id": depot, "capacity": capacity}
+        | {
+            f"shift_{edge}": utc("2020-09-30 12:00:00") + timedelta(hours=offset)
+            for edge, offset in zip(("start", "end"), hours)
+        }
+        for number, (depot, capacity, *hours) in enumerate(crews)
+    ]
+    return {"trips": trips, "road_rules": rules, "depots": depots, "vans": vans}

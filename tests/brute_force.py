@@ -81,8 +81,9 @@ def drive_times(stations: list[dict], segments: list[dict], rules: dict) -> list
                     best[end], improved = cost, True
         for target in (station for station in stations if station is not origin):
             (in_m, sink), apart = access[spot(target)], metres(spot(origin), spot(target))
-            drive = {"drive_s": apart / 2, "hindered_m": 0.0, "no_road": spot(origin) != spot(target)}
-            if drive["no_road"] and max(out_m, in_m) <= 500 and sink in best:
+            differ = spot(origin) != spot(target)
+            drive = {"drive_s": apart / 2, "hindered_m": 0.0, "no_road": differ}
+            if differ and max(out_m, in_m) <= 500 and sink in best:
                 seconds = (out_m + in_m) / 2 + best[sink][0]
                 drive = {"drive_s": seconds, "hindered_m": best[sink][1], "no_road": False}
             if apart <= 2000:

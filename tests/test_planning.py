@@ -93,6 +93,22 @@ def test_small_vans_and_crowded_districts_still_move_everything(spark):
     assert len({stop["van_id"] for stop in stops}) > 3
 
 
+def test_vans_on_duty_and_the_rest_add_up_to_the_planned_moves(spark, any_dir):
+    rows, noon = records(network.rebalancing_shift_plan(spark, any_dir)), utc("2020-09-30 12:00:00")
+    left = Counter()
+    for move in planned_moves(any_dir):
+        left.update({move["id"]: move["amount"], move["other_id"]: -move["amount"]})
+    for van in read_table(any_dir, "vans"):
+        if stops := [row for row in rows if row["van_id"] == van["van_id"]]:
+            left.subtract(net_change(stops, van["capacity"]))
+            collected = max(stop["arrive_seconds"] for stop in stops if stop["action"] == "collect")
+            assert van["shift_start"] <= noon < van["shift_end"] - timedelta(seconds=collected)
+    sign = {"collect": 1, "deliver": -1}
+    undone = {row["id"]: sign[row["action"]] * row["bikes"] for row in rows if not row["stop_no"]}
+    assert undone == {name: bikes for name, bikes in left.items() if bikes}
+    assert len(undone) < len(rows)
+
+
 def test_the_middle_of_a_long_hindered_road_is_not_lost(spark):
     stations = open_stations(spark, {"full": (at(0), 10, 0), "bare": (at(1900), 0, 10)})
     segments = {n + 1: ([at(100 * n), at(100 * n + 100)], 2) for n in range(19)}
@@ -109,7 +125,8 @@ def test_a_towns_tours_do_not_depend_on_a_distant_city(spark):
         return full | {f"{prefix} bare {n}": (place, 0, 2) for n, place in enumerate(places)}
 
     def town_tours(stations: dict) -> list[dict]:
-        tours = van_routes(open_stations(spark, stations), road_segments(spark, {}), Fleet(), 4000, 25)
+        no_roads = road_segments(spark, {})
+        tours = van_routes(open_stations(spark, stations), no_roads, moves_per_district=25)
         return records(tours.where("id LIKE 'town%'"))
 
     alone = town_tours(pairs("town", 10, 0))
@@ -126,7 +143,8 @@ def test_drive_times_are_the_quickest_of_all_paths(spark, any_dir):
     assert_same_rows(found, expected, tolerance=1e-4)
     hindered = {s["idtramo"]: line_metres(s["line"]) * (s["estado"] >= 1) for s in segments}
     assert any(row["via"] for row in found)
-    assert all(row["hindered_m"] == pytest.approx(sum(map(hindered.get, row["via"]))) for row in found)
+    along_via = [sum(map(hindered.get, row["via"])) for row in found]
+    assert [row["hindered_m"] for row in found] == pytest.approx(along_via)
 
 
 def test_a_one_way_street_forces_a_detour_far_beyond_the_first_radius(spark):
