@@ -77,8 +77,8 @@ def _first_points(bags: Bags, horizon: np.ndarray) -> tuple[np.ndarray, ...]:
         entry, below, span, time = entry[wide], below[wide], span[wide] // 2, time[wide]
         draw, lower, upper = scramble(seed[wide] + np.arange(1, 4, dtype=np.uint64)[:, None])
         # One half inherits the point. The other has had none until then, and starts afresh.
-        later, upper_inherits = time + _waiting_time(draw) / span, (draw & 1) == 1
-        time = np.append(np.where(upper_inherits, later, time), np.where(upper_inherits, time, later))
+        later, goes_up = time + _waiting_time(draw) / span, (draw & 1) == 1
+        time = np.append(np.where(goes_up, later, time), np.where(goes_up, time, later))
         entry, seed = np.tile(entry, 2), np.append(lower, upper)
         below, span = np.append(below, below + span), np.tile(span, 2)
     return tuple(np.concatenate(field) for field in zip(*levels))
@@ -87,7 +87,7 @@ def _first_points(bags: Bags, horizon: np.ndarray) -> tuple[np.ndarray, ...]:
 def _record_points(
     earliest: np.ndarray, owner: np.ndarray, seed: np.ndarray, time: np.ndarray, horizon: np.ndarray
 ) -> None:
-    """Run the processes up to the horizon, in ever longer strides, and keep each slot's first point."""
+    """Run the processes to the horizon in ever longer strides, keeping each slot's first point."""
     size = earliest.shape[1]
 
     def record(owner: np.ndarray, bits: np.ndarray, time: np.ndarray) -> None:

@@ -51,14 +51,15 @@ class Lexicon:
     """The log-odds of toxic terms, and the `background` score of every other token."""
 
     def __init__(self, terms: np.ndarray, log_odds: np.ndarray, background: float):
-        self.index, self.log_odds, self.background = HashIndex(terms), log_odds, background
+        self.terms, self.log_odds, self.background = terms, log_odds, background
+        self._index = HashIndex(terms)
 
     def scan(self, texts: pa.Array) -> pa.StructArray:
         """Each text's number of tokens and its maximal segments, with character offsets."""
         words = Words(texts)
         scores = np.zeros(len(words.owner))
         holder, terms = _terms(words)
-        found, term = self.index.find(terms >> 16)
+        found, term = self._index.find(terms >> 16)
         np.maximum.at(scores, holder[found], self.log_odds[term])
         token = np.flatnonzero(scores)
         for lag in range(1, _ECHO_TOKENS + 1):
@@ -115,8 +116,8 @@ def learn_lexicons(
     for number, view in enumerate(views):
         log_odds = table[f"log_odds_{number}"].fill_null(0.0).to_numpy()
         taken = log_odds > 0
-        held = seen[taken][:, view].sum(axis=1)
-        background = _background(log_odds[taken], held, tokens[view].sum(axis=0) + 1, settings.prior)
+        held, counted = seen[taken][:, view].sum(axis=1), tokens[view].sum(axis=0) + 1
+        background = _background(log_odds[taken], held, counted, settings.prior)
         lexicons.append(Lexicon(terms[taken], log_odds[taken], background))
     return lexicons[0], lexicons[1:]
 

@@ -97,7 +97,8 @@ def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     centre = F.max(F.struct("company", "node"))["node"].alias("partner")
     centres = materialize(members.groupBy("bucket").agg(centre))
     spokes = members.join(centres.hint("merge"), "bucket").where("node != partner")
-    labels = components(_verified(spokes.select("node", "partner").distinct(), candidates, similarity))
+    spokes = spokes.select("node", "partner").distinct()
+    labels = components(_verified(spokes, candidates, similarity))
 
     # The one pair of a bucket of two has just been compared.
     unsettled = members.where("size > 2").select("bucket", "node", F.col("node").alias("component"))

@@ -23,6 +23,7 @@ from kerbside.session import materialize, materialize_measuring
 
 # Guards the filters' inequalities against rounding, in favour of comparing a pair.
 _SLACK = 1e-9
+_BAG_TYPE = "array<struct<shingle: long, weight: long>>"
 
 
 def remaining_pairs(
@@ -76,7 +77,7 @@ def _families(texts: DataFrame, threshold: float, width: int) -> DataFrame:
     so that much of each must still be to come at their first common shingle. Bags are joined if
     they share a shingle that early.
     """
-    bag = text_function(partial(_shingle_lists, width), "array<struct<shingle: long, weight: long>>")
+    bag = text_function(partial(_shingle_lists, width), _BAG_TYPE)
     bags = materialize(texts.select("node", bag("text").alias("bag")))
     whole = F.aggregate("bag.weight", F.lit(0).cast("long"), lambda a, b: a + b).alias("whole")
     held = bags.select("node", whole, "bag").select("node", "whole", F.inline("bag"))
@@ -108,9 +109,9 @@ def _tiles(members: DataFrame, block: int) -> DataFrame:
     own = own.otherwise(stray_blocks + F.pmod("node", main_blocks))
     met = F.sequence(F.lit(0), stray_blocks + F.when(roaming, main_blocks).otherwise(0) - 1)
     placed = members.withColumn("block", own).withColumn("met", F.explode(met))
-    tile = ["bucket", F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high")]
+    low, high = F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high")
     member = F.struct("node", "component", "block", "weight", "parity")
-    tiles = placed.groupBy(*tile).agg(F.collect_list(member).alias("members"))
+    tiles = placed.groupBy("bucket", low, high).agg(F.collect_list(member).alias("members"))
     return tiles.select((F.col("low") != F.col("high")).alias("across"), "members")
 
 

@@ -12,11 +12,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside.llm.arrays import as_lists, as_structs, odd_multipliers, rows_as_lists, scramble
 from kerbside.llm.columns import whole_row
+from kerbside.llm.model_store import load_arrays, save_arrays
 from kerbside.llm.optimize import minimize, sigmoid
 from kerbside.llm.words import Words, task_text, text_function
 from kerbside.operators.frames import with_costly
@@ -56,6 +57,15 @@ class QualityModel:
         rows = self._graded(docs, min_grade, whole_row())
         return rows.where(F.col("graded.tail_probability") >= confidence).select("row.*")
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder."""
+        save_arrays(spark, path, **vars(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityModel:
+        """A model that was saved."""
+        return cls(**load_arrays(spark, path))
+
     def _graded(self, docs: DataFrame, min_grade: float, carried: Column) -> DataFrame:
         grades, thresholds, weights = self.grades, self.thresholds, self.weights
 
@@ -111,7 +121,8 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """
     words = Words(texts, fold_case=False)
     hashes, end = words.hashes(), words.start + words.length
-    following = np.minimum(np.append(words.start[1:], len(words.data)), words.text_start[words.owner + 1])
+    next_word = np.append(words.start, len(words.data))[1:]
+    following = np.minimum(next_word, words.text_start[words.owner + 1])
     shape = 4 * _BYTE_CLASS[words.data[words.start]] + _BYTE_CLASS[words.data[end - 1]]
     echo = np.zeros(len(hashes), np.int64)
     for lag in (1, 2, 3):
@@ -139,7 +150,7 @@ def _feature_lists(texts: pa.Array) -> pa.Array:
 
 
 def _fit(sample: pa.Table, penalty: float) -> QualityModel:
-    """Maximise the penalised likelihood. Thresholds stay in order as their gaps are exponentials."""
+    """Maximise the penalised likelihood. Gaps are exponentials, which keeps thresholds in order."""
     features = sample["features"].combine_chunks()
     lengths = features.value_lengths().to_numpy()
     grades, level = np.unique(sample["grade"].to_numpy()[lengths > 0], return_inverse=True)

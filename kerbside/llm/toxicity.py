@@ -10,16 +10,17 @@ evidence, which a logistic curve turns into a probability. Both are fitted out o
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.llm.arrays import as_structs, odd_multipliers, rows_as_lists
 from kerbside.llm.columns import whole_row
 from kerbside.llm.lexicon import FOLDS, SCAN_TYPE, Lexicon, LexiconSettings, learn_lexicons
+from kerbside.llm.model_store import load_arrays, save_arrays
 from kerbside.llm.optimize import minimize, sigmoid
 from kerbside.llm.words import Words, task_text, text_function
 from kerbside.operators.frames import record, total, with_costly
@@ -27,7 +28,7 @@ from kerbside.session import lookup, materialize
 
 THRESHOLD = 0.3
 
-# Examples count as copies of each other if they share a quarter of this many min-hashes.
+# An example has as many copies as share the fourth most common of this many min-hashes with it.
 _MIN_HASHES = 16
 # Weights are multiples of this, so that their sums do not depend on the order of additions.
 _WEIGHT_UNIT = 2.0**-10
@@ -90,13 +91,27 @@ class ToxicityModel:
 
         tested = F.transform("scan.segments", with_p_value)
         passages = F.filter(tested, lambda segment: segment["p_value"] <= significance)
-        rows = self._scored(docs, F.col("doc_id"))
-        return rows.select("doc_id", "scan.n_tokens", "evidence", "score", passages.alias("passages"))
+        rows = self._scored(docs, F.col("doc_id")).withColumn("passages", passages)
+        return rows.select("doc_id", "scan.n_tokens", "evidence", "score", "passages")
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows that score below `threshold`, with all their columns; nothing is shuffled."""
         return self._scored(docs, whole_row()).where(F.col("score") < threshold).select("row.*")
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder."""
+        own = [self.lexicon.background, *astuple(self.law), self.intercept, self.slope]
+        terms, log_odds = self.lexicon.terms.view(np.int64), self.lexicon.log_odds
+        save_arrays(spark, path, terms=terms, log_odds=log_odds, constants=np.array(own))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        """A model that was saved."""
+        arrays = load_arrays(spark, path)
+        background, decay, log_rate, intercept, slope = arrays["constants"].tolist()
+        lexicon = Lexicon(arrays["terms"].view(np.uint64), arrays["log_odds"], background)
+        return cls(lexicon, ExtremeValueLaw(decay, log_rate), intercept, slope)
+
     def _scored(self, docs: DataFrame, carried: Column) -> DataFrame:
         rows = docs.select(carried, "text")
         rows = with_costly(rows, scan=text_function(self.lexicon.scan, SCAN_TYPE)(task_text()))
@@ -140,7 +155,7 @@ def _example_weights(examples: DataFrame) -> DataFrame:
     """Each example's `fold`, its `weight`, one over its copies, and its weighted `tokens`."""
     sketch = text_function(_min_hashes, "struct<n_tokens: long, hashes: array<long>>")
     rows = materialize(examples.select("doc_id", "toxic", sketch("text").alias("sketch")))
-    held = rows.select("doc_id", "toxic", "sketch.n_tokens", F.explode("sketch.hashes").alias("hash"))
+    held = rows.select("doc_id", "toxic", "sketch.*").withColumn("hash", F.explode("hashes"))
     shared = materialize(held.groupBy("hash").count().where("count > 1"))
     held = held.join(shared.hint("merge"), "hash", "left").fillna({"count": 1})
     copies = held.groupBy("doc_id", "toxic").agg(

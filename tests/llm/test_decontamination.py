@@ -39,7 +39,8 @@ def test_the_index_finds_exactly_the_contained_items():
     texts, items = quoting_corpus()
     index = ContainmentIndex(pa.array(range(len(items))), pa.array(items), 0.8, 5, 1e-6)
     found = index.search(pa.array(texts)).to_pylist()
-    assert [{x["item_id"]: x["containment"] for x in row} for row in found] == contained(texts, items)
+    shares = [{leak["item_id"]: leak["containment"] for leak in row} for row in found]
+    assert shares == contained(texts, items)
     assert len(index.partitions) > 5
 
 
@@ -51,7 +52,8 @@ def test_a_partition_of_tighter_sizes_needs_fewer_hash_functions():
 def test_leaks_do_not_depend_on_the_blocks_of_the_benchmark(spark, block_bytes):
     texts, items = quoting_corpus()
     benchmark = spark.createDataFrame(list(enumerate(items)) * 2, ITEMS)
-    found = find_leaks(frame(spark, numbered(texts)), benchmark, Containment(block_bytes=block_bytes))
+    docs = frame(spark, numbered(texts))
+    found = find_leaks(docs, benchmark, Containment(block_bytes=block_bytes))
     leaks = [list(map(tuple, row.leaks)) for row in sorted(found.collect())]
     assert leaks == [list(row.items()) for row in contained(texts, items)]
 
@@ -70,7 +72,8 @@ def test_the_plan_flags_the_documents_that_quote_an_item(spark, data_dir):
 def test_odd_documents_and_odd_items(spark, saturated_filters):
     rows = odd_documents()
     ending = " ".join(rows[4]["text"].split()[-12:])
-    items = [(None, ending), (1, None), (2, ""), (3, "?!"), (4, rows[8]["text"]), (4, rows[10]["text"])]
+    items = [(None, ending), (1, None), (2, ""), (3, "?!")]
+    items += [(4, rows[8]["text"]), (4, rows[10]["text"])]
     kept = drop_leaks(frame(spark, rows), spark.createDataFrame(items, ITEMS))
     assert_same_rows(kept, [row for n, row in enumerate(rows) if n not in (4, 8, 10, 11)])
 

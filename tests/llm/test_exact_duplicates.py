@@ -19,7 +19,7 @@ def test_the_twice_seen_filter_holds_all_repeats_and_few_others(spark):
 
 def test_a_filter_keeps_to_its_size_bound_and_never_suspects_null(spark, saturated_filters):
     bloom = BloomFilter.of(spark.range(5000), "id", 5000)
-    suspects, others = bloom.split(spark.range(5000).select(F.nullif("id", F.lit(3))).toDF("k"), "k")
+    suspects, others = bloom.split(spark.range(5000).selectExpr("nullif(id, 3) AS key"), "key")
     assert (bloom.size, suspects.count(), others.collect()) == (1, 4999, [(None,)])
 
 

@@ -115,7 +115,7 @@ def test_maximal_segments_equal_the_recursive_definition(scores):
 @given(*[st.lists(st.sampled_from([0, 1, 2**16, 2**63, 2**64 - 1]), max_size=8)] * 2)
 def test_a_hash_index_finds_every_equal_pair(keys, values):
     found = HashIndex(np.array(keys, np.uint64)).find(np.array(values, np.uint64))
-    expected = [(v, k) for v in range(len(values)) for k in range(len(keys)) if values[v] == keys[k]]
+    expected = [(v, k) for v, own in enumerate(values) for k, key in enumerate(keys) if own == key]
     assert list(zip(*found)) == expected
 
 

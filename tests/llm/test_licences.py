@@ -24,8 +24,9 @@ def test_the_plan_returns_what_its_sql_does_in_one_pass(spark, data_dir):
 
 def test_odd_rows_and_jumbled_phrases(spark, tmp_path):
     rng = random.Random(1)
-    pieces = "under the|MIT License|mit|Apache license|version 2|version|CC|by|NC|cc-by|mİt|é".split("|")
-    texts = [rng.choice(" _\n.").join(rng.choices(pieces, k=rng.randint(1, 40))) for _ in range(300)]
+    pieces = ["under the", "MIT License", "Apache license", "version 2"]
+    pieces += "mit version CC by NC cc-by mİt é".split()
+    texts = [rng.choice(" _\n.").join(rng.choices(pieces, k=1 + n % 40)) for n in range(300)]
     texts += ["by nc", "mit license", "cc by", "cc by nc " * 5000, prose(rng, 50_000) + " cc by nc"]
     folder = write_documents(tmp_path, numbered(texts) + odd_documents())
     found = records(plans.licence_labels(spark, folder))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from kerbside.llm import plans
-from kerbside.llm.quality import train_quality
+from kerbside.llm.quality import QualityModel, train_quality
 from tests.compare import assert_same_rows, read_table, records
 from tests.llm.corpus import frame, numbered, odd_documents, words
 
@@ -18,11 +18,11 @@ def graded_texts(seed: int, count: int) -> tuple[list[str], list[int]]:
     """Prose that is deliberately corrupted for the test, the more the lower its grade."""
     rng = random.Random(seed)
     grades = rng.choices(list(NOISE_BY_GRADE), k=count)
-    texts = [
-        " ".join(w.upper() + "!!" if rng.random() < NOISE_BY_GRADE[g] else w for w in words(rng, 150))
-        for g in grades
-    ]
-    return texts, grades
+
+    def text(noise: float) -> str:
+        return " ".join(w.upper() + "!!" if rng.random() < noise else w for w in words(rng, 150))
+
+    return [text(NOISE_BY_GRADE[grade]) for grade in grades], grades
 
 
 @pytest.fixture(scope="module")
@@ -44,13 +44,20 @@ def test_held_out_texts_get_their_grades(spark, model):
     assert [row.tail_probability for row in found] == pytest.approx(chances[:, 2:].sum(axis=1))
 
 
+def test_a_saved_model_scores_the_same(spark, model, tmp_path):
+    model.save(spark, f"{tmp_path}/model")
+    docs = frame(spark, numbered(graded_texts(4, 10)[0]))
+    loaded = QualityModel.load(spark, f"{tmp_path}/model")
+    assert_same_rows(loaded.score(docs, 3), records(model.score(docs, 3)), tolerance=0)
+
+
 def test_odd_rows_are_scored_and_selected_with_all_their_columns(spark, model):
     docs = frame(spark, odd_documents())
     found = records(model.score(docs, min_grade=2))
     assert len(found) == len(odd_documents())
     wordless = [row for row in found if row["doc_id"] in (1001, 1002, 1003, 1004)]
     assert {(row["expected_grade"], row["tail_probability"]) for row in wordless} == {(1, 0)}
-    selected = [row for row in records(model.select(docs, 2)) if row["doc_id"] in (1001, 1005, 1007)]
+    selected = model.select(docs, 2).where("doc_id IN (1001, 1005, 1007)")
     assert_same_rows(selected, [row for row in odd_documents() if row["doc_id"] in (1005, 1007)])
     assert model.score(frame(spark, []), 2).count() == 0
 
@@ -70,6 +77,6 @@ def test_without_ratings_every_text_has_grade_zero(spark):
 
 def test_the_plan_keeps_held_out_prose_and_drops_junk(spark, large_data_dir):
     found = {row["doc_id"]: row for row in records(plans.quality_grades(spark, large_data_dir))}
-    labels = [row for row in read_table(large_data_dir, "labels") if found[row["doc_id"]]["held_out"]]
+    labels = [x for x in read_table(large_data_dir, "labels") if found[x["doc_id"]]["held_out"]]
     kept = [[found[x["doc_id"]]["kept"] for x in labels if x["quality"] == q] for q in (0, 1)]
     assert np.mean(kept[0]) < 0.1 and np.mean(kept[1]) > 0.99

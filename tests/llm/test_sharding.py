@@ -22,7 +22,9 @@ def test_another_shard_moves_little_besides_its_own_share():
     assert moved.total() < 0.02 * 65_537
 
 
-@pytest.mark.parametrize("shards, slots", [(4, 1001), (0, 13), (14, 13), ({1: 0}, 13), (4, 2**31 - 1)])
+@pytest.mark.parametrize(
+    "shards, slots", [(4, 1001), (0, 13), (14, 13), ({1: 0}, 13), (4, 2**31 - 1)]
+)
 def test_impossible_tables_are_refused(shards, slots):
     with pytest.raises(ValueError):
         fill_table(shards, slots)
@@ -48,10 +50,8 @@ def test_odd_rows_keep_their_columns_and_rows_without_ids_spread(spark):
 
 @pytest.mark.parametrize("rows", [odd_documents(), []], ids=["odd", "empty"])
 def test_written_shards_match_their_manifest_in_any_layout(spark, tmp_path, rows):
-    manifests = [
-        sorted(write_shards(assign_shards(frame(spark, rows, n), 3, 307), f"{tmp_path}/{n}").collect())
-        for n in (1, 4)
-    ]
+    layouts = {f"{tmp_path}/{n}": assign_shards(frame(spark, rows, n), 3, 307) for n in (1, 4)}
+    manifests = [sorted(write_shards(placed, path).collect()) for path, placed in layouts.items()]
     assert manifests[0] == manifests[1]
     assert sum(shard.documents for shard in manifests[0]) == len(rows)
     text_bytes = sum(len((row["text"] or "").encode()) for row in rows)

@@ -6,7 +6,7 @@ import zlib
 import pytest
 
 from kerbside.llm import plans
-from kerbside.llm.toxicity import THRESHOLD, train_toxicity
+from kerbside.llm.toxicity import THRESHOLD, ToxicityModel, train_toxicity
 from tests.compare import assert_same_rows, read_table, records, write_table
 from tests.llm.corpus import edited, frame, numbered, odd_documents, prose, words
 
@@ -68,6 +68,12 @@ def test_a_word_that_is_only_echoed_counts_once(spark, model):
     assert echoed["evidence"] == once["evidence"] > 0
 
 
+def test_a_saved_model_scores_the_same(spark, model, tmp_path):
+    model.save(spark, f"{tmp_path}/model")
+    loaded, texts = ToxicityModel.load(spark, f"{tmp_path}/model"), ["ba jarns de", "ba"]
+    assert scored(spark, loaded, texts) == scored(spark, model, texts)
+
+
 def test_odd_rows_are_scored_and_kept_with_all_their_columns(spark, model):
     docs = frame(spark, odd_documents() + numbered([" ".join(RUDE)]))
     scores = [row["score"] for row in records(model.score(docs))]
@@ -95,6 +101,7 @@ def test_the_plan_is_accurate_on_held_out_documents_whose_labels_are_reversed(
     write_table(tmp_path, "documents", read_table(large_data_dir, "documents"))
     found = {row["doc_id"]: row for row in records(plans.toxicity_scores(spark, str(tmp_path)))}
     assert all(row["held_out"] == is_held_out(doc_id) for doc_id, row in found.items())
-    pairs = [(x["toxic"], found[x["doc_id"]]["predicted"]) for x in labels if is_held_out(x["doc_id"])]
+    tested = [row for row in labels if is_held_out(row["doc_id"])]
+    pairs = [(row["toxic"], found[row["doc_id"]]["predicted"]) for row in tested]
     hits = pairs.count((1, 1))
     assert hits / (hits + pairs.count((1, 0))) > 0.9 and hits / (hits + pairs.count((0, 1))) > 0.9
