@@ -16,42 +16,90 @@ from pyspark.sql import functions as F
 from kerbside.llm.columns import document_text, whole_row, word_count
 from kerbside.operators.frames import total
 from kerbside.operators.ranking import rank_all
-from kerbside.session import materialize
+from kerbside.session import lookup, materialize
 
-# Documents of one source and one size are dealt over this many cells, each summed on its own.
-_SLICES = 4096
+Weights = Mapping[str | None, float] | Sequence[float]
+
+# The documents of one source and size are dealt over this many blocks of as many slices.
+_FAN_OUT = 64
+_CELL = ["source_key", "size", "block", "slice"]
 # Expected copies are summed exactly, so that the order of additions cannot move a boundary.
 _EXACT = "decimal(26, 12)"
-_CELL = ["source_key", "size", "slice"]
 
 
-def source_targets(
-    docs: DataFrame,
-    weights: Mapping[str | None, float] | Sequence[float],
-    budget: float = 1.0,
-    max_repeats: int = 3,
-) -> DataFrame:
-    """Per `source`: its `source_size` in words, its `weight` and the `target` words to take.
+class SourceMix:
+    """A mix of `docs`, which have a `source`. Its `targets` table says how many words each gives.
 
-    Sources share `budget` times the size of the corpus by weight. No target exceeds `max_repeats`
+    Sources share `budget` times the words of the corpus by weight. No target exceeds `max_repeats`
     times its source; the excess is shared among the others, for as long as any has room. `weights`
     names each source's weight, and others get none; or it is a cycle that is dealt to the sources
-    in code point order. Null is a source of its own, the last. A source without words gets 0.
+    in code point order. Null is a source of its own, the last.
+
+    The mix depends on the rows and the seed alone, not on their order or partitioning. Texts of any
+    length are counted whole; null and empty ones have size 0 and are sampled at their source's
+    rate. Rows with a null id and repeated rows are sampled like any others. A source without words
+    gives no copies, and an empty table an empty mix.
     """
-    sizes = docs.groupBy("source").agg(F.sum(word_count(document_text())).alias("source_size"))
-    sources = materialize(_weighted(materialize(sizes), weights))
+
+    def __init__(
+        self,
+        docs: DataFrame,
+        weights: Weights,
+        budget: float = 1.0,
+        max_repeats: int = 3,
+        seed: int = 0,
+    ):
+        self._docs, self._seed = docs, seed
+        cells = materialize(self._placed(F.col("source")).groupBy("source", *_CELL).count())
+        sizes = cells.groupBy("source").agg(F.expr("sum(size * count)").alias("source_size"))
+        self.targets = _with_targets(materialize(_weighted(sizes, weights)), budget, max_repeats)
+        self._cells = _cell_starts(cells.drop("source"), self.targets, seed)
+
+    def plan(self) -> DataFrame:
+        """Per row: `doc_id`, `source`, `size`, `source_size`, `target` and its `copies`."""
+        rows = self._with_copies(F.col("source"))
+        return rows.select("doc_id", "source", "size", "source_size", "target", "copies")
+
+    def rows(self) -> DataFrame:
+        """The mix itself: every row with all its columns, as many times as the plan says."""
+        copy = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
+        return self._with_copies(whole_row()).select("row", copy).select("row.*")
+
+    def _placed(self, carried: Column) -> DataFrame:
+        """Each document with its cell, and the `lot` that orders it there."""
+        lot = F.col("lot")
+        return self._docs.select(
+            carried,
+            "doc_id",
+            _source_key(F.col("source")).alias("source_key"),
+            F.coalesce(word_count(F.col("text")), F.lit(0)).alias("size"),
+            F.xxhash64(F.lit(self._seed), "doc_id", document_text()).alias("lot"),
+        ).withColumns(
+            {"block": F.pmod(lot, _FAN_OUT), "slice": F.pmod(F.shiftright(lot, 32), _FAN_OUT)}
+        )
+
+    def _with_copies(self, carried: Column) -> DataFrame:
+        # An outer join, which loses nothing here, spares the texts a null check that counts again.
+        rows = self._placed(carried).join(self._cells.hint("merge"), _CELL, "left")
+        before = _sum_before("expected", _CELL, ["lot", "doc_id"]).cast(_EXACT)
+        rows = rows.withColumn("start", F.col("start") + before)
+        crossed = F.floor(F.col("start") + F.col("expected")) - F.floor("start")
+        return rows.withColumn("copies", crossed.cast("long"))
+
+
+def _with_targets(sources: DataFrame, budget: float, max_repeats: int) -> DataFrame:
+    """Raise the words per unit of weight until the sources that are not full take up the rest."""
     weight, limit = F.col("weight"), F.col("source_size") * float(max_repeats)
-    wanted = budget * sources.agg(total("source_size")).first()[0]
-    level = 0.0
+    wanted, level = budget * sources.agg(total("source_size")).first()[0], 0.0
     while True:
         full = weight * level >= limit
-        spent, sharing = sources.agg(total(F.when(full, limit)), total(F.when(~full, weight))).first()
-        if not sharing or (raised := (wanted - spent) / sharing) <= level:
+        spent, shares = sources.agg(total(F.when(full, limit)), total(F.when(~full, weight))).head()
+        if not shares or (raised := (wanted - spent) / shares) <= level:
             return sources.withColumn("target", F.least(weight * level, limit))
         level = raised
 
 
-def _weighted(sizes: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
+def _weighted(sizes: DataFrame, weights: Weights) -> DataFrame:
     values = [float(w) for w in (weights.values() if isinstance(weights, Mapping) else weights)]
     if not values or min(values) < 0:
         raise ValueError("there must be weights, and none may be negative")
@@ -65,69 +113,39 @@ def _weighted(sizes: DataFrame, weights: Mapping[str | None, float] | Sequence[f
     return sizes.select("source", "source_size", weight.alias("weight"))
 
 
-def plan_mix(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
-    """Per row: `doc_id`, `source`, `size`, `source_size`, `target` and its number of `copies`.
-
-    `targets` comes from `source_targets`. The result depends on the rows and the seed alone, not on
-    their order or partitioning. Texts of any length are counted whole; null and empty ones have
-    size 0 and are sampled at their source's rate. Rows with a null id and repeated rows are sampled
-    like any others. A source without words or without a target gives no copies, and an empty table
-    an empty result.
-    """
-    rows = _with_copies(docs, targets, seed, F.col("source"))
-    return rows.select("doc_id", "source", "size", "source_size", "target", "copies")
-
-
-def mix_sources(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
-    """The mix itself: every row with all its columns, as many times as `plan_mix` says."""
-    rows = _with_copies(docs, targets, seed, whole_row())
-    copy = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
-    return rows.select("row", copy).select("row.*")
-
-
-def _with_copies(docs: DataFrame, targets: DataFrame, seed: int, carried: Column) -> DataFrame:
-    rows = docs.select(
-        carried,
-        "doc_id",
+def _cell_starts(cells: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
+    """Each cell with its documents' `expected` copies and its `start` on the source's line."""
+    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    rates = targets.select(
         _source_key(F.col("source")).alias("source_key"),
-        word_count(document_text()).alias("size"),
-        F.xxhash64(F.lit(seed), "doc_id", document_text()).alias("lot"),
-    ).withColumn("slice", F.pmod("lot", F.lit(_SLICES)))
-    cells = _cell_starts(materialize(rows.groupBy(*_CELL).count()), targets, seed)
-    start = F.col("start") + _sum_before(F.col("expected"), _CELL, ["lot", "doc_id"])
-    rows = rows.join(cells.hint("merge"), _CELL).withColumn("start", start)
-    return rows.withColumn(
-        "copies", (F.floor(F.col("start") + F.col("expected")) - F.floor("start")).cast("long")
+        "source_size",
+        "target",
+        rate.cast("decimal(20, 12)").alias("expected"),
     )
+    offset = F.pmod(F.xxhash64(F.lit(seed), "source_key"), F.lit(10**9)) / 10**9
+    start = offset.cast(_EXACT) + F.col("before").cast("decimal(14, 0)") * F.col("expected")
+    cells = _with_count_before(cells, _CELL).join(lookup(rates), "source_key")
+    return cells.withColumn("start", start.cast(_EXACT)).drop("count", "before")
 
 
-def _cell_starts(cells: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
-    """Each cell with its documents' `expected` copies and its `start` on the source's line.
+def _with_count_before(cells: DataFrame, levels: Sequence[str]) -> DataFrame:
+    """Add to each cell the `count` of all cells `before` it within the first of its `levels`.
 
-    The prefix sum runs over the sizes of a source, then over the slices of a size. No window sees
-    a source's documents, however many it has.
+    The prefix sum is taken level by level. No window sees more than the distinct sizes of a source,
+    however many documents the source has.
     """
-    key = _source_key(F.col("source"))
-    rates = targets.select(key.alias("source_key"), "source_size", "target")
-    sizes = cells.groupBy("source_key", "size").agg(F.sum("count").alias("documents"))
-    sizes = sizes.withColumn("smaller", _sum_before(F.col("documents"), ["source_key"], ["size"]))
-    sizes = sizes.join(rates.hint("merge"), "source_key", "left")
-    expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)).cast("decimal(20, 12)")
-    offset = F.pmod(F.xxhash64(F.lit(seed), "source_key"), F.lit(10**9)) / 10**9
-    before = F.col("smaller") + _sum_before(F.col("count"), ["source_key", "size"], ["slice"])
-    start = offset.cast(_EXACT) + before.cast("decimal(14, 0)") * expected
-    return cells.join(sizes.hint("merge"), ["source_key", "size"]).select(
-        *_CELL,
-        "source_size",
-        "target",
-        expected.alias("expected"),
-        start.cast(_EXACT).alias("start"),
-    )
+    *outer, inner = levels
+    within = _sum_before("count", outer, [inner])
+    if len(outer) == 1:
+        return cells.withColumn("before", within)
+    coarse = _with_count_before(cells.groupBy(*outer).agg(F.sum("count").alias("count")), outer)
+    cells = cells.join(coarse.drop("count").hint("merge"), outer)
+    return cells.withColumn("before", F.col("before") + within)
 
 
-def _sum_before(value: Column, within: Sequence[str], order: Sequence[str]) -> Column:
+def _sum_before(value: str, within: Sequence[str], order: Sequence[str]) -> Column:
     earlier = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(value).over(earlier), F.lit(0)).cast(_EXACT)
+    return F.coalesce(F.sum(value).over(earlier), F.lit(0))
 
 
 def _source_key(source: Column) -> Column:

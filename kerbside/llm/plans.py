@@ -13,7 +13,7 @@ from kerbside.llm.columns import document_text
 from kerbside.llm.decontamination import find_leaks
 from kerbside.llm.exact_duplicates import find_exact_duplicates
 from kerbside.llm.licences import scan_licences
-from kerbside.llm.mixing import plan_mix, source_targets
+from kerbside.llm.mixing import SourceMix
 from kerbside.llm.near_duplicates import find_near_duplicates
 from kerbside.llm.quality import train_quality
 from kerbside.llm.repeated_lines import find_repeated_lines
@@ -141,8 +141,8 @@ FROM documents WINDOW copies AS (PARTITION BY coalesce(text, ''))
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes from each document, beside its source's size and target."""
-    docs = Catalog(spark, folder)["documents"]
-    return plan_mix(docs, source_targets(docs, SOURCE_WEIGHTS)).select(
+    mix = SourceMix(Catalog(spark, folder)["documents"], SOURCE_WEIGHTS)
+    return mix.plan().select(
         "doc_id",
         "size",
         "source_size",

@@ -1,20 +1,19 @@
 """Targets and systematic sampling, against their definitions."""
 
 import math
-import random
 from collections import Counter, defaultdict
 
 import pytest
 
 from kerbside.llm import plans
-from kerbside.llm.mixing import mix_sources, plan_mix, source_targets
+from kerbside.llm.mixing import SourceMix
 from tests.compare import assert_same_rows, records
 from tests.llm.corpus import document, frame, odd_documents, physical_plan
 
 
 def targets_of(spark, sizes: dict, *options) -> dict:
     docs = frame(spark, [document(0, "w " * size, source) for source, size in sizes.items()])
-    return {row.source: row.target for row in source_targets(docs, *options).collect()}
+    return {row.source: row.target for row in SourceMix(docs, *options).targets.collect()}
 
 
 def test_weights_go_by_code_point_and_the_excess_is_shared_again(spark):
@@ -48,25 +47,24 @@ def test_each_source_comes_within_one_document_of_its_target(spark, data_dir):
 
 def test_a_mix_of_tied_sizes_depends_on_the_seed_and_not_on_the_layout(spark):
     rows = [document(n // 2, "same size") for n in range(3000)]
-    targets = source_targets(frame(spark, rows), [1], budget=1.37)
+
+    def mix(rows, partitions, seed):
+        return SourceMix(frame(spark, rows, partitions), [1], budget=1.37, seed=seed)
 
     def copies(rows, partitions, seed):
-        plan = plan_mix(frame(spark, rows, partitions), targets, seed)
-        return sorted(plan.select("doc_id", "copies").collect())
+        return sorted(mix(rows, partitions, seed).plan().select("doc_id", "copies").collect())
 
     planned = copies(rows, 1, seed=0)
     assert planned == copies(rows[::-1], 5, seed=0) != copies(rows, 1, seed=1)
     assert sum(row.copies for row in planned) == 4110
-    mixed = Counter(row.doc_id for row in mix_sources(frame(spark, rows), targets).collect())
+    mixed = Counter(row.doc_id for row in mix(rows, 3, seed=0).rows().collect())
     assert mixed == Counter(row.doc_id for row in planned for _ in range(row.copies))
 
 
 def test_odd_rows_are_repeated_with_all_their_columns(spark):
-    docs = frame(spark, odd_documents())
-    mixed = mix_sources(docs, source_targets(docs, [1], budget=10))
+    mixed = SourceMix(frame(spark, odd_documents()), [1], budget=10).rows()
     assert_same_rows(mixed, [row for row in odd_documents() if row["source"] != ""] * 3)
 
 
 def test_an_empty_table(spark):
-    docs = frame(spark, [])
-    assert plan_mix(docs, source_targets(docs, (1, 2, 3))).count() == 0
+    assert SourceMix(frame(spark, []), (1, 2, 3)).plan().count() == 0
