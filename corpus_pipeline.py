@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.llm.decontamination import drop_leaks
-from kerbside.llm.mixing import mix_sources, source_targets
+from kerbside.llm.mixing import SourceMix
 from kerbside.llm.near_duplicates import drop_near_duplicates
 from kerbside.llm.plans import SHARDS, SOURCE_WEIGHTS, toxicity_model
 from kerbside.llm.sharding import assign_shards
@@ -43,7 +43,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null is a source of its own. A repeated document keeps its id.
     """
-    return mix_sources(docs, source_targets(docs, SOURCE_WEIGHTS))
+    return SourceMix(docs, SOURCE_WEIGHTS).rows()
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
