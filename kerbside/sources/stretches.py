@@ -35,12 +35,17 @@ class StretchTable:
         stored = StructType(schema.fields.copy()).add("_present", "boolean").add("_merge", "string")
         self.changes = DatedTable(spark, path, stored, end)
 
-    def read(self, ending_from: date | None = None) -> DataFrame:
-        """The current rows, or only those that are open or end on `ending_from` or later."""
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._current(self.changes.read()).select(*self.columns)
+
+    def reopen(self, ending_from: date) -> DataFrame:
+        """The rows that are open or end on `ending_from` or later, for the job that revises them.
+
+        A fold that was interrupted is completed first.
+        """
         for interrupted in Rewrite.unfinished(self.changes):
             interrupted.publish()
-        if ending_from is None:
-            return self._current(self.changes.read()).select(*self.columns)
         days = [day for day in self.changes.days() if day is None or day >= ending_from]
         return self._current(self.changes.read_days(days)).select(*self.columns)
 

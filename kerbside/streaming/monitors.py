@@ -57,7 +57,7 @@ def start_empty_alerts(
             return
         days, is_revised = {part.day for part in parts}, F.col("ts") >= F.col("since")
         since = materialize(_earliest(history.read(parts), "id", "ts"))
-        reopened = materialize(_reaching(marks.read(min(days)), since, "id", "until"))
+        reopened = materialize(_reaching(marks.reopen(min(days)), since, "id", "until"))
         replay = [
             reopened.where(~is_revised),
             reopened.where(is_revised & ~utc_date("ts").isin(*days)).select(*readings.columns),
@@ -88,7 +88,7 @@ def start_congestion_sessions(
         pieces, first_day = _dated(session_pieces(rows, "idtramo", gap, measures), reach)
         if first_day:
             since = _earliest(pieces, "idtramo", reach)
-            reopened = _reaching(sessions.read(first_day), since, "idtramo", "ended_at")
+            reopened = _reaching(sessions.reopen(first_day), since, "idtramo", "ended_at")
             known = pieces.unionByName(reopened.select(*pieces.columns))
             sessions.merge(merge_sessions(known, "idtramo", gap, measures), batch, deletes=reopened)
 
@@ -117,7 +117,7 @@ def start_silence_watch(
         if not first_day:
             return
         since = _earliest(pieces, "station", "started_at")
-        reopened = _reaching(stretches.read(first_day), since, "station", "back_at", "left")
+        reopened = _reaching(stretches.reopen(first_day), since, "station", "back_at", "left")
         known = pieces.unionByName(reopened.select(*pieces.columns))
         until = F.coalesce("back_at", known.agg(F.max("ended_at")).scalar())
         merged = (

@@ -9,7 +9,8 @@ from kerbside.plans import ingestion
 from kerbside.plans.definitions import sql_definition
 from kerbside.plans.registry import PLANS
 from tests.awkward_messages import GOOD
-from tests.compare import assert_same_rows, records, run_sql
+from tests.compare import assert_same_rows, read_table, records, run_sql
+from tests.plain_feeds import sort_messages
 
 
 def delivered_panels(spark, output) -> list[dict]:
@@ -95,9 +96,11 @@ def test_a_live_job_follows_the_table_through_an_ingest_and_a_replay(
     assert 0 < counts[0] < counts[1]
 
 
-def test_a_tap_prints_decoded_records(spark, small_data_dir, capsys):
-    main(["tap", f"parking={small_data_dir}/parking_messages.parquet", "--lines", "3"])
-    assert capsys.readouterr().out.count('"location":[-0.') == 3
+def test_a_tap_prints_all_decoded_records(spark, small_data_dir, capsys):
+    main(["tap", f"stations={small_data_dir}/station_messages.parquet"])
+    printed = [json.loads(line)["seq"] for line in capsys.readouterr().out.split("\n")[:-1]]
+    valid, _ = sort_messages("stations", read_table(small_data_dir, "station_messages"))
+    assert sorted(printed) == sorted(row["seq"] for row in valid)
 
 
 @pytest.mark.parametrize(

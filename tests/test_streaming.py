@@ -200,7 +200,7 @@ def test_a_stretch_table_folds_only_the_dates_that_fill_up(spark, tmp_path):
         table.merge(upserts, f"merge-{number}", deletes)
     ends = [old, recent, recent, None]
     assert_same_rows(table.read(), [{"id": n, "until": end} for n, end in enumerate(ends)])
-    assert sorted(row.id for row in table.read(recent.date()).collect()) == [1, 2, 3]
+    assert sorted(row.id for row in table.reopen(recent.date()).collect()) == [1, 2, 3]
     assert [part.day for part in table.changes.parts() if part.is_packed] == [None]
 
 
