@@ -94,7 +94,7 @@ def train_quality(
     """Fit the model to `ratings` (doc_id, grade), where a higher whole number is better.
 
     The sample is drawn by hash and holds at most `max_rows` ratings and `max_bytes` of whole texts;
-    only its features reach the driver. `penalty` is the weights' L2 penalty. Ratings with a null id
+    only its features are collected. `penalty` is the weights' L2 penalty. Ratings with a null id
     or grade are ignored, repeated ones count once, and differing ones of one document all count.
     If only one grade occurs, every text gets it; without any rating that grade is 0.
     """
