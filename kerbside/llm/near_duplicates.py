@@ -27,7 +27,7 @@ from kerbside.llm.components import components, relabel
 from kerbside.llm.election import elect
 from kerbside.llm.open_buckets import remaining_pairs
 from kerbside.llm.words import Bags, Words, task_text, text_function
-from kerbside.session import materialize, materialize_counting
+from kerbside.session import materialize, materialize_counting, materialize_measuring
 
 
 @dataclass(frozen=True)
@@ -112,7 +112,7 @@ def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _shared_buckets(sketches: DataFrame) -> tuple[DataFrame, int]:
-    """The members of buckets with several, and their count.
+    """The members of buckets with several, and about how many nodes they are.
 
     Each has its bucket's `size`, and as `company` the sum of those sizes over its buckets.
     """
@@ -122,7 +122,7 @@ def _shared_buckets(sketches: DataFrame) -> tuple[DataFrame, int]:
     members, _ = BloomFilter.of(shared, "bucket", count).split(entries, "bucket")
     company = F.sum("size").over(Window.partitionBy("node"))
     members = members.join(shared.hint("merge"), "bucket").withColumn("company", company)
-    return materialize_counting(members)
+    return materialize_measuring(members, F.approx_count_distinct("node"))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
