@@ -40,11 +40,18 @@ def scan_landed(spark: SparkSession, folder: str, streaming: bool = False) -> Da
     )
 
 
-def listed_once(snapshots: DataFrame) -> DataFrame:
-    """One row per `snapshot_id`. Repeats are found from the ids, and only their bodies shuffle."""
-    repeated = lookup(snapshots.groupBy("snapshot_id").count().where("count > 1").drop("count"))
-    copies = snapshots.join(repeated, "snapshot_id", "left_semi").dropDuplicates(["snapshot_id"])
-    return snapshots.join(repeated, "snapshot_id", "left_anti").unionByName(copies)
+def listed_once(snapshots: DataFrame, listings: DataFrame | None = None) -> DataFrame:
+    """One row per `snapshot_id`. Repeats are found from the ids, and only their bodies shuffle.
+
+    `listings` may give those ids, together with others that are `done` and so to be left out.
+    """
+    if listings is None:
+        listings = snapshots.withColumn("done", F.lit(False))
+    per_id = listings.groupBy("snapshot_id").agg(F.max("done").alias("done"), F.expr("count(*) n"))
+    repeated = lookup(per_id.where("n > 1"))
+    copies = snapshots.join(repeated.where("not done"), "snapshot_id", "left_semi")
+    single = snapshots.join(repeated, "snapshot_id", "left_anti")
+    return single.unionByName(copies.dropDuplicates(["snapshot_id"]))
 
 
 def split_snapshots(snapshots: DataFrame, array_path: str = STATION_ARRAY) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.feeds.decoding import rejected
-from kerbside.session import cached, lookup, portable, using_settings
+from kerbside.session import cached, portable, spread, using_settings
 from kerbside.sources.dated import BATCH
 from kerbside.sources.snapshots import LARGE_ROWS, STATION_ARRAY, listed_once, split_snapshots
 from kerbside.sources.warehouse import Warehouse
@@ -28,7 +28,8 @@ def start_snapshot_split(
     """Publish each element of each distinct snapshot; unusable snapshots are quarantined.
 
     The ids that were published are kept by date of the poll, which a repeated snapshot shares, so a
-    batch looks up its own dates only. Bodies stay in the JVM, and in their task unless repeated.
+    batch looks up its own dates only. Bodies stay in the JVM. They leave their task only if they
+    are repeated, or if a batch is too small to occupy the cores otherwise.
     """
     topic, quarantine = warehouse.topic(topic_name), warehouse.quarantine(f"{topic_name}_snapshots")
     polls = snapshots.select("snapshot_id", "fetched_at").schema
@@ -36,10 +37,8 @@ def start_snapshot_split(
 
     def publish(landed: DataFrame, batch: str) -> None:
         seen.append_packed(landed.select(*polls.names), batch)
-        parts = seen.parts(batch)
-        earlier = seen.read_days(part.day for part in parts).where(F.col(BATCH) != batch)
-        known = seen.read(parts).join(earlier, "snapshot_id", "left_semi").select("snapshot_id")
-        new = listed_once(landed).join(lookup(known), "snapshot_id", "left_anti")
+        listings = seen.read_days(part.day for part in seen.parts(batch))
+        new = listed_once(spread(landed), listings.withColumn("done", F.col(BATCH) != batch))
         with cached(split_snapshots(new, array_path)) as messages:
             topic.publish(messages.where(F.col("reason").isNull()).drop("reason"), batch)
             quarantine.append_packed(rejected(messages), batch)
