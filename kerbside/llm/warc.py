@@ -10,7 +10,7 @@ import base64
 import hashlib
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
 from typing import BinaryIO
 
@@ -31,7 +31,7 @@ from kerbside.llm.archive_files import (
 from kerbside.llm.bloom import BloomFilter
 from kerbside.llm.election import elect
 from kerbside.operators.frames import record
-from kerbside.session import materialize
+from kerbside.session import lookup, materialize, materialize_counting
 
 # The standard's name for a revisit that is justified by an equal payload digest.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -40,6 +40,7 @@ _SHA1 = re.compile(r"sha1:(?:(?P<base32>[A-Z2-7]{32})|(?P<hex>[0-9A-F]{40}))", r
 _LINE_BREAKS = str.maketrans({"\r": "%0D", "\n": "%0A"})
 _EPOCH = datetime.fromtimestamp(0, timezone.utc)
 _ROWS_AT_ONCE = 256
+_HEAD = [name for name in RECORD.names if name != "payload"]
 
 
 def convert_arc(
@@ -50,38 +51,60 @@ def convert_arc(
     Repeated payloads are stored once, as `mark_revisits` says. Each damaged stretch of the input
     leaves a `metadata` record that says where it was.
     """
-    write_warc(mark_revisits(read_arc(files), min_revisit_bytes, precedence), path)
+
+    def reread(archives: DataFrame) -> DataFrame:
+        is_named = F.col("path").eqNullSafe(F.col("archive"))
+        return read_arc(files.select("path", "content").join(archives, is_named, "semi"))
+
+    write_warc(mark_revisits(read_arc(files), min_revisit_bytes, precedence, reread), path)
 
 
 def mark_revisits(
-    records: DataFrame, min_bytes: int = 1000, precedence: Column | None = None
+    records: DataFrame,
+    min_bytes: int = 1000,
+    precedence: Column | None = None,
+    reread: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """All records, with each response whose payload another one holds turned into a `revisit`.
 
     Of responses with equal payloads of at least `min_bytes`, the one of greatest `precedence`
     stays, by default the earliest. Null is the least, and ties go by record id; of repeated rows
     one stays. A revisit keeps its HTTP headers and digest, loses its payload and `refers_to` the
-    response. Only records whose digest a Bloom filter has seen twice are shuffled.
+    response.
+
+    One pass finds the revisits from all fields but the payload. A second lets through, without a
+    shuffle, the records that a Bloom filter of the revisits does not know. The rare responses that
+    the filter wrongly holds back are fetched again: from `records`, or by `reread`, which is given
+    a column `archive` and returns the records of those archives alone.
     """
     if precedence is None:
         precedence = -F.unix_micros("date")
+    digest = F.col("payload_digest")
     eligible = (F.col("record_type") == "response") & (F.col("payload_bytes") >= min_bytes)
-    rows = records.select(
-        F.struct(*RECORD.names).alias("row"),
-        F.when(eligible, F.col("payload_digest")).alias("group"),
-        record(precedence=precedence, record_id=F.col("record_id")).alias("rank"),
-    )
-    repeats = BloomFilter.of_repeats(rows.where(F.col("group").isNotNull()), "group")
-    decided = elect(*repeats.split(rows, "group"))
-    revisit = (
-        F.col("row")
-        .withField("record_type", F.lit("revisit"))
-        .withField("refers_to", F.col("winner.record_id"))
-        .withField("payload", F.lit(b""))
-        .withField("payload_bytes", F.lit(0).cast("long"))
-    )
-    row = F.when(F.col("kept"), F.col("row")).otherwise(revisit)
-    return decided.select(row.alias("row")).select("row.*")
+    identity = record(digest=digest, head=F.xxhash64(*_HEAD))
+    key = F.when(eligible & digest.isNotNull(), identity).alias("key")
+    rank = record(precedence=precedence, record_id=F.col("record_id")).alias("rank")
+    heads, count = materialize_counting(records.select(*_HEAD, key, rank).dropna(subset="key"))
+
+    contested, _ = BloomFilter.of_repeats(heads, digest).split(heads, digest)
+    contested = contested.withColumn("group", digest)
+    revisits = materialize(elect(contested, contested.limit(0)).where("not kept"))
+    known = BloomFilter.of(revisits, "key", count)
+    _, whole = known.split(records.select(*RECORD.names, key), "key")
+
+    held_back, _ = known.split(heads.select("archive", "key"), "key")
+    missing, count = materialize_counting(held_back.exceptAll(revisits.select("archive", "key")))
+    if count:
+        again = reread(lookup(missing.select("archive").distinct())) if reread else records
+        again = again.select(*RECORD.names, key).join(lookup(missing.select("key")), "key", "semi")
+        whole = whole.unionByName(again.dropDuplicates(["key"]))
+    emptied = {
+        "record_type": F.lit("revisit"),
+        "refers_to": F.col("winner.record_id"),
+        "payload": F.lit(b""),
+        "payload_bytes": F.lit(0).cast("long"),
+    }
+    return whole.select(*RECORD.names).union(revisits.withColumns(emptied).select(*RECORD.names))
 
 
 def write_warc(records: DataFrame, path: str, per_file: int = 20_000, level: int = 3) -> None:

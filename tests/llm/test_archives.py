@@ -6,12 +6,14 @@ import random
 import zlib
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from kerbside.llm.arc import read_arc
 from kerbside.llm.archive_files import RECORD, archive_files, gzip_member
 from kerbside.llm.warc import convert_arc, mark_revisits, read_warc, resolve_revisits, write_warc
 from tests.compare import assert_same_rows, records, utc
+from tests.llm.corpus import physical_plan
 
 HEAD = b"HTTP/1.0 200 OK\r\nContent-Type: text/html\r\n\r\n"
 BINARY = random.Random(1).randbytes(3000) + b"\nhttp://a.example/ 1.1.1.1 20000101000000 a/b 3\n\0"
@@ -117,6 +119,48 @@ def test_later_captures_of_a_large_payload_revisit_the_earliest(spark, tmp_path)
         assert row["payload_digest"] == hashlib.sha1(row["original"]["payload"]).hexdigest()
 
 
+def many_archives() -> list[bytes]:
+    """Twelve archives of 40 pages; a third share one payload, and the others come in pairs."""
+
+    def page(number: int) -> bytes:
+        payload = b"%04d" % (number // 3 if number % 3 else 9999) * 250
+        return entry(1, f"http://example.org/{number}", HEAD + payload, f"{2000 + number}0101")
+
+    return [opening(1) + b"".join(map(page, range(n, 480, 12))) for n in range(12)]
+
+
+@pytest.mark.parametrize("crowded", [False, True])
+def test_every_payload_is_stored_once_however_full_the_filters(spark, tmp_path, request, crowded):
+    if crowded:
+        request.getfixturevalue("saturated_filters")
+    archives = files(spark, *many_archives()).replace("archive-1.arc", None)
+    convert_arc(archives.union(archives.where("path = 'archive-0.arc'")), f"{tmp_path}/out")
+    back = read_warc(archive_files(spark, f"{tmp_path}/out")).where("record_type != 'warcinfo'")
+    expected = []
+    for number in [*range(480), *range(0, 480, 12)]:
+        first = number // 3 * 3 + 1 if number % 3 else 0
+        original = {"target_uri": f"http://example.org/{first}"}
+        stays = number == first and len(expected) < 480
+        expected.append((f"http://example.org/{number}", 1000 * stays, None if stays else original))
+    found = records(resolve_revisits(back, "target_uri"))
+    found = [(row["target_uri"], len(row["payload"]), row["original"]) for row in found]
+    assert sorted(found, key=str) == sorted(expected, key=str)
+
+
+def test_only_archives_with_a_held_back_response_are_read_again(spark):
+    pages, asked = read_arc(files(spark, *many_archives())), []
+
+    def reread(archives):
+        asked.extend(row.archive for row in archives.collect())
+        return pages
+
+    assert "hashpartitioning" not in physical_plan(mark_revisits(pages, reread=reread))
+    assert asked == []
+    twice = pages.union(pages.where("archive = 'archive-4.arc'"))
+    assert mark_revisits(twice, reread=reread).where("record_type = 'response'").count() == 161
+    assert asked == ["archive-4.arc"]
+
+
 def test_repeated_records_null_fields_and_clashing_columns(spark, tmp_path, saturated_filters):
     page = read_arc(files(spark, b"".join(crawl(1)[1:])))
     blank = spark.createDataFrame(pa.Table.from_pylist([{}, {"target_uri": "a\r\nb"}], RECORD))
