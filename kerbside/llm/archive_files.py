@@ -7,7 +7,6 @@ a task that is lost or repeated leaves no trace in the output.
 
 from __future__ import annotations
 
-import gzip
 import io
 import re
 import zlib
@@ -45,7 +44,9 @@ RECORD = pa.schema(
 
 _BATCH_BYTES = 2**21
 _RECORD_OVERHEAD = 1024
-_BLANK_LINE = re.compile(rb"\r?\n\r?\n")
+_INFLATE_BYTES = 2**13
+_BLANK_LINE = re.compile(rb"\n\r?\n")
+_NOT_PADDING = re.compile(rb"[^\0]")
 
 
 def archive_files(spark: SparkSession, path: str) -> DataFrame:
@@ -75,15 +76,44 @@ def parse_archives(
 
 
 def _guarded(parse: Callable, path: str, content: pa.Buffer) -> Iterator[Record]:
-    stream = io.BufferedReader(pa.BufferReader(content))
-    if stream.peek(2)[:2] == b"\x1f\x8b":
-        stream = gzip.GzipFile(fileobj=stream)
+    stored = memoryview(content)
+    raw = _Inflated(stored) if bytes(stored[:2]) == b"\x1f\x8b" else pa.BufferReader(content)
     try:
-        yield from parse(path, stream)
-    except (EOFError, gzip.BadGzipFile, zlib.error):
+        yield from parse(path, io.BufferedReader(raw, 2**16))
+    except (EOFError, zlib.error):
         yield {"fault": "bad_compression"}
 
 
+class _Inflated(io.RawIOBase):
+    """Consecutive gzip members as one stream; zeros between them are padding.
+
+    Unlike `gzip.GzipFile` it leaves each member's header and checksum to zlib, which matters where
+    every record is a member. Damage is raised only once the members before it have been read.
+    """
+
+    def __init__(self, stored: memoryview):
+        self._rest, self._member = stored, zlib.decompressobj(31)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while True:
+            if self._member.eof:
+                if not (start := _NOT_PADDING.search(self._rest)):
+                    return 0
+                self._rest, self._member = self._rest[start.start() :], zlib.decompressobj(31)
+            member, piece = self._member, self._rest[:_INFLATE_BYTES]
+            data = member.decompress(piece, len(buffer))
+            unread = member.unused_data if member.eof else member.unconsumed_tail
+            self._rest = self._rest[len(piece) - len(unread) :]
+            if data:
+                buffer[: len(data)] = data
+                return len(data)
+            if not piece and not member.eof:
+                raise EOFError("the file ends inside a gzip member")
+
+
 def read_declared(stream: BinaryIO, length: int) -> bytes:
     """Up to `length` bytes, without reserving memory for a length that the file does not have."""
     pieces = []

@@ -37,7 +37,8 @@ from kerbside.session import lookup, materialize, materialize_counting
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _SHA1 = re.compile(r"sha1:(?:(?P<base32>[A-Z2-7]{32})|(?P<hex>[0-9A-F]{40}))", re.I | re.A)
-_LINE_BREAKS = str.maketrans({"\r": "%0D", "\n": "%0A"})
+# The base 32 alphabet of digests, and the digits by which `int` knows the same values.
+_BASE32 = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", b"0123456789abcdefghijklmnopqrstuv")
 _EPOCH = datetime.fromtimestamp(0, timezone.utc)
 _ROWS_AT_ONCE = 256
 _HEAD = [name for name in RECORD.names if name != "payload"]
@@ -165,10 +166,11 @@ def _serialised(row: Record) -> bytes:
     block = (row["http_headers"] or b"") + (row["payload"] or b"")
     digest = hashlib.sha1(block).hexdigest()
     date = (row["date"] or _EPOCH).astimezone(timezone.utc).replace(tzinfo=None)
-    name = f"{row['target_uri']} {date} {digest}"
+    if not (record_id := row["record_id"]):
+        record_id = uuid.uuid5(uuid.NAMESPACE_URL, f"{row['target_uri']} {date} {digest}").urn
     fields = {
         "WARC-Type": row["record_type"] or "resource",
-        "WARC-Record-ID": f"<{row['record_id'] or uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>",
+        "WARC-Record-ID": f"<{record_id}>",
         "WARC-Date": f"{date.isoformat()}Z",
         "WARC-Target-URI": row["target_uri"],
         "WARC-IP-Address": row["ip_address"],
@@ -181,10 +183,14 @@ def _serialised(row: Record) -> bytes:
     }
     if fields["WARC-Type"] in ("warcinfo", "metadata"):
         del fields["WARC-Payload-Digest"]
-    lines = [f"{name}: {text.translate(_LINE_BREAKS)}\r\n" for name, text in fields.items() if text]
+    lines = [f"{name}: {_on_one_line(text)}\r\n" for name, text in fields.items() if text]
     return b"".join([b"WARC/1.1\r\n", "".join(lines).encode(), b"\r\n", block, b"\r\n\r\n"])
 
 
+def _on_one_line(text: str) -> str:
+    return text.replace("\r", "%0D").replace("\n", "%0A")
+
+
 def _labelled(digest: str) -> str:
     return "sha1:" + base64.b32encode(bytes.fromhex(digest)).decode()
 
@@ -193,7 +199,9 @@ def _bare(labelled: str | None) -> str | None:
     """A declared digest as lower-case hex, if it is a SHA-1."""
     if not (found := _SHA1.fullmatch(labelled or "")):
         return None
-    return found["hex"].lower() if found["hex"] else base64.b32decode(found["base32"], True).hex()
+    if found["hex"]:
+        return found["hex"].lower()
+    return f"{int(found['base32'].upper().encode().translate(_BASE32), 32):040x}"
 
 
 def _records(path: str, stream: BinaryIO) -> Iterator[Record]:
@@ -221,7 +229,9 @@ def _records(path: str, stream: BinaryIO) -> Iterator[Record]:
 
 
 def _fields(head: str) -> dict[str, str]:
-    lines = (line.partition(":") for line in re.sub(r"\r?\n[ \t]+", " ", head).split("\n"))
+    if "\n " in head or "\n\t" in head:
+        head = re.sub(r"\r?\n[ \t]+", " ", head)
+    lines = [line.partition(":") for line in head.split("\n")]
     return {name.lower(): value.strip() for name, _, value in lines}
 
 

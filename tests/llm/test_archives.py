@@ -83,6 +83,24 @@ def test_damage_is_reported_and_reading_goes_on(spark):
     )
 
 
+def test_gzip_members_may_be_cut_anywhere_padded_or_empty(spark):
+    large = entry(1, "http://example.org/large", HEAD + random.Random(2).randbytes(200_000))
+    plain = b"".join(crawl(1)) + large + entry(1, "http://example.org/0", HEAD + bytes(2**20))
+    pieces = [gzip.compress(plain[at : at + 777]) for at in range(0, len(plain), 777)]
+    padded = (gzip.compress(b"") + bytes(3)).join(pieces) + bytes(9000)
+    found = in_order(read_arc(files(spark, plain, gzip.compress(plain), b"".join(pieces), padded)))
+    found = [(row["offset"], row["fault"], row["payload"]) for row in found]
+    assert found == found[:6] * 4 and not any(fault for _, fault, _ in found)
+
+
+def test_a_wrong_checksum_or_trailing_junk_spares_the_members_before(spark):
+    start, page = (gzip.compress(part) for part in crawl(1)[:2])
+    corrupt = page[:-8] + bytes([page[-8] ^ 1]) + page[-7:]
+    found = in_order(read_arc(files(spark, start + page + corrupt, start + page + b"junk")))
+    outcomes = [row["fault"] or row["record_type"] for row in found]
+    assert outcomes == ["warcinfo", "response", "bad_compression"] * 2
+
+
 def test_records_survive_a_round_trip_as_single_gzip_members(spark, tmp_path):
     huge = entry(1, "http://example.org/huge", HEAD + b"long " * 3_500_000)
     original = read_arc(files(spark, b"".join(crawl(1)) + huge, b"".join(crawl(2))))
