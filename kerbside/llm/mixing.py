@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from kerbside.llm.columns import document_text, whole_row, word_count
 from kerbside.operators.frames import total
 from kerbside.operators.ranking import rank_all
-from kerbside.session import lookup, materialize
+from kerbside.session import lookup, materialize, materialize_counting
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
 # The documents of one source and size are dealt over this many blocks of as many slices.
 _FAN_OUT = 64
 _CELL = ["source_key", "size", "block", "slice"]
+_WITHIN_CELL = ["lot", "doc_id"]
 # Expected copies are summed exactly, so that the order of additions cannot move a boundary.
 _EXACT = "decimal(26, 12)"
 
@@ -39,6 +40,9 @@ class SourceMix:
     length are counted whole; null and empty ones have size 0 and are sampled at their source's
     rate. Rows with a null id and repeated rows are sampled like any others. A source without words
     gives no copies, and an empty table an empty mix.
+
+    A row that is repeated more than `max_cell_rows` times is spread over several tasks. That bound
+    does not change the mix.
     """
 
     def __init__(
@@ -48,9 +52,13 @@ class SourceMix:
         budget: float = 1.0,
         max_repeats: int = 3,
         seed: int = 0,
+        max_cell_rows: int = 100_000,
     ):
         self._docs, self._seed = docs, seed
-        cells = materialize(self._placed(F.col("source")).groupBy("source", *_CELL).count())
+        cells = self._placed(F.col("source")).groupBy("source", *_CELL).count()
+        is_flooded = F.col("count") > max_cell_rows
+        cells, floods = materialize_counting(cells, is_flooded)
+        self._flooded = lookup(cells.where(is_flooded).select(*_CELL)) if floods else None
         sizes = cells.groupBy("source").agg(F.expr("sum(size * count)").alias("source_size"))
         self.targets = _with_targets(materialize(_weighted(sizes, weights)), budget, max_repeats)
         self._cells = _cell_starts(cells.drop("source"), self.targets, seed)
@@ -79,13 +87,33 @@ class SourceMix:
         )
 
     def _with_copies(self, carried: Column) -> DataFrame:
-        # An outer join, which loses nothing here, spares the texts a null check that counts again.
-        rows = self._placed(carried).join(self._cells.hint("merge"), _CELL, "left")
-        before = _sum_before("expected", _CELL, ["lot", "doc_id"]).cast(_EXACT)
-        rows = rows.withColumn("start", F.col("start") + before)
+        placed = self._placed(carried)
+        if self._flooded is None:
+            rows = self._ranked_in_cells(placed)
+        else:
+            calm, flood = (placed.join(self._flooded, _CELL, how) for how in ("anti", "semi"))
+            rows = self._ranked_in_cells(calm).unionByName(self._ranked_across_tasks(flood))
+        passed = (F.col("before").cast("decimal(14, 0)") * F.col("expected")).cast(_EXACT)
+        rows = rows.withColumn("start", F.col("start") + passed)
         crossed = F.floor(F.col("start") + F.col("expected")) - F.floor("start")
         return rows.withColumn("copies", crossed.cast("long"))
 
+    def _ranked_in_cells(self, placed: DataFrame) -> DataFrame:
+        """Rows with the columns of their cell, and how many of its rows lie `before` them."""
+        # An outer join, which loses nothing here, spares the texts a null check that counts again.
+        rows = placed.join(self._cells.hint("merge"), _CELL, "left")
+        order = Window.partitionBy(*_CELL).orderBy(*_WITHIN_CELL)
+        return rows.withColumn("before", F.row_number().over(order) - 1)
+
+    def _ranked_across_tasks(self, placed: DataFrame) -> DataFrame:
+        """The same for cells too large for a task. Stored tickets tell their equal rows apart."""
+        tickets = materialize(placed.withColumn("ticket", F.monotonically_increasing_id()))
+        ranked = rank_all(tickets, [*_CELL, *_WITHIN_CELL, "ticket"])
+        firsts = ranked.groupBy(*_CELL).agg(F.min("place").alias("first"))
+        rows = ranked.join(lookup(firsts.join(self._cells.hint("merge"), _CELL)), _CELL)
+        rows = rows.withColumn("before", F.col("place") - F.col("first"))
+        return rows.drop("ticket", "place", "first")
+
 
 def _with_targets(sources: DataFrame, budget: float, max_repeats: int) -> DataFrame:
     """Raise the words per unit of weight until the sources that are not full take up the rest."""

@@ -61,6 +61,18 @@ def test_a_mix_of_tied_sizes_depends_on_the_seed_and_not_on_the_layout(spark):
     assert mixed == Counter(row.doc_id for row in planned for _ in range(row.copies))
 
 
+def test_spreading_a_flood_of_equal_rows_does_not_change_the_mix(spark):
+    rows = [document(n, "w " * (n % 7), "ab"[n % 2]) for n in range(600)]
+    rows += [document(None, "one flood", "a")] * 401 + [document(5, "and another one", None)] * 77
+    docs = frame(spark, rows)
+    whole, spread = (SourceMix(docs, (1, 2, 3), 1.37, max_cell_rows=most) for most in (1000, 20))
+    planned = records(whole.plan())
+    assert "Union" in physical_plan(spread.plan())
+    assert_same_rows(spread.plan(), planned)
+    mixed = Counter(row.doc_id for row in spread.rows().collect())
+    assert mixed == Counter(row["doc_id"] for row in planned for _ in range(row["copies"]))
+
+
 def test_odd_rows_are_repeated_with_all_their_columns(spark):
     mixed = SourceMix(frame(spark, odd_documents()), [1], budget=10).rows()
     assert_same_rows(mixed, [row for row in odd_documents() if row["source"] != ""] * 3)
