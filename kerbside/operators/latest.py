@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import floor_time
-from kerbside.session import MAX_BROADCAST_ROWS, materialize_counting
+from kerbside.session import MAX_BROADCAST_ROWS, materialize, materialize_counting
 
 
 def recency() -> Column:
@@ -52,15 +52,24 @@ def last_per_interval(
 
 
 def current(rows: DataFrame, key: str, max_broadcast: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """The newest row of each non-null key in a long history.
+    """The newest row of each non-null key in a long history."""
+    return newest(possibly_newest(rows.where(F.col(key).isNotNull()), key, max_broadcast), [key])
 
-    A first pass over two columns finds each key's last time without sorting. If those times are
-    few enough to broadcast, only the rows that carry one are ranked; otherwise all rows are.
+
+def possibly_newest(rows: DataFrame, key: str, max_broadcast: int) -> DataFrame:
+    """All rows that carry their key's last time, and few others, without sorting the history.
+
+    A first pass over two columns finds those times, and each sets two bits in one of at most
+    `max_broadcast` words. The more entities share a word, the more other rows get through.
     """
-    rows = rows.where(F.col(key).isNotNull())
-    last_times = rows.groupBy(key).agg(F.xxhash64(key, F.max("ts")).alias("_last"))
-    last_times, entities = materialize_counting(last_times.select("_last"))
-    if entities <= max_broadcast:
-        is_last = F.xxhash64(key, "ts") == F.col("_last")
-        rows = rows.join(F.broadcast(last_times), is_last, "left_semi")
-    return newest(rows, [key])
+    mark = F.xxhash64(key, "ts")
+    word = F.pmod(F.shiftright(mark, 12), F.lit(max(max_broadcast, 1)))
+    places = (F.shiftright(mark, skipped).bitwiseAND(63).cast("int") for skipped in (0, 6))
+    low, high = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = low.bitwiseOR(high)
+    last_times = rows.groupBy(key).agg(F.max("ts").alias("ts"))
+    words, count = materialize_counting(last_times.select(word.alias("_word"), bits.alias("_bits")))
+    if count > max_broadcast:
+        words = materialize(words.groupBy("_word").agg(F.bit_or("_bits").alias("_bits")))
+    is_marked = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(words), is_marked, "left_semi")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbside.operators.as_of import as_of_join
 from kerbside.operators.graph import connected_components, distances_to_sources
-from kerbside.operators.latest import current, newest, recency
+from kerbside.operators.latest import current, newest, possibly_newest, recency
 from kerbside.operators.matching import match_nearest_first
 from kerbside.operators.quantiles import with_median
 from kerbside.operators.ranking import rank_all
@@ -37,13 +37,22 @@ def readings(seed: int, count: int = 600) -> list[dict]:
 
 
 @pytest.mark.parametrize("max_broadcast", [0, 1000])
-def test_current_is_the_same_with_and_without_a_broadcast(spark, max_broadcast):
+def test_current_is_the_same_however_small_the_broadcast(spark, max_broadcast):
     rows = readings(1)
     frame = spark.createDataFrame(rows + [rows[0] | {"key": None, "seq": 10**9}], READING)
     expected = {row["key"]: row for row in rows}
     assert_same_rows(current(frame, "key", max_broadcast), list(expected.values()))
 
 
+def test_most_history_is_left_unsorted_with_more_entities_than_can_be_broadcast(spark):
+    history = spark.range(100_000).select(
+        (F.col("id") % 1000).alias("key"), F.timestamp_seconds(F.expr("id div 1000")).alias("ts")
+    )
+    passed = possibly_newest(history, "key", max_broadcast=200)
+    assert passed.where(F.unix_seconds("ts") == 99).count() == 1000
+    assert passed.count() < 5000
+
+
 def test_newest_keeps_several_rows_per_group(spark):
     rows = readings(2)
     expected = [row for key in ("flood", "", "a", "A") for row in brute_force.of(rows, key)[-3:]]
