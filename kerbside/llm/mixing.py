@@ -54,8 +54,11 @@ class SourceMix:
         seed: int = 0,
         max_cell_rows: int = 100_000,
     ):
+        if not (budget >= 0 and max_repeats >= 1):
+            raise ValueError("the budget may not be negative, and max_repeats must be positive")
         self._docs, self._seed = docs, seed
-        cells = self._placed(F.col("source")).groupBy("source", *_CELL).count()
+        self._measured = materialize(self._placed(F.col("source")))
+        cells = self._measured.groupBy("source", *_CELL).count()
         is_flooded = F.col("count") > max_cell_rows
         cells, floods = materialize_counting(cells, is_flooded)
         self._flooded = lookup(cells.where(is_flooded).select(*_CELL)) if floods else None
@@ -64,14 +67,17 @@ class SourceMix:
         self._cells = _cell_starts(cells.drop("source"), self.targets, seed)
 
     def plan(self) -> DataFrame:
-        """Per row: `doc_id`, `source`, `size`, `source_size`, `target` and its `copies`."""
-        rows = self._with_copies(F.col("source"))
+        """Per row: `doc_id`, `source`, `size`, `source_size`, `target` and its `copies`.
+
+        It is drawn from the sizes that were stored for the targets, and reads no text again.
+        """
+        rows = self._with_copies(self._measured)
         return rows.select("doc_id", "source", "size", "source_size", "target", "copies")
 
     def rows(self) -> DataFrame:
         """The mix itself: every row with all its columns, as many times as the plan says."""
         copy = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
-        return self._with_copies(whole_row()).select("row", copy).select("row.*")
+        return self._with_copies(self._placed(whole_row())).select("row", copy).select("row.*")
 
     def _placed(self, carried: Column) -> DataFrame:
         """Each document with its cell, and the `lot` that orders it there."""
@@ -86,8 +92,7 @@ class SourceMix:
             {"block": F.pmod(lot, _FAN_OUT), "slice": F.pmod(F.shiftright(lot, 32), _FAN_OUT)}
         )
 
-    def _with_copies(self, carried: Column) -> DataFrame:
-        placed = self._placed(carried)
+    def _with_copies(self, placed: DataFrame) -> DataFrame:
         if self._flooded is None:
             rows = self._ranked_in_cells(placed)
         else:

@@ -31,6 +31,7 @@ def test_named_weights_tell_null_from_empty_and_may_leave_the_budget_unspent(spa
 def test_each_source_comes_within_one_document_of_its_target(spark, data_dir):
     result = plans.source_mix(spark, data_dir)
     assert "Python" not in physical_plan(result)
+    assert "parquet" not in physical_plan(result).lower()
     by_source = defaultdict(list)
     for row in records(result):
         by_source[row["source"]].append(row)
@@ -78,5 +79,11 @@ def test_odd_rows_are_repeated_with_all_their_columns(spark):
     assert_same_rows(mixed, [row for row in odd_documents() if row["source"] != ""] * 3)
 
 
+@pytest.mark.parametrize("options", [{"budget": -1}, {"budget": math.nan}, {"max_repeats": 0}])
+def test_senseless_limits_are_refused(spark, options):
+    with pytest.raises(ValueError):
+        SourceMix(frame(spark, []), [1], **options)
+
+
 def test_an_empty_table(spark):
     assert SourceMix(frame(spark, []), (1, 2, 3)).plan().count() == 0
