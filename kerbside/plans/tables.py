@@ -107,7 +107,7 @@ def export_point_encodings(
         "layer", "seq", "entity", "ts_text", "point_text", "point_array"
     )
     path = Warehouse(spark, root).output("point_documents").path
-    write_documents(exported, path, folder_by=["layer"])
+    write_documents(exported, path, folder_by=["layer"], compress=False)
     return spark.read.schema(exported.schema).json(path).select(*exported.columns)
 
 

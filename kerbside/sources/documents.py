@@ -16,6 +16,8 @@ _WRITE_OPTIONS = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
+# A gzip file cannot be split among readers, so each holds a bounded number of documents.
+_GZIP_OPTIONS = {"compression": "gzip", "maxRecordsPerFile": "250000"}
 # Without a format, inference would take a bare year or a time of day for a timestamp.
 _READ_OPTIONS = {
     "inferTimestamp": "true",
@@ -25,13 +27,20 @@ _READ_OPTIONS = {
 }
 
 
-def write_documents(rows: DataFrame, path: str, folder_by: Sequence[str] = ()) -> None:
-    """Write one document per row to a new folder, with nulls spelled out and exact times."""
-    rows.write.options(**_WRITE_OPTIONS).partitionBy(*folder_by).json(path)
+def write_documents(
+    rows: DataFrame, path: str, folder_by: Sequence[str] = (), compress: bool = True
+) -> None:
+    """Write one document per row to a new folder, with nulls spelled out and exact times.
+
+    As plain text, documents take tens of times the room of their table. The files are therefore
+    gzipped, unless `compress` is turned off for a reader that needs plain text.
+    """
+    options = _WRITE_OPTIONS | (_GZIP_OPTIONS if compress else {})
+    rows.write.options(**options).partitionBy(*folder_by).json(path)
 
 
 def load_documents(spark: SparkSession, path: str, points: Sequence[str] = ()) -> DataFrame:
-    """Read documents with column types inferred from all of them.
+    """Read documents, plain or gzipped, with column types inferred from all of them.
 
     No inference can tell a position from other text or numbers, so the columns in `points` are
     declared. They become structs (lon, lat), whichever encoding the documents use.

@@ -21,7 +21,7 @@ class RecordLog:
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Log `rows`, unless the batch was logged before."""
-        self.folder.write_once(batch, lambda path: write_documents(rows, path))
+        self.folder.write_once(batch, lambda path: write_documents(rows, path, compress=False))
 
     def read(self, schema: StructType) -> DataFrame:
         """The logged records."""

@@ -1,5 +1,6 @@
 """Tables, topics and documents: repeated writes, interrupted rewrites and exact round trips."""
 
+import gzip
 import json
 import os
 from contextlib import contextmanager
@@ -162,6 +163,20 @@ def test_documents_round_trip_with_inferred_types(spark, awkward_dir, tmp_path):
     assert_same_rows(loaded, expected, tolerance=0)
 
 
+def test_a_large_export_is_gzipped_in_bounded_files_that_all_decide_the_types(spark, tmp_path):
+    count, folder = 250_001, tmp_path / "documents"
+    only_in_last = F.when(F.col("id") == count - 1, 0.5).alias("share")
+    write_documents(spark.range(count, numPartitions=1).select("id", only_in_last), str(folder))
+    files = sorted(folder.glob("*.json.gz"))
+    texts = [gzip.decompress(file.read_bytes()) for file in files]
+    assert [text.count(b"\n") for text in texts] == [250_000, 1]
+    assert 4 * sum(file.stat().st_size for file in folder.iterdir()) < sum(map(len, texts))
+    loaded = load_documents(spark, str(folder))
+    assert loaded.dtypes == [("id", "bigint"), ("share", "double")]
+    totals = loaded.agg(F.count("*"), F.sum("id"), F.sum("share"))
+    assert totals.first() == (count, sum(range(count)), 0.5)
+
+
 def test_text_that_resembles_a_time_or_a_number_stays_text(spark, tmp_path):
     document = {"year": "2020", "day": "2020-09-30", "clock": "12:30", "place": [-0.5, 39]}
     (tmp_path / "one.json").write_text(json.dumps(document))
