@@ -28,6 +28,9 @@ RUNTIME_DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # A batch is cached only while its sinks are written, too briefly for compression to pay.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # A task keeps a file open per date. Otherwise it sorts its rows by date, which spills several
+    # times the bytes that it stores. Only a task that meets this many dates sorts what is left.
+    "spark.sql.maxConcurrentOutputFileWriters": "64",
     # Streaming state grows with the number of entities and must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -20,6 +20,8 @@ BATCH = "batch"
 PACKED = "packed-"
 _PARTITION_FIELDS = [StructField(DATE, DateType()), StructField(BATCH, StringType())]
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
+# A task has a file open per date, and each of them holds one row group on the heap.
+_WRITE_OPTIONS = {"parquet.block.size": str(16 * 2**20)}
 
 
 class Part(NamedTuple):
@@ -68,7 +70,7 @@ class DatedTable:
         """
 
         def stage(path: str) -> None:
-            rows.drop(BATCH).write.partitionBy(DATE).parquet(path)
+            rows.drop(BATCH).write.options(**_WRITE_OPTIONS).partitionBy(DATE).parquet(path)
             staged = Folder(self.spark, path)
             staged.text_once("dates", lambda: " ".join(staged.names(f"{DATE}=")))
 

@@ -58,6 +58,32 @@ def assert_divided(live, archive, rows) -> None:
     assert_same_rows(archive.read(), [row for row in rows if row["ts"] < KEEP_FROM])
 
 
+def with_alternating_dates(rows, days: int):
+    return rows.withColumn("ts", F.timestamp_seconds(F.col("id") % days * 86_400))
+
+
+def test_an_append_stores_rows_as_they_come_instead_of_sorting_them_first(spark, warehouse):
+    count, table = 2_000_000, warehouse.table("stations")
+    folder = Path(table.folder.path)
+
+    def noting_files(batches):
+        for batch in batches:
+            yield batch.assign(files_begun=len(list(folder.rglob("*.parquet"))))
+
+    rows = spark.range(count, numPartitions=1)
+    noted = rows.mapInPandas(noting_files, "id long, files_begun long")
+    table.append(with_alternating_dates(noted, 40), "only")
+    assert table.read().agg(F.count("*"), F.max("files_begun")).first() == (count, 40)
+    assert len(data_files(table)) == 40
+
+
+def test_an_append_of_more_dates_than_open_files_stores_each_row_under_its_date(spark, warehouse):
+    table, first = warehouse.table("stations"), date(1970, 1, 1)
+    table.append(with_alternating_dates(spark.range(700, numPartitions=1), 70), "only")
+    stored = sorted((row.id, (row.obs_date - first).days) for row in table.read().collect())
+    assert stored == [(number, number % 70) for number in range(700)]
+
+
 def test_a_repeated_append_is_stored_once_and_plain_readers_agree(spark, tiers):
     live, _, rows = tiers
     again = spark.createDataFrame([row for row in rows if row["seq"] % 3 == 1], live.schema)
