trip_count_reconciliation: sort observations and trips together once

Symptom: The query shuffled 69.6 MB for 6.5 MB of Parquet input.
Evidence: Steps were found in one shuffle (8.3 MB), then moved again to meet the trips (17.0), to be grouped by step (10.0) and by hour (6.4).
Fix: count_steps takes optional events and counts them in the sort that finds the steps, so only hourly totals move afterwards; nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 878 -> 667 s, shuffle 10.24 -> 5.72 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 638 -> 503 MB; at 6 GB of input CPU 4395 -> 3159 s, shuffle 67.57 -> 38.53 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 3.43 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 879 -> 644 s, shuffle 9.06 -> 5.16 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 638 -> 503 MB.

@@ -7,10 +7,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.analytics.stations import MAX_GAP, PERIOD_GAPS, count_steps, step_totals
+from kerbside.analytics.stations import MAX_GAP, count_steps, step_totals
 from kerbside.functions.clock import HOUR, floor_time, seconds_between, utc_hour
 from kerbside.functions.geodesy import great_circle_m
-from kerbside.operators.frames import record, total, union_all
+from kerbside.operators.frames import record, total
 from kerbside.operators.latest import current
 from kerbside.operators.quantiles import observed_quantile, with_cumulative_counts
 from kerbside.session import lookup
@@ -70,30 +70,13 @@ def reconcile_counts(
     """Per station and hour, the steps in its count beside the rentals and returns within them.
 
     What a step's events leave unexplained was `bikes_added` or `bikes_removed` without a trip.
-    Events outside all steps are `unobserved_events`. Steps and events are sorted together, per
-    station and period, so no pairs are formed and a busy station is spread over many tasks.
+    Events outside all steps are `unobserved_events`. Observations and events are sorted together
+    per station and period, so no pairs are formed and a busy station is spread over many tasks.
     """
-    period = PERIOD_GAPS * max_gap
-    spanned = F.array_distinct(F.array(floor_time("previous_ts", period), floor_time("ts", period)))
-    steps = count_steps(stations, max_gap).withColumn("period", F.explode(spanned))
-    # A step that spans two periods meets the events of both, and brings its change to one.
-    change = F.when(F.col("period") == floor_time("ts", period), F.col("change"))
-    steps = steps.withColumns({"step": F.struct("previous_ts", "ts"), "change": change})
-    events = _events(trips).withColumn("period", floor_time("ts", period))
-    backwards = Window.partitionBy("id", "period").orderBy(F.desc("ts"), F.desc("previous_ts"))
-    ahead = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    step_end = F.when(F.col("step.previous_ts") < F.col("ts"), F.col("step.ts"))
-    per_step = (
-        union_all([steps, events])
-        .withColumn("step", F.last("step", ignorenulls=True).over(ahead))
-        .withColumn("step_end", step_end)
-        .withColumn("hour_start", floor_time(F.coalesce("step_end", "ts"), HOUR))
-        .groupBy("id", "step_end", "hour_start")
-        .agg(F.sum("change").alias("change"), *[total(n).alias(n) for n in ("rentals", "returns")])
-    )
-    rentals, returns, observed = F.col("rentals"), F.col("returns"), F.col("step_end").isNotNull()
-    residue = F.col("change") + rentals - returns
-    return per_step.groupBy("id", "hour_start").agg(
+    steps = count_steps(stations, max_gap, _events(trips))
+    rentals, returns = F.col("rentals"), F.col("returns")
+    observed, residue = F.col("previous_ts").isNotNull(), F.col("change") + rentals - returns
+    return steps.groupBy("id", floor_time("ts", HOUR).alias("hour_start")).agg(
         *step_totals(),
         total(F.when(observed, rentals)).alias("rentals"),
         total(F.when(observed, returns)).alias("returns"),
@@ -110,9 +93,8 @@ def _each_once(trips: DataFrame) -> DataFrame:
 
 def _events(trips: DataFrame) -> DataFrame:
     """Each trip's rental and its return, where both the station and the time are known."""
-    one, none = F.lit(1), F.lit(0)
     both = F.array(
-        record(id=F.col("start_id"), ts=F.col("started_at"), rentals=one, returns=none),
-        record(id=F.col("end_id"), ts=F.col("ended_at"), rentals=none, returns=one),
+        record(id=F.col("start_id"), ts=F.col("started_at"), is_rental=F.lit(True)),
+        record(id=F.col("end_id"), ts=F.col("ended_at"), is_rental=F.lit(False)),
     )
     return _each_once(trips).select(F.inline(both)).dropna()

@@ -15,11 +15,16 @@ from kerbside.analytics.stations import (
     network_availability,
     outage_episodes,
 )
+from kerbside.analytics.trips import reconcile_counts
 from kerbside.operators.timeline import SLICE_ROWS_SETTING
-from tests.compare import records, utc
+from kerbside.plans.definitions import sql_definition
+from kerbside.plans.registry import PLANS
+from tests.compare import assert_same_rows, records, run_sql, utc
 from tests.geometry import at, metres, open_stations
 
 START = utc("2020-09-01")
+OBSERVATION = "seq long, id string, ts timestamp, free_bikes long"
+TRIP = "trip_id long, start_id string, started_at timestamp, end_id string, ended_at timestamp"
 
 
 @pytest.fixture
@@ -143,3 +148,72 @@ def test_the_nearest_stations_of_a_dense_centre_and_its_sparse_outskirts(spark):
         near = sorted((metres(place, own), other) for other, own in places.items())[1:4]
         expected |= {(name, n, other) for n, (far, other) in enumerate(near, 1) if far <= 1000}
     assert {row[:3] for row in nearest_with_bikes(stations).collect()} == expected
+
+
+def minute(number: float):
+    return START + timedelta(minutes=number)
+
+
+def reconciled(spark, observations, trips, **options) -> dict:
+    """Steps, taken, returned, rentals, returns, unobserved, added and removed, by id and hour."""
+    tables = spark.createDataFrame(observations, OBSERVATION), spark.createDataFrame(trips, TRIP)
+    rows = [list(row.values()) for row in records(reconcile_counts(*tables, **options))]
+    found = {(station, hour): counts for station, hour, *counts in rows}
+    assert len(found) == len(rows)
+    return found
+
+
+@pytest.mark.parametrize("max_gap", [timedelta(minutes=11), timedelta(minutes=15)])
+def test_a_step_across_midnight_is_set_against_the_events_of_both_days(spark, max_gap):
+    observations = [(1, "a", minute(-5), 9), (2, "a", minute(5), 7), (3, "b", minute(-5), 4)]
+    trips = [
+        (1, "a", minute(-5), "b", minute(-1)),
+        (2, "a", minute(-2), "b", minute(1)),
+        (3, "a", minute(0), "a", minute(5)),
+    ]
+    assert reconciled(spark, observations, trips, max_gap=max_gap) == {
+        ("a", minute(-60)): [0, 0, 0, 0, 0, 1, 0, 0],
+        ("a", minute(0)): [1, 2, 0, 2, 1, 0, 0, 1],
+        ("b", minute(-60)): [0, 0, 0, 0, 0, 1, 0, 0],
+        ("b", minute(0)): [0, 0, 0, 0, 0, 1, 0, 0],
+    }
+
+
+def test_reconciliation_with_nulls_repeats_and_empty_tables(spark):
+    observations = [
+        (1, "a", minute(20), 5),
+        (3, "a", minute(30), 6),
+        (2, "a", minute(30), 9),
+        (4, "a", minute(30), None),
+        (5, "a", minute(25), -1),
+        (6, "a", None, 3),
+        (7, None, minute(25), 3),
+    ] * 2
+    trips = [
+        (1, "a", minute(22), "a", minute(28)),
+        (1, "a", minute(22), None, minute(28)),
+        (2, None, minute(22), "a", None),
+        (3, "", minute(22), "a", minute(31)),
+    ] * 2
+    assert reconciled(spark, observations, trips) == {
+        ("a", START): [1, 0, 1, 2, 1, 1, 2, 0],
+        ("", START): [0, 0, 0, 0, 0, 1, 0, 0],
+    }
+    assert reconciled(spark, observations, []) == {("a", START): [1, 0, 1, 0, 0, 0, 1, 0]}
+    assert reconciled(spark, [], trips[:1]) == {("a", START): [0, 0, 0, 0, 0, 2, 0, 0]}
+    assert reconciled(spark, [], []) == {}
+
+
+@pytest.mark.parametrize("name", ["trip_count_reconciliation", "station_hourly_flows"])
+def test_steps_with_ties_and_gaps_around_midnight(spark, tmp_path, many_partitions, name):
+    rng = random.Random(2)
+
+    def place_and_time():
+        return f"s{rng.randrange(200)}", minute(5 * rng.randrange(-9, 10))
+
+    observations = [(seq, *place_and_time(), rng.randrange(9)) for seq in range(1500)]
+    trips = [(trip_id, *place_and_time(), *place_and_time()) for trip_id in range(2000)]
+    tables = {"station_status": (observations, OBSERVATION), "trips": (trips, TRIP)}
+    for table, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{table}.parquet")
+    assert_same_rows(PLANS[name](spark, str(tmp_path)), run_sql(sql_definition(name), tmp_path))

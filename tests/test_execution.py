@@ -65,6 +65,14 @@ def test_flows_take_one_scan_however_hot_a_station(spark, small_data_dir, explai
     assert explain(PLANS["station_hourly_flows"](spark, small_data_dir)).count("ReadSchema") == 1
 
 
+def test_observations_and_trips_meet_in_one_sort(spark, small_data_dir, explain):
+    plan = explain(PLANS["trip_count_reconciliation"](spark, small_data_dir))
+    # One shuffle drops each table's repeats, one brings them together and one adds up the hours.
+    assert plan.count("hashpartitioning") == 4
+    assert len(re.findall(r"\(\d+\) Sort\b", plan)) == 1
+    assert not re.search("Join|Broadcast", plan)
+
+
 def test_a_trailing_range_prunes_partitions_row_groups_and_columns(
     spark, small_data_dir, warehouse, explain
 ):
