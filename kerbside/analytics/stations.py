trip_count_reconciliation: shuffle each observation's time only once

Symptom: Keeping the newest row per station and instant was the largest shuffle, 19.7 of 45.2 MB.
Evidence: Every row carried its time three times: as a key, as max(ts) and inside a wide decimal that orders by time and seq.
Fix: When ts is one of its keys, last_values orders by seq alone and does not aggregate ts; station_hourly_flows takes the same path.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 878 -> 667 s, shuffle 10.24 -> 5.72 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 638 -> 503 MB; at 6 GB of input CPU 4395 -> 3159 s, shuffle 67.57 -> 38.53 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 3.43 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 879 -> 644 s, shuffle 9.06 -> 5.16 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 638 -> 503 MB.

@@ -132,11 +132,11 @@ def count_steps(
     Given `events` with a non-null `id`, `ts` and `is_rental`, a step also counts its `rentals` and
     `returns`. An event outside all steps gets a row of its own, without `previous_ts` or `change`.
     """
-    period, instant = PERIOD_GAPS * max_gap, ["id", F.col("ts").alias("instant")]
+    period = PERIOD_GAPS * max_gap
     own = clock.floor_time("ts", period)
     before, after = (clock.floor_time(clock.shift("ts", by), period) for by in (-max_gap, max_gap))
     order = Window.partitionBy("id", "period").orderBy("ts")
-    rows = last_values(counted_bikes(stations), instant, ["free_bikes"])
+    rows = last_values(counted_bikes(stations), ["id", "ts"], ["free_bikes"])
     listed, counts = F.col("ts") <= clock.shift("previous_ts", max_gap), ()
     if events is None:
         rows = _by_period(rows, own, after).withColumn("previous_ts", F.lag("ts").over(order))

@@ -12,8 +12,13 @@ from kerbside.functions.clock import floor_time
 from kerbside.session import MAX_BROADCAST_ROWS, materialize, materialize_counting
 
 
-def recency() -> Column:
-    """One number that orders rows by `ts`, then `seq`, so that `max_by` needs no sort."""
+def recency(same_ts: bool = False) -> Column:
+    """One number that orders rows by `ts`, then `seq`, so that `max_by` needs no sort.
+
+    Among rows of the `same_ts`, that is `seq` alone, which takes a third of the room.
+    """
+    if same_ts:
+        return F.col("seq")
     seq_values = F.lit(str(2**64)).cast("decimal(20,0)")
     return F.unix_micros("ts").cast("decimal(18,0)") * seq_values + F.col("seq")
 
@@ -38,10 +43,14 @@ def newest(
 
 
 def last_values(rows: DataFrame, keys: Sequence[Column | str], values: Sequence[str]) -> DataFrame:
-    """The `ts` and the numeric `values` of each group's newest row, by a hash aggregation."""
+    """The `ts` and the numeric `values` of each group's newest row, by a hash aggregation.
+
+    If `keys` names `ts`, the time is shuffled only as a key, and not again among the aggregates.
+    """
+    same_ts = "ts" in [key for key in keys if isinstance(key, str)]
     picked = [F.max_by(name, "_recency").alias(name) for name in values]
-    groups = rows.withColumn("_recency", recency()).groupBy(*keys)
-    return groups.agg(F.max("ts").alias("ts"), *picked)
+    groups = rows.withColumn("_recency", recency(same_ts)).groupBy(*keys)
+    return groups.agg(*picked) if same_ts else groups.agg(F.max("ts").alias("ts"), *picked)
 
 
 def last_per_interval(

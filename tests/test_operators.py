@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbside.operators.as_of import as_of_join
 from kerbside.operators.graph import connected_components, distances_to_sources
-from kerbside.operators.latest import current, newest, possibly_newest, recency
+from kerbside.operators.latest import current, last_values, newest, possibly_newest, recency
 from kerbside.operators.matching import match_nearest_first
 from kerbside.operators.quantiles import with_median
 from kerbside.operators.ranking import rank_all
@@ -66,6 +66,19 @@ def test_recency_orders_extreme_times_and_sequence_numbers(spark):
     assert records(frame.orderBy(recency())) == rows
 
 
+def test_the_last_values_of_an_instant_are_picked_by_seq_alone(spark, capsys):
+    rows = readings(2)
+    rows += [rows[0] | {"key": None, "seq": seq, "value": seq} for seq in (-(2**63), 2**63 - 1)]
+    found = last_values(spark.createDataFrame(rows * 2, READING), ["key", "ts"], ["value"])
+    expected = {(row["key"], row["ts"]): row["value"] for row in rows}
+    assert found.columns == ["key", "ts", "value"]
+    assert_same_rows(found, [dict(key=k, ts=ts, value=v) for (k, ts), v in expected.items()])
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "partial_max_by(value" in plan
+    assert "max(ts" not in plan and "decimal" not in plan
+
+
 def test_timeline_carries_values_and_numbers_across_its_cuts(spark, tiny_slices):
     rows = readings(3)
     frame = spark.createDataFrame(rows, READING)
