@@ -43,10 +43,12 @@ def store_batch(
         if warehouse.table(feed.table).append(rows, label):
             log.info("batch %s stored %d rows in %s", label, written.get["rows"], feed.table)
 
-    sinks = [append, warehouse.audit(feed.table).append]
+    sinks = [warehouse.audit(feed.table).append]
     if log_records:
         sinks.append(warehouse.log(feed.table).append)
     with cached(feed.decode(spread(messages))) as decoded:
+        # One write fills the cache. Sinks that start on an empty one would each decode the batch.
+        append(accepted(decoded), batch)
         writes = [partial(sink, accepted(decoded), batch) for sink in sinks]
         refuse = partial(quarantine.append_packed, rejected(decoded), batch)
         run_together(messages.sparkSession, [*writes, refuse])

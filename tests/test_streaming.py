@@ -21,7 +21,7 @@ from kerbside.plans.registry import PLANS
 from kerbside.session import run_together, using_settings
 from kerbside.sources.catalog import Catalog
 from kerbside.sources.dated import DatedTable
-from kerbside.sources.logs import RecordLog
+from kerbside.sources.logs import RecordLog, WriteAudit
 from kerbside.sources.maintenance import backfill, compact
 from kerbside.sources.stretches import StretchTable
 from kerbside.sources.topics import Topic, from_broker, to_broker
@@ -240,6 +240,31 @@ def test_bare_lines_keep_their_numbers_and_stamps_through_a_failure(
     assert len(stamps) == 1 and began <= stamps.pop() <= failed
 
 
+def parking_lines() -> list[str]:
+    # Made up for the test: valid and deliberately corrupted messages.
+    payloads = [row["payload"] for row in awkward_messages.messages("parking")]
+    return [re.sub("[\r\n]", " ", payload) for payload in payloads if payload is not None]
+
+
+def test_audit_log_and_quarantine_find_their_batch_decoded(spark, warehouse, tmp_path, monkeypatch):
+    def filled_caches() -> set[int]:
+        held = spark._jsc.sc().getRDDStorageInfo()
+        return {rdd.id() for rdd in held if rdd.numCachedPartitions() == rdd.numPartitions()}
+
+    def note_caches(*_):
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        found.append(len(filled_caches() - earlier))
+
+    found, earlier = [], filled_caches()
+    monkeypatch.setattr(WriteAudit, "append", note_caches)
+    monkeypatch.setattr(RecordLog, "append", note_caches)
+    monkeypatch.setattr(DatedTable, "append_packed", note_caches)
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.json").write_text("\n".join(parking_lines()))
+    start_line_ingest(builtin.PARKING, str(tmp_path / "in"), warehouse).result()
+    assert found == [1, 1, 1]
+
+
 def test_a_mistyped_topic_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Topic(spark, tmp_path / "staitons").subscribe()
