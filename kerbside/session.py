@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any, TypeVar
 
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import StorageLevel, cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -132,10 +132,12 @@ def lookup(rows: DataFrame, max_broadcast: int = MAX_BROADCAST_ROWS) -> DataFram
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(
+    rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER
+) -> Iterator[DataFrame]:
     """Keep rows for several sinks. Blocks lost with an executor are computed again."""
     try:
-        yield rows.persist()
+        yield rows.persist(level)
     finally:
         rows.unpersist()
 

@@ -7,6 +7,7 @@ from datetime import timedelta
 from functools import partial
 from logging import getLogger
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -81,7 +82,10 @@ def start_line_ingest(
     """Ingest a folder of bare JSON lines, each numbered and stamped once, when it arrives."""
 
     def store(lines: DataFrame, batch: str) -> None:
-        store_batch(feed, warehouse, number_lines(lines, batch_number(batch)), batch, log_records)
+        # Counting and numbering share one read. A batch is bounded, and this level compresses it.
+        with cached(lines, StorageLevel.MEMORY_AND_DISK):
+            messages = number_lines(lines, batch_number(batch))
+            store_batch(feed, warehouse, messages, batch, log_records)
 
     checkpoint = warehouse.checkpoint(f"lines-{feed.name}-{feed.table}")
     query = start_batches(scan_lines(warehouse.spark, folder), checkpoint, store, every)

@@ -262,7 +262,24 @@ def test_audit_log_and_quarantine_find_their_batch_decoded(spark, warehouse, tmp
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a.json").write_text("\n".join(parking_lines()))
     start_line_ingest(builtin.PARKING, str(tmp_path / "in"), warehouse).result()
-    assert found == [1, 1, 1]
+    # One cache holds the lines, the other their decoded rows.
+    assert found == [2, 2, 2]
+
+
+@pytest.mark.parametrize(
+    "lines", [[], ["", "  "], ["", *parking_lines()]], ids=["empty", "blank", "messages"]
+)
+def test_landed_lines_are_read_once_and_then_released(spark, warehouse, tmp_path, lines):
+    (tmp_path / "in").mkdir()
+    for name in ("a.json", "copy.json"):
+        (tmp_path / "in" / name).write_text("".join(f"{line}\n" for line in lines))
+    earlier = set(spark._jsc.getPersistentRDDs())
+    job = start_line_ingest(builtin.PARKING, str(tmp_path / "in"), warehouse)
+    rows = records(job.result()) + records(warehouse.quarantine("parking_status").read())
+    count = 2 * sum(bool(line.strip(" ")) for line in lines)
+    assert sorted(row["seq"] for row in rows) == list(range(1, count + 1))
+    assert sum(progress.numInputRows for progress in job.query.recentProgress) == 2 * len(lines)
+    assert set(spark._jsc.getPersistentRDDs()) <= earlier
 
 
 def test_a_mistyped_topic_is_an_error(spark, tmp_path):
